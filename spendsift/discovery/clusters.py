@@ -33,7 +33,8 @@ def cluster_panels(
     weighted = IDF(minDocFreq=2, inputCol="counts", outputCol="weights").fit(counted).transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
 
-    model = KMeans(k=min(count, panels.rows), seed=seed, predictionCol="cluster").fit(vectors)
+    # Unlike the block solver, this one copes with fewer distinct vectors than clusters.
+    model = KMeans(k=count, seed=seed, solver="row", predictionCol="cluster").fit(vectors)
     return _numbered(store(model.transform(vectors).select(*panels.frame.columns, "cluster")).frame)
 
 

@@ -1,6 +1,7 @@
 """Cleaning, validation and fingerprinting of purchase records. None of it shuffles."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +10,26 @@ from spendsift.functions.panel import clean_panel
 from spendsift.functions.text import clean_designation, count_tokens, is_blank
 
 
+# The two cleaning expressions take hundreds of JVM calls to build, so each is built only once.
+@cache
+def _designation_clean() -> Column:
+    return clean_designation(F.col("designation"))
+
+
+@cache
+def _panel_clean(clauses: tuple[str, ...]) -> Column:
+    return clean_panel(F.col("panel"), clauses)
+
+
 def clean_designations(records: DataFrame) -> DataFrame:
     """Add `designation_clean` and its `token_count`."""
-    cleaned = records.withColumn("designation_clean", clean_designation(F.col("designation")))
+    cleaned = records.withColumn("designation_clean", _designation_clean())
     return cleaned.withColumn("token_count", count_tokens(F.col("designation_clean")))
 
 
 def clean_panels(records: DataFrame, clauses: Sequence[str]) -> DataFrame:
     """Add `panel_clean`; `clauses` are the boilerplate patterns to remove, in order."""
-    return records.withColumn("panel_clean", clean_panel(F.col("panel"), clauses))
+    return records.withColumn("panel_clean", _panel_clean(tuple(clauses)))
 
 
 def rejection_tests() -> dict[str, Column]:

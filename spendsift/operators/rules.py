@@ -115,12 +115,17 @@ def _sql_test(rule: Rule) -> str:
 
 def _first_match(rules: Sequence[Rule]) -> Column:
     branches = " ".join(f"WHEN {_sql_test(rule)} THEN {rule.priority}" for rule in rules)
-    return F.expr(f"CASE {branches} END" if rules else "CAST(NULL AS int)")
+    return _expression(f"CASE {branches} END" if rules else "CAST(NULL AS int)", rules)
 
 
 def _all_matches(rules: Sequence[Rule]) -> Column:
     tests = ", ".join(f"IF({_sql_test(rule)}, {rule.priority}, 0)" for rule in rules)
-    return F.array_remove(F.expr(f"array({tests})").cast("array<int>"), 0)
+    return _expression(f"array_remove(CAST(array({tests}) AS array<int>), 0)", rules)
+
+
+def _expression(sql: str, rules: Sequence[Rule]) -> Column:
+    # Spark interprets the body of a lambda, which spares it compiling a huge generated method.
+    return F.expr(sql if is_short(rules) else f"transform(array(panel_clean), panel_clean -> {sql})[0]")
 
 
 def _with_classification(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -1,9 +1,10 @@
-"""What a load needs to know besides its input."""
+"""What the jobs need to know besides their input."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from spendsift.defaults import BATCH_ROWS, MAX_TOKENS
+from spendsift.defaults import AUDIT_THRESHOLD, BATCH_ROWS, MAX_TOKENS, MIN_PANEL_ROWS
+from spendsift.model.clients import Model
 from spendsift.sources.raw_files import SEPARATOR
 from spendsift.sources.taxonomy import Rule
 
@@ -20,3 +21,13 @@ class LoadSettings:
     batch_rows: int = BATCH_ROWS
     max_tokens: int = MAX_TOKENS
     separator: str = SEPARATOR
+
+
+@dataclass(frozen=True)
+class EnrichmentSettings:
+    """The two models, the rows a panel needs to earn a call, and the confidence that is audited."""
+
+    classifier: Model
+    auditor: Model
+    min_rows: int = MIN_PANEL_ROWS
+    audit_threshold: float = AUDIT_THRESHOLD

@@ -11,17 +11,16 @@ from spendsift.operators.gold import fit_for_gold, tally
 from spendsift.operators.joins import spread
 from spendsift.operators.records import clean_panels, validate
 from spendsift.operators.rules import classify_distinct
-from spendsift.plans.settings import LoadSettings
+from spendsift.plans.settings import EnrichmentSettings, LoadSettings
+from spendsift.sources.clauses import clauses_in_order
 from spendsift.sources.filesystem import FileSystem
 from spendsift.sources.scratch import scratch_folder
-from spendsift.sources.small import collect_at_most
 from spendsift.sources.tables import read_table, table_path
 from spendsift.sources.taxonomy import Taxonomy
 from spendsift.sources.warehouse import Warehouse
 
 ACTIVE_TAXONOMY = "active"
 CURRENT_MODEL = "trieur-2"
-_MAX_CLAUSES = 1_000
 
 
 class Dataset:
@@ -43,7 +42,7 @@ class Dataset:
 
     @cached_property
     def clause_rows(self) -> list[Row]:
-        return sorted(collect_at_most(self.table("clause_patterns"), _MAX_CLAUSES, "clauses"))
+        return clauses_in_order(self.table("clause_patterns"))
 
     @property
     def clauses(self) -> list[str]:
@@ -78,13 +77,13 @@ class Dataset:
         """Gold counted by panel and the given columns first, and classified afterwards."""
         return classify_distinct(tally(self.gold_rows(), "panel_clean", *columns), self.active.rules)
 
-    # The folder's reply logs stand in for live models.
-
-    def classifier(self) -> Model:
-        return replayed_classifier(self.table("model_replies"), CURRENT_MODEL)
-
-    def auditor(self) -> Model:
-        return replayed_auditor(self.table("audit_replies"))
+    @property
+    def enrichment(self) -> EnrichmentSettings:
+        """A classifier and an auditor that answer from the folder's reply logs."""
+        classifier = replayed_classifier(self.table("model_replies"), CURRENT_MODEL)
+        return EnrichmentSettings(classifier, replayed_auditor(self.table("audit_replies")))
 
+    @property
     def inducer(self) -> Model:
+        """A model that answers induction requests from the folder's reply log."""
         return replayed_inducer(self.table("induction_replies"))

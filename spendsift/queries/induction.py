@@ -37,7 +37,7 @@ def bootstrap_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of a newly induced and published taxonomy, with the gold rows that each wins."""
     data = Dataset(spark, data_dir)
     panels = store(tally(data.gold_rows(), "panel_clean")).frame
-    induced = bootstrap.bootstrap_taxonomy(data.new_warehouse(), panels, data.inducer())
+    induced = bootstrap.bootstrap_taxonomy(data.new_warehouse(), panels, data.inducer)
     rules = induced.rules if induced else ()
     wins = tally(with_rule_priority(panels, rules), "rule_priority").toDF("priority", "won_rows")
     return rule_table(spark, rules).join(wins, "priority", "left").fillna(0)

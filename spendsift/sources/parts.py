@@ -25,6 +25,7 @@ _OPTIONS = {
         "header": True,
         "quoteAll": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from itertools import islice, zip_longest
 from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -72,7 +73,8 @@ def list_files(
 def _open(file_bytes: bytes | None, path: str | None) -> BinaryIO:
     if file_bytes is not None:
         return io.BytesIO(file_bytes)
-    filesystem, inner_path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    uri = quote(re.sub("^s3[an]:", "s3:", path), safe="/:%@")
+    filesystem, inner_path = fs.FileSystem.from_uri(uri)
     return filesystem.open_input_stream(inner_path, compression=None, buffer_size=1 << 20)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendsift.sources.filesystem import literal_path
+
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is meant to be small. Fails rather than cut it short."""
@@ -16,6 +18,13 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a configuration file, or of the only file of a folder, without byte-order mark."""
+    files = spark.read.text(literal_path(path), wholetext=True)
+    text = "".join(row.value for row in collect_at_most(files, 1, f"file in {path}"))
+    return text.removeprefix("\N{BYTE ORDER MARK}")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table that lives in the query plan, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema)

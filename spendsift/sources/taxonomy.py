@@ -7,6 +7,7 @@
 The functions take a table of documents, (doc_name, body). `Taxonomy` is one of them put to use.
 """
 
+import hashlib
 import logging
 from collections.abc import Iterable
 from functools import cached_property
@@ -19,8 +20,8 @@ from spendsift.columns import LEVELS, PATH_SEPARATOR, UNCLASSIFIED
 from spendsift.functions.paths import names_before, path_text, prefixes
 from spendsift.functions.regex import jvm_pattern, plain_phrases
 from spendsift.functions.strict_json import as_list, as_object, as_string, member, with_json
-from spendsift.sources.filesystem import FileSystem, literal_path
-from spendsift.sources.small import collect_at_most, literal_table
+from spendsift.sources.filesystem import FileSystem
+from spendsift.sources.small import collect_at_most, literal_table, read_text
 
 log = logging.getLogger(__name__)
 
@@ -158,13 +159,12 @@ class Taxonomy:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Taxonomy":
         """The document in a file, named by its digest: an edit makes cached model results stale."""
-        found = []
-        if FileSystem(spark, path).exists(path):
-            text = spark.read.text(literal_path(path), wholetext=True)
-            body = F.ltrim(F.col("value"), F.lit("\N{BYTE ORDER MARK}"))
-            found = collect_at_most(text.select(F.md5(body), body), 1, f"document in {path}")
-        documents = literal_table(spark, found, "doc_name string, body string")
-        return cls(documents, found[0][0] if found else path)
+        schema = "doc_name string, body string"
+        if not FileSystem(spark, path).exists(path):
+            return cls(literal_table(spark, [], schema), path)
+        body = read_text(spark, path)
+        name = hashlib.md5(body.encode()).hexdigest()
+        return cls(literal_table(spark, [(name, body)], schema), name)
 
     @cached_property
     def rules(self) -> tuple[Rule, ...]:

@@ -30,7 +30,6 @@ from spendsift.sources.model_cache import ModelCache
 from spendsift.sources.parts import PartedTable, part_number
 from spendsift.sources.raw_files import RECORD_SCHEMA
 from spendsift.sources.tables import SCHEMAS
-from spendsift.sources.taxonomy import Taxonomy
 
 _CLASSIFICATION = (
     "panel_canonical string, category_l1 string, category_l2 string, category_l3 string,"
@@ -99,7 +98,7 @@ class Warehouse:
         self.taxonomy_map = table(
             "taxonomy_map", f"panel_clean string, {_CLASSIFICATION}, origin string"
         )
-        self.taxonomies = table("taxonomies", "body string", file_format="text", wholetext=True)
+        self.taxonomies = table("taxonomies", "body string", file_format="text")
         self.reports = table("reports", file_format="json")
         self.dashboard = table("dashboard")
         self.model_replies = table("model_replies")
@@ -165,9 +164,9 @@ class Warehouse:
         """One row per batch of each load."""
         return self._read(self.run_log)
 
-    def read_taxonomy(self) -> Taxonomy:
-        """The taxonomy that was induced last."""
-        return Taxonomy.read(self.spark, f"{self.taxonomies.path}/{self.taxonomies.latest_part()}")
+    def taxonomy_path(self) -> str:
+        """Where the taxonomy that was induced last is stored."""
+        return f"{self.taxonomies.path}/{self.taxonomies.latest_part()}"
 
     def _read(self, table: PartedTable) -> DataFrame:
         return table.read(self.committed_parts(table))

@@ -55,3 +55,12 @@ def either_size(request):
     """Run a test once with broadcasts and once without."""
     if request.param == "large":
         request.getfixturevalue("no_broadcasts")
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep Spark from merging the partitions of tiny test data into one."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
