@@ -1,18 +1,13 @@
 """Cleaning that reduces a purchase label to the product it names."""
 
-from collections.abc import Iterable
+from functools import lru_cache, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendsift.functions.text import (
-    base_clean,
-    null_if_marker,
-    remove_boilerplate,
-    replace_each,
-    rewrite_if,
-    standardize_cleaned_units,
-)
+from spendsift.functions.steps import Step
+from spendsift.functions.text import BASE_CLEANING, MARKER_TO_NULL, remove_boilerplate, replace_each
+from spendsift.functions.units import JOIN_UNITS
 
 # Openings that name the act of buying, in the order in which they are tried, then a determiner.
 LEADING_PHRASES = (
@@ -56,22 +51,25 @@ def strip_leading(text: Column) -> Column:
 
 def strip_trailing(text: Column) -> Column:
     """Remove each trailing phrase at most once, in order, from lower-case, squeezed text."""
-    return rewrite_if(
-        text,
-        lambda value: value.rlike(_ending(*TRAILING_PHRASES)),
-        lambda value: replace_each(value, [(_ending(phrase), "") for phrase in TRAILING_PHRASES]),
-    )
+    return replace_each(text, [(_ending(phrase), "") for phrase in TRAILING_PHRASES])
 
 
 def _ending(*phrases: str) -> str:
     return f" (?:{'|'.join(phrases)})$"
 
 
-def clean_panel(panel: Column, clauses: Iterable[str]) -> Column:
-    """The core product phrase of a label; null when nothing or only a placeholder is left.
+@lru_cache(maxsize=16)
+def panel_cleaning(*clauses: str) -> tuple[Step, ...]:
+    """The steps that leave a label's core product phrase, or null if there is none.
 
     Base cleaning comes first, so clause branches that need accents or punctuation never match
     here. Each step runs once: cleaning a cleaned panel again may change it.
     """
-    core = strip_trailing(strip_leading(remove_boilerplate(base_clean(panel), clauses)))
-    return F.when(panel.isNotNull(), null_if_marker(standardize_cleaned_units(core)))
+    return (
+        *BASE_CLEANING,
+        Step(partial(remove_boilerplate, clauses=clauses)),
+        Step(strip_leading),
+        Step(strip_trailing, only_if=lambda text: text.rlike(_ending(*TRAILING_PHRASES))),
+        *JOIN_UNITS,
+        MARKER_TO_NULL,
+    )

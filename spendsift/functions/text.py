@@ -1,37 +1,23 @@
-"""Text cleaning that applies to any field.
+"""Text cleaning that applies to any field."""
 
-Accent folding goes through `try_reflect`, which Catalyst treats as non-deterministic. That suits
-these long expressions: they are computed once per row, never copied into a pushed-down filter, and
-still pruned when unused. It also means that a cleaned value must be put in a column before it is
-used as a join key or inside an aggregate.
-"""
-
-from collections.abc import Callable, Iterable
+import unicodedata
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendsift.functions.basic import any_of, let
-from spendsift.functions.regex import SPACE_CHARS, WHITESPACE, WORD, WORD_CHARS, jvm_pattern
+from spendsift.functions.regex import SPACE_CHARS, WHITESPACE, WORD_CHARS, jvm_pattern
+from spendsift.functions.steps import Step
 
 # Placeholders that exports write where they have no value.
 NULL_MARKERS = ("", "-", "nan", "none", "null", "n/a")
-# Units that are joined to the number before them, and pipe sizes joined to the number after them.
-UNITS = ("gb", "tb", "mb", "mm", "cm", "kg", "kw", "mpa", "bar", "m", "g", "l", "w")
-SIZE_PREFIXES = ("dn", "pn")
+# Besides words and white space, cleaning keeps these signs.
+KEPT_SIGNS = "°/.-"
 
-_SUPERSCRIPTS = "⁰¹²³⁴⁵⁶⁷⁸⁹"
-_KEPT_CHARS = rf"{WORD_CHARS}°/.\-"
+_SUPERSCRIPTS, _DIGITS = "⁰¹²³⁴⁵⁶⁷⁸⁹", "0123456789"
+# The marks that removing a clause may leave dangling.
 _MARKS = ",;.:-"
 
-_GAP = f"[{SPACE_CHARS}]*+"
-# Each pattern looks behind for a word character only after its own first characters have matched,
-# which rules out most positions at half the cost.
-_NUMBER = rf"(\p{{Nd}}(?<!{WORD}.)\p{{Nd}}*+)"
-_QUANTITY = f"{_NUMBER}{_GAP}({'|'.join(UNITS)})(?!{WORD})"
-_SIZE = rf"({'|'.join(SIZE_PREFIXES)})(?<!{WORD}..){_GAP}(\p{{Nd}}++)(?!{WORD})"
-_TERABYTES = f"{_NUMBER}{_GAP}to(?!{WORD})"
-
 
 def replace_each(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
     """Apply (pattern, replacement) pairs in order, each to the result of the one before."""
@@ -40,18 +26,12 @@ def replace_each(text: Column, replacements: Iterable[tuple[str, str]]) -> Colum
     return text
 
 
-def rewrite_if(
-    text: Column, applies: Callable[[Column], Column], rewrite: Callable[[Column], Column]
-) -> Column:
-    """Run a costly rewrite only on the values that a cheap test lets through."""
-    return let(text, lambda value: F.when(applies(value), rewrite(value)).otherwise(value))
-
-
 def fold_accents(text: Column) -> Column:
     """Decompose canonically (NFD) and drop non-spacing marks; `œ`, `ß` and `ø` stay.
 
-    Spark has no normalization function, so this calls the ICU library that Spark ships with. The
-    `try_` form turns the call on a null into null.
+    Spark has no normalization function, so this calls the ICU library that Spark ships with; the
+    `try_` form turns the call on a null into null. Catalyst takes such calls for non-deterministic,
+    so put the result in a column before joining or aggregating on it.
     """
     decomposed = F.try_reflect(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
@@ -60,16 +40,9 @@ def fold_accents(text: Column) -> Column:
 
 
 def strip_punctuation(text: Column) -> Column:
-    """Make superscript digits plain, and blank all but words, white space and `°/.-`."""
-    return F.regexp_replace(_plain_digits(text), f"[^{_KEPT_CHARS}{SPACE_CHARS}]", " ")
-
-
-def _plain_digits(text: Column) -> Column:
-    return rewrite_if(
-        text,
-        lambda value: any_of(value.contains(digit) for digit in _SUPERSCRIPTS),
-        lambda value: F.translate(value, _SUPERSCRIPTS, "0123456789"),
-    )
+    """Make superscript digits plain, and blank all but words, white space and the kept signs."""
+    plain = F.translate(text, _SUPERSCRIPTS, _DIGITS)
+    return F.regexp_replace(plain, f"[^{WORD_CHARS}{SPACE_CHARS}{KEPT_SIGNS}]", " ")
 
 
 def squeeze_whitespace(text: Column) -> Column:
@@ -87,80 +60,61 @@ def is_blank(text: Column) -> Column:
     return ~F.coalesce(text.rlike(f"[^{SPACE_CHARS}]"), F.lit(False))
 
 
-def base_clean(text: Column) -> Column:
-    """Lower-case, fold accents, strip punctuation and squeeze white space.
+def is_null_marker(text: Column) -> Column:
+    """True when the text, trimmed and lower-cased, is only a placeholder."""
+    return text.rlike(rf"^[{SPACE_CHARS}]*+(?i:{'|'.join(NULL_MARKERS)})[{SPACE_CHARS}]*+\z")
 
-    The last two steps share one pass. Letters and digits of every script survive.
-    """
-    folded = _plain_digits(fold_accents(F.lower(text)))
-    return F.trim(F.regexp_replace(folded, f"[^{_KEPT_CHARS}]+", " "))
 
+# The scripts from Latin to Arabic, punctuation and symbols, and the Latin ligatures. Cleaning turns
+# each of their characters into at most one other, whatever its neighbours; capital sigma aside.
+_EVERYDAY_RANGES = ((0x0001, 0x06FF), (0x2000, 0x27BF), (0xFB00, 0xFB06))
 
-def is_null_marker(text: Column) -> Column:
-    """True when the text, trimmed and lower-cased, is only a placeholder."""
-    return F.lower(trim_whitespace(text)).isin(*NULL_MARKERS)
 
+def _has_unusual_characters(text: Column) -> Column:
+    runs = "|".join(rf"[\x{{{first:x}}}-\x{{{last:x}}}]++" for first, last in _EVERYDAY_RANGES)
+    return text.contains("Σ") | ~text.rlike(rf"^(?:{runs})*+\z")
 
-def null_if_marker(cleaned: Column) -> Column:
-    """Null in place of a placeholder, for text that is already lower-case and trimmed."""
-    return let(cleaned, lambda value: F.when(~value.isin(*NULL_MARKERS), value))
 
+def _clean_everyday_characters(text: Column) -> Column:
+    """Lower-case, fold and blank in a single lookup per character."""
+    characters = (chr(code) for first, last in _EVERYDAY_RANGES for code in range(first, last + 1))
+    changes = {old: new for old in characters if (new := _cleaned_character(old)) != old}
+    # `translate` deletes the characters beyond the end of its replacements.
+    ordered = sorted(changes, key=lambda old: not changes[old])
+    return F.translate(text, "".join(ordered), "".join(map(changes.get, ordered)))
 
-def standardize_units(text: Column) -> Column:
-    """Join numbers to their units, in any case: `2 To` gives `2tb` and `PN 16` gives `pn16`.
 
-    Quantities go first, so `DN 50 mm` gives `DN 50mm`.
-    """
-    for pattern in (_QUANTITY, _SIZE):
-        text = _join_and_lower(text, f"(?iu:{pattern})")
-    return F.regexp_replace(text, f"(?iu){_TERABYTES}", "$1tb")
-
-
-def _join_and_lower(text: Column, pattern: str) -> Column:
-    """Lower-case each match and drop its white space, which no replacement string can do."""
-    cuts = F.lit(rf"((?s:.*?))({pattern}|\z)")
-
-    def rebuild(value: Column) -> Column:
-        pieces = F.zip_with(
-            F.regexp_extract_all(value, cuts, 1),
-            F.regexp_extract_all(value, cuts, 2),
-            lambda before, match: F.concat(
-                before, F.lower(F.regexp_replace(match, f"[{SPACE_CHARS}]", ""))
-            ),
-        )
-        return F.array_join(pieces, "")
-
-    return rewrite_if(text, lambda value: value.rlike(pattern), rebuild)
-
-
-def standardize_cleaned_units(cleaned: Column) -> Column:
-    """`standardize_units` for base-cleaned text, which needs no lower-casing."""
-    sized = rewrite_if(
-        F.regexp_replace(cleaned, _QUANTITY, "$1$2"),
-        lambda value: any_of(value.contains(f"{prefix} ") for prefix in SIZE_PREFIXES),
-        lambda value: F.regexp_replace(value, _SIZE, "$1$2"),
-    )
-    return rewrite_if(
-        sized,
-        lambda value: value.contains("to") & value.rlike("to(?![a-z])"),
-        lambda value: F.regexp_replace(value, _TERABYTES, "$1tb"),
-    )
+def _cleaned_character(character: str) -> str:
+    if character in _SUPERSCRIPTS:
+        return str(_SUPERSCRIPTS.index(character))
+    base = unicodedata.normalize("NFD", character.lower())[0]
+    category = unicodedata.category(base)
+    if category == "Mn":
+        return ""
+    return base if category[0] in "LN" or base in f"_{KEPT_SIGNS}" else " "
 
 
-def remove_boilerplate(text: Column, clauses: Iterable[str]) -> Column:
-    """Blank each clause pattern in order, ignoring case, then tidy the marks left behind.
+# Base cleaning: `lower`, `fold_accents`, `strip_punctuation` and `squeeze_whitespace` in turn.
+# Nearly all text gets the same result, in half the time, from one lookup table.
+BASE_CLEANING = (
+    Step(
+        lambda text: squeeze_whitespace(strip_punctuation(fold_accents(F.lower(text)))),
+        only_if=_has_unusual_characters,
+    ),
+    Step(_clean_everyday_characters),
+    Step(F.trim),
+    Step(lambda text: F.regexp_replace(text, "  +", " "), only_if=lambda text: text.contains("  ")),
+)
 
-    Null counts as empty text, so the result is never null.
-    """
-    passes = [(jvm_pattern(clause, ignore_case=True), " ") for clause in clauses]
-    passes += [(f"[*{SPACE_CHARS}]+", " "), (f" ([{_MARKS}]) ?", "$1 ")]
-    return F.btrim(replace_each(F.coalesce(text, F.lit("")), passes), F.lit(" " + _MARKS))
+# For text that is already lower-case and trimmed.
+MARKER_TO_NULL = Step(lambda _: F.lit(None), only_if=lambda text: text.isin(*NULL_MARKERS))
 
 
-def clean_designation(designation: Column) -> Column:
-    """Base cleaning and unit spelling; null when only a placeholder is left."""
-    cleaned = null_if_marker(standardize_cleaned_units(base_clean(designation)))
-    return F.when(designation.isNotNull(), cleaned)
+def remove_boilerplate(text: Column, clauses: Iterable[str]) -> Column:
+    """Blank each clause pattern in order, ignoring case, then tidy the marks left behind."""
+    passes = [(jvm_pattern(clause, ignore_case=True), " ") for clause in clauses]
+    passes += [(f"[*{SPACE_CHARS}]+", " "), (f" ([{_MARKS}]) ?", "$1 ")]
+    return F.btrim(replace_each(text, passes), F.lit(" " + _MARKS))
 
 
 def count_tokens(cleaned: Column) -> Column:

@@ -11,7 +11,7 @@ ROWS_PER_SHARD = 1_000_000
 # Only this many of the largest keys are split. Any other holds under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
 _MAX_LISTED_KEYS = 200
-_MIN_SPLIT_BYTES = 8 << 20
+_MIN_SPLIT_BYTES = 64 << 20
 
 
 def lookup(

@@ -1,35 +1,27 @@
 """Cleaning, validation and fingerprinting of purchase records. None of it shuffles."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.functions.panel import clean_panel
-from spendsift.functions.text import clean_designation, count_tokens, is_blank
+from spendsift.functions.panel import panel_cleaning
+from spendsift.functions.steps import apply_steps
+from spendsift.functions.text import BASE_CLEANING, MARKER_TO_NULL, count_tokens, is_blank
+from spendsift.functions.units import JOIN_UNITS
 
-
-# The two cleaning expressions take hundreds of JVM calls to build, so each is built only once.
-@cache
-def _designation_clean() -> Column:
-    return clean_designation(F.col("designation"))
-
-
-@cache
-def _panel_clean(clauses: tuple[str, ...]) -> Column:
-    return clean_panel(F.col("panel"), clauses)
+DESIGNATION_CLEANING = (*BASE_CLEANING, *JOIN_UNITS, MARKER_TO_NULL)
 
 
 def clean_designations(records: DataFrame) -> DataFrame:
-    """Add `designation_clean` and its `token_count`."""
-    cleaned = records.withColumn("designation_clean", _designation_clean())
+    """Add `designation_clean`, which is null for a mere placeholder, and its `token_count`."""
+    cleaned = apply_steps(records, "designation", "designation_clean", DESIGNATION_CLEANING)
     return cleaned.withColumn("token_count", count_tokens(F.col("designation_clean")))
 
 
 def clean_panels(records: DataFrame, clauses: Sequence[str]) -> DataFrame:
     """Add `panel_clean`; `clauses` are the boilerplate patterns to remove, in order."""
-    return records.withColumn("panel_clean", _panel_clean(tuple(clauses)))
+    return apply_steps(records, "panel", "panel_clean", panel_cleaning(*clauses))
 
 
 def rejection_tests() -> dict[str, Column]:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.columns import POSITION
-from spendsift.functions import panel, text
+from spendsift.functions import panel, text, units
+from spendsift.functions.steps import Step, apply_steps
 from spendsift.operators.records import clean_designations, clean_panels
 from spendsift.queries.dataset import Dataset
 from spendsift.reports import quality
@@ -22,14 +23,14 @@ def text_base_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_standardize_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw designation with its numbers joined to their units."""
-    units_text = text.standardize_units(F.col("designation"))
+    units_text = units.standardize_units(F.col("designation"))
     return Dataset(spark, data_dir).records().select(*POSITION, units_text.alias("units_text"))
 
 
 def text_remove_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw designation without its boilerplate clauses."""
+    """Each raw designation without its boilerplate clauses; null counts as empty."""
     data = Dataset(spark, data_dir)
-    bare_text = text.remove_boilerplate(F.col("designation"), data.clauses)
+    bare_text = text.remove_boilerplate(F.coalesce("designation", F.lit("")), data.clauses)
     return data.records().select(*POSITION, bare_text.alias("bare_text"))
 
 
@@ -39,8 +40,8 @@ def _raw_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_strip_leading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct panel, base-cleaned, without its opening action phrase and determiner."""
-    stripped = panel.strip_leading(text.base_clean(F.col("panel")))
-    return _raw_panels(spark, data_dir).withColumn("stripped_text", stripped)
+    steps = (*text.BASE_CLEANING, Step(panel.strip_leading))
+    return apply_steps(_raw_panels(spark, data_dir), "panel", "stripped_text", steps)
 
 
 def text_strip_trailing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from spendsift.columns import RECORD_FIELDS
 from spendsift.defaults import MAX_TOKENS
 from spendsift.functions.basic import rate, total
 from spendsift.functions.regex import jvm_pattern
-from spendsift.functions.text import NULL_MARKERS, base_clean, is_null_marker
+from spendsift.functions.steps import apply_steps
+from spendsift.functions.text import BASE_CLEANING, NULL_MARKERS, is_null_marker
 from spendsift.operators.dedup import CROSS, HISTORY, INTRA, KEPT, REJECTED
 from spendsift.operators.gold import tally
 from spendsift.operators.records import clean_panels, rejection_tests, validate
@@ -126,11 +127,11 @@ def conflicting_ids(validated: DataFrame) -> DataFrame:
 def null_marker_profile(records: DataFrame) -> DataFrame:
     """Per file and field: the nulls, the placeholders, and those that only cleaning reveals."""
 
-    def kind(value: Column) -> Column:
+    def kind(field: str) -> Column:
         return (
-            F.when(value.isNull(), "null")
-            .when(is_null_marker(value), "marker")
-            .when(base_clean(value).isin(*NULL_MARKERS), "hidden")
+            F.when(F.isnull(field), "null")
+            .when(is_null_marker(F.col(field)), "marker")
+            .when(F.col("cleaned").isin(*NULL_MARKERS), "hidden")
         )
 
     def profile(field: str) -> Column:
@@ -141,12 +142,10 @@ def null_marker_profile(records: DataFrame) -> DataFrame:
             *(F.count_if(F.col(field) == name).alias(f"{name}_rows") for name in kinds),
         )
 
-    return (
-        records.withColumns({field: kind(F.col(field)) for field in RECORD_FIELDS})
-        .groupBy("raw_file")
-        .agg(F.array(*map(profile, RECORD_FIELDS)).alias("fields"))
-        .select("raw_file", F.inline("fields"))
-    )
+    for field in RECORD_FIELDS:
+        records = apply_steps(records, field, "cleaned", BASE_CLEANING).withColumn(field, kind(field))
+    files = records.groupBy("raw_file").agg(F.array(*map(profile, RECORD_FIELDS)).alias("fields"))
+    return files.select("raw_file", F.inline("fields"))
 
 
 def clause_prevalence(records: DataFrame, clauses: Sequence[tuple[int, str, str]]) -> DataFrame:
@@ -166,7 +165,7 @@ def clause_prevalence(records: DataFrame, clauses: Sequence[tuple[int, str, str]
     ]
     fields = "seq_no bigint, clause_name string, " + ", ".join(f"{t}_rows bigint" for t in texts)
     return (
-        records.withColumn("cleaned_panel", base_clean(F.col("panel")))
+        apply_steps(records, "panel", "cleaned_panel", BASE_CLEANING)
         .agg(F.array(*counts).cast(f"array<struct<{fields}>>").alias("clauses"))
         .select(F.inline("clauses"))
     )

@@ -6,11 +6,15 @@ import re
 import unicodedata
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 from spendsift.columns import RECORD_FIELDS, UNCLASSIFIED
 from spendsift.functions.panel import LEADING_PHRASES, TRAILING_PHRASES
-from spendsift.functions.text import NULL_MARKERS, UNITS
+from spendsift.functions.text import NULL_MARKERS
+from spendsift.functions.units import UNITS
+
+compiled = cache(re.compile)
 
 
 def base_stages(text: str) -> tuple[str, str, str, str]:
@@ -65,8 +69,9 @@ def classify(panel: str | None, rules) -> tuple:
     """(priority, canonical, five levels)."""
     if panel is None:
         return (None,) * 7
-    matching = [(r.priority, r.canonical, *r.levels) for r in rules if re.search(r.regex, panel)]
-    return min(matching, default=(None, panel, *[UNCLASSIFIED] * 5))
+    matching = (rule for rule in rules if compiled(rule.regex).search(panel))
+    verdicts = [(rule.priority, rule.canonical, *rule.levels) for rule in matching]
+    return min(verdicts, default=(None, panel, *[UNCLASSIFIED] * 5))
 
 
 def fingerprint(record_id: str | None, designation: str | None) -> str | None:

@@ -8,10 +8,10 @@ import json
 import random
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spendsift.columns import LEVELS, RECORD_FIELDS, UNCLASSIFIED
+from spendsift.functions.steps import Step, apply_steps
 from spendsift.operators.gold import gold_of
 from spendsift.sources.small import literal_table
 from spendsift.sources.tables import SCHEMAS
@@ -40,11 +40,11 @@ def taxonomy(spark, document: dict = DOCUMENT, name: str = "test") -> Taxonomy:
     return Taxonomy(documents, name)
 
 
-def evaluate(spark, texts: Sequence[str | None], expression) -> list:
-    """What an expression over one text column gives for each of the texts."""
+def evaluate(spark, texts: Sequence[str | None], cleaning) -> list:
+    """What a function of a text column, or a sequence of steps, gives for each of the texts."""
     table = literal_table(spark, enumerate(texts), "n int, text string").repartition(2)
-    value: Column = expression(F.col("text"))
-    return [row[1] for row in sorted(table.select("n", value).collect(), key=lambda row: row[0])]
+    steps = [Step(cleaning)] if callable(cleaning) else cleaning
+    return [value for _, value in tuples(apply_steps(table, "text", "value", steps), "n", "value")]
 
 
 def random_texts(pieces: Sequence[str], count: int, longest: int = 8, seed: int = 0) -> list[str]:

@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spendsift.functions import panel, regex, text
+from spendsift.functions import panel, regex, text, units
+from spendsift.operators.records import DESIGNATION_CLEANING
 from tests import brute_force
 from tests.builders import CLAUSES, evaluate, random_texts
 
@@ -50,7 +51,7 @@ def test_designations(spark):
         "NA": "na",
         **dict.fromkeys(["N/A", " - ", "???", "", "NULL", None]),
     }
-    check(spark, text.clean_designation, examples)
+    check(spark, DESIGNATION_CLEANING, examples)
 
 
 def test_panels(spark):
@@ -69,7 +70,7 @@ def test_panels(spark):
         "Table - bois": "table- bois",
         **dict.fromkeys(["Haut de gamme", "-", "", None]),
     }
-    check(spark, lambda value: panel.clean_panel(value, CLAUSES), examples)
+    check(spark, panel.panel_cleaning(*CLAUSES), examples)
 
 
 def test_units_in_raw_text_keep_the_rest_as_it_is(spark):
@@ -81,11 +82,11 @@ def test_units_in_raw_text_keep_the_rest_as_it_is(spark):
         "𐐀5 kg": "𐐀5 kg",
         None: None,
     }
-    check(spark, text.standardize_units, examples)
+    check(spark, units.standardize_units, examples)
 
 
 def test_boilerplate_in_raw_text_ignores_the_case_of_accents(spark):
-    examples = {"Table - bois OU ASSIMILÉ.": "Table- bois", "* Vis * ; , écrou": "Vis; , écrou", None: ""}
+    examples = {"Table - bois OU ASSIMILÉ.": "Table- bois", "* Vis * ; , écrou": "Vis; , écrou", None: None}
     check(spark, lambda value: text.remove_boilerplate(value, CLAUSES), examples)
 
 
@@ -105,17 +106,17 @@ def test_ngrams_are_made_of_code_points(spark):
 def base_stages(value):
     folded = text.fold_accents(F.lower(value))
     stripped = text.strip_punctuation(folded)
-    stages = [F.lower(value), folded, stripped, text.squeeze_whitespace(stripped)]
-    return F.array(*stages, text.base_clean(value))
+    return F.array(F.lower(value), folded, stripped, text.squeeze_whitespace(stripped))
 
 
-def plain_base_stages(value):
-    stages = brute_force.base_stages(value)
-    return [*stages, stages[-1]]
+def check_base_cleaning(spark, texts):
+    """Stage by stage, and by the faster steps that stand for all four."""
+    check_like(spark, base_stages, lambda value: list(brute_force.base_stages(value)), texts)
+    check_like(spark, text.BASE_CLEANING, lambda value: brute_force.base_stages(value)[-1], texts)
 
 
 def test_base_cleaning_of_awkward_characters(spark):
-    check_like(spark, base_stages, plain_base_stages, random_texts(AWKWARD, 3000))
+    check_base_cleaning(spark, random_texts(AWKWARD, 3000))
 
 
 # Python, ICU and the JVM each know another version of Unicode; they agree on the older characters.
@@ -129,25 +130,26 @@ SETTLED_CHARACTERS = [
 
 def test_base_cleaning_of_every_character(spark):
     texts = [" x".join(SETTLED_CHARACTERS[at::500]) for at in range(500)]
-    check_like(spark, base_stages, plain_base_stages, texts)
+    texts += [f"x{character}x {character}" for character in SETTLED_CHARACTERS]
+    check_base_cleaning(spark, texts)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(st.sampled_from(SETTLED_CHARACTERS[:3000])), min_size=30, max_size=60))
 def test_designations_of_arbitrary_text(spark, texts):
-    check_like(spark, text.clean_designation, brute_force.clean_designation, texts)
+    check_like(spark, DESIGNATION_CLEANING, brute_force.clean_designation, texts)
 
 
 def test_random_quantities(spark):
     texts = random_texts(QUANTITIES, 20_000)
-    check_like(spark, text.standardize_units, brute_force.with_units, texts)
-    check_like(spark, text.clean_designation, brute_force.clean_designation, texts)
+    check_like(spark, units.standardize_units, brute_force.with_units, texts)
+    check_like(spark, DESIGNATION_CLEANING, brute_force.clean_designation, texts)
 
 
 def test_random_labels(spark):
     check_like(
         spark,
-        lambda value: panel.clean_panel(value, CLAUSES),
+        panel.panel_cleaning(*CLAUSES),
         lambda value: brute_force.clean_panel(value, CLAUSES),
         random_texts(LABEL_WORDS, 20_000, longest=6) + random_texts(AWKWARD + QUANTITIES, 3000),
     )
@@ -164,9 +166,9 @@ def test_random_boilerplate(spark):
 
 def test_very_long_texts_are_cleaned_whole(spark):
     texts = ["Vis Ø 5 MM, " * 50_000 + "fin", "a" + " " * 300_000 + "b", "7" * 300_000 + " x"]
-    check_like(spark, text.clean_designation, brute_force.clean_designation, texts)
-    check_like(spark, text.standardize_units, brute_force.with_units, texts)
-    check_like(spark, lambda value: panel.clean_panel(value, []), brute_force.clean_panel, texts)
+    check_like(spark, DESIGNATION_CLEANING, brute_force.clean_designation, texts)
+    check_like(spark, units.standardize_units, brute_force.with_units, texts)
+    check_like(spark, panel.panel_cleaning(), brute_force.clean_panel, texts)
 
 
 PYTHON_PATTERNS = [
