@@ -1,8 +1,8 @@
 """Proposing top-level domains by clustering panels on the words of their designations."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.defaults import MIN_PANEL_ROWS
@@ -12,6 +12,9 @@ from spendsift.operators.joins import lookup
 from spendsift.sources.scratch import store
 
 _FEATURES = 1 << 13
+_MAX_REPEATS = 32
+# Cosine distance is undefined for a vector of zeros, so every word weighs at least a little.
+_MIN_WEIGHT = 0.01
 
 
 def cluster_panels(
@@ -19,7 +22,7 @@ def cluster_panels(
 ) -> DataFrame:
     """Put each frequent panel in one of at most `count` clusters, numbered from the largest.
 
-    K-means runs on one TF-IDF vector per panel, built from all its designations. `category_l1` is
+    Spherical k-means runs on one TF-IDF vector per panel, built from all its designations. `category_l1` is
     only passed through, for comparison. `gold` is read twice, so it should be a stored table.
     """
     panels = store(tally(gold, "panel_clean", "category_l1").where(F.col("row_count") >= min_rows))
@@ -30,23 +33,33 @@ def cluster_panels(
     described = panels.frame.join(_terms(rows), "panel_clean")
     hashing = HashingTF(numFeatures=_FEATURES, inputCol="terms", outputCol="counts")
     counted = hashing.transform(store(described).frame)
-    weighted = IDF(minDocFreq=2, inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
+    rarity = IDF(minDocFreq=2, inputCol="counts").fit(counted).idf + _MIN_WEIGHT
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
+    vectors = weighting.transform(counted)
 
     # Unlike the block solver, this one copes with fewer distinct vectors than clusters.
-    model = KMeans(k=count, seed=seed, solver="row", predictionCol="cluster").fit(vectors)
+    means = KMeans(k=count, distanceMeasure="cosine", solver="row", seed=seed, predictionCol="cluster")
+    model = means.fit(vectors)
     return _numbered(store(model.transform(vectors).select(*panels.frame.columns, "cluster")).frame)
 
 
 def _terms(rows: DataFrame) -> DataFrame:
-    """Each panel's hashed words, repeated by the logarithm of their count.
+    """Each panel's hashed words, repeated in proportion to their counts.
 
-    Words are counted per hash bucket first, so even the largest panel gives a short array.
+    Words are counted per hash bucket and the counts scaled down, so even the largest panel gives a
+    short array. Rows without words share a bucket, so no array is empty.
     """
     words = rows.select("panel_clean", F.explode_outer(letter_words(F.col("designation_clean"))))
     counts = words.groupBy("panel_clean", F.pmod(F.xxhash64("col"), _FEATURES).alias("term")).count()
-    repeated = F.array_repeat("term", F.log2(F.col("count") * 2).cast("int"))
-    return counts.groupBy("panel_clean").agg(F.flatten(F.collect_list(repeated)).alias("terms"))
+    panels = counts.groupBy("panel_clean").agg(
+        F.collect_list(F.struct("term", "count")).alias("entries"),
+        F.least(F.lit(1.0), _MAX_REPEATS / F.max("count")).alias("scale"),
+    )
+
+    def repeated(entry: Column) -> Column:
+        return F.array_repeat(entry["term"], F.round(entry["count"] * F.col("scale")).cast("int"))
+
+    return panels.select("panel_clean", F.flatten(F.transform("entries", repeated)).alias("terms"))
 
 
 def _numbered(clustered: DataFrame) -> DataFrame:

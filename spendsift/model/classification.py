@@ -14,6 +14,7 @@ from spendsift.defaults import AUDIT_THRESHOLD, MIN_PANEL_ROWS
 from spendsift.model.clients import Model
 from spendsift.model.prompts import audit_prompt, classification_prompt
 from spendsift.model.replies import level_or_unclassified, parse_audits, parse_classifications
+from spendsift.operators.gold import panel_digests
 from spendsift.operators.rules import unmatched
 from spendsift.sources.scratch import Stored, store
 from spendsift.sources.taxonomy import Rule, Taxonomy
@@ -28,10 +29,7 @@ def model_candidates(
     gold: DataFrame, rules: Sequence[Rule], *, min_rows: int = MIN_PANEL_ROWS
 ) -> DataFrame:
     """The frequent panels that no rule matches, each with its first designation in gold order."""
-    context = F.min_by("designation_clean", F.struct("token_count", "row_hash"))
-    panels = gold.groupBy("panel_clean").agg(
-        F.count("*").alias("row_count"), context.alias("designation_clean")
-    )
+    panels = panel_digests(gold).select("panel_clean", "row_count", "designation_clean")
     return unmatched(panels.where(F.col("row_count") >= min_rows), rules)
 
 

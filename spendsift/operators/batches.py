@@ -1,14 +1,24 @@
 """Batches: the runs of consecutive records of one raw file that loads are accounted in."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.defaults import BATCH_ROWS
+from spendsift.functions.basic import total
 from spendsift.sources.scratch import Stored, store
 
 BATCH_KEY = ("raw_file", "batch_no")
 
 
+class Batched(NamedTuple):
+    """Records with `chunk`, their batch's label, such as `chunk_0000001_0100000.parquet`."""
+
+    records: DataFrame
+    record_count: int
+
+
 def batch_no(batch_rows: int = BATCH_ROWS) -> Column:
     """The number, from 0, of a record's batch within its file."""
     return F.expr(f"(row_seq - 1) div {batch_rows:d}")
@@ -50,7 +60,9 @@ def in_batches(records: DataFrame, batches: Stored, *, batch_rows: int = BATCH_R
     return numbered.join(batches.join_side, list(BATCH_KEY))
 
 
-def label_batches(records: DataFrame, *, batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Add `chunk`, the label of each record's batch, such as `chunk_0000001_0100000.parquet`."""
-    batches = store(batches_of(records, batch_rows=batch_rows).select(*BATCH_KEY, "chunk"))
-    return in_batches(records, batches, batch_rows=batch_rows).drop("batch_no")
+def label_batches(records: DataFrame, *, batch_rows: int = BATCH_ROWS) -> Batched:
+    """Label each record with its batch."""
+    batches = batches_of(records, batch_rows=batch_rows).select(*BATCH_KEY, "chunk", "row_count")
+    batches = store(batches, records=total("row_count"))
+    labelled = in_batches(records, batches.select(*BATCH_KEY, "chunk"), batch_rows=batch_rows)
+    return Batched(labelled.drop("batch_no"), batches.metrics["records"])

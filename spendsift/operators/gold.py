@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from spendsift.columns import CLASSIFICATION, GOLD_COLUMNS, GOLD_ORDER
 from spendsift.defaults import MAX_TOKENS
+from spendsift.operators.dedup import keep_first
+from spendsift.operators.records import clean_panels, validate
 from spendsift.operators.rules import classify, is_short
 from spendsift.sources.taxonomy import Rule
 
@@ -35,5 +37,29 @@ def weighted(rows: DataFrame) -> DataFrame:
 
 
 def tally(rows: DataFrame, *columns: str) -> DataFrame:
-    """`row_count` per combination of the columns. A tally can be tallied again, more coarsely."""
-    return weighted(rows).groupBy(*columns).agg(F.sum("row_count").alias("row_count"))
+    """`row_count` per combination of the columns. A tally can be tallied again, more coarsely.
+
+    `token_sum` among the columns is not grouped by: it asks for the words of the rows counted.
+    """
+    totals = [F.sum("row_count").alias("row_count")]
+    if "token_sum" in columns:
+        per_row = F.col("token_count") * F.col("row_count")
+        totals.append(F.sum("token_sum" if "token_sum" in rows.columns else per_row).alias("token_sum"))
+    return weighted(rows).groupBy(*(name for name in columns if name != "token_sum")).agg(*totals)
+
+
+def tally_records(
+    records: DataFrame, clauses: Sequence[str], *columns: str, max_tokens: int = MAX_TOKENS
+) -> DataFrame:
+    """Gold's tally by panel and the columns, from raw records; each spelling is cleaned only once."""
+    kept = keep_first(validate(records)).where(F.col("token_count") <= max_tokens)
+    spellings = clean_panels(tally(kept, "panel", *columns), clauses)
+    return tally(spellings.dropna(subset="panel_clean"), "panel_clean", *columns)
+
+
+def panel_digests(gold: DataFrame) -> DataFrame:
+    """A tally by panel that also has each panel's first row in gold order, as an example."""
+    example = F.min(F.struct("token_count", "row_hash", "designation_clean"))
+    panels = weighted(gold).groupBy("panel_clean")
+    panels = panels.agg(F.sum("row_count").alias("row_count"), example.alias("example"))
+    return panels.select("panel_clean", "row_count", "example.*")

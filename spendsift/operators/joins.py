@@ -74,7 +74,7 @@ def restrict(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     A few keys become an IN filter, which lets the scan skip whole files; more become a semi join.
     """
     keys = wanted.select(key)
-    listed = keys.limit(_MAX_LISTED_KEYS + 1).collect()
+    listed = keys.coalesce(1).limit(_MAX_LISTED_KEYS + 1).collect()
     if len(listed) <= _MAX_LISTED_KEYS:
         return frame.where(F.col(key).isin([row[key] for row in listed]))
     return frame.join(store(keys).join_side, key, "left_semi")

@@ -18,7 +18,7 @@ from spendsift.sources.scratch import store
 from spendsift.sources.taxonomy import Rule
 from spendsift.sources.warehouse import Warehouse
 
-MAX_CHUNKS_IN_REPORT = 100_000
+MAX_LOG_BYTES_IN_REPORT = 16 << 20
 
 
 def publish_gold(
@@ -31,18 +31,18 @@ def publish_gold(
 
 
 def publish_quality_report(
-    warehouse: Warehouse, *, max_chunks: int = MAX_CHUNKS_IN_REPORT
+    warehouse: Warehouse, *, max_log_bytes: int = MAX_LOG_BYTES_IN_REPORT
 ) -> DataFrame:
     """Write a time-stamped JSON document on silver, gold and the whole run log; return it.
 
-    The document lists the log's rows under `chunks`. A log of more than `max_chunks` rows is written
+    The document lists the log's rows under `chunks`. A log of more than `max_log_bytes` is written
     beside it instead, as JSON lines in the folder that `chunks_folder` names.
     """
     now = datetime.now(UTC)
     part = f"{warehouse.reports.next_part()}-{now:%Y%m%d_%H%M%S}"
     run_log = warehouse.read_run_log()
     chunks, chunks_folder = F.struct(*run_log.columns), None
-    if run_log.count() > max_chunks:
+    if warehouse.run_log.size_bytes(warehouse.committed_parts(warehouse.run_log)) > max_log_bytes:
         warehouse.reports.stage(run_log, f"{part}/chunks")
         chunks, chunks_folder = F.when(F.lit(False), chunks), f"{warehouse.reports.path}/{part}/chunks"
 

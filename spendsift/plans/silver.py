@@ -1,10 +1,12 @@
 """Changing silver, the cleaned, valid, deduplicated and classified records, and its audit trail."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spendsift.columns import POSITION, RECORD_FIELDS
-from spendsift.operators.batches import label_batches
+from spendsift.operators.batches import Batched, label_batches
 from spendsift.operators.dedup import KEPT, REJECTED, judge_records
 from spendsift.operators.joins import lookup
 from spendsift.operators.records import clean_panels, rejected_reasons
@@ -17,21 +19,35 @@ from spendsift.sources.warehouse import Load, Warehouse
 _BYTES_PER_HASHED_ID = 32
 
 
+class Judged(NamedTuple):
+    """Stored records with their `chunk` and `outcome`, how many they are, and how many rejected."""
+
+    records: DataFrame
+    record_count: int
+    rejected_count: int
+
+    @classmethod
+    def of(cls, judged: DataFrame) -> "Judged":
+        """Store records that were judged without going into silver."""
+        stored = store(judged, rejected=F.count_if(F.col("outcome") == REJECTED))
+        return cls(stored.frame, stored.rows, stored.metrics["rejected"])
+
+
 def write_silver(
     warehouse: Warehouse,
     load: Load,
-    records: DataFrame,
+    delivery: Batched,
     settings: LoadSettings,
     *,
     replaced_files: DataFrame | None = None,
-) -> DataFrame:
-    """Judge records that carry their `chunk`, and write them as the load's part of silver.
+) -> Judged:
+    """Judge the records of a delivery and write them as the load's part of silver.
 
     Stored rows always win, except those of `replaced_files`, which the load withdraws. Duplicates
-    that had lost to a withdrawn row compete again. Returns the given records as judged and stored.
+    that had lost to a withdrawn row compete again.
     """
     history = None
-    contenders = records.withColumn("readmitted", F.lit(False))
+    contenders = delivery.records.withColumn("readmitted", F.lit(False))
     if warehouse.has_silver():
         staying = warehouse.read_silver()
         if replaced_files is not None:
@@ -39,7 +55,7 @@ def write_silver(
             orphans = _orphaned_duplicates(warehouse, staying, replaced)
             contenders = contenders.unionByName(orphans, allowMissingColumns=True)
             staying = _by_file(staying, replaced, "left_anti")
-        history = _possible_copies(staying, records)
+        history = _possible_copies(staying, delivery)
 
     judged = judge_records(contenders, history, batch_rows=settings.batch_rows)
     # A duplicate that loses again is still on record in the load that brought it.
@@ -52,9 +68,11 @@ def write_silver(
         "run_id": F.lit(load.run_id),
         "load_no": F.lit(load.number),
     }
-    warehouse.silver.write(classify(judged, settings.rules).withColumns(provenance), load.part)
-    stored = warehouse.silver.read([load.part]).where(~F.col("readmitted"))
-    return stored.withColumnRenamed("source_file", "chunk")
+    rows, rejects = classify(judged, settings.rules).withColumns(provenance), Observation()
+    rows = rows.observe(rejects, F.count_if(F.col("outcome") == REJECTED).alias("count"))
+    stored = warehouse.silver.publish(rows, load.part).where(~F.col("readmitted"))
+    stored = stored.withColumnRenamed("source_file", "chunk")
+    return Judged(stored, delivery.record_count, rejects.get["count"])
 
 
 def _withdraw(warehouse: Warehouse, load: Load, files: DataFrame) -> Stored:
@@ -80,38 +98,37 @@ def _orphaned_duplicates(warehouse: Warehouse, silver: DataFrame, replaced: Stor
     )
 
 
-def _possible_copies(silver: DataFrame, records: DataFrame) -> DataFrame:
-    """The silver rows that the records must be compared with.
+def _possible_copies(silver: DataFrame, delivery: Batched) -> DataFrame:
+    """The silver rows that a delivery must be compared with.
 
-    A copy has the same id. If a delivery is small its hashed ids are broadcast, and the rest of
+    A copy has the same id. If the delivery is small its hashed ids are broadcast, and the rest of
     silver is dropped at the scan instead of being shuffled.
     """
-    if records.count() * _BYTES_PER_HASHED_ID > broadcast_limit(records.sparkSession):
+    if delivery.record_count * _BYTES_PER_HASHED_ID > broadcast_limit(silver.sparkSession):
         return silver
-    ids = F.broadcast(records.select(F.xxhash64("id").alias("id_hash")))
+    ids = F.broadcast(delivery.records.select(F.xxhash64("id").alias("id_hash")))
     return silver.join(ids, F.xxhash64("id") == F.col("id_hash"), "left_semi")
 
 
-def write_quarantine(warehouse: Warehouse, load: Load, judged: DataFrame) -> None:
+def write_quarantine(warehouse: Warehouse, load: Load, judged: Judged) -> None:
     """Set the rejected records aside with their reasons. Writes nothing if there are none."""
-    rejects = judged.where(F.col("outcome") == REJECTED)
-    if rejects.isEmpty():
+    if not judged.rejected_count:
         return
-    extras = F.to_json("extras") if "extras" in rejects.columns else F.lit(None).cast("string")
-    details = {"run_id": F.lit(load.run_id), "rejected_reasons": rejected_reasons(), "extras": extras}
+    rejects = judged.records.where(F.col("outcome") == REJECTED)
+    if "extras" in rejects.columns:
+        rejects = rejects.withColumn("extras", F.to_json("extras"))
+    details = {"run_id": F.lit(load.run_id), "rejected_reasons": rejected_reasons()}
     warehouse.quarantine.write(rejects.withColumns(details), load.part)
 
 
-def write_run_log(warehouse: Warehouse, load: Load, judged: DataFrame) -> DataFrame:
-    """Log one row of metrics per batch, and return those rows.
+def write_run_log(warehouse: Warehouse, load: Load, judged: Judged) -> None:
+    """Log one row of metrics per batch.
 
     Batches run in parallel, so each is charged the load's time so far by its share of the records.
     """
-    batches = store(batch_metrics(judged), records=F.sum("total_rows"))
-    duration = F.col("total_rows") * load.elapsed_s / F.lit(batches.metrics["records"])
-    rows = batches.frame.withColumns({"run_id": F.lit(load.run_id), "duration_s": duration})
-    warehouse.run_log.write(rows, load.part)
-    return rows
+    duration = F.col("total_rows") * (load.elapsed_s / max(judged.record_count, 1))
+    details = {"run_id": F.lit(load.run_id), "duration_s": duration}
+    warehouse.run_log.write(batch_metrics(judged.records).withColumns(details), load.part)
 
 
 def append_to_silver(

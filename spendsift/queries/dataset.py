@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from spendsift.columns import POSITION
 from spendsift.model.clients import Model, replayed_auditor, replayed_classifier, replayed_inducer
 from spendsift.operators.dedup import keep_first
-from spendsift.operators.gold import fit_for_gold, tally
+from spendsift.operators.gold import fit_for_gold, tally, tally_records
 from spendsift.operators.joins import spread
 from spendsift.operators.records import clean_panels, validate
 from spendsift.operators.rules import classify_distinct
@@ -21,6 +21,7 @@ from spendsift.sources.warehouse import Warehouse
 
 ACTIVE_TAXONOMY = "active"
 CURRENT_MODEL = "trieur-2"
+_MIN_BYTES_TO_COUNT_SPELLINGS = 24 << 20
 
 
 class Dataset:
@@ -31,10 +32,13 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self._data_dir, name)
 
+    def size_bytes(self, name: str) -> int:
+        path = table_path(self._data_dir, name)
+        return FileSystem(self.spark, path).size_bytes(path)
+
     def spread_table(self, name: str, *key: str) -> DataFrame:
         """A table in enough partitions to keep every core busy with text work."""
-        path = table_path(self._data_dir, name)
-        return spread(self.table(name), FileSystem(self.spark, path).size_bytes(path), *key)
+        return spread(self.table(name), self.size_bytes(name), *key)
 
     def records(self) -> DataFrame:
         """The raw records of the first delivery."""
@@ -73,9 +77,19 @@ class Dataset:
         """The rows that gold would have, unclassified and not stored."""
         return self.silver_rows().where(fit_for_gold())
 
+    def gold_tally(self, *columns: str) -> DataFrame:
+        """Gold's rows counted by `panel_clean` and the given columns.
+
+        A large delivery is counted by raw panel first, so that each spelling is cleaned only once.
+        For a small one that extra shuffle would cost more than it saves.
+        """
+        if self.size_bytes("purchase_lines") < _MIN_BYTES_TO_COUNT_SPELLINGS:
+            return tally(self.gold_rows(), "panel_clean", *columns)
+        return tally_records(self.records(), self.clauses, *columns)
+
     def classified_tally(self, *columns: str) -> DataFrame:
-        """Gold counted by panel and the given columns first, and classified afterwards."""
-        return classify_distinct(tally(self.gold_rows(), "panel_clean", *columns), self.active.rules)
+        """`gold_tally`, classified by the taxonomy in use."""
+        return classify_distinct(self.gold_tally(*columns), self.active.rules)
 
     @property
     def enrichment(self) -> EnrichmentSettings:

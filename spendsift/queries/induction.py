@@ -14,7 +14,7 @@ from spendsift.sources.taxonomy import rule_table
 
 def top_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 most frequent gold panels in request batches of 100."""
-    return induction.top_panels(Dataset(spark, data_dir).gold_rows())
+    return induction.top_panels(Dataset(spark, data_dir).gold_tally())
 
 
 def induce_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +30,13 @@ def tree_from_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def induced_category_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each proposed category with the gold panels behind it; flags thin ones and long names."""
     groups = induction.usable_groups(induce_groups(spark, data_dir))
-    return induction.category_support(groups, Dataset(spark, data_dir).gold_rows())
+    return induction.category_support(groups, Dataset(spark, data_dir).gold_tally())
 
 
 def bootstrap_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of a newly induced and published taxonomy, with the gold rows that each wins."""
     data = Dataset(spark, data_dir)
-    panels = store(tally(data.gold_rows(), "panel_clean")).frame
+    panels = store(data.gold_tally()).frame
     induced = bootstrap.bootstrap_taxonomy(data.new_warehouse(), panels, data.inducer)
     rules = induced.rules if induced else ()
     wins = tally(with_rule_priority(panels, rules), "rule_priority").toDF("priority", "won_rows")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendsift.columns import CLASSIFICATION, POSITION
-from spendsift.operators.gold import tally
 from spendsift.operators.records import clean_panels
 from spendsift.operators.rules import classify, classify_distinct
 from spendsift.queries.dataset import Dataset
@@ -36,7 +35,7 @@ def classify_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_large_ruleset(spark: SparkSession, data_dir: str, *, name: str = "bulk") -> DataFrame:
     """Each gold panel classified by a taxonomy of a thousand rules or more."""
     data = Dataset(spark, data_dir)
-    return classify_distinct(tally(data.gold_rows(), "panel_clean"), data.taxonomy(name).rules)
+    return classify_distinct(data.gold_tally(), data.taxonomy(name).rules)
 
 
 def canonical_to_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +60,16 @@ def taxonomy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule matches and wins, exposing dead, shadowed and over-eager rules."""
     data = Dataset(spark, data_dir)
-    return rules.rule_usage(data.gold_rows(), data.active)
+    return rules.rule_usage(data.gold_tally(), data.active)
 
 
 def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of rules between which only their order in the list decides."""
     data = Dataset(spark, data_dir)
-    return rules.rule_conflicts(data.gold_rows(), data.active)
+    return rules.rule_conflicts(data.gold_tally(), data.active)
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str, *, proposal: str = "draft") -> DataFrame:
     """The gold panels that a proposed taxonomy would classify differently."""
     data = Dataset(spark, data_dir)
-    return rules.rule_change_impact(data.gold_rows(), data.active.rules, data.taxonomy(proposal).rules)
+    return rules.rule_change_impact(data.gold_tally(), data.active.rules, data.taxonomy(proposal).rules)

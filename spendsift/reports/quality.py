@@ -58,7 +58,7 @@ def batch_metrics(judged: DataFrame) -> DataFrame:
 def run_totals() -> list[Column]:
     """Aggregates over run log rows. Every row counts, and a missing number counts as 0."""
     return [
-        F.count("chunk").alias("chunks_processed"),
+        F.count("*").alias("chunks_processed"),
         *(total(count).alias(count) for count in _LOGGED_COUNTS),
         rate(total("rejected_rows"), total("total_rows")).alias("rejection_rate_pct"),
         total("written_to_silver").alias("written_to_silver"),

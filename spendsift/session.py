@@ -4,6 +4,10 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every Column call makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Exact distinct counts on a stream keep one state row per line, too many for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -10,6 +10,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -28,6 +29,11 @@ class FileSystem:
         found = self._glob(f"{literal_path(parent)}/*/{file_name}")
         return sorted(path.getParent().getName() for path in found)
 
+    def files_named(self, folder: str, wildcard: str) -> list[tuple[str, int]]:
+        """The URI and size of each file in the folder whose name fits the wildcard."""
+        found = self._fs.listStatus(self._path(folder), self._glob_filter(wildcard))
+        return [(f.getPath().toUri().toString(), f.getLen()) for f in found if f.isFile()]
+
     def _glob(self, pattern: str) -> list:
         return [status.getPath() for status in self._fs.globStatus(self._path(pattern)) or ()]
 

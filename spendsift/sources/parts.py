@@ -6,10 +6,10 @@ file has been put in it. A log is the sum of its parts, and a published table is
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendsift.sources.filesystem import FileSystem, literal_path
@@ -61,12 +61,16 @@ class PartedTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema = schema
+        self._ddl = schema
         self._format = file_format
         self._partition_by = list(partition_by)
         self._options = {**_OPTIONS[file_format], **options}
         self._files = FileSystem(spark, self.path)
 
+    @cached_property
+    def _schema(self) -> StructType | None:
+        return StructType.fromDDL(self._ddl) if self._ddl else None
+
     def parts(self) -> list[str]:
         """The finished parts, oldest first."""
         return self._files.folders_holding(self.path, _MARKER)
@@ -134,8 +138,8 @@ class PartedTable:
     def _empty(self) -> DataFrame:
         if not self._schema:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        no_rows = F.lit(None).cast(f"array<struct<{self._schema}>>")
-        return self.spark.range(1).select(F.inline(no_rows)).limit(0)
+        return self.spark.range(0).select().limit(0).to(self._schema)
 
     def _conform(self, frame: DataFrame) -> DataFrame:
-        return frame.to(self._empty().schema) if self._schema else frame
+        """The table's columns in its order; those that the frame lacks are null."""
+        return frame.to(self._schema) if self._schema else frame

@@ -1,16 +1,16 @@
 """Raw export files as tables: one row per file, and one row per record.
 
 A table of files has `raw_file` (the name) and `file_bytes`. For a file too large to be a value,
-`file_bytes` is null and the task streams it from `path`. Files are worked on in parallel; gzip
-cannot be split, so each single file is decoded by one task, a block of records at a time.
+`file_bytes` is null and the task streams it from `path`. Gzip cannot be split, so one task
+decompresses a file, but its blocks of records are then dealt out to be parsed by many.
 """
 
 import hashlib
 import io
 import logging
 import re
+from collections import deque
 from collections.abc import Iterator
-from itertools import islice, zip_longest
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from spendsift.columns import RECORD_FIELDS
 from spendsift.operators.joins import restrict
 from spendsift.sources import export_format
-from spendsift.sources.filesystem import literal_path
+from spendsift.sources.filesystem import FileSystem, literal_path
 from spendsift.sources.scratch import store
-from spendsift.sources.small import collect_at_most
+from spendsift.sources.small import collect_at_most, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ RECORD_SCHEMA = (
     " extras map<string,string>"
 )
 _VERDICT_SCHEMA = "status string, column_names array<string>, record_count bigint"
-_BLOCK_RECORDS = 5_000
+_BLOCK_SCHEMA = "raw_file string, header array<string>, first_row long, record_count long, text string"
 _MAX_EXTRA_COLUMNS = 10_000
 
 
@@ -58,16 +58,25 @@ def fingerprint(files: DataFrame) -> DataFrame:
 def list_files(
     spark: SparkSession, folder: str, *, max_inline_bytes: int = MAX_INLINE_BYTES
 ) -> DataFrame:
-    """The fingerprinted files of a folder. Spark passes over empty and hidden ones."""
+    """The files of a folder, apart from empty ones, with their fingerprints."""
     listing = spark.read.format("binaryFile").load(literal_path(folder))
-    # Spark reports names URL-encoded, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    identity = [name.alias("raw_file"), F.col("_metadata.file_path").alias("path")]
-    is_large = F.col("length") > max_inline_bytes
-    small = listing.where(~is_large).select(*identity, F.col("content").alias("file_bytes"))
-    large = listing.where(is_large).select(*identity, F.col("length").alias("size_bytes"))
-    large = large.withColumn("md5", F.udf(_digest, "string", useArrow=True)("path"))
-    return fingerprint(small).unionByName(large, allowMissingColumns=True)
+    listing = listing.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("content").alias("file_bytes"),
+    )
+    # Spark does not list names that start with a dot or an underscore, and cannot open those with a
+    # colon. Such exports are streamed like large ones, rather than lost.
+    hidden = FileSystem(spark, folder).files_named(folder, f"[._]*{SUFFIX}")
+    is_streamed = (F.col("size_bytes") > max_inline_bytes) | F.col("path").rlike(":[^/]*$")
+    streamed = listing.where(is_streamed).drop("file_bytes")
+    streamed = streamed.union(literal_table(spark, hidden, "path string, size_bytes long"))
+    streamed = streamed.withColumn("md5", F.udf(_digest, "string", useArrow=True)("path"))
+    files = fingerprint(listing.where(~is_streamed)).unionByName(streamed, allowMissingColumns=True)
+
+    # Paths are URL-encoded, except for the plus sign.
+    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return files.withColumn("raw_file", F.url_decode(encoded_name))
 
 
 def _open(file_bytes: bytes | None, path: str | None) -> BinaryIO:
@@ -98,13 +107,10 @@ def check_files(
     """
 
     def inspect_all(settled: pa.Array, contents: pa.Array, paths: pa.Array) -> pa.Array:
-        verdicts = []
-        for status, file_bytes, path in zip(settled, contents, paths):
-            if status.is_valid:
-                verdicts.append({"status": status.as_py()})
-                continue
-            with _open(file_bytes.as_py(), path.as_py()) as stream:
-                verdicts.append(export_format.inspect(stream, separator))
+        verdicts = [
+            {"status": status} if status else _inspect(file_bytes, path, separator)
+            for status, file_bytes, path in _rows(settled, contents, paths)
+        ]
         fields = {"status": pa.string(), "column_names": pa.list_(pa.string())}
         return pa.array(verdicts, pa.struct({**fields, "record_count": pa.int64()}))
 
@@ -117,6 +123,16 @@ def check_files(
     return checked.select("*", "verdict.*").drop("file_bytes", "verdict")
 
 
+def _inspect(file_bytes: bytes | None, path: str | None, separator: str) -> dict:
+    try:
+        with _open(file_bytes, path) as stream:
+            (last,) = deque(export_format.cut(stream, separator), maxlen=1)
+    except export_format.Refused as refusal:
+        return {"status": str(refusal)}
+    count = last.first_row - 1 + last.record_count
+    return {"status": "ok", "column_names": last.header, "record_count": count}
+
+
 def is_refused() -> Column:
     """Whether a checked file is meant as an export but cannot be loaded."""
     return ~F.col("status").isin("ok", "ignored")
@@ -124,7 +140,7 @@ def is_refused() -> Column:
 
 def warn_of_refusals(checked: DataFrame) -> None:
     """Log each refused file by name."""
-    refused = checked.where(is_refused()).select("raw_file", "status").hint("rebalance")
+    refused = checked.where(is_refused()).select("raw_file", "status").coalesce(1)
     for raw_file, status in refused.toLocalIterator():
         log.warning("Refused raw file %s: %s", raw_file, status)
 
@@ -135,33 +151,42 @@ def read_records(files: DataFrame, *, separator: str = SEPARATOR) -> DataFrame:
     Fields are found by each file's own header and stay text. Missing ones are empty, never null.
     """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for raw_file, file_bytes, path in zip(*batch.columns):
-                with _open(file_bytes.as_py(), path.as_py()) as stream:
-                    rows = export_format.records(export_format.open_text(stream), separator)
-                    yield from _blocks(raw_file.as_py(), rows)
-
-    return files.select("raw_file", "file_bytes", _path_of(files)).mapInArrow(decode, RECORD_SCHEMA)
-
-
-def _blocks(raw_file: str, rows: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
-    names = list(export_format.column_positions(next(rows)))
-    extra_names = [name for name in names if name not in RECORD_FIELDS]
-    extras_type = pa.map_(pa.string(), pa.string())
-    first = 1
-    while block := list(islice(rows, _BLOCK_RECORDS)):
-        columns = {name: values for name, *values in zip_longest(names, *block, fillvalue="")}
-        extras = [list(zip(extra_names, row)) for row in zip(*map(columns.get, extra_names))]
-        yield pa.record_batch(
-            {
-                "raw_file": pa.repeat(raw_file, len(block)),
-                "row_seq": pa.array(range(first, first + len(block)), pa.int64()),
-                **{name: pa.array(columns[name], pa.string()) for name in RECORD_FIELDS},
-                "extras": pa.array(extras or [None] * len(block), extras_type),
-            }
-        )
-        first += len(block)
+    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for raw_file, file_bytes, path in _rows_of(batches):
+            with _open(file_bytes, path) as stream:
+                for block in export_format.cut(stream, separator):
+                    if block.record_count:
+                        yield pa.RecordBatch.from_pylist([{"raw_file": raw_file, **block._asdict()}])
+
+    def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for raw_file, *block in _rows_of(batches):
+            yield _records_of(raw_file, export_format.Block(*block), separator)
+
+    blocks = files.select("raw_file", "file_bytes", _path_of(files)).mapInArrow(cut_files, _BLOCK_SCHEMA)
+    return blocks.repartition("raw_file", "first_row").mapInArrow(split_blocks, RECORD_SCHEMA)
+
+
+def _rows(*columns: pa.Array) -> Iterator[list]:
+    """Rows as Python values, one at a time, since each may hold a whole file."""
+    return ([value.as_py() for value in row] for row in zip(*columns))
+
+
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    return (row for batch in batches for row in _rows(*batch.columns))
+
+
+def _records_of(raw_file: str, block: export_format.Block, separator: str) -> pa.RecordBatch:
+    columns = export_format.split_fields(block.text, block.header, separator)
+    required = {name: columns.pop(name) for name in RECORD_FIELDS}
+    extras = [list(zip(columns, row)) for row in zip(*(extra.to_pylist() for extra in columns.values()))]
+    return pa.record_batch(
+        {
+            "raw_file": pa.repeat(raw_file, block.record_count),
+            "row_seq": pa.array(range(block.first_row, block.first_row + block.record_count)),
+            **required,
+            "extras": pa.array(extras or [None] * block.record_count, pa.map_(pa.string(), pa.string())),
+        }
+    )
 
 
 def scan_folder(spark: SparkSession, folder: str, *, separator: str = SEPARATOR) -> RawScan:
@@ -178,7 +203,7 @@ def extra_column_names(checked: DataFrame) -> list[str]:
     headers = checked.where(F.isnotnull("column_names")).select("column_names").distinct()
     names = set()
     for (header,) in collect_at_most(headers, _MAX_EXTRA_COLUMNS, "different headers"):
-        names.update(export_format.column_positions(header))
+        names.update(export_format.unique_names(header))
     return sorted(names - set(RECORD_FIELDS))
 
 

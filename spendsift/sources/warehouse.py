@@ -16,6 +16,7 @@ only one writer at a time.
 """
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 from time import monotonic
 from uuid import uuid4
 
@@ -29,6 +30,7 @@ from spendsift.operators.ranking import last_per_key
 from spendsift.sources.model_cache import ModelCache
 from spendsift.sources.parts import PartedTable, part_number
 from spendsift.sources.raw_files import RECORD_SCHEMA
+from spendsift.sources.scratch import Stored, store
 from spendsift.sources.tables import SCHEMAS
 
 _CLASSIFICATION = (
@@ -135,11 +137,11 @@ class Warehouse:
 
     def _current_records(self, *outcomes: str) -> DataFrame:
         records = self._read(self.silver).where(F.col("outcome").isin(*outcomes))
-        if not self.committed_parts(self.withdrawals):
+        withdrawals = tuple(self.committed_parts(self.withdrawals))
+        if not withdrawals:
             return records
-        withdrawn = self._read(self.withdrawals).groupBy("raw_file")
-        withdrawn = withdrawn.agg(F.max("load_no").alias("current_from"))
-        records = lookup(records, withdrawn, ["raw_file"], salt_by=["row_hash"])
+        starts = _first_current_loads(self.withdrawals, withdrawals)
+        records = lookup(records, starts, ["raw_file"], salt_by=["row_hash"])
         is_current = F.col("load_no") >= F.coalesce("current_from", F.lit(0))
         return records.where(is_current).drop("current_from")
 
@@ -186,3 +188,11 @@ class Warehouse:
             **{table: table.parts()[-1:] for table in published},
         }
         return [path for table, parts in needed.items() for path in table.folders_except(parts)]
+
+
+# Parts never change, and one job reads silver several times.
+@lru_cache(maxsize=8)
+def _first_current_loads(withdrawals: PartedTable, parts: tuple[str, ...]) -> Stored:
+    """For each file that was ever withdrawn, the load from which its rows count."""
+    by_file = withdrawals.read(parts).groupBy("raw_file")
+    return store(by_file.agg(F.max("load_no").alias("current_from")))

@@ -83,7 +83,7 @@ def fingerprint(record_id: str | None, designation: str | None) -> str | None:
 
 
 def parse_export(name: str, content: bytes) -> tuple[str, list[str] | None, list[dict] | None]:
-    """(status, header, records), by a pattern per field instead of a CSV reader."""
+    """(status, header, records), reading one character at a time."""
     if not name.endswith(".csv.gz"):
         return "ignored", None, None
     try:
@@ -91,16 +91,20 @@ def parse_export(name: str, content: bytes) -> tuple[str, list[str] | None, list
     except (OSError, EOFError, zlib.error, UnicodeDecodeError):
         return "unreadable", None, None
 
-    field = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))((?:[^;\r\n]|\r(?!\n))*)(;|\r?\n|\Z)')
-    rows, row, at, closed = [], [], 0, True
-    while closed and (at < len(text) or row):
-        if not (found := field.match(text, at)):
-            closed = False
-        elif row or found[0] not in ("\n", "\r\n"):
-            row.append((found[1] or "").replace('""', '"') + found[2])
-            if found[3] != ";":
-                rows, row = [*rows, row], []
-        at = found.end() if found else at
+    rows, row, value, state = [], [], "", "line start"
+    for symbol in [*re.findall(r"(?s)\r\n|.", text), "\n"]:
+        if state == "quoted":
+            state, value = ("closed", value) if symbol == '"' else (state, value + symbol)
+        elif symbol == '"' and state != "plain":
+            state, value = "quoted", value + '"' * (state == "closed")
+        elif symbol == ";":
+            row, value, state = [*row, value], "", "field start"
+        elif not symbol.endswith("\n"):
+            state, value = "plain", value + symbol
+        elif state != "line start":
+            rows.append([*row, value])
+            row, value, state = [], "", "line start"
+    closed = state != "quoted"
 
     header = rows[0] if rows else []
     if (rows or closed) and not set(RECORD_FIELDS) <= set(header):

@@ -1,14 +1,17 @@
 """Comparing query results with the DuckDB SQL that states them."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from spendsift.columns import LEVELS
 from spendsift.queries import sql
 from spendsift.sources.tables import SCHEMAS, table_path
+from spendsift.sources.taxonomy import Rule
 
 
 class SqlResults:
@@ -30,6 +33,25 @@ class SqlResults:
     def rows(self, name: str) -> list[dict]:
         return self.table(name).to_pylist()
 
+    def input_rows(self, table: str) -> list[dict]:
+        return self.connection.sql(f"FROM {table}").to_arrow_table().to_pylist()
+
+    def panel_sizes(self) -> dict[str, int]:
+        return {row["panel_clean"]: row["row_count"] for row in self.rows("_gold_panels")}
+
+    def rules(self, doc_name: str) -> list[Rule]:
+        return sorted(Rule(**row) for row in self.rows("load_rules") if row.pop("doc_name") == doc_name)
+
+    def induced_rules(self) -> list[Rule]:
+        """The rules that the logged replies to the batches of top panels describe."""
+        asked = {row["batch_no"] for row in self.rows("top_panels")}
+        groups = [row for row in self.rows("_usable_groups") if row["batch_no"] in asked]
+        groups.sort(key=lambda group: group["place"])
+        return [
+            Rule(n, "|".join(map(re.escape, group["panels"])), group["canonical"], *map(group.get, LEVELS))
+            for n, group in enumerate(groups, 1)
+        ]
+
     def assert_states(self, name: str, result: DataFrame) -> None:
         """The result has exactly the rows of the SQL, and its columns unless that is partial."""
         expected = self.table(name)

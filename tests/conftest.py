@@ -2,10 +2,12 @@ import os
 from functools import cache
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendsift.session import get_session
 from spendsift.sources.scratch import BROADCAST_SETTING
+from spendsift.sources.tables import SCHEMAS, table_path
 from spendsift.sources.warehouse import Warehouse
 from tests.compare import SqlResults
 
@@ -37,6 +39,16 @@ def sample():
     return results
 
 
+@pytest.fixture(scope="session")
+def no_data(sample, tmp_path_factory):
+    """The SQL results for a folder whose tables are all empty."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for table in SCHEMAS:
+        schema = pq.read_schema(table_path(sample("sf0.001").data_dir, table))
+        pq.write_table(schema.empty_table(), table_path(folder, table))
+    return SqlResults(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -242,7 +242,7 @@ def test_the_quality_report(spark, warehouse, raw):
     assert (report["gold"]["total_rows"], report["gold"]["columns"]) == (2, list(GOLD_COLUMNS))
     assert report["silver"]["size_mb"] > 0 and report["gold"]["size_mb"] > 0
 
-    publish.publish_quality_report(warehouse, max_chunks=1)
+    publish.publish_quality_report(warehouse, max_log_bytes=1)
     split = report_document(warehouse)
     assert (split["chunks"], split["run_summary"]) == ([], report["run_summary"])
     assert spark.read.json(split["chunks_folder"]).count() == 2

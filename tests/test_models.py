@@ -86,6 +86,23 @@ def test_enrichment_asks_once_audits_and_remembers(spark, warehouse, tmp_path, e
     assert (len(classifier.prompts()), len(auditor.prompts())) == (5, 2)
 
 
+def test_a_stopped_enrichment_keeps_its_finished_waves(spark, warehouse, tmp_path, monkeypatch):
+    classifier = StandIn(tmp_path / "classifier", lambda line: result("Sel", confidence=0.5))
+    settings = EnrichmentSettings(classifier.model, classifier.model, min_rows=1, calls_per_wave=10)
+    warehouse.gold.write(gold(spark, [(f"sel {n}", "fin") for n in range(20)]))
+    store_replies = warehouse.model_replies.store
+
+    def only_once(replies):
+        assert not classifier.prompts(), "stopped on purpose"
+        return store_replies(replies)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="on purpose"):
+        patch.setattr(warehouse.model_replies, "store", only_once)
+        enrich_gold(warehouse, taxonomy(spark), settings)
+    origins = dict(tuples(enrich_gold(warehouse, taxonomy(spark), settings).groupBy("origin").count()))
+    assert origins["cache"] + origins["model"] == len(classifier.prompts()) == 20
+
+
 def test_the_cache_survives_damage_compaction_and_reset(spark, warehouse):
     def add(*entries):
         schema = "panel string, designation string, canonical string, second long, entry_id long"

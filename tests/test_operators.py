@@ -50,7 +50,7 @@ def test_outcomes_of_random_records(spark):
 def test_a_batch_label_ends_at_its_last_record(spark, either_size):
     positions = [("a", 1), ("a", 100_000), ("a", 100_001), ("b", 7), ("b", 12_345_678)]
     labelled = batches.label_batches(literal_table(spark, positions, "raw_file string, row_seq long"))
-    assert [chunk for *_, chunk in tuples(labelled)] == [
+    assert [chunk for *_, chunk in tuples(labelled.records)] == [
         "chunk_0000001_0100000.parquet",
         "chunk_0000001_0100000.parquet",
         "chunk_0100001_0100001.parquet",

@@ -2,15 +2,18 @@
 
 import gzip
 import hashlib
+import io
 
+import pyarrow as pa
 import pytest
 
-from spendsift.sources import raw_files
+from spendsift.sources import export_format, raw_files
 from spendsift.sources.small import literal_table
 from tests import brute_force
 from tests.builders import export, random_texts, tuples
 
 HEADER = "id;panel;designation\n"
+BODIES = random_texts([*'aé ;;"\n\n\r\\\x00\N{LINE SEPARATOR}', '""', "\r\n"], 3000, longest=12)
 
 
 def packed(text: str, encoding: str = "utf-8") -> bytes:
@@ -42,15 +45,13 @@ def test_each_kind_of_bad_file(spark):
     assert dict(tuples(checked, "raw_file", "status")) == {name: name.split("-")[0] for name in files}
 
 
-def test_random_files_agree_with_a_pattern_based_reader(spark):
-    pieces = ["a", "é", " ", ";", ";", '"', '""', "\n", "\n", "\r\n", "\r", "\\", "\x00", " "]
-    bodies = random_texts(pieces, 3000, longest=12)
-    files = {f"{n}.csv.gz": packed(HEADER + body) for n, body in enumerate(bodies)}
+def test_random_files_agree_with_a_reader_that_goes_by_character(spark):
+    files = {f"{n}.csv.gz": packed(HEADER + body) for n, body in enumerate(BODIES)}
     expected = {name: brute_force.parse_export(name, data) for name, data in files.items()}
 
     checked = raw_files.check_files(as_table(spark, files))
     assert tuples(checked) == sorted(
-        (name, status, header, rows and len(rows) or (0 if header else None))
+        (name, status, header, len(rows) if header else None)
         for name, (status, header, rows) in expected.items()
     )
     good = {name: files[name] for name, (status, _, _) in expected.items() if status == "ok"}
@@ -59,6 +60,31 @@ def test_random_files_agree_with_a_pattern_based_reader(spark):
     )
 
 
+@pytest.mark.parametrize("block_chars", [1, 2, 5])
+def test_records_may_straddle_the_pieces_that_are_read(block_chars):
+    for body in BODIES:
+        content = packed(f'\r\n"id";panel;designation;"x\n""y"\r\n{body}')
+        status, _, expected = brute_force.parse_export(".csv.gz", content)
+        try:
+            blocks = list(export_format.cut(io.BytesIO(content), ";", block_chars))
+        except export_format.Refused as refusal:
+            assert str(refusal) == status
+            continue
+        columns = [export_format.split_fields(block.text, block.header, ";") for block in blocks]
+        assert [row for block in columns for row in pa.table(block).to_pylist()] == expected
+
+
+def test_names_that_spark_would_pass_over(spark, tmp_path):
+    names = [".a.csv.gz", "10:30.csv.gz", "_é b.csv.gz", "c.csv.gz"]
+    for name in names:
+        (tmp_path / name).write_bytes(export([("1", "a", "b")]))
+    assert tuples(raw_files.scan_folder(spark, str(tmp_path)).records, "raw_file") == list(zip(names))
+
+
+def test_an_empty_folder(spark, tmp_path):
+    assert raw_files.scan_folder(spark, str(tmp_path)).records.count() == 0
+
+
 def test_values_survive_and_refused_files_are_named(spark, tmp_path, caplog):
     rows = [("007", "NA", 'a;"b"\r\nc\\'), ("", " NULL ", "ورق " * 100_000)]
     rows += [(str(n), "p", "d") for n in range(12_000)]
