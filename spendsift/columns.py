@@ -16,6 +16,7 @@ RECORD_FIELDS = ("id", "panel", "designation")
 LEVELS = ("l1", "l2", "l3", "l4", "l5")
 CATEGORIES = tuple(f"category_{level}" for level in LEVELS)
 CLASSIFICATION = ("panel_canonical", *CATEGORIES)
+CLASSIFICATION_SCHEMA = ", ".join(f"{column} string" for column in CLASSIFICATION)
 
 SILVER_COLUMNS = (
     *POSITION,

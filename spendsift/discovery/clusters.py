@@ -22,8 +22,9 @@ def cluster_panels(
 ) -> DataFrame:
     """Put each frequent panel in one of at most `count` clusters, numbered from the largest.
 
-    Spherical k-means runs on one TF-IDF vector per panel, built from all its designations. `category_l1` is
-    only passed through, for comparison. `gold` is read twice, so it should be a stored table.
+    Spherical k-means runs on one TF-IDF vector per panel, built from all its designations.
+    `category_l1` is only passed through, for comparison. `gold` is read twice, so it should be a
+    stored table.
     """
     panels = store(tally(gold, "panel_clean", "category_l1").where(F.col("row_count") >= min_rows))
     if min(count, panels.rows) < 2:
@@ -38,7 +39,9 @@ def cluster_panels(
     vectors = weighting.transform(counted)
 
     # Unlike the block solver, this one copes with fewer distinct vectors than clusters.
-    means = KMeans(k=count, distanceMeasure="cosine", solver="row", seed=seed, predictionCol="cluster")
+    means = KMeans(
+        k=count, distanceMeasure="cosine", solver="row", seed=seed, predictionCol="cluster"
+    )
     model = means.fit(vectors)
     return _numbered(store(model.transform(vectors).select(*panels.frame.columns, "cluster")).frame)
 
@@ -49,8 +52,9 @@ def _terms(rows: DataFrame) -> DataFrame:
     Words are counted per hash bucket and the counts scaled down, so even the largest panel gives a
     short array. Rows without words share a bucket, so no array is empty.
     """
-    words = rows.select("panel_clean", F.explode_outer(letter_words(F.col("designation_clean"))))
-    counts = words.groupBy("panel_clean", F.pmod(F.xxhash64("col"), _FEATURES).alias("term")).count()
+    words = rows.withColumn("word", F.explode_outer(letter_words(F.col("designation_clean"))))
+    term = F.pmod(F.xxhash64("word"), _FEATURES).alias("term")
+    counts = words.groupBy("panel_clean", term).count()
     panels = counts.groupBy("panel_clean").agg(
         F.collect_list(F.struct("term", "count")).alias("entries"),
         F.least(F.lit(1.0), _MAX_REPEATS / F.max("count")).alias("scale"),

@@ -29,8 +29,8 @@ def keyword_cover(
 
     The result is exactly that of recounting after every pick, with far fewer passes. A pass counts
     all words, shortlists the best, and counts the rows for each combination of shortlisted words,
-    of which there are at most 2 ** `shortlist_size`. Gains only ever fall, so picks can be made from
-    those counts for as long as they beat the best word that missed the shortlist.
+    of which there are at most 2 ** `shortlist_size`. Gains only ever fall, so picks can be made
+    from those counts for as long as they beat the best word that missed the shortlist.
     """
     words = F.filter(F.split("panel_clean", " "), lambda word: F.length(word) >= min_length)
     panels = unmatched(tally(gold, "panel_clean"), rules)
@@ -50,7 +50,8 @@ def keyword_cover(
         combinations = uncovered.groupBy(F.array_intersect(shortlist, "words").alias("words")).agg(
             F.sum("row_count").alias("rows"), F.count("*").alias("panels")
         )
-        for keyword, rows, panel_count in _certain_picks(combinations.collect(), leaders[shortlist_size:]):
+        outsiders = leaders[shortlist_size:]
+        for keyword, rows, panel_count in _certain_picks(combinations.collect(), outsiders):
             remaining_rows -= rows
             picks.append((len(picks) + 1, keyword, rows, panel_count, remaining_rows))
     return literal_table(gold.sparkSession, picks[:count], _SCHEMA)

@@ -102,10 +102,11 @@ def distill_model(
     """
     latest = parse_classifications(last_per_key(reply_log, ["panel"], ["replied_at", "reply_id"]))
     labelled = latest.where((F.col("status") == "ok") & F.col("l1").isin(taxonomy.domains))
-    role = F.when(_is_held_out(F.sha2("panel", 256)), "holdout")
-    labelled = store(labelled.select("panel", role.alias("role"), F.col("l1").alias("model_l1"))).frame
+    role = F.when(_is_held_out(F.sha2("panel", 256)), "holdout").alias("role")
+    labelled = store(labelled.select("panel", role, F.col("l1").alias("model_l1"))).frame
 
-    rare = unmatched(tally(gold, "panel_clean").where(F.col("row_count") < min_rows), taxonomy.rules)
+    rare = tally(gold, "panel_clean").where(F.col("row_count") < min_rows)
+    rare = unmatched(rare, taxonomy.rules)
     rare = rare.select(F.col("panel_clean").alias("panel"), F.lit("rare").alias("role"))
     targets = labelled.where(F.isnotnull("role")).unionByName(
         rare.join(labelled, "panel", "left_anti"), allowMissingColumns=True

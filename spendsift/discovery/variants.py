@@ -54,7 +54,8 @@ def _links(panels: DataFrame) -> DataFrame:
     """
     panel = F.col("panel_clean")
     characters = F.concat(F.array(F.lit("")), char_ngrams(panel, 1))
-    rest = F.when(F.col("dropped") == _WHOLE, panel).otherwise(F.overlay(panel, F.lit(""), "dropped", 1))
+    shortened = F.overlay(panel, F.lit(""), "dropped", 1)
+    rest = F.when(F.col("dropped") == _WHOLE, panel).otherwise(shortened)
     entries = (
         panels.select("node", panel, F.posexplode(characters).alias("dropped", "character"))
         .where(~F.col("character").between("0", "9"))

@@ -12,7 +12,7 @@ from spendsift.sources.taxonomy import Taxonomy
 
 
 def _placed(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Usable results with their path as `names`, its `depth`, and how deep the taxonomy knows it."""
+    """Usable results with their path as `names`, its `depth`, and how much of it is known."""
     placed = results.where(F.col("status") == "ok").withColumns(
         {"names": names_before(F.array(*LEVELS), UNCLASSIFIED), "known_depth": F.lit(0)}
     )

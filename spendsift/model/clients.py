@@ -107,4 +107,5 @@ def replayed_inducer(replies: DataFrame, name: str = "replayed-inducer") -> Repl
 
 def _latest(name: str, log: DataFrame, *, key: str, id_column: str) -> ReplayedModel:
     latest = last_per_key(log, [key], ["replied_at", id_column])
-    return ReplayedModel(name, latest.select(key, "response", F.col(id_column).alias("answer_id")), key)
+    answers = latest.select(key, "response", F.col(id_column).alias("answer_id"))
+    return ReplayedModel(name, answers, key)

@@ -91,7 +91,9 @@ def parse_audits(replies: DataFrame) -> DataFrame:
                 "has_correction": has_correction,
             }
         )
-        .withColumns({name: F.when(F.col("has_correction"), value) for name, value in corrected.items()})
+        .withColumns(
+            {name: F.when(F.col("has_correction"), value) for name, value in corrected.items()}
+        )
         .drop("reply")
     )
 

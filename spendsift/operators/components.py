@@ -21,13 +21,14 @@ EDGES_PER_BLOCK = 1_000_000
 
 
 def connected_components(edges: DataFrame, *, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """(node, component) for every node of the edges (a, b); a component is named by a node of it."""
+    """(node, component) for every node of the edges (a, b); one node names each component."""
     contractions: list[Stored] = []
     remaining = store(_distinct_edges(edges))
     while remaining.rows:
         labels = store(_contract(remaining.frame, len(contractions), edges_per_block))
         contractions.append(labels)
-        edges = _relabel(_relabel(remaining.frame, "a", labels, salt_by="b"), "b", labels, salt_by="a")
+        edges = _relabel(remaining.frame, "a", labels, salt_by="b")
+        edges = _relabel(edges, "b", labels, salt_by="a")
         remaining = store(_distinct_edges(edges))
 
     if not contractions:

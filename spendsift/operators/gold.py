@@ -43,15 +43,15 @@ def tally(rows: DataFrame, *columns: str) -> DataFrame:
     """
     totals = [F.sum("row_count").alias("row_count")]
     if "token_sum" in columns:
-        per_row = F.col("token_count") * F.col("row_count")
-        totals.append(F.sum("token_sum" if "token_sum" in rows.columns else per_row).alias("token_sum"))
+        words = "token_sum" if "token_sum" in rows.columns else "token_count * row_count"
+        totals.append(F.sum(F.expr(words)).alias("token_sum"))
     return weighted(rows).groupBy(*(name for name in columns if name != "token_sum")).agg(*totals)
 
 
 def tally_records(
     records: DataFrame, clauses: Sequence[str], *columns: str, max_tokens: int = MAX_TOKENS
 ) -> DataFrame:
-    """Gold's tally by panel and the columns, from raw records; each spelling is cleaned only once."""
+    """Gold's tally by panel and the columns, from raw records; each spelling is cleaned once."""
     kept = keep_first(validate(records)).where(F.col("token_count") <= max_tokens)
     spellings = clean_panels(tally(kept, "panel", *columns), clauses)
     return tally(spellings.dropna(subset="panel_clean"), "panel_clean", *columns)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.columns import CATEGORIES, UNCLASSIFIED
+from spendsift.columns import CATEGORIES, CLASSIFICATION_SCHEMA, UNCLASSIFIED
 from spendsift.functions.basic import once
 from spendsift.functions.regex import jvm_pattern, plain_phrases
 from spendsift.functions.text import char_ngrams
@@ -98,7 +98,9 @@ def _index_phrases(rules: Sequence[Rule]) -> list[tuple[str, str, int]]:
         for phrase, _ in phrases
     }
     sharers = Counter(ngram for own in ngrams.values() for ngram in own)
-    return [(min(ngrams[phrase], key=sharers.get), phrase, priority) for phrase, priority in phrases]
+    return [
+        (min(ngrams[phrase], key=sharers.get), phrase, priority) for phrase, priority in phrases
+    ]
 
 
 # Rule expressions are assembled as SQL text: hundreds of Column calls would take seconds to build.
@@ -124,8 +126,10 @@ def _all_matches(rules: Sequence[Rule]) -> Column:
 
 
 def _expression(sql: str, rules: Sequence[Rule]) -> Column:
+    if is_short(rules):
+        return F.expr(sql)
     # Spark interprets the body of a lambda, which spares it compiling a huge generated method.
-    return F.expr(sql if is_short(rules) else f"transform(array(panel_clean), panel_clean -> {sql})[0]")
+    return F.expr(f"transform(array(panel_clean), panel_clean -> {sql})[0]")
 
 
 def _with_classification(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -149,8 +153,8 @@ def canonical_paths(panels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     first_rules = {rule.canonical: rule for rule in reversed(rules)}.values()
     paths = literal_table(
         panels.sparkSession,
-        [(rule.canonical, rule.priority, *rule.levels) for rule in first_rules],
-        "panel_canonical string, path_priority int, " + ", ".join(f"{c} string" for c in CATEGORIES),
+        [(rule.priority, rule.canonical, *rule.levels) for rule in first_rules],
+        f"path_priority int, {CLASSIFICATION_SCHEMA}",
     )
     placed = panels.drop(*CATEGORIES).join(F.broadcast(paths), "panel_canonical", "left")
     return placed.fillna(UNCLASSIFIED, list(CATEGORIES))

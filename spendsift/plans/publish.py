@@ -41,13 +41,14 @@ def publish_quality_report(
     now = datetime.now(UTC)
     part = f"{warehouse.reports.next_part()}-{now:%Y%m%d_%H%M%S}"
     run_log = warehouse.read_run_log()
-    chunks, chunks_folder = F.struct(*run_log.columns), None
-    if warehouse.run_log.size_bytes(warehouse.committed_parts(warehouse.run_log)) > max_log_bytes:
+    chunks_folder = None
+    if warehouse.run_log.size_bytes(warehouse.live_parts(warehouse.run_log)) > max_log_bytes:
         warehouse.reports.stage(run_log, f"{part}/chunks")
-        chunks, chunks_folder = F.when(F.lit(False), chunks), f"{warehouse.reports.path}/{part}/chunks"
+        chunks_folder = f"{warehouse.reports.path}/{part}/chunks"
 
+    listed = F.when(F.lit(chunks_folder is None), F.struct(*run_log.columns))
     report = run_log.agg(
-        F.sort_array(F.collect_list(chunks)).alias("chunks"),
+        F.sort_array(F.collect_list(listed)).alias("chunks"),
         F.lit(chunks_folder).cast("string").alias("chunks_folder"),
         F.struct(*run_totals()).alias("run_summary"),
     ).select(
@@ -62,15 +63,15 @@ def publish_quality_report(
 
 
 def _silver_section(warehouse: Warehouse) -> Column:
-    silver, parts = warehouse.read_silver(), warehouse.committed_parts(warehouse.silver)
+    silver, parts = warehouse.read_silver(), warehouse.live_parts(warehouse.silver)
     size = warehouse.silver.size_bytes([f"{part}/outcome={KEPT}" for part in parts])
     return _layer_section(silver_stats(silver), silver.columns, bool(parts), size)
 
 
 def _gold_section(warehouse: Warehouse) -> Column:
     parts = warehouse.gold.parts()[-1:]
-    gold = warehouse.gold.read(parts)
-    return _layer_section(gold_stats(gold), gold.columns, bool(parts), warehouse.gold.size_bytes(parts))
+    gold, size = warehouse.gold.read(parts), warehouse.gold.size_bytes(parts)
+    return _layer_section(gold_stats(gold), gold.columns, bool(parts), size)
 
 
 def _layer_section(stats: DataFrame, columns: list[str], exists: bool, size_bytes: int) -> Column:

@@ -13,14 +13,18 @@ def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.select("upload_id", "delivery_no", "raw_file", "md5", "size_bytes")
 
 
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).spread_table("inbox_files", "upload_id")
+
+
 def check_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload is a readable export with the required columns."""
-    checked = raw_files.check_files(Dataset(spark, data_dir).spread_table("inbox_files", "upload_id"))
+    checked = raw_files.check_files(_uploads(spark, data_dir))
     return checked.select("upload_id", "raw_file", "status", "column_names", "record_count")
 
 
 def detect_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the deliveries one after another would do with each upload."""
-    uploads = raw_files.fingerprint(Dataset(spark, data_dir).spread_table("inbox_files", "upload_id"))
+    uploads = raw_files.fingerprint(_uploads(spark, data_dir))
     planned = plan_deliveries(raw_files.check_files(uploads))
     return planned.select("upload_id", "delivery_no", "raw_file", "md5", "previous_md5", "strategy")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.columns import POSITION
-from spendsift.operators.dedup import REJECTED, judge_records
+from spendsift.operators.dedup import KEPT, REJECTED, judge_records
 from spendsift.operators.records import clean_panels, rejected_reasons, validate
 from spendsift.queries.dataset import Dataset
 from spendsift.reports import quality
@@ -15,7 +15,9 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     reasons = F.when(~F.col("is_valid"), rejected_reasons()).alias("rejected_reasons")
     validated = clean_panels(validate(data.records()), data.clauses)
-    return validated.select(*POSITION, "id", "designation_clean", "panel_clean", "is_valid", reasons)
+    return validated.select(
+        *POSITION, "id", "designation_clean", "panel_clean", "is_valid", reasons
+    )
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +39,15 @@ def dedup_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid record of the later delivery as new, or by where its earlier copy is."""
     data = Dataset(spark, data_dir)
     history = validate(data.records()).where("is_valid").select("row_hash").distinct()
-    return _outcomes(judge_records(data.table("later_lines"), history)).replace("kept", "new", "outcome")
+    judged = judge_records(data.table("later_lines"), history)
+    return _outcomes(judged).replace(KEPT, "new", "outcome")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, where its records were dropped and how many reached gold."""
     data = Dataset(spark, data_dir)
-    return quality.layer_reconciliation(clean_panels(judge_records(data.table("purchase_lines")), data.clauses))
+    judged = judge_records(data.table("purchase_lines"))
+    return quality.layer_reconciliation(clean_panels(judged, data.clauses))
 
 
 def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +56,22 @@ def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_ids(clean_panels(validate(data.records()), data.clauses))
 
 
+def duplicate_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files repeat lines of which earlier files, to find exports that overlap."""
+    return quality.duplicate_flows(validate(Dataset(spark, data_dir).records()))
+
+
+def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each resent file of the later delivery would keep, add and drop."""
+    data = Dataset(spark, data_dir)
+    return quality.resent_file_changes(data.records(), data.spread_table("later_lines", *POSITION))
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log's totals per run and over its whole history."""
     return quality.run_summary(Dataset(spark, data_dir).table("run_log"))
+
+
+def run_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches whose log rows distort those totals: repeated, cut short or not adding up."""
+    return quality.run_log_anomalies(Dataset(spark, data_dir).table("run_log"))

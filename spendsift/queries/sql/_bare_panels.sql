@@ -13,5 +13,5 @@ WITH blanked AS (
 SELECT
     panel,
     base_text,
-    trim(regexp_replace(regexp_replace(rest, ' +', ' ', 'g'), ' ([.-]) ?', '\1 ', 'g'), ' .-') AS bare
+    rest.regexp_replace(' +', ' ', 'g').regexp_replace(' ([.-]) ?', '\1 ', 'g').trim(' .-') AS bare
 FROM blanked

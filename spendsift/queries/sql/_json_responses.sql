@@ -3,7 +3,8 @@
 WITH trimmed AS (
     SELECT
         response,
-        regexp_replace(response, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g') AS text
+        regexp_replace(response, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
+            AS text
     FROM (
         SELECT response FROM model_replies
         UNION SELECT response FROM audit_replies

@@ -8,7 +8,9 @@ WITH RECURSIVE tree AS (
     FROM (SELECT *, unnest(node -> '$.children[*]') AS child FROM tree WHERE len(names) < 5)
     WHERE json_type(child) = 'VARCHAR' OR json_type(child, '$.name') = 'VARCHAR'
 ), rule_paths AS (
-    SELECT doc_name, unnest([[l1], [l1, l2], [l1, l2, l3], [l1, l2, l3, l4], [l1, l2, l3, l4, l5]]) AS names
+    SELECT
+        doc_name,
+        unnest([[l1], [l1, l2], [l1, l2, l3], [l1, l2, l3, l4], [l1, l2, l3, l4, l5]]) AS names
     FROM load_rules
 )
 SELECT doc_name, names, bool_or(of_tree) AS in_tree, bool_or(NOT of_tree) AS in_rules

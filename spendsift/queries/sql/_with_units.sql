@@ -6,9 +6,13 @@ WITH texts AS (
     UNION SELECT rest FROM _without_trailing
 ), quantities AS (
     SELECT text, array_to_string(list_transform(
-        regexp_extract_all(text, '\p{Nd}+[\pZ\t-\r\x1c-\x1f\x85]+\pL[\pL\pN_]*|[\pL\pN_]+|[^\pL\pN_]+'),
+        regexp_extract_all(
+            text, '\p{Nd}+[\pZ\t-\r\x1c-\x1f\x85]+\pL[\pL\pN_]*|[\pL\pN_]+|[^\pL\pN_]+'
+        ),
         lambda piece: if(
-            regexp_full_match(lower(piece), '\p{Nd}+[^\pL\pN_]*(gb|tb|mb|mm|cm|kg|kw|mpa|bar|m|g|l|w)'),
+            regexp_full_match(
+                lower(piece), '\p{Nd}+[^\pL\pN_]*(gb|tb|mb|mm|cm|kg|kw|mpa|bar|m|g|l|w)'
+            ),
             regexp_replace(lower(piece), '[^\pL\pN_]+', ''),
             piece
         )
@@ -16,7 +20,9 @@ WITH texts AS (
     FROM texts
 ), sizes AS (
     SELECT text, array_to_string(list_transform(
-        regexp_extract_all(so_far, '(?i:dn|pn)[\pZ\t-\r\x1c-\x1f\x85]+\pN[\pL\pN_]*|[\pL\pN_]+|[^\pL\pN_]+'),
+        regexp_extract_all(
+            so_far, '(?i:dn|pn)[\pZ\t-\r\x1c-\x1f\x85]+\pN[\pL\pN_]*|[\pL\pN_]+|[^\pL\pN_]+'
+        ),
         lambda piece: if(
             regexp_full_match(lower(piece), '(dn|pn)[^\pL\pN_]*\p{Nd}+'),
             regexp_replace(lower(piece), '[^\pL\pN_]+', ''),
@@ -26,7 +32,9 @@ WITH texts AS (
     FROM quantities
 )
 SELECT text, array_to_string(list_transform(
-    regexp_extract_all(so_far, '\p{Nd}+[\pZ\t-\r\x1c-\x1f\x85]+\pL[\pL\pN_]*|[\pL\pN_]+|[^\pL\pN_]+'),
+    regexp_extract_all(
+        so_far, '\p{Nd}+[\pZ\t-\r\x1c-\x1f\x85]+\pL[\pL\pN_]*|[\pL\pN_]+|[^\pL\pN_]+'
+    ),
     lambda piece: regexp_replace(piece, '^(\p{Nd}+)[^\pL\pN_]*(?i:to)$', '\1tb')
 ), '') AS units_text
 FROM sizes

@@ -12,8 +12,8 @@ SELECT
     is_hit,
     entry_id,
     if(is_hit, coalesce(canonical, ''), NULL) AS canonical,
-    CASE WHEN is_hit
-        THEN regexp_replace(coalesce(COLUMNS('^l\d$'), ''), '^[\pZ\t-\r\x1c-\x1f\x85]*$', 'Non classé')
+    CASE WHEN is_hit THEN
+        regexp_replace(coalesce(COLUMNS('^l\d$'), ''), '^[\pZ\t-\r\x1c-\x1f\x85]*$', 'Non classé')
     END,
     if(is_hit, confidence, NULL) AS confidence
 FROM latest

@@ -10,11 +10,11 @@ WITH banded AS (
 )
 SELECT
     length_band,
-    (row_number() OVER (PARTITION BY length_band ORDER BY panel_clean, token_count, row_hash))::INTEGER
-        AS sample_no,
+    (row_number() OVER in_band)::INTEGER AS sample_no,
     row_hash,
     panel_clean,
     token_count,
     designation_clean[:120] || if(length(designation_clean) > 120, '…', '') AS sample_text
 FROM banded
+WINDOW in_band AS (PARTITION BY length_band ORDER BY panel_clean, token_count, row_hash)
 QUALIFY sample_no <= 3

@@ -3,8 +3,9 @@ WITH levels AS (
         origin,
         unnest([1, 2, 3, 4, 5]) AS level_no,
         unnest(levels) AS before,
-        unnest([new.category_l1, new.category_l2, new.category_l3, new.category_l4, new.category_l5])
-            AS after
+        unnest([
+            new.category_l1, new.category_l2, new.category_l3, new.category_l4, new.category_l5
+        ]) AS after
     FROM _gold
     JOIN enrich_gold AS new USING (row_hash)
 )

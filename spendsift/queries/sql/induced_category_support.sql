@@ -1,5 +1,7 @@
 WITH paths AS (
-    SELECT panels, unnest([[l1], [l1, l2], [l1, l2, l3], [l1, l2, l3, l4], [l1, l2, l3, l4, l5]]) AS names
+    SELECT
+        panels,
+        unnest([[l1], [l1, l2], [l1, l2, l3], [l1, l2, l3, l4], [l1, l2, l3, l4, l5]]) AS names
     FROM _usable_groups
 ), claimed AS (
     SELECT DISTINCT names, unnest(panels) AS panel_clean

@@ -4,7 +4,8 @@ WITH claims AS (
         row_count,
         priority = winner AS wins,
         if(wins, length(regexp_extract(panel_clean, '^(.*?)(?:' || regex || ')', 1)), 0) AS skipped,
-        skipped > 0 AND regexp_full_match(panel_clean[skipped:skipped + 1], '[\pL\pN_]{2}') AS midword
+        skipped > 0 AND regexp_full_match(panel_clean[skipped:skipped + 1], '[\pL\pN_]{2}')
+            AS midword
     FROM _active_matches
     JOIN _gold_panels USING (panel_clean)
 )

@@ -1,5 +1,7 @@
 WITH pairs AS (
-    SELECT l1, l2, min(place) AS first_seen, count(*) AS group_count FROM _usable_groups GROUP BY ALL
+    SELECT l1, l2, min(place) AS first_seen, count(*) AS group_count
+    FROM _usable_groups
+    GROUP BY ALL
     UNION ALL
     SELECT 'Non classé', 'Non classé', NULL, 0
     WHERE 'Non classé' NOT IN (SELECT l1 FROM _usable_groups)

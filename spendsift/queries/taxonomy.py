@@ -72,4 +72,6 @@ def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_impact(spark: SparkSession, data_dir: str, *, proposal: str = "draft") -> DataFrame:
     """The gold panels that a proposed taxonomy would classify differently."""
     data = Dataset(spark, data_dir)
-    return rules.rule_change_impact(data.gold_tally(), data.active.rules, data.taxonomy(proposal).rules)
+    return rules.rule_change_impact(
+        data.gold_tally(), data.active.rules, data.taxonomy(proposal).rules
+    )

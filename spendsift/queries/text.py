@@ -13,9 +13,10 @@ from spendsift.reports import quality
 
 def text_base_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each designation after each of the four stages of base cleaning."""
-    stages = Dataset(spark, data_dir).records().select(*POSITION, F.lower("designation").alias("lowered"))
+    records = Dataset(spark, data_dir).records()
     return (
-        stages.withColumn("folded", text.fold_accents(F.col("lowered")))
+        records.select(*POSITION, F.lower("designation").alias("lowered"))
+        .withColumn("folded", text.fold_accents(F.col("lowered")))
         .withColumn("stripped", text.strip_punctuation(F.col("folded")))
         .withColumn("base_text", text.squeeze_whitespace(F.col("stripped")))
     )

@@ -27,7 +27,7 @@ def designation_estimates(gold: DataFrame, *, precision_bits: int = 14) -> DataF
 def token_quantiles(
     silver: DataFrame, *, max_tokens: int = MAX_TOKENS, accuracy: int = 2_000
 ) -> DataFrame:
-    """Designation lengths per domain, to judge gold's limit. Ranks are off by 1/accuracy at most."""
+    """Designation lengths per domain, to judge gold's limit. Rank error is up to 1/accuracy."""
     fractions = [percentile / 100 for percentile in _PERCENTILES]
     domains = (
         silver.where(F.isnotnull("panel_clean"))

@@ -1,19 +1,22 @@
 """How good a delivery was, and where its records went."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.columns import RECORD_FIELDS
 from spendsift.defaults import MAX_TOKENS
-from spendsift.functions.basic import rate, total
+from spendsift.functions.basic import any_of, rate, total
 from spendsift.functions.regex import jvm_pattern
 from spendsift.functions.steps import apply_steps
 from spendsift.functions.text import BASE_CLEANING, NULL_MARKERS, is_null_marker
 from spendsift.operators.dedup import CROSS, HISTORY, INTRA, KEPT, REJECTED
 from spendsift.operators.gold import tally
+from spendsift.operators.joins import lookup
 from spendsift.operators.records import clean_panels, rejection_tests, validate
+from spendsift.sources.scratch import store
 
 _LOGGED_COUNTS = ("total_rows", "valid_rows", "rejected_rows")
 
@@ -72,6 +75,22 @@ def run_summary(run_log: DataFrame) -> DataFrame:
     return runs.union(run_log.select(F.lit("all"), F.lit(""), *run_totals()))
 
 
+def run_log_anomalies(run_log: DataFrame) -> DataFrame:
+    """The batches that are logged more than once, incompletely, or with counts that contradict."""
+    numbers = run_log.drop("run_id", "raw_file", "chunk").columns
+    adds_up = F.expr(
+        "total_rows = valid_rows + rejected_rows"
+        " AND valid_rows = intra_duplicates + cross_duplicates + written_to_silver"
+    )
+    batches = run_log.groupBy("raw_file", "chunk").agg(
+        F.count("*").alias("log_rows"),
+        F.count_distinct("run_id").alias("run_count"),
+        F.count_if(any_of(map(F.isnull, numbers))).alias("incomplete_rows"),
+        F.count_if(~adds_up).alias("contradictory_rows"),
+    )
+    return batches.where("log_rows > 1 OR incomplete_rows > 0 OR contradictory_rows > 0")
+
+
 def silver_stats(silver: DataFrame) -> DataFrame:
     """One row: silver's rows, and the batches and runs that they come from."""
     origins = tally(silver, "raw_file", "source_file", "run_id")
@@ -124,6 +143,47 @@ def conflicting_ids(validated: DataFrame) -> DataFrame:
     return ids.where((F.col("designation_count") > 1) | (F.col("panel_count") > 1))
 
 
+def duplicate_flows(validated: DataFrame) -> DataFrame:
+    """The lines and records of each `raw_file` that an earlier `first_file` already has."""
+    lines = store(tally(validated.where("is_valid"), "row_hash", "raw_file")).frame
+    holders = F.min("raw_file").alias("first_file"), F.count("*").alias("file_count")
+    shared = lines.groupBy("row_hash").agg(*holders).where(F.col("file_count") > 1)
+    return (
+        lookup(lines, shared, ["row_hash"], "inner", salt_by=["raw_file"])
+        .where(F.col("raw_file") != F.col("first_file"))
+        .groupBy("raw_file", "first_file")
+        .agg(F.count("*").alias("line_count"), F.sum("row_count").alias("record_count"))
+    )
+
+
+def resent_file_changes(loaded: DataFrame, delivered: DataFrame) -> DataFrame:
+    """For each file that both tables of raw records have, how its set of valid lines changes.
+
+    Lines are compared by fingerprint, so renumbering records or changing their case is no change.
+    """
+    old_names, new_names = (side.select("raw_file").distinct() for side in (loaded, delivered))
+    resent = store(old_names.join(new_names, "raw_file"))
+
+    def lines(records: DataFrame, is_new: bool) -> DataFrame:
+        valid = validate(lookup(records, resent, ["raw_file"], "inner", salt_by=["row_seq"]))
+        return valid.where("is_valid").select("raw_file", "row_hash", F.lit(is_new).alias("is_new"))
+
+    in_old, in_new = F.col("in_old"), F.col("in_new")
+    changes = (
+        lines(loaded, False)
+        .union(lines(delivered, True))
+        .groupBy("raw_file", "row_hash")
+        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
+        .groupBy("raw_file")
+        .agg(
+            F.count_if(in_old & in_new).alias("unchanged_lines"),
+            F.count_if(~in_old).alias("added_lines"),
+            F.count_if(~in_new).alias("dropped_lines"),
+        )
+    )
+    return resent.frame.join(changes, "raw_file", "left").fillna(0)
+
+
 def null_marker_profile(records: DataFrame) -> DataFrame:
     """Per file and field: the nulls, the placeholders, and those that only cleaning reveals."""
 
@@ -143,7 +203,8 @@ def null_marker_profile(records: DataFrame) -> DataFrame:
         )
 
     for field in RECORD_FIELDS:
-        records = apply_steps(records, field, "cleaned", BASE_CLEANING).withColumn(field, kind(field))
+        records = apply_steps(records, field, "cleaned", BASE_CLEANING)
+        records = records.withColumn(field, kind(field))
     files = records.groupBy("raw_file").agg(F.array(*map(profile, RECORD_FIELDS)).alias("fields"))
     return files.select("raw_file", F.inline("fields"))
 
@@ -155,17 +216,15 @@ def clause_prevalence(records: DataFrame, clauses: Sequence[tuple[int, str, str]
     that cleaning removes first.
     """
     texts = ("designation", "panel", "cleaned_panel")
-    counts = [
-        F.struct(
-            F.lit(seq_no),
-            F.lit(name),
-            *(F.count_if(F.col(text).rlike(jvm_pattern(regex, ignore_case=True))) for text in texts),
-        )
-        for seq_no, name, regex in clauses
-    ]
+
+    def counts(seq_no: int, name: str, regex: str) -> Column:
+        pattern = jvm_pattern(regex, ignore_case=True)
+        matching = (F.count_if(F.col(text).rlike(pattern)) for text in texts)
+        return F.struct(F.lit(seq_no), F.lit(name), *matching)
+
     fields = "seq_no bigint, clause_name string, " + ", ".join(f"{t}_rows bigint" for t in texts)
     return (
         apply_steps(records, "panel", "cleaned_panel", BASE_CLEANING)
-        .agg(F.array(*counts).cast(f"array<struct<{fields}>>").alias("clauses"))
+        .agg(F.array(*starmap(counts, clauses)).cast(f"array<struct<{fields}>>").alias("clauses"))
         .select(F.inline("clauses"))
     )

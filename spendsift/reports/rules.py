@@ -22,7 +22,7 @@ from spendsift.sources.taxonomy import Rule, Taxonomy
 
 def unmatched_rows(gold: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows whose panel no rule matches, with `panel_rows`. Reads `gold` twice."""
-    panels = unmatched(tally(gold, "panel_clean"), rules).withColumnRenamed("row_count", "panel_rows")
+    panels = unmatched(tally(gold, "panel_clean"), rules).toDF("panel_clean", "panel_rows")
     rows = lookup(gold, panels, ["panel_clean"], "inner", salt_by=["row_hash"])
     return rows.select(*gold.columns, "panel_rows")
 
@@ -75,7 +75,9 @@ def rule_conflicts(gold: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     pairs = (
         _claims(gold, taxonomy.rules)
         .where(F.col("priority") != F.col("winner"))
-        .groupBy(F.col("winner").alias("winner_priority"), F.col("priority").alias("loser_priority"))
+        .groupBy(
+            F.col("winner").alias("winner_priority"), F.col("priority").alias("loser_priority")
+        )
         .agg(
             F.count("*").alias("panel_count"),
             F.sum("row_count").alias("row_count"),

@@ -17,6 +17,6 @@ RECOMMENDED = {
 
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or create the session. The master and the sizing come from `spark-submit` or `settings`."""
+    """Get or create the session. Master and sizing come from `spark-submit` or `settings`."""
     builder = SparkSession.builder.appName("spendsift")
     return builder.config(map=RECOMMENDED | (settings or {})).getOrCreate()

@@ -7,7 +7,7 @@ from spendsift.columns import LEVELS
 from spendsift.functions.strict_json import as_number, as_object, as_string, member, with_json
 from spendsift.operators.ranking import last_per_key
 from spendsift.sources.filesystem import literal_path
-from spendsift.sources.parts import PartedTable, part_number
+from spendsift.sources.parts import BASE_TAG, PartedTable, part_number, since_last_base
 
 # A result only holds for the model that gave it and the taxonomy that the model was shown.
 CACHE_KEY = ("panel", "designation", "model_name", "taxonomy_name")
@@ -17,8 +17,6 @@ _SCHEMA = (
     " canonical string, l1 string, l2 string, l3 string, l4 string, l5 string, confidence double,"
     " match_rationale string, cached_at timestamp, write_no bigint, entry_id bigint"
 )
-# Marks a part that stands for the whole cache, so that no part before it is read.
-_BASE = "-base"
 
 
 class ModelCache:
@@ -31,9 +29,7 @@ class ModelCache:
         self.table = PartedTable(spark, path, _SCHEMA, ignoreCorruptFiles=True)
 
     def live_parts(self) -> list[str]:
-        parts = self.table.parts()
-        base = max((part for part in parts if part.endswith(_BASE)), default="")
-        return [part for part in parts if part >= base]
+        return since_last_base(self.table.parts())
 
     def add(self, entries: DataFrame) -> DataFrame:
         """Append entries under the next `write_no`, and return them as stored."""
@@ -46,12 +42,12 @@ class ModelCache:
         return latest_entries(self.table.read(self.live_parts()))
 
     def compact(self) -> None:
-        """Rewrite the cache with one entry per key, so that reads no longer wade through the log."""
-        self.table.write(self.latest(), self.table.next_part() + _BASE)
+        """Rewrite the cache with one entry per key, so that reads skip the old log."""
+        self.table.write(self.latest(), self.table.next_part() + BASE_TAG)
 
     def reset(self) -> None:
         """Start again from an empty cache."""
-        self.table.write(self.table.read([]), self.table.next_part() + _BASE)
+        self.table.write(self.table.read([]), self.table.next_part() + BASE_TAG)
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from spendsift.sources.filesystem import FileSystem, literal_path
 from spendsift.sources.scratch import Stored, measured
 
 _MARKER = "_FINISHED"
+# Ends the name of a part that stands for the whole of a log, so that no earlier part is needed.
+BASE_TAG = "-base"
 
 # With these CSV options any text reads back as written, apart from null and empty being the same.
 # Such files cannot be split, hence the limit on their length.
@@ -46,6 +48,12 @@ def part_number(part: str) -> int:
     return int(part.partition("-")[0])
 
 
+def since_last_base(parts: Sequence[str]) -> list[str]:
+    """The parts that no base part has superseded."""
+    base = max((part for part in parts if part.endswith(BASE_TAG)), default="")
+    return [part for part in parts if part >= base]
+
+
 class PartedTable:
     """A folder of parts. Without a `schema`, each read takes it from the files."""
 
@@ -103,7 +111,9 @@ class PartedTable:
         observed, observation = measured(self._conform(frame), **metrics)
         return Stored.of(self.publish(observed, part), observation)
 
-    def read(self, parts: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(
+        self, parts: Sequence[str] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
         """The rows of the given parts, by default of all. No parts give an empty table."""
         parts = self.parts() if parts is None else parts
         if not parts:

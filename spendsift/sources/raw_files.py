@@ -38,7 +38,9 @@ RECORD_SCHEMA = (
     " extras map<string,string>"
 )
 _VERDICT_SCHEMA = "status string, column_names array<string>, record_count bigint"
-_BLOCK_SCHEMA = "raw_file string, header array<string>, first_row long, record_count long, text string"
+_BLOCK_SCHEMA = (
+    "raw_file string, header array<string>, first_row bigint, record_count bigint, text string"
+)
 _MAX_EXTRA_COLUMNS = 10_000
 
 
@@ -156,13 +158,15 @@ def read_records(files: DataFrame, *, separator: str = SEPARATOR) -> DataFrame:
             with _open(file_bytes, path) as stream:
                 for block in export_format.cut(stream, separator):
                     if block.record_count:
-                        yield pa.RecordBatch.from_pylist([{"raw_file": raw_file, **block._asdict()}])
+                        row = {"raw_file": raw_file, **block._asdict()}
+                        yield pa.RecordBatch.from_pylist([row])
 
     def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for raw_file, *block in _rows_of(batches):
             yield _records_of(raw_file, export_format.Block(*block), separator)
 
-    blocks = files.select("raw_file", "file_bytes", _path_of(files)).mapInArrow(cut_files, _BLOCK_SCHEMA)
+    contents = files.select("raw_file", "file_bytes", _path_of(files))
+    blocks = contents.mapInArrow(cut_files, _BLOCK_SCHEMA)
     return blocks.repartition("raw_file", "first_row").mapInArrow(split_blocks, RECORD_SCHEMA)
 
 
@@ -178,13 +182,14 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 def _records_of(raw_file: str, block: export_format.Block, separator: str) -> pa.RecordBatch:
     columns = export_format.split_fields(block.text, block.header, separator)
     required = {name: columns.pop(name) for name in RECORD_FIELDS}
-    extras = [list(zip(columns, row)) for row in zip(*(extra.to_pylist() for extra in columns.values()))]
+    extra_values = zip(*(extra.to_pylist() for extra in columns.values()))
+    extras = [list(zip(columns, row)) for row in extra_values] or [None] * block.record_count
     return pa.record_batch(
         {
             "raw_file": pa.repeat(raw_file, block.record_count),
             "row_seq": pa.array(range(block.first_row, block.first_row + block.record_count)),
             **required,
-            "extras": pa.array(extras or [None] * block.record_count, pa.map_(pa.string(), pa.string())),
+            "extras": pa.array(extras, pa.map_(pa.string(), pa.string())),
         }
     )
 

@@ -7,7 +7,7 @@ may be broadcast.
 
 import tempfile
 from dataclasses import dataclass, replace
-from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +21,10 @@ from spendsift.sources.filesystem import FileSystem, literal_path
 BROADCAST_SETTING = "spark.spendsift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# The folder that this process made for itself in each shared folder.
+_roots: dict[str, str] = {}
+_roots_lock = Lock()
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -99,8 +103,10 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
 def _scratch_root(spark: SparkSession, shared_folder: str) -> str:
-    root = f"{shared_folder.rstrip('/')}/spendsift-{uuid4().hex}"
-    FileSystem(spark, root).make_temporary_folder(root)
-    return root
+    with _roots_lock:
+        if shared_folder not in _roots:
+            root = f"{shared_folder.rstrip('/')}/spendsift-{uuid4().hex}"
+            FileSystem(spark, root).make_temporary_folder(root)
+            _roots[shared_folder] = root
+        return _roots[shared_folder]

@@ -19,7 +19,7 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The text of a configuration file, or of the only file of a folder, without byte-order mark."""
+    """The text of a configuration file or of a folder's only file, without byte-order mark."""
     files = spark.read.text(literal_path(path), wholetext=True)
     text = "".join(row.value for row in collect_at_most(files, 1, f"file in {path}"))
     return text.removeprefix("\N{BYTE ORDER MARK}")

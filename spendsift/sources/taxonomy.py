@@ -62,12 +62,10 @@ def _parsed(documents: DataFrame) -> DataFrame:
 
 def _entries(documents: DataFrame) -> DataFrame:
     """Every entry of every rule list, usable or not, and one row for a document without any."""
-    entry = F.col("entry")
-    listed = _parsed(documents).select(
-        "doc_name",
-        as_object(F.col("document")).isNotNull().alias("readable"),
-        F.posexplode_outer(as_list(member(F.col("document"), "patterns"))).alias("index", "entry"),
-    )
+    document, entry = F.col("document"), F.col("entry")
+    each = F.posexplode_outer(as_list(member(document, "patterns"))).alias("index", "entry")
+    parsed = _parsed(documents).withColumn("readable", as_object(document).isNotNull())
+    listed = parsed.select("doc_name", "readable", each)
     entries = listed.select(
         "doc_name",
         "readable",
@@ -91,7 +89,7 @@ def rules_of(documents: DataFrame) -> DataFrame:
 
 def problems_of(documents: DataFrame) -> DataFrame:
     """What `rules_of` passes over: (doc_name, priority, problem); no priority for a document."""
-    return _entries(documents).where(F.isnotnull("problem")).select("doc_name", "priority", "problem")
+    return _entries(documents).select("doc_name", "priority", "problem").dropna(subset="problem")
 
 
 def warn_of_problems(documents: DataFrame) -> None:
@@ -199,7 +197,9 @@ class Taxonomy:
     @property
     def node_table(self) -> DataFrame:
         """`nodes` as a table (names, in_tree) that is safe to broadcast."""
-        return literal_table(self._spark, self.nodes.items(), "names array<string>, in_tree boolean")
+        return literal_table(
+            self._spark, self.nodes.items(), "names array<string>, in_tree boolean"
+        )
 
     @property
     def domains(self) -> list[str]:

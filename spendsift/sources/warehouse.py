@@ -23,27 +23,23 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsift.columns import SILVER_COLUMNS
+from spendsift.columns import CLASSIFICATION_SCHEMA, SILVER_COLUMNS
 from spendsift.operators.dedup import CROSS, HISTORY, KEPT
 from spendsift.operators.joins import lookup
 from spendsift.operators.ranking import last_per_key
 from spendsift.sources.model_cache import ModelCache
-from spendsift.sources.parts import PartedTable, part_number
+from spendsift.sources.parts import BASE_TAG, PartedTable, part_number, since_last_base
 from spendsift.sources.raw_files import RECORD_SCHEMA
 from spendsift.sources.scratch import Stored, store
 from spendsift.sources.tables import SCHEMAS
 
-_CLASSIFICATION = (
-    "panel_canonical string, category_l1 string, category_l2 string, category_l3 string,"
-    " category_l4 string, category_l5 string"
-)
 _BRONZE = f"{RECORD_SCHEMA}, md5 string, chunk string"
 _BATCHES = (
     "raw_file string, md5 string, batch_no bigint, chunk string, row_count bigint, part string"
 )
 _JUDGED = (
     f"{RECORD_SCHEMA}, designation_clean string, panel_clean string, row_hash string,"
-    f" source_file string, run_id string, token_count bigint, {_CLASSIFICATION},"
+    f" source_file string, run_id string, token_count bigint, {CLASSIFICATION_SCHEMA},"
     " load_no int, readmitted boolean, outcome string"
 )
 _QUARANTINE = (
@@ -56,7 +52,7 @@ _MANIFEST = (
     " load_no int, run_id string, loaded_at timestamp"
 )
 _GOLD = (
-    f"id string, designation_clean string, panel_clean string, {_CLASSIFICATION},"
+    f"id string, designation_clean string, panel_clean string, {CLASSIFICATION_SCHEMA},"
     " token_count bigint, row_hash string, source_file string, run_id string"
 )
 
@@ -98,7 +94,7 @@ class Warehouse:
         self.gold = table("gold", _GOLD)
         self.enriched_gold = table("enriched_gold", f"{_GOLD}, origin string")
         self.taxonomy_map = table(
-            "taxonomy_map", f"panel_clean string, {_CLASSIFICATION}, origin string"
+            "taxonomy_map", f"panel_clean string, {CLASSIFICATION_SCHEMA}, origin string"
         )
         self.taxonomies = table("taxonomies", "body string", file_format="text")
         self.reports = table("reports", file_format="json")
@@ -121,23 +117,37 @@ class Warehouse:
     def has_committed(self, tag: str) -> bool:
         return any(part.endswith(tag) for part in self.commits.parts())
 
-    def committed_parts(self, table: PartedTable) -> list[str]:
-        return sorted(set(table.parts()) & set(self.commits.parts()))
+    def live_parts(self, table: PartedTable) -> list[str]:
+        """The committed parts of a table that loads write to. Compaction only affects silver."""
+        loads = self.commits.parts()
+        if table in (self.silver, self.withdrawals):
+            loads = since_last_base(loads)
+        return sorted(set(table.parts()) & set(loads))
 
     def has_silver(self) -> bool:
-        return bool(self.committed_parts(self.silver))
+        return bool(self.live_parts(self.silver))
 
     def read_silver(self) -> DataFrame:
         """Current silver, one row per fingerprint; empty before the first load."""
-        return self._current_records(KEPT).select(*SILVER_COLUMNS, "extras", "load_no", "readmitted")
+        kept = self._current_records(KEPT)
+        return kept.select(*SILVER_COLUMNS, "extras", "load_no", "readmitted")
 
     def read_duplicates(self) -> DataFrame:
         """Current records that lost to a copy in another batch, and stand by to replace it."""
         return self._current_records(HISTORY, CROSS)
 
+    def compact_silver(self) -> None:
+        """Rewrite what is current as one part, in files of a good size.
+
+        Every earlier part, and with it every withdrawn row, becomes an obsolete folder.
+        """
+        load = self.begin_load(tag=BASE_TAG)
+        self.silver.write(self._current_records(KEPT, HISTORY, CROSS).hint("rebalance"), load.part)
+        self.commit(load)
+
     def _current_records(self, *outcomes: str) -> DataFrame:
         records = self._read(self.silver).where(F.col("outcome").isin(*outcomes))
-        withdrawals = tuple(self.committed_parts(self.withdrawals))
+        withdrawals = tuple(self.live_parts(self.withdrawals))
         if not withdrawals:
             return records
         starts = _first_current_loads(self.withdrawals, withdrawals)
@@ -171,7 +181,7 @@ class Warehouse:
         return f"{self.taxonomies.path}/{self.taxonomies.latest_part()}"
 
     def _read(self, table: PartedTable) -> DataFrame:
-        return table.read(self.committed_parts(table))
+        return table.read(self.live_parts(table))
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader needs: failed attempts and superseded versions.
@@ -184,7 +194,7 @@ class Warehouse:
             self.bronze: self.bronze.parts(),
             self.bronze_batches: self.bronze.parts(),
             self.model_cache.table: self.model_cache.live_parts(),
-            **{table: self.committed_parts(table) for table in loaded},
+            **{table: self.live_parts(table) for table in loaded},
             **{table: table.parts()[-1:] for table in published},
         }
         return [path for table, parts in needed.items() for path in table.folders_except(parts)]

@@ -14,7 +14,7 @@ Trigger = Mapping[str, str | bool] | None
 def read_arrivals(
     spark: SparkSession, folder: str, schema: str, *, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder. A backlog is taken in several batches."""
+    """The Parquet files that arrive anywhere below a folder. A backlog takes several batches."""
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": bytes_per_batch}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
@@ -43,7 +43,7 @@ class LiveTable:
     """A monitor's result and its checkpoint, kept together in one folder.
 
     Each batch writes one part, numbered like the batch and made only from earlier parts. If a batch
-    is replayed, its last part stands for it, so nothing counts twice.
+    is replayed, only one of its parts is read, so nothing counts twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):

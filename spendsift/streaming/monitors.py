@@ -129,7 +129,11 @@ class CandidateQueue(Monitor):
     schema = "panel_clean string, designation_clean string"
 
     def __init__(
-        self, spark: SparkSession, folder: str, settings: LoadSettings, min_lines: int = MIN_PANEL_ROWS
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: LoadSettings,
+        min_lines: int = MIN_PANEL_ROWS,
     ):
         super().__init__(spark, folder)
         self._settings = settings
@@ -168,8 +172,8 @@ class ReplyHealth(Monitor):
         self._audit_threshold = audit_threshold
 
     def read(self) -> DataFrame:
-        mean = F.try_divide("confidence_sum", "confidence_count")
-        return super().read().withColumn("avg_confidence", mean).drop("confidence_sum", "confidence_count")
+        sums = ("confidence_sum", "confidence_count")
+        return super().read().withColumn("avg_confidence", F.try_divide(*sums)).drop(*sums)
 
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         kind = F.when(F.isnull("response"), "timeout").otherwise(F.col("status"))

@@ -40,7 +40,9 @@ class SqlResults:
         return {row["panel_clean"]: row["row_count"] for row in self.rows("_gold_panels")}
 
     def rules(self, doc_name: str) -> list[Rule]:
-        return sorted(Rule(**row) for row in self.rows("load_rules") if row.pop("doc_name") == doc_name)
+        return sorted(
+            Rule(**row) for row in self.rows("load_rules") if row.pop("doc_name") == doc_name
+        )
 
     def induced_rules(self) -> list[Rule]:
         """The rules that the logged replies to the batches of top panels describe."""
@@ -48,7 +50,12 @@ class SqlResults:
         groups = [row for row in self.rows("_usable_groups") if row["batch_no"] in asked]
         groups.sort(key=lambda group: group["place"])
         return [
-            Rule(n, "|".join(map(re.escape, group["panels"])), group["canonical"], *map(group.get, LEVELS))
+            Rule(
+                n,
+                "|".join(map(re.escape, group["panels"])),
+                group["canonical"],
+                *map(group.get, LEVELS),
+            )
             for n, group in enumerate(groups, 1)
         ]
 

@@ -42,7 +42,9 @@ def test_no_similar_panel_is_missed(spark, either_size, threshold):
     rules = [Rule(1, "z$", "Fin"), Rule(2, "bab", "Milieu")]
     expected = brute_force.suggestions(sizes, rules, threshold)
     assert any(row["similarity"] == threshold for row in expected)
-    found = suggestions.suggest_canonicals(panel_tally(spark, sizes), rules, min_similarity=threshold)
+    found = suggestions.suggest_canonicals(
+        panel_tally(spark, sizes), rules, min_similarity=threshold
+    )
     assert_same_rows(found, expected)
 
 
@@ -91,16 +93,24 @@ def test_held_out_labels_do_not_reach_the_classifier(described_gold):
 
 @pytest.mark.parametrize("known", [0, 20])
 def test_learning_from_no_domain_or_a_single_one(spark, known):
-    rows = gold(spark, [("sel", "fin"), *described("pneu", "Mobilité", known)], taxonomy(spark).rules)
+    rows = gold(
+        spark, [("sel", "fin"), *described("pneu", "Mobilité", known)], taxonomy(spark).rules
+    )
     predicted = learning.predict_from_designations(rows).where("role = 'unclassified'")
-    assert tuples(predicted, "predicted_l1", "score") == [("Mobilité", 1.0) if known else (None, None)]
+    assert tuples(predicted, "predicted_l1", "score") == [
+        ("Mobilité", 1.0) if known else (None, None)
+    ]
 
 
 def test_the_model_is_distilled_from_each_panels_latest_reply(spark):
     # Made-up model replies. The last two leave their panels without a label.
     answers = [(f"enjoliveur {n}", "Mobilité") for n in range(9)]
-    answers += [(f"farine {n}", "Cuisine") for n in range(9)] + [("farine 0", "Inventé"), ("x", "Bureau")]
-    rows = [(n, panel, json.dumps(result("c", domain))) for n, (panel, domain) in enumerate(answers)]
+    answers += [(f"farine {n}", "Cuisine") for n in range(9)] + [
+        ("farine 0", "Inventé"), ("x", "Bureau")
+    ]
+    rows = [
+        (n, panel, json.dumps(result("c", domain))) for n, (panel, domain) in enumerate(answers)
+    ]
     log = literal_table(spark, rows, "reply_id long, panel string, response string")
     log = log.withColumn("replied_at", F.timestamp_seconds(F.lit(0)))
     sizes = {"enjolivur": 4, "farine 0": 1, "enjoliveurs": 5, "pneu": 1}

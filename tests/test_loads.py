@@ -48,13 +48,16 @@ def strategies(plan) -> dict[str, str]:
 
 
 def test_one_file_through_every_layer(spark, warehouse, raw):
-    (raw / "a.csv.gz").write_bytes(export([(*line, "kg") for line in LINES], [*RECORD_FIELDS, "unite"]))
+    (raw / "a.csv.gz").write_bytes(
+        export([(*line, "kg") for line in LINES], [*RECORD_FIELDS, "unite"])
+    )
     plan = load_folder(warehouse, str(raw), SETTINGS, run_id="first")
 
     first, second = "chunk_0000001_0000005.parquet", "chunk_0000006_0000008.parquet"
     assert strategies(plan) == {"a.csv.gz": "FULL"}
     assert tuples(warehouse.read_bronze(), *RECORD_FIELDS) == sorted(LINES)
-    assert tuples(warehouse.read_silver(), "row_seq", "source_file", "panel_canonical", "extras") == [
+    stored = warehouse.read_silver()
+    assert tuples(stored, "row_seq", "source_file", "panel_canonical", "extras") == [
         (1, first, "Toner", {"unite": "kg"}),
         (3, first, None, {"unite": "kg"}),
         (8, second, "Toner", {"unite": "kg"}),
@@ -122,7 +125,9 @@ def test_a_load_can_be_stopped_at_every_write(spark, warehouse, monkeypatch):
     before = tuples(storage.rows_per_file(warehouse))
     delivery = records(spark, {"a": LINES[2:5], "c": LINES})
 
-    for table in ("bronze", "withdrawals", "silver", "quarantine", "run_log", "manifest", "commits"):
+    for table in (
+        "bronze", "withdrawals", "silver", "quarantine", "run_log", "manifest", "commits"
+    ):
         doomed = Warehouse(spark, warehouse.root)
         monkeypatch.setattr(getattr(doomed, table), "finish", stop)
         with pytest.raises(Stop):
@@ -146,7 +151,9 @@ def test_a_load_can_be_stopped_at_every_write(spark, warehouse, monkeypatch):
 def test_a_table_is_recognised_by_its_content(spark, warehouse):
     load_records(warehouse, records(spark, {"a": LINES, "b": [("1", None, "x")]}), SETTINGS)
     again = records(spark, {"a": LINES, "b": [("1", "x", None)]}).repartition(3)
-    assert set(strategies(load_records(warehouse, again, SETTINGS, resent="skip")).values()) == {"SKIP"}
+    assert set(
+        strategies(load_records(warehouse, again, SETTINGS, resent="skip")).values()
+    ) == {"SKIP"}
     assert strategies(load_records(warehouse, again, SETTINGS)) == {"a": "SKIP", "b": "UPSERT"}
 
 
@@ -174,9 +181,26 @@ def test_appending_and_withdrawing_twice_is_the_same_as_once(spark, warehouse):
         assert tuples(warehouse.read_silver(), "raw_file", "designation") == [("b", "Jaune")]
 
 
+def test_compaction_keeps_silver_and_its_standby_duplicates(spark, warehouse):
+    load_records(
+        warehouse, records(spark, {"a": LINES[:2], "b": LINES[5:], "c": LINES[2:]}), SETTINGS
+    )
+    silver.withdraw_files(warehouse, records(spark, {"c": LINES}))
+    before, old_part = tuples(warehouse.read_silver()), warehouse.silver.latest_part()
+
+    warehouse.compact_silver()
+    assert tuples(warehouse.read_silver()) == before
+    assert f"{warehouse.silver.path}/{old_part}" in warehouse.obsolete_folders()
+    assert ("c",) not in tuples(warehouse.silver.latest(), "raw_file")
+    assert warehouse.read_quarantine().count() == 2
+
+    load_records(warehouse, records(spark, {"a": LINES[4:5]}), SETTINGS)
+    assert tuples(warehouse.read_silver(), "raw_file", "readmitted") == [("b", False), ("b", True)]
+
+
 def test_any_rejected_text_reads_back_from_the_quarantine(spark, warehouse):
     # Deliberately awkward, made-up text.
-    pieces = [*'a,;"\\ \t\n\r#\x00\x1f ﻿é📦', "\r\n", '""', "NULL"]
+    pieces = [*'a,;"\\ \t\n\r#\x00\x1f\u2028\ufeffé📦', "\r\n", '""', "NULL"]
     texts = [*random_texts(pieces, 2000, longest=5), "x" * 2_000_000]
     lines = [(" \t", text, text[::-1]) for text in texts]
     load_records(warehouse, records(spark, {'a,"b"': [*lines, (None, None, None)]}), LoadSettings())
@@ -196,7 +220,9 @@ def test_gold_is_filtered_sorted_and_reclassified(spark, warehouse, fixed_partit
     filler = [Rule(10 + n, f"jamais {n}", "Rien") for n in range(filler_rules)]
     panels = ["Zinc", "Œufs", "ورق", "Toner", "Acier"]
     lines = [(str(n), panels[n % 5], words(n % 7 + 1)) for n in range(200)]
-    lines += [("a", "Toner", words(300)), ("b", "Toner", words(301)), ("c", "-", "x"), ("c", "Sel", "x")]
+    lines += [
+        ("a", "Toner", words(300)), ("b", "Toner", words(301)), ("c", "-", "x"), ("c", "Sel", "x")
+    ]
     settings = LoadSettings([*SETTINGS.rules, *filler])
     silver.append_to_silver(warehouse, records(spark, {"a": lines}), settings)
     old = publish.publish_gold(warehouse, settings.rules)
@@ -211,7 +237,11 @@ def test_gold_is_filtered_sorted_and_reclassified(spark, warehouse, fixed_partit
     }
     assert old.where("panel_canonical = 'Toner'").count() == 41
     files = sorted(Path(warehouse.gold.path, warehouse.gold.latest_part()).glob("*.parquet"))
-    keys = [tuple(row.values()) for f in files for row in pq.read_table(f, columns=list(GOLD_ORDER)).to_pylist()]
+    keys = [
+        tuple(row.values())
+        for f in files
+        for row in pq.read_table(f, columns=list(GOLD_ORDER)).to_pylist()
+    ]
     assert len(files) > 1 and keys == sorted(keys)
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
 

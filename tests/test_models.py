@@ -22,7 +22,7 @@ from tests.builders import export, gold, panel_tally, result, taxonomy, tuples
 
 
 class StandIn:
-    """A live model that answers by a function of the prompt's input, and notes each call on disk."""
+    """A live model that answers by a function of the prompt's input, noting each call on disk."""
 
     def __init__(self, folder: Path, answer):
         folder.mkdir()
@@ -54,12 +54,16 @@ def test_enrichment_asks_once_audits_and_remembers(spark, warehouse, tmp_path, e
     classifier = StandIn(tmp_path / "classifier", lambda line: answers[line["panel"]])
     auditor = StandIn(tmp_path / "auditor", lambda case: audits[case["line"]["panel"]])
     settings, rules = EnrichmentSettings(classifier.model, auditor.model), taxonomy(spark)
-    lines = [(panel, f"{panel} {'x ' * n}".strip()) for panel in (*answers, "erreur") for n in range(5)]
+    lines = [
+        (panel, f"{panel} {'x ' * n}".strip()) for panel in (*answers, "erreur") for n in range(5)
+    ]
     lines += [("rare", "a")] * 4 + [("chambre a air", "a")] * 6
     plain = warehouse.gold.publish(gold(spark, lines, rules.rules))
 
     def summary(enriched):
-        return tuples(enriched.groupBy("panel_clean", "panel_canonical", "category_l1", "origin").count())
+        return tuples(
+            enriched.groupBy("panel_clean", "panel_canonical", "category_l1", "origin").count()
+        )
 
     enriched = enrich_gold(warehouse, rules, settings)
     first = summary(enriched)
@@ -72,7 +76,9 @@ def test_enrichment_asks_once_audits_and_remembers(spark, warehouse, tmp_path, e
         ("sel", "Sel fin", "Cuisine", "model", 5),
     ]
     assert enriched.where("origin = 'rule'").first().category_l2 == "Pièces"
-    assert sorted(line["designation"] for line in classifier.inputs()) == ["cire", "erreur", "lait", "sel"]
+    assert sorted(line["designation"] for line in classifier.inputs()) == [
+        "cire", "erreur", "lait", "sel"
+    ]
     assert sorted(case["answer"]["confidence"] for case in auditor.inputs()) == [0.85, 1.0]
     assert all(rules.outline in prompt for prompt in classifier.prompts() + auditor.prompts())
     assert tuples(warehouse.model_replies.read().dropna(subset="error"), "error") == [
@@ -82,7 +88,9 @@ def test_enrichment_asks_once_audits_and_remembers(spark, warehouse, tmp_path, e
     assert ("model", 1, 15, 0, 15, 50.0) in tuples(gain)
 
     second = summary(enrich_gold(warehouse, rules, settings))
-    assert second == [tuple("cache" if value == "model" else value for value in row) for row in first]
+    assert second == [
+        tuple("cache" if value == "model" else value for value in row) for row in first
+    ]
     assert (len(classifier.prompts()), len(auditor.prompts())) == (5, 2)
 
 
@@ -99,14 +107,18 @@ def test_a_stopped_enrichment_keeps_its_finished_waves(spark, warehouse, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(AssertionError, match="on purpose"):
         patch.setattr(warehouse.model_replies, "store", only_once)
         enrich_gold(warehouse, taxonomy(spark), settings)
-    origins = dict(tuples(enrich_gold(warehouse, taxonomy(spark), settings).groupBy("origin").count()))
+    origins = dict(
+        tuples(enrich_gold(warehouse, taxonomy(spark), settings).groupBy("origin").count())
+    )
     assert origins["cache"] + origins["model"] == len(classifier.prompts()) == 20
 
 
 def test_the_cache_survives_damage_compaction_and_reset(spark, warehouse):
     def add(*entries):
         schema = "panel string, designation string, canonical string, second long, entry_id long"
-        stamped = literal_table(spark, entries, schema).withColumn("cached_at", F.timestamp_seconds("second"))
+        stamped = literal_table(spark, entries, schema).withColumn(
+            "cached_at", F.timestamp_seconds("second")
+        )
         cache.add(stamped.withColumns({"model_name": F.lit("m"), "taxonomy_name": F.lit("t")}))
 
     def contents():
@@ -149,7 +161,9 @@ def test_paths_and_confidence_flags(spark):
         result("a", "Mobilité > Engins", confidence=0.89),
     ]
     replies = [(n, "p", json.dumps(answer)) for n, answer in enumerate(answers)] + [(9, "p", None)]
-    results = parse_classifications(literal_table(spark, replies, "n int, panel string, response string"))
+    results = parse_classifications(
+        literal_table(spark, replies, "n int, panel string, response string")
+    )
     rules = taxonomy(spark)
     checked = checks.check_paths(results, rules)
     assert tuples(checked, "n", "depth", "has_gap", "known_path", "confidence_flag") == [
@@ -159,7 +173,8 @@ def test_paths_and_confidence_flags(spark):
         (3, 0, False, True, "CONSERVATIVE"),
         (4, 1, False, False, "OK"),
     ]
-    assert tuples(checks.invented_categories(results, rules), "parent_path", "new_name", "depth") == [
+    invented = checks.invented_categories(results, rules)
+    assert tuples(invented, "parent_path", "new_name", "depth") == [
         ("", "Mobilité > Engins", 1),
         ("Mobilité", "pièces", 2),
     ]
@@ -199,17 +214,27 @@ def test_thin_and_wordy_categories_are_flagged(spark):
     groups = [result("G", "A", "un nom de bien trop de mots", panels=["a", "b", "inventé"])]
     replies = literal_table(spark, [(1, json.dumps(groups))], "batch_no long, response string")
     panels = panel_tally(spark, {"a": 2, "b": 3})
-    proposed = induction.request_groups(induction.top_panels(panels), clients.replayed_inducer(replies))
+    proposed = induction.request_groups(
+        induction.top_panels(panels), clients.replayed_inducer(replies)
+    )
     support = induction.category_support(induction.usable_groups(proposed), panels)
-    assert tuples(support.drop("path")) == [(1, 2, 5, False, True, False), (2, 2, 5, False, False, True)]
+    assert tuples(support.drop("path")) == [
+        (1, 2, 5, False, True, False), (2, 2, 5, False, False, True)
+    ]
 
 
 def test_a_full_run_reclassifies_without_reloading(spark, warehouse, tmp_path):
     raw = tmp_path / "raw"
     raw.mkdir()
-    (raw / "a.csv.gz").write_bytes(export([(n, "Pneu" if n < 5 else "Sel", "x") for n in range(12)]))
-    inducer = StandIn(tmp_path / "inducer", lambda panels: [result("Sel", "Cuisine", panels=["sel"])])
-    classifier = StandIn(tmp_path / "classifier", lambda line: result("Roue", "Auto", confidence=0.5))
+    (raw / "a.csv.gz").write_bytes(
+        export([(n, "Pneu" if n < 5 else "Sel", "x") for n in range(12)])
+    )
+    inducer = StandIn(
+        tmp_path / "inducer", lambda panels: [result("Sel", "Cuisine", panels=["sel"])]
+    )
+    classifier = StandIn(
+        tmp_path / "classifier", lambda line: result("Roue", "Auto", confidence=0.5)
+    )
     arguments = (warehouse, str(raw), taxonomy(spark), EnrichmentSettings(*[classifier.model] * 2))
 
     with pytest.raises(RuntimeError, match="no rules"):
@@ -221,7 +246,9 @@ def test_a_full_run_reclassifies_without_reloading(spark, warehouse, tmp_path):
         ("Roue", "model", 5),
         ("Sel", "rule", 7),
     ]
-    assert tuples(outcome.dashboard["canonicals_ranked"], "panel_canonical") == [("Sel",), ("pneu",)]
+    assert tuples(
+        outcome.dashboard["canonicals_ranked"], "panel_canonical"
+    ) == [("Sel",), ("pneu",)]
     assert len(warehouse.silver.parts()) == 1
 
 

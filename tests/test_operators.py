@@ -15,7 +15,9 @@ from tests.builders import records, tuples
 
 def test_outcomes_of_random_records(spark):
     rng = random.Random(3)
-    ids, texts = ["7", "7", "007", "7 ", "NA", "\xa0", "", None], ["Noir", "NOIR!", "bleu", "-", None]
+    ids, texts = ["7", "7", "007", "7 ", "NA", "\xa0", "", None], [
+        "Noir", "NOIR!", "bleu", "-", None
+    ]
     files = {
         name: [(rng.choice(ids), rng.choice("pq"), rng.choice(texts)) for _ in range(45)]
         for name in ("z", "é", "B", "a")
@@ -49,7 +51,9 @@ def test_outcomes_of_random_records(spark):
 
 def test_a_batch_label_ends_at_its_last_record(spark, either_size):
     positions = [("a", 1), ("a", 100_000), ("a", 100_001), ("b", 7), ("b", 12_345_678)]
-    labelled = batches.label_batches(literal_table(spark, positions, "raw_file string, row_seq long"))
+    labelled = batches.label_batches(
+        literal_table(spark, positions, "raw_file string, row_seq long")
+    )
     assert [chunk for *_, chunk in tuples(labelled.records)] == [
         "chunk_0000001_0100000.parquet",
         "chunk_0000001_0100000.parquet",
@@ -84,8 +88,12 @@ def skewed_facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed_facts, how):
-    dimension = spark.range(130).select((F.col("id") % 120).alias("key"), F.col("id").alias("value"))
-    salted = joins.salted_join(skewed_facts, dimension, ["key"], how, salt_by=["id"], rows_per_shard=25)
+    dimension = spark.range(130).select(
+        (F.col("id") % 120).alias("key"), F.col("id").alias("value")
+    )
+    salted = joins.salted_join(
+        skewed_facts, dimension, ["key"], how, salt_by=["id"], rows_per_shard=25
+    )
     plain = skewed_facts.join(dimension, "key", how)
     assert salted.columns == plain.columns
     assert tuples(salted) == tuples(plain)

@@ -27,7 +27,9 @@ def as_table(spark, files: dict[str, bytes]):
 def test_each_kind_of_bad_file(spark):
     long = HEADER + "".join(f"{n};a;b\n" for n in range(50_000))
     contents = {
-        "ok": [packed(HEADER), packed("\n\r\ndesignation;x;id;panel"), packed(HEADER) + packed("1")],
+        "ok": [
+            packed(HEADER), packed("\n\r\ndesignation;x;id;panel"), packed(HEADER) + packed("1")
+        ],
         "unreadable": [
             b"",
             HEADER.encode(),
@@ -36,13 +38,19 @@ def test_each_kind_of_bad_file(spark):
             packed(long.replace("panel", "other"))[:-3],
             packed(HEADER + "1;2;3;4\n" + long + "é", "latin-1"),
         ],
-        "missing_columns": [packed(""), packed("id;Panel;designation\n1;2;3;4"), packed("id ;panel")],
-        "malformed": [packed(HEADER + "1;a;b;\n"), packed(HEADER + '1;a;"b\n2;a;b\n'), packed(long + '"')],
+        "missing_columns": [
+            packed(""), packed("id;Panel;designation\n1;2;3;4"), packed("id ;panel")
+        ],
+        "malformed": [
+            packed(HEADER + "1;a;b;\n"), packed(HEADER + '1;a;"b\n2;a;b\n'), packed(long + '"')
+        ],
     }
     files = {f"{k}-{n}.csv.gz": data for k, many in contents.items() for n, data in enumerate(many)}
     files["ignored-0.csv.gz.tmp"] = packed(HEADER)
     checked = raw_files.check_files(as_table(spark, files))
-    assert dict(tuples(checked, "raw_file", "status")) == {name: name.split("-")[0] for name in files}
+    assert dict(tuples(checked, "raw_file", "status")) == {
+        name: name.split("-")[0] for name in files
+    }
 
 
 def test_random_files_agree_with_a_reader_that_goes_by_character(spark):
@@ -78,7 +86,9 @@ def test_names_that_spark_would_pass_over(spark, tmp_path):
     names = [".a.csv.gz", "10:30.csv.gz", "_é b.csv.gz", "c.csv.gz"]
     for name in names:
         (tmp_path / name).write_bytes(export([("1", "a", "b")]))
-    assert tuples(raw_files.scan_folder(spark, str(tmp_path)).records, "raw_file") == list(zip(names))
+    assert tuples(
+        raw_files.scan_folder(spark, str(tmp_path)).records, "raw_file"
+    ) == list(zip(names))
 
 
 def test_an_empty_folder(spark, tmp_path):

@@ -16,7 +16,9 @@ FAILED = ("failed", "", *[UNCLASSIFIED] * 5, 0.0, None)
 
 
 def replies(spark, responses):
-    return literal_table(spark, enumerate(responses), "batch_no bigint, response string").repartition(2)
+    return literal_table(
+        spark, enumerate(responses), "batch_no bigint, response string"
+    ).repartition(2)
 
 
 def parsed(spark, parse, responses):
@@ -36,7 +38,9 @@ def is_strict_json(text):
 
 def test_json_is_as_strict_as_the_standard(spark):
     rng = random.Random(1)
-    pieces = [*"{}[]\",:' \n\t\xa0\\01.e-+/", "null", "true", "NaN", "Infinity", '"a"', "/**/", "\x00"]
+    pieces = [
+        *"{}[]\",:' \n\t\xa0\\01.e-+/", "null", "true", "NaN", "Infinity", '"a"', "/**/", "\x00"
+    ]
     texts = random_texts(pieces, 10_000, longest=5)
     for _ in range(10_000):
         at = rng.randrange(len(GOOD) + 1)
@@ -63,7 +67,9 @@ def test_usable_classifications(spark):
 
 def test_malformed_classifications(spark):
     without_l5 = {key: value for key, value in result("Pneu").items() if key != "l5"}
-    responses = [None, "", f"```json\n{GOOD}\n```", f"Voici : {GOOD}", f"[{GOOD}]", GOOD[:-1] + ",}"]
+    responses = [
+        None, "", f"```json\n{GOOD}\n```", f"Voici : {GOOD}", f"[{GOOD}]", GOOD[:-1] + ",}"
+    ]
     responses += [GOOD.replace('"', "'"), json.dumps(GOOD), json.dumps(without_l5), "null"]
     responses += [json.dumps(result("Pneu", confidence=bad)) for bad in (None, True, "0.9", [1])]
     responses += [json.dumps(result(7)), json.dumps(result("Pneu", {})), GOOD.replace("l1", "L1")]
@@ -71,7 +77,9 @@ def test_malformed_classifications(spark):
 
 
 def test_audits(spark):
-    correction = {"canonical": "Riz", "l1": "Cuisine", "l2": " ", "l3": 4, "corrected_confidence": 1}
+    correction = {
+        "canonical": "Riz", "l1": "Cuisine", "l2": " ", "l3": 4, "corrected_confidence": 1
+    }
     rejection = {"valid": False, "verdict": "SOFT_WARN", "corrected": correction}
     details = {"failed_checks": ["a", 1, None, "b"], "confidence_flag": "OK", "audit_note": "vu"}
     responses = [
@@ -83,7 +91,18 @@ def test_audits(spark):
     unusable += [f"{json.dumps(rejection)}\n```", f"```{json.dumps(rejection)}```"]
     blank = [UNCLASSIFIED] * 5
     assert parsed(spark, parse_audits, responses + unusable) == [
-        (True, False, "SOFT_WARN", ["a", "b"], "OK", "vu", True, "Riz", ["Cuisine", *blank[1:]], 1.0),
+        (
+            True,
+            False,
+            "SOFT_WARN",
+            ["a", "b"],
+            "OK",
+            "vu",
+            True,
+            "Riz",
+            ["Cuisine", *blank[1:]],
+            1.0,
+        ),
         (True, True, "PASS", [], None, "", False, None, None, None),
         (True, True, "", [], None, "", True, "", blank, None),
         *[(False, False, "HARD_FAIL", [], None, "", False, None, None, None)] * len(unusable),

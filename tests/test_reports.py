@@ -51,7 +51,9 @@ def test_a_canonical_on_two_paths(spark):
     ]
     assert ranked.first().share_pct == pytest.approx(200 / 3)
     placed = categories.canonical_placement(rows, rules)
-    assert tuples(placed, "panel_canonical", "category_l2", "moved_rows")[0] == ("Pneu", "Pièces", 1)
+    assert tuples(
+        placed, "panel_canonical", "category_l2", "moved_rows"
+    )[0] == ("Pneu", "Pièces", 1)
 
 
 def test_the_dashboard_equals_its_reports_run_one_by_one(spark, warehouse):
@@ -63,11 +65,17 @@ def test_the_dashboard_equals_its_reports_run_one_by_one(spark, warehouse):
     for name, stored in dashboard.items():
         report = getattr(panels, name, None) or getattr(categories, name)
         assert_same_rows(stored, rows_of(report(rows)))
-    assert tuples(tally(tally(rows, *CLASSIFICATION), "category_l1")) == tuples(tally(rows, "category_l1"))
+    assert tuples(tally(tally(rows, *CLASSIFICATION), "category_l1")) == tuples(
+        tally(rows, "category_l1")
+    )
 
 
 def test_rates_send_halves_to_the_even_digit(spark):
-    log = [("a", "f", "c", 800, 799, 1), ("b", "f", "c", 800, 797, 3), ("c", "f", "c", None, None, None)]
+    log = [
+        ("a", "f", "c", 800, 799, 1),
+        ("b", "f", "c", 800, 797, 3),
+        ("c", "f", "c", None, None, None),
+    ]
     log = literal_table(spark, [(*row, *[None] * 5) for row in log], SCHEMAS["run_log"])
     assert dict(tuples(quality.run_summary(log), "run_id", "rejection_rate_pct")) == {
         "a": 0.12,
@@ -77,6 +85,17 @@ def test_rates_send_halves_to_the_even_digit(spark):
     }
 
 
+def test_log_rows_that_do_not_add_up(spark):
+    sound = (5, 4, 1, 20.0, 1, 1, 2, 0.5)
+    log = [("r", "f", "sound", *sound), ("r", "f", "wrong", 6, *sound[1:])]
+    log += [(run, "f", "twice", *sound) for run in "rs"] + [("r", "f", "cut", *sound[:-1], None)]
+    assert tuples(quality.run_log_anomalies(literal_table(spark, log, SCHEMAS["run_log"]))) == [
+        ("f", "cut", 1, 1, 1, 0),
+        ("f", "twice", 2, 2, 0, 0),
+        ("f", "wrong", 1, 1, 0, 1),
+    ]
+
+
 def test_kinds_of_missing_value_are_disjoint(spark):
     values = [None, "", "\xa0N/A ", "???", "(-)", "nùll", "NA", ".", "---"]
     profile = quality.null_marker_profile(records(spark, {"a": [("1", "p", v) for v in values]}))

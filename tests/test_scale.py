@@ -1,4 +1,4 @@
-"""Properties of plans and partitions that decide whether a job survives a thousand times the data."""
+"""Properties of plans and partitions that decide whether a job survives far more data."""
 
 from types import SimpleNamespace
 
@@ -65,7 +65,9 @@ def test_a_hot_panel_is_sorted_by_several_tasks(skewed, fixed_partitions):
 
 def test_a_hot_key_is_joined_by_several_tasks(skewed, fixed_partitions):
     dimension = scratch.store(skewed.select("panel").distinct()).frame
-    joined = joins.salted_join(skewed, dimension, ["panel"], salt_by=["row_seq"], rows_per_shard=100)
+    joined = joins.salted_join(
+        skewed, dimension, ["panel"], salt_by=["row_seq"], rows_per_shard=100
+    )
     assert largest_share(joined) < 0.2
 
 

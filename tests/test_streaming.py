@@ -34,7 +34,9 @@ class Arrivals:
         self._spark, self._folder, self._schema, self._start = spark, folder, SCHEMAS[table], start
 
     def deliver(self, rows):
-        literal_table(self._spark, rows, self._schema).write.mode("append").parquet(str(self._folder))
+        literal_table(self._spark, rows, self._schema).write.mode("append").parquet(
+            str(self._folder)
+        )
         self.resume()
 
     def resume(self):

@@ -13,12 +13,12 @@ from tests import brute_force
 from tests.builders import CLAUSES, evaluate, random_texts
 
 AWKWARD = [
-    *"aZé5 \t\n\xa0 \x1c\x85​_°/.-*,;:'(²⁴₂½٢İßẞœﬁΣσK한ொ📦𐐀𝟓\x00",
-    "é",
+    *"aZé5 \t\n\xa0\u202f\x1c\x85\u200b_°/.-*,;:'(²⁴₂½٢İßẞœﬁΣσK한ொ📦𐐀𝟓\x00",
+    "e\u0301",
     "وَرَق",
 ]
 QUANTITIES = ["5", "12", "٢", " ", " ", "\xa0", "m", "M", "mm", "MPa", "bar", "kg", "to", "To"]
-QUANTITIES += ["dn", "PN", "x", "_", ".", "é", "𐐀", "²", "Kw"]
+QUANTITIES += ["dn", "PN", "x", "_", ".", "é", "𐐀", "²", "\u212aw"]
 LABEL_WORDS = [
     f"{word} "
     for word in (
@@ -86,7 +86,9 @@ def test_units_in_raw_text_keep_the_rest_as_it_is(spark):
 
 
 def test_boilerplate_in_raw_text_ignores_the_case_of_accents(spark):
-    examples = {"Table - bois OU ASSIMILÉ.": "Table- bois", "* Vis * ; , écrou": "Vis; , écrou", None: None}
+    examples = {
+        "Table - bois OU ASSIMILÉ.": "Table- bois", "* Vis * ; , écrou": "Vis; , écrou", None: None
+    }
     check(spark, lambda value: text.remove_boilerplate(value, CLAUSES), examples)
 
 
