@@ -21,6 +21,15 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def in_own_method(value: Column) -> Column:
+    """A long, deterministic expression, generated as a method of its own within a projection.
+
+    Spark fuses a stage into one method, and the JVM only interprets methods of over 8,000 bytes.
+    An expression that occurs twice is moved out of it, and still evaluated only once.
+    """
+    return F.greatest(value, value)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True when at least one of the conditions is."""
     return reduce(or_, conditions)

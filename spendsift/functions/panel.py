@@ -1,10 +1,11 @@
 """Cleaning that reduces a purchase label to the product it names."""
 
-from functools import lru_cache, partial
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendsift.functions.basic import in_own_method
 from spendsift.functions.steps import Step
 from spendsift.functions.text import BASE_CLEANING, MARKER_TO_NULL, remove_boilerplate, replace_each
 from spendsift.functions.units import JOIN_UNITS
@@ -67,7 +68,7 @@ def panel_cleaning(*clauses: str) -> tuple[Step, ...]:
     """
     return (
         *BASE_CLEANING,
-        Step(partial(remove_boilerplate, clauses=clauses)),
+        Step(lambda text: in_own_method(remove_boilerplate(text, clauses))),
         Step(strip_leading),
         Step(strip_trailing, only_if=lambda text: text.rlike(_ending(*TRAILING_PHRASES))),
         *JOIN_UNITS,

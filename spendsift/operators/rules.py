@@ -9,18 +9,18 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.columns import CATEGORIES, CLASSIFICATION_SCHEMA, UNCLASSIFIED
-from spendsift.functions.basic import once
+from spendsift.functions.basic import in_own_method, once
 from spendsift.functions.regex import jvm_pattern, plain_phrases
 from spendsift.functions.text import char_ngrams
 from spendsift.operators.joins import lookup
 from spendsift.sources.small import literal_table
 from spendsift.sources.taxonomy import Rule
 
-MAX_INLINE_TESTS = 250
+MAX_INLINE_TESTS = 200
 _ANCHOR_LENGTH = 4
 
 
@@ -36,7 +36,7 @@ def classify(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     gives nulls. With a long rule list `rows` is read twice, so it should be a stored table.
     """
     if is_short(rules) or rows.isStreaming:
-        matched = rows.withColumn("rule_priority", once(_first_match(rules)))
+        matched = _with_first_match(rows, rules)
     else:
         winners = with_rule_priority(rows.select("panel_clean").distinct(), rules).dropna()
         rows = rows.drop("rule_priority")
@@ -53,7 +53,7 @@ def classify_distinct(panels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def with_rule_priority(panels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the winning rule's `rule_priority`, or null, to a table without repeated rows."""
     if is_short(rules):
-        return panels.withColumn("rule_priority", once(_first_match(rules)))
+        return _with_first_match(panels, rules)
     matched = with_matches(panels, rules).withColumn("rule_priority", once(F.array_min("matches")))
     return matched.drop("matches")
 
@@ -65,25 +65,25 @@ def unmatched(panels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def with_matches(panels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add `matches`, the priorities of all rules that match, to a table without repeated rows."""
-    indexed = [] if is_short(rules) else [rule for rule in rules if _can_be_indexed(rule)]
-    tested = _all_matches(sorted(set(rules) - set(indexed)))
-    if not indexed:
-        return panels.withColumn("matches", tested)
+    if is_short(rules):
+        return _with_all_matches(panels, rules)
 
+    indexed = [rule for rule in rules if _can_be_indexed(rule)]
     index = literal_table(
         panels.sparkSession, _index_phrases(indexed), "anchor string, phrase string, priority int"
     )
     ngrams = char_ngrams(F.col("panel_clean"), _ANCHOR_LENGTH)
     is_hit = (F.col("ngram") == F.col("anchor")) & F.col("panel_clean").contains(F.col("phrase"))
-    return (
+    looked_up = (
         panels.select("*", F.posexplode_outer(ngrams).alias("offset", "ngram"))
         .join(F.broadcast(index), is_hit, "left")
         # One row without a hit is enough to keep the panel.
         .where(F.isnotnull("priority") | (F.coalesce("offset", F.lit(0)) == 0))
         .groupBy(*panels.columns)
-        .agg(F.collect_set("priority").alias("matches"))
-        .withColumn("matches", F.concat("matches", tested))
+        .agg(F.collect_set("priority").alias("hits"))
     )
+    tested = _with_all_matches(looked_up, [rule for rule in rules if not _can_be_indexed(rule)])
+    return tested.withColumn("matches", F.concat("matches", "hits")).drop("hits")
 
 
 def _can_be_indexed(rule: Rule) -> bool:
@@ -111,25 +111,32 @@ def _sql_text(value: str) -> str:
 def _sql_test(rule: Rule) -> str:
     phrases = plain_phrases(rule.regex)
     if 0 < len(phrases) <= MAX_INLINE_TESTS:
-        return " OR ".join(f"contains(panel_clean, {_sql_text(phrase)})" for phrase in phrases)
-    return f"panel_clean RLIKE {_sql_text(jvm_pattern(rule.regex))}"
+        return " OR ".join(f"contains(subject, {_sql_text(phrase)})" for phrase in phrases)
+    return f"subject RLIKE {_sql_text(jvm_pattern(rule.regex))}"
 
 
-def _first_match(rules: Sequence[Rule]) -> Column:
+def _with_first_match(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     branches = " ".join(f"WHEN {_sql_test(rule)} THEN {rule.priority}" for rule in rules)
-    return _expression(f"CASE {branches} END" if rules else "CAST(NULL AS int)", rules)
+    winner = f"CASE WHEN panel_clean IS NULL THEN CAST(NULL AS int) {branches} END"
+    return _with_tests(rows, "rule_priority", winner, rules)
 
 
-def _all_matches(rules: Sequence[Rule]) -> Column:
+def _with_all_matches(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     tests = ", ".join(f"IF({_sql_test(rule)}, {rule.priority}, 0)" for rule in rules)
-    return _expression(f"array_remove(CAST(array({tests}) AS array<int>), 0)", rules)
+    matches = f"array_remove(CAST(array({tests}) AS array<int>), 0)"
+    return _with_tests(rows, "matches", matches, rules)
 
 
-def _expression(sql: str, rules: Sequence[Rule]) -> Column:
+def _with_tests(rows: DataFrame, name: str, sql: str, rules: Sequence[Rule]) -> DataFrame:
     if is_short(rules):
-        return F.expr(sql)
-    # Spark interprets the body of a lambda, which spares it compiling a huge generated method.
-    return F.expr(f"transform(array(panel_clean), panel_clean -> {sql})[0]")
+        value = in_own_method(F.expr(sql))
+    else:
+        # Spark interprets the body of a lambda, which spares it compiling a huge method.
+        value = F.expr(f"transform(array(subject), subject -> {sql})[0]")
+    # A subject that cannot be null halves the generated code. Between two generators the tests are
+    # neither merged into an aggregate nor copied into a filter.
+    rows = rows.withColumn("subject", once(F.coalesce("panel_clean", F.lit(""))))
+    return rows.withColumn(name, value).withColumn(name, once(F.col(name))).drop("subject")
 
 
 def _with_classification(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from spendsift.defaults import AUDIT_THRESHOLD, BATCH_ROWS, MAX_TOKENS, MIN_PANEL_ROWS
 from spendsift.model.clients import Model
@@ -13,7 +14,8 @@ from spendsift.sources.taxonomy import Rule
 class LoadSettings:
     """`rules` classify panels, and `clauses` are the boilerplate patterns removed from them.
 
-    Bronze is stored in batches of `batch_rows`, so keep that the same for a warehouse.
+    Bronze is stored in batches of `batch_rows`, so keep that the same for a warehouse. Every file
+    of the raw folder is read for its digest, unless it is not `modified_after` the given time.
     """
 
     rules: Sequence[Rule] = ()
@@ -21,6 +23,7 @@ class LoadSettings:
     batch_rows: int = BATCH_ROWS
     max_tokens: int = MAX_TOKENS
     separator: str = SEPARATOR
+    modified_after: datetime | None = None
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ A file may select from the input tables and, by name, from any other file.
 import re
 from importlib.resources import files
 
-_SOURCES = {
-    entry.name.removesuffix(".sql"): entry
+STATEMENTS = {
+    entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
     for entry in files(__name__).iterdir()
     if entry.name.endswith(".sql")
 }
@@ -16,25 +16,25 @@ _SOURCES = {
 
 def names() -> list[str]:
     """The queries that have SQL."""
-    return sorted(name for name in _SOURCES if not name.startswith("_"))
+    return sorted(name for name in STATEMENTS if not name.startswith("_"))
 
 
-def is_complete(name: str) -> bool:
-    """False where the SQL leaves out columns that differ from run to run, such as a run's id."""
-    return not _SOURCES[name].read_text(encoding="utf-8").startswith("-- Partial")
+def is_complete(text: str) -> bool:
+    """False for SQL that leaves out columns which differ from run to run, such as a run's id."""
+    return not text.startswith("-- Partial")
 
 
-def steps(name: str) -> dict[str, str]:
-    """The text of a file and of all that it selects from, each after those that it needs."""
-    text = _SOURCES[name].read_text(encoding="utf-8")
+def steps(text: str) -> dict[str, str]:
+    """The files that a statement selects from, directly or not, each after those that it needs."""
     found: dict[str, str] = {}
     for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-        if source in _SOURCES and source not in found:
-            found |= steps(source)
-    return found | {name: text}
+        if source in STATEMENTS and source not in found:
+            found |= steps(STATEMENTS[source]) | {source: STATEMENTS[source]}
+    return found
 
 
-def statement(name: str) -> str:
-    """One self-contained statement over the input tables."""
-    parts = (f"{step} AS MATERIALIZED (\n{text})" for step, text in steps(name).items())
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+def standalone(text: str) -> str:
+    """A statement with all its steps included, so that it needs only the input tables."""
+    all_steps = steps(text) | {"final_result": text}
+    parts = (f"{name} AS MATERIALIZED (\n{step})" for name, step in all_steps.items())
+    return "WITH " + ",\n".join(parts) + "\nSELECT * FROM final_result"

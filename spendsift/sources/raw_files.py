@@ -11,6 +11,7 @@ import logging
 import re
 from collections import deque
 from collections.abc import Iterator
+from datetime import datetime
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -58,10 +59,19 @@ def fingerprint(files: DataFrame) -> DataFrame:
 
 
 def list_files(
-    spark: SparkSession, folder: str, *, max_inline_bytes: int = MAX_INLINE_BYTES
+    spark: SparkSession,
+    folder: str,
+    *,
+    modified_after: datetime | None = None,
+    max_inline_bytes: int = MAX_INLINE_BYTES,
 ) -> DataFrame:
-    """The files of a folder, apart from empty ones, with their fingerprints."""
+    """The files of a folder, apart from empty ones, with their fingerprints.
+
+    A digest takes reading the whole file. `modified_after` spares that for files known to be old.
+    """
     listing = spark.read.format("binaryFile").load(literal_path(folder))
+    if modified_after is not None:
+        listing = listing.where(F.col("_metadata.file_modification_time") > modified_after)
     listing = listing.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("size_bytes"),

@@ -25,16 +25,14 @@ class SqlResults:
             path = table_path(self.data_dir, table)
             self.connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
 
-    def table(self, name: str) -> pa.Table:
-        for step, text in sql.steps(name).items():
-            self.connection.execute(f"CREATE TABLE IF NOT EXISTS {step} AS\n{text}")
-        return self.connection.sql(f"FROM {name}").to_arrow_table()
+    def run(self, text: str) -> pa.Table:
+        for name, step in sql.steps(text).items():
+            self.connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS\n{step}")
+        return self.connection.sql(text).to_arrow_table()
 
     def rows(self, name: str) -> list[dict]:
-        return self.table(name).to_pylist()
-
-    def input_rows(self, table: str) -> list[dict]:
-        return self.connection.sql(f"FROM {table}").to_arrow_table().to_pylist()
+        """The rows of an input table, a query or a shared step."""
+        return self.run(f"FROM {name}").to_pylist()
 
     def panel_sizes(self) -> dict[str, int]:
         return {row["panel_clean"]: row["row_count"] for row in self.rows("_gold_panels")}
@@ -59,19 +57,19 @@ class SqlResults:
             for n, group in enumerate(groups, 1)
         ]
 
-    def assert_states(self, name: str, result: DataFrame) -> None:
+    def assert_states(self, text: str, result: pa.Table) -> None:
         """The result has exactly the rows of the SQL, and its columns unless that is partial."""
-        expected = self.table(name)
-        if sql.is_complete(name):
-            assert result.columns == expected.column_names
-        assert_same_rows(result.select(*expected.column_names), expected.to_pylist())
+        expected = self.run(text)
+        if sql.is_complete(text):
+            assert result.column_names == expected.column_names
+        assert_same_rows(result.select(expected.column_names), expected.to_pylist())
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def rows_of(result: DataFrame | pa.Table) -> list[dict]:
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
-def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: list[dict]) -> None:
     """The same rows in any order, with floats equal up to rounding error."""
 
     def order(row: dict) -> str:

@@ -3,6 +3,8 @@
 import gzip
 import hashlib
 import io
+import os
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
@@ -91,6 +93,15 @@ def test_names_that_spark_would_pass_over(spark, tmp_path):
     ) == list(zip(names))
 
 
+def test_old_files_can_be_left_unread(spark, tmp_path):
+    for name, modified in (("old.csv.gz", 1_000), ("new.csv.gz", 3_000)):
+        (tmp_path / name).write_bytes(export([]))
+        os.utime(tmp_path / name, (modified, modified))
+    since = datetime.fromtimestamp(2_000, UTC)
+    files = raw_files.list_files(spark, str(tmp_path), modified_after=since)
+    assert tuples(files, "raw_file") == [("new.csv.gz",)]
+
+
 def test_an_empty_folder(spark, tmp_path):
     assert raw_files.scan_folder(spark, str(tmp_path)).records.count() == 0
 

@@ -1,5 +1,6 @@
 """Properties of plans and partitions that decide whether a job survives far more data."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,17 +9,18 @@ from pyspark.sql import functions as F
 from spendsift.operators import dedup, joins
 from spendsift.operators.gold import gold_of
 from spendsift.operators.records import clean_panels, validate
-from spendsift.operators.rules import classify
+from spendsift.operators.rules import MAX_INLINE_TESTS, classify
 from spendsift.plans.settings import LoadSettings
 from spendsift.plans.silver import append_to_silver
 from spendsift.reports import categories, panels
 from spendsift.sources import raw_files, scratch
 from spendsift.sources.small import literal_table
+from spendsift.sources.taxonomy import Rule
 from tests.builders import CLAUSES, export, gold, records, taxonomy
 
 
-def plan_of(frame, capsys) -> str:
-    frame.explain("formatted")
+def plan_of(frame, capsys, mode: str = "formatted") -> str:
+    frame.explain(mode)
     return capsys.readouterr().out
 
 
@@ -42,15 +44,37 @@ def skewed(spark):
     return scratch.store(rows).frame
 
 
+def cleaned_and_filtered(rows, clauses, rules):
+    classified = classify(clean_panels(validate(rows), clauses), rules)
+    filtered = classified.where("is_valid AND token_count < 9 AND category_l1 <> category_l2")
+    return filtered.select("row_hash", "panel_canonical")
+
+
 def test_cleaning_and_classifying_is_one_pass_in_the_jvm(spark, skewed, capsys):
-    rows = classify(clean_panels(validate(skewed), CLAUSES), taxonomy(spark).rules)
-    filtered = rows.where("is_valid AND token_count < 9 AND category_l1 <> category_l2")
-    plan = plan_of(filtered.select("row_hash", "panel_canonical"), capsys)
+    plan = plan_of(cleaned_and_filtered(skewed, CLAUSES, taxonomy(spark).rules), capsys)
     assert not any(operator in plan for operator in ("Python", "Exchange", "Join"))
-    assert (plan.count("haut +de +gamme"), plan.count("carte(?! memoire)")) == (1, 1)
+    for pattern in ("haut +de +gamme", "carte(?! memoire)"):
+        assert sum(pattern in operator for operator in plan.split("\n\n")) == 1
     assert "ReadSchema: struct<id:string,panel:string,designation:string>" in plan
 
 
+def test_generated_code_evaluates_each_pattern_once(skewed, capsys):
+    def matchers(clauses, rules) -> int:
+        code = plan_of(cleaned_and_filtered(skewed, clauses, rules), capsys, "codegen")
+        return code.count(".matcher(")
+
+    rules = [Rule(1, "a+", "A"), Rule(2, "b+", "B")]
+    base = matchers([], rules[:1])
+    assert (matchers(["c+"], rules[:1]), matchers([], rules)) == (base + 1, base + 1)
+
+
+def test_generated_methods_are_small_enough_to_be_compiled(skewed, capsys):
+    clauses = [f"clause +{n}" for n in range(15)]
+    rules = [Rule(n + 1, f"un {n}|deux {n}", "X") for n in range(MAX_INLINE_TESTS // 2)]
+    code = plan_of(cleaned_and_filtered(skewed, clauses, rules), capsys, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
+
+
 def test_a_hot_line_does_not_fill_one_task(skewed, fixed_partitions):
     judged = dedup.judge_records(skewed, batch_rows=100)
     assert largest_share(judged.where(F.length("outcome") > 0)) < 0.15
