@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,17 @@ def apply_steps(frame: DataFrame, source: str, target: str, steps: Sequence[Step
     triple with each. Instead every such step starts a projection of its own, and Spark's generated
     code keeps the text between them in a variable.
     """
-    for value in _projections(source, target, tuple(steps)):
+    for value in _projections(frame.sparkSession.sparkContext, source, target, tuple(steps)):
         frame = frame.withColumn(target, value)
     return frame
 
 
 # Building the expressions takes hundreds of JVM calls, and every load and stream batch needs them.
+# They live in one JVM, so its context is part of the key.
 @lru_cache(maxsize=64)
-def _projections(source: str, target: str, steps: tuple[Step, ...]) -> list[Column]:
+def _projections(
+    _context: SparkContext, source: str, target: str, steps: tuple[Step, ...]
+) -> list[Column]:
     projections, text = [], F.col(source)
     for rewrite, only_if in steps:
         if only_if is None:

@@ -1,11 +1,12 @@
 """Deduplication by fingerprint. The first copy by file name and position wins."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.columns import POSITION
 from spendsift.defaults import BATCH_ROWS
 from spendsift.operators.batches import BATCH_KEY, batch_no
+from spendsift.operators.joins import hot_keys
 from spendsift.operators.ranking import first_per_key
 from spendsift.operators.records import validate
 
@@ -15,6 +16,8 @@ INTRA = "intra"
 HISTORY = "history"
 CROSS = "cross"
 
+HOT_ID_ROWS = 20_000
+
 
 def keep_first(validated: DataFrame) -> DataFrame:
     """The first valid record of each fingerprint: one shuffle, when the others do not matter."""
@@ -22,40 +25,78 @@ def keep_first(validated: DataFrame) -> DataFrame:
 
 
 def judge_records(
-    records: DataFrame, history: DataFrame | None = None, *, batch_rows: int = BATCH_ROWS
+    records: DataFrame,
+    history: DataFrame | None = None,
+    *,
+    batch_rows: int = BATCH_ROWS,
+    hot_id_rows: int = HOT_ID_ROWS,
 ) -> DataFrame:
     """Validate raw records and give each its `outcome`, the first of these that applies.
 
     - `rejected`: it is invalid.
     - `intra`: an earlier record of its batch has its fingerprint.
-    - `history`: `history`, a table of distinct `row_hash` values, has it.
+    - `history`: `history`, a table of distinct (id, row_hash), has it.
     - `cross`: a record of an earlier batch has it.
     - `kept`: it is the first.
 
-    Copies are compared within their batch first, and only the first of each batch goes on to meet
-    the other batches. A line that makes up a third of all rows therefore never fills one task.
+    Copies share their raw id, so one shuffle by id, before the cleaning has doubled the text,
+    brings them together. Ids with over `hot_id_rows` rows would overload a task and take two steps
+    instead. The ids of both inputs are read one extra time to find those, so pass stored tables.
     """
-    # Copies share their raw id, so the shuffle can come before the cleaning. It then moves less,
-    # and it spreads the cleaning of a single large file over the cluster.
-    same_id = (*BATCH_KEY, "id")
-    rows = validate(records.withColumn("batch_no", batch_no(batch_rows)).repartition(*same_id))
-    in_batch = Window.partitionBy("row_hash", *same_id).orderBy("row_seq")
-    outcome = F.when(~F.col("is_valid"), REJECTED).when(F.row_number().over(in_batch) > 1, INTRA)
-    rows = rows.withColumn("outcome", outcome)
-
-    # Stored fingerprints join their group as rows without a position, which sort first.
+    rows = records.withColumns(
+        {"batch_no": batch_no(batch_rows), "stored_hash": F.lit(None).cast("string")}
+    )
     if history is not None:
-        rows = rows.unionByName(history.select("row_hash"), allowMissingColumns=True)
-    is_stored = F.isnull("row_seq")
-
-    # A settled record gets a group of its own.
-    rows = rows.withColumn("apart", F.when(F.isnotnull("outcome"), F.xxhash64(*POSITION)))
-    rivals = Window.partitionBy("row_hash", "apart").orderBy(*POSITION)
-    so_far = rivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outcome = (
-        F.when(F.isnotnull("outcome"), F.col("outcome"))
+        # Stored fingerprints join their group as rows without a position, which sort first.
+        stored = history.select("id", F.col("row_hash").alias("stored_hash"))
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+
+    hot = hot_keys(rows, ["id"], hot_id_rows)
+    if hot.rows:
+        hot_ids, is_hot = F.broadcast(hot.frame), F.xxhash64("id") == F.col("hot_key")
+        judged = _judge_by_id(rows.join(hot_ids, is_hot, "left_anti"))
+        judged = judged.unionByName(_judge_by_batch_first(rows.join(hot_ids, is_hot, "left_semi")))
+    else:
+        judged = _judge_by_id(rows)
+    return judged.where(F.isnull("stored_hash")).drop("stored_hash")
+
+
+def _judge_by_id(rows: DataFrame) -> DataFrame:
+    return _fingerprinted(rows.repartition("id")).withColumn("outcome", _outcome_within("id"))
+
+
+def _judge_by_batch_first(rows: DataFrame) -> DataFrame:
+    """Only the first copy of each batch goes on to meet the other batches, so no group is large."""
+    # Copies compress so well that Spark, going by bytes, would merge them into one task again.
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(configured, spark.sparkContext.defaultParallelism)
+
+    rows = rows.withColumn("piece", F.xxhash64(*BATCH_KEY, "id", "stored_hash"))
+    rows = _fingerprinted(rows.repartition(tasks, "piece"))
+    rows = rows.withColumn("outcome", _outcome_within("piece")).drop("piece")
+
+    # A record that is settled by now gets a group of its own.
+    is_settled = F.col("outcome").isin(REJECTED, INTRA)
+    rows = rows.withColumn("apart", F.when(is_settled, F.xxhash64(*POSITION)))
+    outcome = F.when(is_settled, F.col("outcome")).otherwise(_outcome_within("apart"))
+    return rows.repartition(tasks, "row_hash", "apart").withColumn("outcome", outcome).drop("apart")
+
+
+def _fingerprinted(rows: DataFrame) -> DataFrame:
+    validated = validate(rows).drop("is_valid")
+    return validated.withColumn("row_hash", F.coalesce("row_hash", "stored_hash"))
+
+
+def _outcome_within(*group: str) -> Column:
+    """A row's outcome among the rows of its group that have the same fingerprint."""
+    copies = Window.partitionBy("row_hash", *group).orderBy(*POSITION)
+    so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_file, same_batch = (F.lag(column).over(copies) == F.col(column) for column in BATCH_KEY)
+    return (
+        F.when(F.isnull("row_hash"), REJECTED)
+        .when(same_file & same_batch, INTRA)
         .when(F.first("row_seq").over(so_far).isNull(), HISTORY)
-        .when(F.row_number().over(rivals) > 1, CROSS)
+        .when(F.row_number().over(copies) > 1, CROSS)
         .otherwise(KEPT)
     )
-    return rows.withColumn("outcome", outcome).where(~is_stored).drop("apart", "is_valid")

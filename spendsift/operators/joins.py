@@ -48,18 +48,10 @@ def salted_join(
     dimension rows of hot keys are copied. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     The keys of `facts` are read one extra time to count them.
     """
-    key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        facts.groupBy(key_hash.alias("hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("hot_shards"))
-        .where(F.col("hot_shards") > 1)
-        .orderBy(F.desc("hot_shards"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    hot_keys = F.broadcast(store(hot_keys).frame)
+    hot = F.broadcast(hot_keys(facts, keys, rows_per_shard).frame)
 
     def with_shards(side: DataFrame) -> DataFrame:
-        return side.withColumn("hot_key", key_hash).join(hot_keys, "hot_key", "left")
+        return side.withColumn("hot_key", F.xxhash64(*keys)).join(hot, "hot_key", "left")
 
     shards = F.coalesce("hot_shards", F.lit(1))
     left = with_shards(facts).withColumn("shard", F.pmod(F.xxhash64(*salt_by), shards))
@@ -68,13 +60,27 @@ def salted_join(
     return left.join(right.hint("merge"), [*keys, "shard"], how).drop("shard")
 
 
+def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_shard: int) -> Stored:
+    """The keys that need more than one shard: their hash as `hot_key`, and `hot_shards`.
+
+    There are few enough to broadcast.
+    """
+    return store(
+        frame.groupBy(F.xxhash64(*keys).alias("hot_key"))
+        .agg(F.ceil(F.count("*") / rows_per_shard).alias("hot_shards"))
+        .where(F.col("hot_shards") > 1)
+        .orderBy(F.desc("hot_shards"))
+        .limit(_MAX_HOT_KEYS)
+    )
+
+
 def restrict(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of `frame`, which has one row per `key`, whose key is in `wanted`.
 
     A few keys become an IN filter, which lets the scan skip whole files; more become a semi join.
     """
     keys = wanted.select(key)
-    listed = keys.coalesce(1).limit(_MAX_LISTED_KEYS + 1).collect()
+    listed = keys.orderBy(key).limit(_MAX_LISTED_KEYS + 1).collect()
     if len(listed) <= _MAX_LISTED_KEYS:
         return frame.where(F.col(key).isin([row[key] for row in listed]))
     return frame.join(store(keys).join_side, key, "left_semi")

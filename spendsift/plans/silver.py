@@ -52,7 +52,7 @@ def write_silver(
         staying = warehouse.read_silver()
         if replaced_files is not None:
             replaced = _withdraw(warehouse, load, replaced_files)
-            orphans = _orphaned_duplicates(warehouse, staying, replaced)
+            orphans = store(_orphaned_duplicates(warehouse, staying, replaced)).frame
             contenders = contenders.unionByName(orphans, allowMissingColumns=True)
             staying = _by_file(staying, replaced, "left_anti")
         history = _possible_copies(staying, delivery)

@@ -8,6 +8,7 @@ from spendsift.operators.dedup import KEPT, REJECTED, judge_records
 from spendsift.operators.records import clean_panels, rejected_reasons, validate
 from spendsift.queries.dataset import Dataset
 from spendsift.reports import quality
+from spendsift.sources.scratch import store
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,8 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid record of the later delivery as new, or by where its earlier copy is."""
     data = Dataset(spark, data_dir)
-    history = validate(data.records()).where("is_valid").select("row_hash").distinct()
-    judged = judge_records(data.table("later_lines"), history)
+    history = validate(data.records()).where("is_valid").select("id", "row_hash").distinct()
+    judged = judge_records(data.table("later_lines"), store(history).frame)
     return _outcomes(judged).replace(KEPT, "new", "outcome")
 
 

@@ -152,7 +152,7 @@ def is_refused() -> Column:
 
 def warn_of_refusals(checked: DataFrame) -> None:
     """Log each refused file by name."""
-    refused = checked.where(is_refused()).select("raw_file", "status").coalesce(1)
+    refused = checked.where(is_refused()).select("raw_file", "status").orderBy("raw_file")
     for raw_file, status in refused.toLocalIterator():
         log.warning("Refused raw file %s: %s", raw_file, status)
 

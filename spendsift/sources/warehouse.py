@@ -117,9 +117,9 @@ class Warehouse:
     def has_committed(self, tag: str) -> bool:
         return any(part.endswith(tag) for part in self.commits.parts())
 
-    def live_parts(self, table: PartedTable) -> list[str]:
+    def live_parts(self, table: PartedTable, commits: list[str] | None = None) -> list[str]:
         """The committed parts of a table that loads write to. Compaction only affects silver."""
-        loads = self.commits.parts()
+        loads = self.commits.parts() if commits is None else commits
         if table in (self.silver, self.withdrawals):
             loads = since_last_base(loads)
         return sorted(set(table.parts()) & set(loads))
@@ -146,8 +146,11 @@ class Warehouse:
         self.commit(load)
 
     def _current_records(self, *outcomes: str) -> DataFrame:
-        records = self._read(self.silver).where(F.col("outcome").isin(*outcomes))
-        withdrawals = tuple(self.live_parts(self.withdrawals))
+        # One listing serves both tables, in case a load commits in between.
+        commits = self.commits.parts()
+        records = self.silver.read(self.live_parts(self.silver, commits))
+        records = records.where(F.col("outcome").isin(*outcomes))
+        withdrawals = tuple(self.live_parts(self.withdrawals, commits))
         if not withdrawals:
             return records
         starts = _first_current_loads(self.withdrawals, withdrawals)

@@ -13,7 +13,8 @@ from tests import brute_force
 from tests.builders import records, tuples
 
 
-def test_outcomes_of_random_records(spark):
+@pytest.mark.parametrize("hot_id_rows", [1, 30, 1000], ids=["all hot", "some hot", "none hot"])
+def test_outcomes_of_random_records(spark, hot_id_rows):
     rng = random.Random(3)
     ids, texts = ["7", "7", "007", "7 ", "NA", "\xa0", "", None], [
         "Noir", "NOIR!", "bleu", "-", None
@@ -40,8 +41,10 @@ def test_outcomes_of_random_records(spark):
             seen_in_batch.add(in_batch)
 
     shuffled = records(spark, files).orderBy(F.rand(1))
-    stored = literal_table(spark, zip(history), "row_hash string")
-    judged = dedup.judge_records(shuffled, stored, batch_rows=10)
+    stored = literal_table(
+        spark, [("NA", known) for known in history], "id string, row_hash string"
+    )
+    judged = dedup.judge_records(shuffled, stored, batch_rows=10, hot_id_rows=hot_id_rows)
     assert tuples(judged, "raw_file", "row_seq", "row_hash", "outcome") == expected
 
     kept = dedup.judge_records(shuffled).where(F.col("outcome") == dedup.KEPT)

@@ -75,12 +75,28 @@ def test_generated_methods_are_small_enough_to_be_compiled(skewed, capsys):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
 
 
+def test_without_hot_ids_deduplication_shuffles_raw_text_once(skewed, capsys):
+    plan = plan_of(dedup.judge_records(skewed.where(F.col("id") != "0")), capsys)
+    (shuffle,) = (operator for operator in plan.split("\n\n") if ") Exchange" in operator)
+    assert "designation_clean" not in shuffle
+
+
 def test_a_hot_line_does_not_fill_one_task(skewed, fixed_partitions):
-    judged = dedup.judge_records(skewed, batch_rows=100)
+    judged = dedup.judge_records(skewed, batch_rows=100, hot_id_rows=100)
     assert largest_share(judged.where(F.length("outcome") > 0)) < 0.15
     assert judged.where(F.col("outcome") == dedup.KEPT).count() == 20_001
 
 
+def test_spark_does_not_merge_the_copies_of_a_hot_line_again(skewed, capsys):
+    copies, batches, tasks = 10_000, 300, 8
+    judged = dedup.judge_records(skewed, batch_rows=100, hot_id_rows=100)
+    placed = scratch.store(judged.withColumn("task", F.spark_partition_id())).frame
+    per_task = placed.where(F.col("id") == "0").groupBy("task").count()
+    # One task also gets the first copy of every batch.
+    assert per_task.agg(F.max("count")).first()[0] < 1.1 * copies / tasks + batches
+    assert plan_of(judged, capsys).count(") Exchange") == 3
+
+
 def test_a_hot_panel_is_sorted_by_several_tasks(skewed, fixed_partitions):
     silver = clean_panels(dedup.keep_first(validate(skewed)), [])
     silver = silver.withColumns({"source_file": F.lit("c"), "run_id": F.lit("r")})
