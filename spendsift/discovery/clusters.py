@@ -38,11 +38,16 @@ def cluster_panels(
     weighting = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
     vectors = weighting.transform(counted)
 
-    # Unlike the block solver, this one copes with fewer distinct vectors than clusters.
-    means = KMeans(
-        k=count, distanceMeasure="cosine", solver="row", seed=seed, predictionCol="cluster"
-    )
-    model = means.fit(vectors)
+    # Random starts give clusters of even size, where the default leaves one that catches all the
+    # rest. Unlike the block solver, the row solver copes with fewer distinct vectors than clusters.
+    model = KMeans(
+        k=count,
+        distanceMeasure="cosine",
+        initMode="random",
+        solver="row",
+        seed=seed,
+        predictionCol="cluster",
+    ).fit(vectors)
     return _numbered(store(model.transform(vectors).select(*panels.frame.columns, "cluster")).frame)
 
 

@@ -12,6 +12,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -25,7 +26,7 @@ from spendsift.operators.joins import restrict
 from spendsift.sources import export_format
 from spendsift.sources.filesystem import FileSystem, literal_path
 from spendsift.sources.scratch import store
-from spendsift.sources.small import collect_at_most, literal_table
+from spendsift.sources.small import collect_at_most, literal_table, warn_of_each
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ _VERDICT_SCHEMA = "status string, column_names array<string>, record_count bigin
 _BLOCK_SCHEMA = (
     "raw_file string, header array<string>, first_row bigint, record_count bigint, text string"
 )
-_MAX_EXTRA_COLUMNS = 10_000
+_MAX_HEADERS = 10_000
 
 
 class RawScan(NamedTuple):
@@ -145,16 +146,14 @@ def _inspect(file_bytes: bytes | None, path: str | None, separator: str) -> dict
     return {"status": "ok", "column_names": last.header, "record_count": count}
 
 
-def is_refused() -> Column:
-    """Whether a checked file is meant as an export but cannot be loaded."""
-    return ~F.col("status").isin("ok", "ignored")
+def refusals(checked: DataFrame) -> DataFrame:
+    """(raw_file, status) of the files that are meant as exports but cannot be loaded."""
+    return checked.where(~F.col("status").isin("ok", "ignored")).select("raw_file", "status")
 
 
 def warn_of_refusals(checked: DataFrame) -> None:
-    """Log each refused file by name."""
-    refused = checked.where(is_refused()).select("raw_file", "status").orderBy("raw_file")
-    for raw_file, status in refused.toLocalIterator():
-        log.warning("Refused raw file %s: %s", raw_file, status)
+    """Log the refused files by name."""
+    warn_of_each(refusals(checked), partial(log.warning, "Refused raw file %s: %s"))
 
 
 def read_records(files: DataFrame, *, separator: str = SEPARATOR) -> DataFrame:
@@ -217,7 +216,7 @@ def extra_column_names(checked: DataFrame) -> list[str]:
     """Every column beyond the required ones that any good file has."""
     headers = checked.where(F.isnotnull("column_names")).select("column_names").distinct()
     names = set()
-    for (header,) in collect_at_most(headers, _MAX_EXTRA_COLUMNS, "different headers"):
+    for (header,) in collect_at_most(headers, _MAX_HEADERS, "different headers"):
         names.update(export_format.unique_names(header))
     return sorted(names - set(RECORD_FIELDS))
 

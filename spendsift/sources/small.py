@@ -1,6 +1,7 @@
 """Moving configuration-sized data between Python and Spark."""
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from spendsift.sources.filesystem import literal_path
 
+log = logging.getLogger(__name__)
+
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is meant to be small. Fails rather than cut it short."""
@@ -18,6 +21,15 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def warn_of_each(findings: DataFrame, warn: Callable[..., None], limit: int = 100) -> None:
+    """Call `warn` with the values of each of the first rows, and say so if the table has more."""
+    rows = findings.orderBy(*findings.columns).limit(limit + 1).collect()
+    for row in rows[:limit]:
+        warn(*row)
+    if len(rows) > limit:
+        log.warning("Only the first %d findings are logged; their table has all.", limit)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a configuration file or of a folder's only file, without byte-order mark."""
     files = spark.read.text(literal_path(path), wholetext=True)

@@ -21,7 +21,7 @@ from spendsift.functions.paths import names_before, path_text, prefixes
 from spendsift.functions.regex import jvm_pattern, plain_phrases
 from spendsift.functions.strict_json import as_list, as_object, as_string, member, with_json
 from spendsift.sources.filesystem import FileSystem
-from spendsift.sources.small import collect_at_most, literal_table, read_text
+from spendsift.sources.small import collect_at_most, literal_table, read_text, warn_of_each
 
 log = logging.getLogger(__name__)
 
@@ -93,9 +93,8 @@ def problems_of(documents: DataFrame) -> DataFrame:
 
 
 def warn_of_problems(documents: DataFrame) -> None:
-    """Log each unreadable document and incomplete rule."""
-    for found in problems_of(documents).toLocalIterator():
-        _warn(*found)
+    """Log the unreadable documents and incomplete rules."""
+    warn_of_each(problems_of(documents), _warn)
 
 
 def _warn(doc_name: str, priority: int | None, problem: str) -> None:
@@ -110,12 +109,11 @@ def _branches(documents: DataFrame) -> DataFrame:
     """The paths from each root of each tree down to its leaves, five names at most."""
     roots = F.explode(as_object(member(F.col("document"), "tree"))).alias("name", "node")
     branches = _parsed(documents).select("doc_name", roots).withColumn("names", F.array("name"))
+    children = as_list(member(F.col("node"), "children"))
+    named_child = F.explode_outer(F.filter(children, lambda child: _child_name(child).isNotNull()))
+    extended = F.array_compact(F.array_append("names", _child_name(F.col("node"))))
     for _ in LEVELS[1:]:
-        children = as_list(member(F.col("node"), "children"))
-        named = F.filter(children, lambda child: _child_name(child).isNotNull())
-        branches = branches.withColumn("node", F.explode_outer(named)).withColumn(
-            "names", F.array_compact(F.array_append("names", _child_name(F.col("node"))))
-        )
+        branches = branches.withColumn("node", named_child).withColumn("names", extended)
     return branches.select("doc_name", "names")
 
 

@@ -6,6 +6,7 @@
     manifest/                  the files and digests that each load took in
     withdrawals/               the files whose earlier rows each load replaced or withdrew
     commits/                   one marker per load that finished
+    refused_files/             the broken files that each run found
     gold/, enriched_gold/, taxonomy_map/, taxonomies/, reports/, dashboard/    published versions
     model_cache/, model_replies/, audit_replies/, induction_replies/           model traffic
 
@@ -91,6 +92,7 @@ class Warehouse:
         self.manifest = table("manifest", _MANIFEST)
         self.withdrawals = table("withdrawals", "raw_file string, load_no int")
         self.commits = table("commits")
+        self.refused_files = table("refused_files", "run_id string, raw_file string, status string")
         self.gold = table("gold", _GOLD)
         self.enriched_gold = table("enriched_gold", f"{_GOLD}, origin string")
         self.taxonomy_map = table(

@@ -107,6 +107,7 @@ def test_a_series_of_deliveries(spark, warehouse, raw, either_size):
         assert before.items() <= stored_files(warehouse).items()
         before = stored_files(warehouse)
 
+    assert tuples(warehouse.refused_files.read().drop("run_id")) == [("c.csv.gz", "unreadable")]
     assert warehouse.read_silver().where("readmitted").count() > 0
     assert warehouse.read_bronze().count() == sum(map(len, expected.files.values()))
     assert len(warehouse.bronze.parts()) == 2
