@@ -76,11 +76,16 @@ def _label_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     nodes, first_use, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
     order = np.argsort(np.r_[rank_a, rank_b][first_use], kind="stable")
     nodes, (a, b) = nodes[order], np.split(np.argsort(order)[ends], 2)
+    root = merge_roots(np.arange(len(nodes)), a, b)
+    return pa.record_batch({"node": nodes, "label": nodes[root]})
+
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's first connected node, once the edges (a, b) are added to what `root` says."""
+    root = root.copy()
     # Hang the later root of each edge under the earlier one, then point every node at its root.
-    root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.record_batch({"node": nodes, "label": nodes[root]})
+    return root
