@@ -1,7 +1,9 @@
 """The few folder operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import re
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def touch(self, path: str) -> None:
         """Create an empty file, and its parents. Fails if the file exists."""
         self._fs.create(self._path(path), False).close()
@@ -49,6 +55,14 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(path))
 
 
+def reach_from_task(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a qualified path, and the path within it.
+
+    Python tasks cannot use Hadoop's file systems, so this is how they stream a file.
+    """
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
 def literal_path(path: str) -> str:
     """`path` as Spark's readers must be given it, since they expand wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
