@@ -5,17 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from spendsift.sources.filesystem import literal_path
 from spendsift.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
+COLUMNS = {
+    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "pages": ("page_id", "url", "html"),
     # Evaluation items, which must not appear in training data.
-    "benchmark": "item_id bigint, text string",
+    "benchmark": ("item_id", "text"),
     # Judgements of some of the documents, as 0 or 1.
-    "labels": "doc_id bigint, quality bigint, toxic bigint",
+    "labels": ("doc_id", "quality", "toxic"),
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The columns that `SCHEMAS` lists for a table, in the types that its files have."""
-    columns = [column.split()[0] for column in SCHEMAS[name].split(",")]
-    return spark.read.parquet(literal_path(table_path(data_dir, name))).select(*columns)
+    return spark.read.parquet(literal_path(table_path(data_dir, name))).select(*COLUMNS[name])
