@@ -220,6 +220,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[gaps] = holds(word_starts, gaps + 1)
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     is_cut[stops] = holds(ascii_letters.encode(), stops - 1)
+    # What follows the last byte of a text is another text, which says nothing about it.
+    is_cut[offsets - offsets[0] - 1] = False
     is_cut[offsets - offsets[0]] = True
 
     cuts = np.flatnonzero(is_cut).astype(np.int32) + offsets[0]
