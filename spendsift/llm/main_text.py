@@ -31,9 +31,10 @@ _WEIGHT_SHAPE = (-1, len(_STATES) + 1, len(_STATES))
 
 @dataclass(frozen=True)
 class ContentModel:
-    """The log-potential that each feature adds, by the parent's state and the child's."""
+    """What each feature adds to an edge's log-potentials, and the most children seen on one node."""
 
     weights: np.ndarray
+    max_children: int
 
 
 def fit_content_model(
@@ -66,7 +67,8 @@ def fit_content_model(
         return loss, slopes.ravel() + penalty * unknowns
 
     size = features.shape[1] * np.prod(_WEIGHT_SHAPE[1:])
-    return ContentModel(edge_weights(minimize(objective, size, tolerance=1e-4)))
+    max_children = np.bincount(forest.parent[forest.parent >= 0]).max(initial=1)
+    return ContentModel(edge_weights(minimize(objective, size, tolerance=1e-4)), int(max_children))
 
 
 def extract_main_text(
@@ -86,7 +88,7 @@ def extract_main_text(
     def compute(htmls: pa.Array) -> list[pa.Array]:
         forest = parse_pages(htmls.to_pylist())
         potentials = _log_potentials(_features(forest), model.weights)
-        marginals, _ = sum_product(potentials, forest.parent, forest.depth)
+        marginals, _ = sum_product(potentials, forest.parent, forest.depth, model.max_children)
         is_text = forest.is_a("text")
         texts = pa.array(forest.texts, pa.string()).filter(is_text)
         probabilities = marginals[:, CONTENT].sum(axis=0)[is_text]
@@ -101,13 +103,17 @@ def extract_main_text(
 
 
 def sum_product(
-    log_potentials: np.ndarray, parent: np.ndarray, depth: np.ndarray
+    log_potentials: np.ndarray, parent: np.ndarray, depth: np.ndarray, max_children: float = np.inf
 ) -> tuple[np.ndarray, float]:
     """The marginals of all edges of a forest, and the logarithm of its partition function.
 
     Potentials and marginals are indexed by the parent's state, the child's state and the child. A
     root counts as the child of a wrapper. All nodes of one depth send their messages together.
+
+    The messages of more than `max_children` children all count, but together weigh only as much as
+    that many. Otherwise a bias too slight to matter in training would decide a very long page.
     """
+    weight = np.minimum(1.0, max_children / np.bincount(parent + 1)[parent + 1])
     by_depth = np.argsort(depth, kind="stable")
     roots, *levels = np.split(by_depth, np.cumsum(np.bincount(depth))[:-1])
     from_children = np.zeros(log_potentials.shape[1:])
@@ -125,7 +131,7 @@ def sum_product(
         messages, conditional = send_up(nodes)
         conditionals.append(conditional)
         for state in _STATES:
-            np.add.at(from_children[state], parent[nodes], messages[state])
+            np.add.at(from_children[state], parent[nodes], messages[state] * weight[nodes])
     root_messages, conditional = send_up(roots)
 
     marginals, beliefs = np.zeros(log_potentials.shape), np.zeros(from_children.shape)
