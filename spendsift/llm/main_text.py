@@ -2,7 +2,7 @@
 
 Each node is in one of three states: a wrapper around the article, content, or boilerplate. Every
 parent-child edge has a potential over the two states, log-linear in the child's features. Sum-product
-message passing, up the tree and down again, gives each block of text its exact probability of being
+message passing, up the tree and down again, gives each block of text its probability of being
 content. So a one-word paragraph is kept because of the article around it, and a long reader's
 comment is dropped because of the thread it hangs in.
 """
@@ -24,6 +24,7 @@ from spendsift.llm.optimize import minimize
 
 MAX_TRAINING_PAGES = 2_000
 WRAPPER, CONTENT, BOILERPLATE = _STATES = range(3)
+_MAX_VOTES = 8
 _CONTAINERS = ("article", "main", "box", "table", "cell", "form")
 # Per feature, a weight for each state of the child under each state of the parent, and under any.
 _WEIGHT_SHAPE = (-1, len(_STATES) + 1, len(_STATES))
@@ -31,10 +32,9 @@ _WEIGHT_SHAPE = (-1, len(_STATES) + 1, len(_STATES))
 
 @dataclass(frozen=True)
 class ContentModel:
-    """What each feature adds to an edge's log-potentials, and the most children seen on one node."""
+    """The log-potential that each feature adds, by the parent's state and the child's."""
 
     weights: np.ndarray
-    max_children: int
 
 
 def fit_content_model(
@@ -67,8 +67,7 @@ def fit_content_model(
         return loss, slopes.ravel() + penalty * unknowns
 
     size = features.shape[1] * np.prod(_WEIGHT_SHAPE[1:])
-    max_children = np.bincount(forest.parent[forest.parent >= 0]).max(initial=1)
-    return ContentModel(edge_weights(minimize(objective, size, tolerance=1e-4)), int(max_children))
+    return ContentModel(edge_weights(minimize(objective, size, tolerance=1e-4)))
 
 
 def extract_main_text(
@@ -88,7 +87,7 @@ def extract_main_text(
     def compute(htmls: pa.Array) -> list[pa.Array]:
         forest = parse_pages(htmls.to_pylist())
         potentials = _log_potentials(_features(forest), model.weights)
-        marginals, _ = sum_product(potentials, forest.parent, forest.depth, model.max_children)
+        marginals, _ = sum_product(potentials, forest.parent, forest.depth, _MAX_VOTES)
         is_text = forest.is_a("text")
         texts = pa.array(forest.texts, pa.string()).filter(is_text)
         probabilities = marginals[:, CONTENT].sum(axis=0)[is_text]
@@ -103,17 +102,17 @@ def extract_main_text(
 
 
 def sum_product(
-    log_potentials: np.ndarray, parent: np.ndarray, depth: np.ndarray, max_children: float = np.inf
+    log_potentials: np.ndarray, parent: np.ndarray, depth: np.ndarray, max_votes: float = np.inf
 ) -> tuple[np.ndarray, float]:
     """The marginals of all edges of a forest, and the logarithm of its partition function.
 
     Potentials and marginals are indexed by the parent's state, the child's state and the child. A
     root counts as the child of a wrapper. All nodes of one depth send their messages together.
 
-    The messages of more than `max_children` children all count, but together weigh only as much as
+    The messages of more than `max_votes` children all count, but together weigh only as much as
     that many. Otherwise a bias too slight to matter in training would decide a very long page.
     """
-    weight = np.minimum(1.0, max_children / np.bincount(parent + 1)[parent + 1])
+    weight = np.minimum(1.0, max_votes / np.bincount(parent + 1)[parent + 1])
     by_depth = np.argsort(depth, kind="stable")
     roots, *levels = np.split(by_depth, np.cumsum(np.bincount(depth))[:-1])
     from_children = np.zeros(log_potentials.shape[1:])
