@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.defaults import MIN_PANEL_ROWS
@@ -12,7 +12,6 @@ from spendsift.operators.joins import lookup
 from spendsift.sources.scratch import store
 
 _FEATURES = 1 << 13
-_MAX_REPEATS = 32
 # Cosine distance is undefined for a vector of zeros, so every word weighs at least a little.
 _MIN_WEIGHT = 0.01
 
@@ -31,7 +30,7 @@ def cluster_panels(
         return _numbered(panels.frame.withColumn("cluster", F.lit(0)))
 
     rows = lookup(gold, panels, ["panel_clean"], "left_semi", salt_by=["row_hash"])
-    described = panels.frame.join(_terms(rows), "panel_clean")
+    described = panels.frame.join(panel_terms(rows), "panel_clean")
     hashing = HashingTF(numFeatures=_FEATURES, inputCol="terms", outputCol="counts")
     counted = hashing.transform(store(described).frame)
     rarity = IDF(minDocFreq=2, inputCol="counts").fit(counted).idf + _MIN_WEIGHT
@@ -51,24 +50,17 @@ def cluster_panels(
     return _numbered(store(model.transform(vectors).select(*panels.frame.columns, "cluster")).frame)
 
 
-def _terms(rows: DataFrame) -> DataFrame:
-    """Each panel's hashed words, repeated in proportion to their counts.
+def panel_terms(rows: DataFrame) -> DataFrame:
+    """Each panel's hashed words, each repeated `ceil(log2(1 + count))` times, so at least once.
 
-    Words are counted per hash bucket and the counts scaled down, so even the largest panel gives a
-    short array. Rows without words share a bucket, so no array is empty.
+    Words are counted per hash bucket, so even the largest panel gives an array of bounded length.
+    Rows without words share a bucket, so no array is empty.
     """
     words = rows.withColumn("word", F.explode_outer(letter_words(F.col("designation_clean"))))
     term = F.pmod(F.xxhash64("word"), _FEATURES).alias("term")
     counts = words.groupBy("panel_clean", term).count()
-    panels = counts.groupBy("panel_clean").agg(
-        F.collect_list(F.struct("term", "count")).alias("entries"),
-        F.least(F.lit(1.0), _MAX_REPEATS / F.max("count")).alias("scale"),
-    )
-
-    def repeated(entry: Column) -> Column:
-        return F.array_repeat(entry["term"], F.round(entry["count"] * F.col("scale")).cast("int"))
-
-    return panels.select("panel_clean", F.flatten(F.transform("entries", repeated)).alias("terms"))
+    repeated = F.array_repeat("term", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
+    return counts.groupBy("panel_clean").agg(F.flatten(F.collect_list(repeated)).alias("terms"))
 
 
 def _numbered(clustered: DataFrame) -> DataFrame:

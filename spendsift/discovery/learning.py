@@ -121,22 +121,27 @@ def implausible_panels(
     enriched_gold: DataFrame,
     domains: Sequence[str],
     *,
-    min_rows: int = 3,
     min_score: float = 0.6,
     folds: int = 2,
 ) -> DataFrame:
-    """Panels whose designations read like another of the `domains` than the one they are filed in.
+    """The classified panels, of any size, whose domain should be reviewed, with the `reason`.
+
+    - `other_domain`: their designations read like another of the `domains`, with `min_score`.
+    - `unknown_domain`: they are filed under a name that is none of the `domains`.
+    - `no_peers`: no panel of another fold is in their domain, so nothing can speak for it.
 
     `score` is the mean probability of `predicted_l1` over the panel's rows, and `own_score` that of
-    its present domain. The panels are split into folds, and each fold is scored by a classifier
-    trained on the others, so a large misfiled panel cannot vouch for itself.
+    its present domain, if there is one to learn. The panels are split into folds, and each fold is
+    scored by a classifier trained on the others, so a large misfiled panel cannot vouch for itself.
     """
-    rows = enriched_gold.where(F.col("category_l1").isin(list(domains)))
+    rows = enriched_gold.where(F.col("category_l1") != UNCLASSIFIED)
+    is_known = F.col("category_l1").isin(list(domains))
     fold = F.pmod(F.xxhash64("panel_clean"), folds)
     words = letter_words(F.col("designation_clean"))
 
     def score(number: int) -> DataFrame:
-        classifier = DomainClassifier.fit(rows.where(fold != number), words, "category_l1")
+        examples = rows.where(is_known & (fold != number))
+        classifier = DomainClassifier.fit(examples, words, "category_l1")
         known = F.lit(list(classifier.domains)).cast("array<string>")
         means = [F.avg(F.col("probabilities")[index]) for index in range(len(classifier.domains))]
         panels = (
@@ -151,10 +156,11 @@ def implausible_panels(
         panels = panels.withColumn("own_score", F.get("probabilities", own_index))
         return _with_likeliest(panels, classifier.domains).drop("probabilities")
 
-    return reduce(DataFrame.union, map(score, range(folds))).where(
-        # Without other panels of its domain to learn from, a panel has no own score.
-        F.isnotnull("own_score")
-        & (F.col("predicted_l1") != F.col("category_l1"))
-        & (F.col("score") >= min_score)
-        & (F.col("row_count") >= min_rows)
+    points_away = (F.col("predicted_l1") != F.col("category_l1")) & (F.col("score") >= min_score)
+    reason = (
+        F.when(~is_known, "unknown_domain")
+        .when(F.isnull("own_score"), "no_peers")
+        .when(points_away, "other_domain")
     )
+    scored = reduce(DataFrame.union, map(score, range(folds)))
+    return scored.withColumn("reason", reason).dropna(subset="reason")
