@@ -1,14 +1,16 @@
 """Suggesting a canonical for an unmatched panel from the most similarly spelt established one.
 
-This is an exact set-similarity join with prefix and position filters, after Xiao, Wang, Lin and Yu,
-"Efficient similarity joins for near duplicate detection" (WWW 2008). With every panel's trigrams
-sorted from rare to common, two similar panels must share one of their first few. Only those are
-joined on, so common trigrams do not pair everything with everything, and no match is missed.
+This is an exact set-similarity join by prefix filtering, after Xiao, Wang, Lin and Yu, "Efficient
+similarity joins for near duplicate detection" (WWW 2008), with the pairwise signatures of Wang et
+al., "Local similarity search for unstructured text" (SIGMOD 2016). Every panel's trigrams are sorted
+from rare to common and dealt into a few classes. Two similar panels share so many that two of one
+class must be among the first few of both. The join key is such a pair together with both panels'
+bands of size, so little is paired that cannot match, and no match is missed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.defaults import MIN_PANEL_ROWS
@@ -16,8 +18,9 @@ from spendsift.functions.basic import once
 from spendsift.functions.text import char_ngrams
 from spendsift.operators.gold import tally
 from spendsift.operators.joins import lookup, spread
+from spendsift.operators.ranking import number_rows
 from spendsift.operators.rules import classify_distinct
-from spendsift.sources.scratch import Stored, store
+from spendsift.sources.scratch import store
 from spendsift.sources.taxonomy import Rule
 
 # The filters work with a slightly lower threshold, so that floating point cannot make them miss.
@@ -56,7 +59,8 @@ def suggest_canonicals(
     unknown = spread(panels.frame.where(~F.col("is_known")), panels.size_bytes, "panel_id")
     known = panels.frame.where("is_known")
 
-    pairs = _candidate_pairs(unknown, known, min_similarity - _SLACK).join(unknown, "panel_id")
+    pairs = signature_matches(unknown, known, min_similarity - _SLACK).distinct()
+    pairs = pairs.join(unknown, "panel_id")
     known = known.toDF(*(f"known_{column}" for column in known.columns))
     pairs = lookup(pairs, known, ["known_panel_id"], "inner", salt_by=["panel_id"])
 
@@ -77,34 +81,59 @@ def suggest_canonicals(
     )
 
 
-def _candidate_pairs(unknown: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """(panel_id, known_panel_id) for a superset of the pairs that reach the threshold."""
-    frequencies = store(tally(known.select(F.explode("trigrams").alias("trigram")), "trigram"))
-    index = _rare_trigrams(known, frequencies, threshold)
-    index = index.toDF("trigram", *(f"known_{column}" for column in index.columns[1:]))
-    probes = _rare_trigrams(unknown, frequencies, threshold)
+def signature_matches(unknown: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """(panel_id, known_panel_id) for each signature that two panels' `trigrams` give both.
 
-    # From the first trigram that they share onward, both must have enough left to overlap.
-    needed = threshold / (1 + threshold) * (F.col("size") + F.col("known_size"))
+    Every pair that reaches the threshold, which must be above 0, is among them.
+    """
+    panels = unknown.withColumn("is_known", F.lit(False))
+    panels = panels.unionByName(known.withColumn("is_known", F.lit(True)))
+    each = panels.withColumn("size", F.size("trigrams"))
+    each = each.select("is_known", "panel_id", "size", F.explode("trigrams").alias("trigram"))
+
+    # A trigram is as common as the pairs that it would join. One that joins none is left out.
+    joined = F.count_if("is_known") * F.count_if(~F.col("is_known"))
+    shared = each.groupBy("trigram").agg(joined.alias("joined")).where(F.col("joined") > 0)
+    ranks = number_rows(shared, "joined", "trigram").select("trigram", "row_no")
+    ranked = lookup(each, ranks, ["trigram"], "inner", salt_by=["panel_id"])
+    ranked = ranked.groupBy("is_known", "panel_id", "size")
+    ranked = store(ranked.agg(F.sort_array(F.collect_list("row_no")).alias("ranks"))).frame
+
+    index = _signatures(ranked.where("is_known"), threshold).toDF("known_panel_id", "signature")
+    probes = _signatures(ranked.where("NOT is_known"), threshold)
+    return lookup(probes, index, ["signature"], "inner", salt_by=["panel_id"]).drop("signature")
+
+
+def _signatures(panels: DataFrame, threshold: float) -> DataFrame:
+    """Each panel's signatures, for every band of size that a similar panel could be in."""
+    size, ranks, other = F.col("size"), F.col("ranks"), F.col("other_band")
+    first, second, classes = F.col("first"), F.col("second"), F.col("classes")
+
+    def overlap(a: Column, b: Column) -> Column:
+        return F.ceil(threshold / (1 + threshold) * (a + b)).cast("int")
+
+    smallest, largest = F.ceil(size * threshold), F.floor(size / threshold)
+    others = F.array_distinct(F.transform(F.sequence(smallest, largest), _band))
+    # Both panels must use the same classes, so only their bands decide. More classes keep the pairs
+    # of a long panel few; with none, when one shared trigram is enough, that is the signature.
+    own = _band(size)
+    class_count = F.least(2 + F.floor((own + other) / 64), overlap(own, other) - 1).cast("int")
+    spare = F.size(ranks) - overlap(size, F.greatest(other, smallest))
+    bands = F.when(F.col("is_known"), F.array(own, other)).otherwise(F.array(other, own))
+    same_class = F.try_mod(ranks[second] - ranks[first], classes) == 0
     return (
-        lookup(probes, index, ["trigram"], "inner", salt_by=["panel_id"])
-        .where(F.least("remaining", "known_remaining") >= needed)
-        .select("panel_id", "known_panel_id")
-        .distinct()
+        panels.withColumn("other_band", F.explode(others))
+        .withColumn("spare", once(spare))
+        .where(F.col("spare") >= 0)
+        .withColumns({"classes": class_count, "bands": F.xxhash64(bands)})
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("spare") + classes)))
+        .withColumn("second", F.explode(F.sequence(first, F.col("spare") + classes)))
+        .where(F.when(second == first, classes == 0).otherwise(same_class))
+        .select("panel_id", F.xxhash64("bands", ranks[first], ranks[second]).alias("signature"))
     )
 
 
-def _rare_trigrams(panels: DataFrame, frequencies: Stored, threshold: float) -> DataFrame:
-    """The trigrams that could be the first one a panel shares with a similar, known panel.
-
-    `remaining` counts a trigram and the more common ones after it. Trigrams that no known panel has
-    would come first and match nothing, so they are dropped.
-    """
-    each = panels.select("panel_id", F.size("trigrams").alias("size"), "trigrams")
-    each = each.select("panel_id", "size", F.explode("trigrams").alias("trigram"))
-    common_first = Window.partitionBy("panel_id").orderBy(F.desc("row_count"), "trigram")
-    return (
-        lookup(each, frequencies, ["trigram"], "inner", salt_by=["panel_id"])
-        .select("trigram", "panel_id", "size", F.row_number().over(common_first).alias("remaining"))
-        .where(F.col("remaining") >= threshold * F.col("size"))
-    )
+def _band(size: Column) -> Column:
+    """The size rounded down to four significant bits."""
+    shift = F.greatest(F.length(F.bin(size)) - 4, F.lit(0))
+    return (size - size % F.call_function("shiftleft", F.lit(1), shift)).cast("long")

@@ -1,5 +1,6 @@
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,30 @@ def test_no_similar_panel_is_missed(spark, either_size, threshold):
     assert_same_rows(found, expected)
 
 
+def test_long_panels_are_not_missed_either(spark):
+    rng, sizes = random.Random(1), {}
+    for length in range(20, 400, 7):
+        text = "".join(rng.choices("abcdefgh", k=length))
+        sizes[f"{text}z"] = 5
+        for kept in range(length * 65 // 100, length * 85 // 100, 1 + length // 50):
+            sizes[text[:kept] + "".join(rng.choices("abcdefgh", k=length - kept))] = 1
+    rules = [Rule(1, "z$", "Fin")]
+    expected = brute_force.suggestions(sizes, rules, 0.6)
+    assert len(sizes) / 4 < len(expected) < len(sizes) * 3 / 4
+    assert_same_rows(suggestions.suggest_canonicals(panel_tally(spark, sizes), rules), expected)
+
+
+def test_few_pairs_meet_on_the_join_key(spark):
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(4, 9))) for _ in range(150)]
+    texts = literal_table(
+        spark, [(n, " ".join(rng.sample(words, 3))) for n in range(2000)], "panel_id long, text string"
+    )
+    panels = texts.withColumn("trigrams", suggestions.trigrams(F.col("text")))
+    sides = panels.where("panel_id < 1000"), panels.where("panel_id >= 1000")
+    assert suggestions.signature_matches(*sides, 0.6).distinct().count() < 0.015 * 1000**2
+
+
 @pytest.mark.parametrize("shortlist_size", [2, 16])
 def test_keywords_are_those_of_plain_greedy_picking(spark, shortlist_size):
     pieces = [f"mot{letter}é " for letter in "abcdefghijklmnopqrstuvwx"] + ["vis ", "pneus "]
@@ -129,6 +154,24 @@ def test_a_misfiled_panel_is_flagged(described_gold):
     ]
 
 
+def test_one_row_panels_and_domains_without_evidence_are_flagged_too(spark, described_gold):
+    misfiled = [Rule(1, "jante", "J", "Cuisine"), Rule(2, "cale", "C", "Inventé"), Rule(3, "feu", "F", "Seul")]
+    lines = [line for panel in ("jante", "cale", "feu") for line in described(panel, "Mobilité", 1)]
+    enriched = described_gold.union(gold(spark, lines, misfiled)).withColumn("origin", F.lit("rule"))
+    flagged = learning.implausible_panels(enriched, [*VOCABULARY, "Seul"]).where("row_count = 1")
+    assert tuples(flagged, "panel_clean", "predicted_l1", "reason") == [
+        ("cale", "Mobilité", "unknown_domain"),
+        ("feu", "Mobilité", "no_peers"),
+        ("jante", "Mobilité", "other_domain"),
+    ]
+
+
+def test_a_rare_word_counts_beside_a_very_common_one(spark):
+    rows = [("ruban", "noir")] * 10_000 + [("ruban", "violet")]
+    table = literal_table(spark, rows, "panel_clean string, designation_clean string")
+    assert sorted(Counter(clusters.panel_terms(table).first().terms).values()) == [1, 14]
+
+
 def test_clusters_follow_the_designations(described_gold):
     found = {row.panel_clean: row for row in clusters.cluster_panels(described_gold, 3).collect()}
     assert "rare" not in found and "muet" in found
