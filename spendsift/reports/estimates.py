@@ -42,16 +42,30 @@ def token_quantiles(
     return domains.withColumns(quantiles).drop("quantiles")
 
 
-def frequent_panels(records: DataFrame, *, min_share: float = 0.002) -> DataFrame:
+def frequent_panels(
+    records: DataFrame, *, min_share: float = 0.002, sketches_per_merge: int = 1_000
+) -> DataFrame:
     """All panels with at least `min_share` of the records, and none with under half of that.
 
     One pass with a frequent-items sketch, whose error is below 3.5 divided by its counters. They
     are sized for under a quarter of `min_share`, and the cut lies midway between the two bounds.
+    The tasks' sketches are merged in groups first, so that no task receives them all.
     """
     counters, most = round(20 / min_share), round(2 / min_share)
-    sketch = records.where(F.isnotnull("panel_clean")).agg(
-        F.expr(f"approx_top_k(panel_clean, {most}, {counters})").alias("items"),
-        F.count("*").alias("total_rows"),
+    group = F.floor(F.spark_partition_id() / sketches_per_merge)
+    groups = (
+        records.where(F.isnotnull("panel_clean"))
+        .select("panel_clean", group.alias("group"))
+        .groupBy("group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(panel_clean, {counters})").alias("sketch"),
+            F.count("*").alias("row_count"),
+        )
+    )
+    items = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
+    # With a grouping key, no records give no row instead of an empty sketch.
+    sketch = groups.groupBy(F.col("group") >= 0).agg(
+        items.alias("items"), F.sum("row_count").alias("total_rows")
     )
     panels = sketch.select(F.inline("items").alias("panel_clean", "row_estimate"), "total_rows")
     return panels.where(F.col("row_estimate") >= 0.75 * min_share * F.col("total_rows"))

@@ -123,12 +123,14 @@ def test_quantile_estimates_are_within_their_rank_error(spark):
     assert found[3:] == pytest.approx([1000 * p for p in (25, 50, 75, 90, 95, 99)], abs=100)
 
 
-def test_frequent_panels_stand_out_from_a_long_tail(spark):
+@pytest.mark.parametrize("sketches_per_merge", [2, 1_000])
+def test_frequent_panels_stand_out_from_a_long_tail(spark, sketches_per_merge):
     total = 300_000
     panel = F.when(F.col("id") % 2 == 0, F.floor(F.sqrt(F.col("id") / 2))).otherwise(-F.col("id"))
     rows = spark.range(total, numPartitions=5).select(panel.cast("string").alias("panel_clean"))
     exact = Counter(str(math.isqrt(n)) for n in range(total // 2))
-    found = dict(tuples(estimates.frequent_panels(rows), "panel_clean", "row_estimate"))
+    frequent = estimates.frequent_panels(rows, sketches_per_merge=sketches_per_merge)
+    found = dict(tuples(frequent, "panel_clean", "row_estimate"))
     assert {name for name, count in exact.items() if count >= 0.002 * total} <= set(found)
     assert all(exact[name] >= 0.001 * total for name in found)
     assert all(abs(estimate - exact[name]) <= 0.001 * total for name, estimate in found.items())
