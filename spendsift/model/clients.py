@@ -1,15 +1,21 @@
 """Ways to get a table of requests answered: by a live model, or from a log of earlier replies."""
 
 import json
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 from typing import Protocol
 from urllib.request import Request, urlopen
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.operators.ranking import last_per_key
+from spendsift.sources.scratch import Stored, store
 
 
 class Model(Protocol):
@@ -18,36 +24,70 @@ class Model(Protocol):
     name: str
 
     def answer(self, requests: DataFrame, prompt: Column) -> DataFrame:
-        """The requests with `response`, `error` and `answer_id`, each of which may be null."""
+        """The requests with `prompt_sha256`, and `response`, `error` and `answer_id` or nulls."""
 
 
 @dataclass(frozen=True)
-class LiveModel:
-    """Calls `generate(prompt)` on the executors, with at most `concurrency` calls under way.
+class BatchedModel:
+    """Calls `generate(prompts)` on the executors, for one response to each of up to `batch_size`.
 
-    An exception becomes a row without a response, so one timeout does not fail the job. Calls are
-    side effects: the operators store the replies before they use them.
+    At most `concurrency` calls are under way, and a task waits on up to `calls_per_task` of them. An
+    exception becomes rows without a response, so one timeout does not fail the job. Calls are side
+    effects: the operators store the replies before they use them.
     """
 
     name: str
-    generate: Callable[[str], str | None]
+    generate: Callable[[list[str]], Sequence[str | None]]
+    batch_size: int = 16
     concurrency: int = 8
+    calls_per_task: int = 4
 
     def answer(self, requests: DataFrame, prompt: Column) -> DataFrame:
-        generate = self.generate
+        generate, size = self.generate, self.batch_size
+        tasks = math.ceil(self.concurrency / self.calls_per_task)
+        threads = self.concurrency // tasks
 
-        def call(text: str) -> tuple[str | None, str | None]:
+        def call(prompts: pa.Array) -> list[tuple[str | None, str | None]]:
             try:
-                return generate(text), None
+                return list(zip(generate(prompts.to_pylist()), [None] * len(prompts), strict=True))
             except Exception as error:
-                return None, repr(error)
+                return [(None, repr(error))] * len(prompts)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(threads) as pool:
+                for batch in filter(len, batches):
+                    calls = (batch["prompt"].slice(n, size) for n in range(0, len(batch), size))
+                    replies = zip(*chain.from_iterable(pool.map(call, calls)))
+                    batch = batch.drop_columns("prompt")
+                    for name, values in zip(("response", "error"), replies):
+                        batch = batch.append_column(name, pa.array(values, pa.string()))
+                    yield batch
 
-        ask = F.udf(call, "response string, error string", useArrow=True).asNondeterministic()
         # Hashing rather than dealing out the requests lets a retried task get the same ones.
-        spread = requests.repartition(self.concurrency, *requests.columns)
-        answered = spread.withColumn("answer", ask(prompt))
-        no_id = F.lit(None).cast("long").alias("answer_id")
-        return answered.select(*requests.columns, "answer.*", no_id)
+        worded = requests.repartition(tasks, *requests.columns).withColumn("prompt", prompt)
+        worded = _with_digest(worded, F.col("prompt"))
+        blank = F.lit(None).cast("string")
+        schema = worded.drop("prompt").withColumns({"response": blank, "error": blank}).schema
+        return worded.mapInArrow(ask, schema).withColumn("answer_id", F.lit(None).cast("long"))
+
+
+@dataclass(frozen=True)
+class LiveModel:
+    """A `BatchedModel` for a server that takes one prompt per call, as `generate(prompt)`."""
+
+    name: str
+    generate: Callable[[str], str | None]
+    concurrency: int = BatchedModel.concurrency
+    calls_per_task: int = BatchedModel.calls_per_task
+
+    def answer(self, requests: DataFrame, prompt: Column) -> DataFrame:
+        generate, limits = self.generate, (self.concurrency, self.calls_per_task)
+        model = BatchedModel(self.name, lambda prompts: [generate(*prompts)], 1, *limits)
+        return model.answer(requests, prompt)
+
+
+def _with_digest(requests: DataFrame, prompt: Column) -> DataFrame:
+    return requests.withColumn("prompt_sha256", F.sha2(prompt, 256))
 
 
 @dataclass(frozen=True)
@@ -83,8 +123,14 @@ class ReplayedModel:
     answers: DataFrame
     key: str
 
+    @cached_property
+    def _stored_answers(self) -> Stored:
+        """The log is reduced once, however many waves of requests it answers."""
+        return store(self.answers)
+
     def answer(self, requests: DataFrame, prompt: Column) -> DataFrame:
-        answered = requests.join(self.answers, self.key, "left")
+        answers = self._stored_answers.join_side
+        answered = _with_digest(requests, prompt).join(answers, self.key, "left")
         return answered.withColumn("error", F.when(F.isnull("response"), "no logged response"))
 
 

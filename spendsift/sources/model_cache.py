@@ -31,11 +31,11 @@ class ModelCache:
     def live_parts(self) -> list[str]:
         return since_last_base(self.table.parts())
 
-    def add(self, entries: DataFrame) -> DataFrame:
-        """Append entries under the next `write_no`, and return them as stored."""
+    def add(self, entries: DataFrame) -> str:
+        """Append entries under the next `write_no`, and return the part of `table` they are in."""
         part = self.table.next_part()
         numbered = entries.withColumn("write_no", F.lit(part_number(part)))
-        return self.table.publish(numbered.fillna("", ["designation"]), part)
+        return self.table.write(numbered.fillna("", ["designation"]), part)
 
     def latest(self) -> DataFrame:
         """One entry per key. On equal times the later write wins, then the greater `entry_id`."""

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spendsift.session import get_session
 from spendsift.sources.scratch import BROADCAST_SETTING
@@ -80,3 +81,16 @@ def fixed_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every frame that is written during the test, to scratch or elsewhere."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

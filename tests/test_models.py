@@ -2,6 +2,9 @@
 
 import io
 import json
+import os
+import time
+from hashlib import sha256
 from pathlib import Path
 from uuid import uuid4
 
@@ -113,6 +116,46 @@ def test_a_stopped_enrichment_keeps_its_finished_waves(spark, warehouse, tmp_pat
     assert origins["cache"] + origins["model"] == len(classifier.prompts()) == 20
 
 
+def test_waves_reduce_each_log_once_and_do_not_grow_the_plan(spark, warehouse, written_plans):
+    replies = [(n, f"sel {n}", json.dumps(result("Sel"))) for n in range(20)]
+    log = literal_table(spark, replies, "reply_id long, panel string, response string")
+    log = log.withColumn("replied_at", F.timestamp_seconds("reply_id"))
+    audits = log.withColumn("audit_id", F.col("reply_id"))
+    models = clients.replayed_classifier(log, "m"), clients.replayed_auditor(audits)
+    warehouse.gold.write(gold(spark, [(panel, "fin") for _, panel, _ in replies]))
+
+    settings = EnrichmentSettings(*models, min_rows=1, calls_per_wave=4)
+    assert tuples(enrich_gold(warehouse, taxonomy(spark), settings), "origin") == [("model",)] * 20
+    assert len(warehouse.model_replies.parts()) == 5
+    assert sum("replied_at" in plan for plan in written_plans) == 2
+    assert written_plans[-2].count("FileScan parquet [panel#") == 1
+    assert warehouse.model_replies.read().select("prompt_sha256").distinct().count() == 20
+
+
+def test_a_task_keeps_several_calls_in_flight_and_no_more_than_allowed(spark):
+    def generate(prompt: str) -> str:
+        started = time.time()
+        time.sleep(0.3)
+        return json.dumps([prompt, os.getpid(), started, time.time()])
+
+    model = clients.LiveModel("m", generate, concurrency=3, calls_per_task=4)
+    answered = model.answer(spark.range(9), F.col("id").cast("string")).collect()
+    assert all(row.prompt_sha256 == sha256(b"%d" % row.id).hexdigest() for row in answered)
+    prompts, processes, starts, ends = zip(*(json.loads(row.response) for row in answered))
+    assert list(prompts) == [str(row.id) for row in answered] and len(set(processes)) == 1
+    assert max(sum(a <= now < b for a, b in zip(starts, ends)) for now in starts) == 3
+
+
+def test_a_batched_model_fails_by_the_batch(spark):
+    def generate(prompts: list[str]) -> list[str]:
+        return [] if "0" in prompts else [f"{prompt} of {len(prompts)}" for prompt in prompts]
+
+    model = clients.BatchedModel("m", generate, batch_size=4, concurrency=1)
+    answered = model.answer(spark.range(12), F.col("id").cast("string")).collect()
+    assert sum(row.error is not None and row.response is None for row in answered) == 4
+    assert sum(row.response == f"{row.id} of 4" for row in answered) == 8
+
+
 def test_the_cache_survives_damage_compaction_and_reset(spark, warehouse):
     def add(*entries):
         schema = "panel string, designation string, canonical string, second long, entry_id long"
