@@ -17,10 +17,8 @@ def with_json(frame: DataFrame, name: str, text: Column) -> DataFrame:
     Spark's parser stops after the first value. To notice anything behind it, the text is parsed as
     the first element of a list whose second element must turn out to be the text's own digest.
 
-    Of repeated keys the last counts. Spark offers that only as a session setting, which this
-    function therefore turns on.
+    Of repeated keys the last counts, in a session with the settings of `session.REQUIRED`.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def only_value(trimmed: Column) -> Column:
         digest = F.md5(trimmed)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from spendsift.columns import POSITION
 from spendsift.model.clients import Model, replayed_auditor, replayed_classifier, replayed_inducer
 from spendsift.operators.dedup import keep_first
-from spendsift.operators.gold import fit_for_gold, tally, tally_records
+from spendsift.operators.gold import fit_for_gold, tally_records
 from spendsift.operators.joins import spread
 from spendsift.operators.records import clean_panels, validate
 from spendsift.operators.rules import classify_distinct
 from spendsift.plans.settings import EnrichmentSettings, LoadSettings
+from spendsift.session import prepare
 from spendsift.sources.clauses import clauses_in_order
 from spendsift.sources.filesystem import FileSystem
 from spendsift.sources.scratch import scratch_folder
@@ -21,12 +22,14 @@ from spendsift.sources.warehouse import Warehouse
 
 ACTIVE_TAXONOMY = "active"
 CURRENT_MODEL = "trieur-2"
-_MIN_BYTES_TO_COUNT_SPELLINGS = 24 << 20
 
 
 class Dataset:
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+    """`model_name` says whose answers the folder's reply logs and current cache entries are."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL):
+        self.spark = prepare(spark)
+        self.model_name = model_name
         self._data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
@@ -78,13 +81,7 @@ class Dataset:
         return self.silver_rows().where(fit_for_gold())
 
     def gold_tally(self, *columns: str) -> DataFrame:
-        """Gold's rows counted by `panel_clean` and the given columns.
-
-        A large delivery is counted by raw panel first, so that each spelling is cleaned only once.
-        For a small one that extra shuffle would cost more than it saves.
-        """
-        if self.size_bytes("purchase_lines") < _MIN_BYTES_TO_COUNT_SPELLINGS:
-            return tally(self.gold_rows(), "panel_clean", *columns)
+        """Gold's rows counted by `panel_clean` and the given columns."""
         return tally_records(self.records(), self.clauses, *columns)
 
     def classified_tally(self, *columns: str) -> DataFrame:
@@ -94,7 +91,7 @@ class Dataset:
     @property
     def enrichment(self) -> EnrichmentSettings:
         """A classifier and an auditor that answer from the folder's reply logs."""
-        classifier = replayed_classifier(self.table("model_replies"), CURRENT_MODEL)
+        classifier = replayed_classifier(self.table("model_replies"), self.model_name)
         return EnrichmentSettings(classifier, replayed_auditor(self.table("audit_replies")))
 
     @property

@@ -1,7 +1,10 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""A Spark session with the settings that suit this library. Any other needs `prepare`."""
 
 from pyspark.sql import SparkSession
 
+# Of repeated keys in a JSON object the last counts. Spark offers that only as a session setting.
+REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every Column call makes building plans several times slower.
@@ -19,4 +22,11 @@ RECOMMENDED = {
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create the session. Master and sizing come from `spark-submit` or `settings`."""
     builder = SparkSession.builder.appName("spendsift")
-    return builder.config(map=RECOMMENDED | (settings or {})).getOrCreate()
+    return builder.config(map=REQUIRED | RECOMMENDED | (settings or {})).getOrCreate()
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session that was made elsewhere the `REQUIRED` settings, and return it."""
+    for name, value in REQUIRED.items():
+        spark.conf.set(name, value)
+    return spark
