@@ -11,6 +11,8 @@ UPSERT = "UPSERT"
 SKIP = "SKIP"
 REFUSED = "REFUSED"
 IGNORED = "IGNORED"
+# In the manifest only: the file's rows were taken out, and it counts as never loaded.
+WITHDRAWN = "WITHDRAWN"
 
 STRATEGIES = (FULL, INCREMENTAL, UPSERT, SKIP, REFUSED, IGNORED)
 TO_LOAD = (FULL, INCREMENTAL, UPSERT)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from spendsift.columns import POSITION
 from spendsift.defaults import BATCH_ROWS
 from spendsift.operators.batches import BATCH_KEY, batch_no
-from spendsift.operators.joins import hot_keys
+from spendsift.operators.joins import hot_keys, lookup
 from spendsift.operators.ranking import first_per_key
 from spendsift.operators.records import validate
+from spendsift.sources.scratch import store
 
 KEPT = "kept"
 REJECTED = "rejected"
@@ -40,8 +41,8 @@ def judge_records(
     - `kept`: it is the first.
 
     Copies share their raw id, so one shuffle by id, before the cleaning has doubled the text,
-    brings them together. Ids with over `hot_id_rows` rows would overload a task and take two steps
-    instead. The ids of both inputs are read one extra time to find those, so pass stored tables.
+    brings them together. Ids with over `hot_id_rows` rows would overload a task, so their copies
+    never meet. The ids of both inputs are read one extra time to find those; pass stored tables.
     """
     rows = records.withColumns(
         {"batch_no": batch_no(batch_rows), "stored_hash": F.lit(None).cast("string")}
@@ -55,7 +56,8 @@ def judge_records(
     if hot.rows:
         hot_ids, is_hot = F.broadcast(hot.frame), F.xxhash64("id") == F.col("hot_key")
         judged = _judge_by_id(rows.join(hot_ids, is_hot, "left_anti"))
-        judged = judged.unionByName(_judge_by_batch_first(rows.join(hot_ids, is_hot, "left_semi")))
+        hot_rows = rows.join(hot_ids, is_hot, "left_semi")
+        judged = judged.unionByName(_judge_by_first_position(hot_rows, hot_id_rows))
     else:
         judged = _judge_by_id(rows)
     return judged.where(F.isnull("stored_hash")).drop("stored_hash")
@@ -65,22 +67,30 @@ def _judge_by_id(rows: DataFrame) -> DataFrame:
     return _fingerprinted(rows.repartition("id")).withColumn("outcome", _outcome_within("id"))
 
 
-def _judge_by_batch_first(rows: DataFrame) -> DataFrame:
-    """Only the first copy of each batch goes on to meet the other batches, so no group is large."""
+def _judge_by_first_position(rows: DataFrame, rows_per_shard: int) -> DataFrame:
+    """Compare each record with the others of its batch, and with its fingerprint's first position.
+
+    That position is an aggregate, which is combined before the shuffle, however many files there are.
+    """
     # Copies compress so well that Spark, going by bytes, would merge them into one task again.
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(configured, spark.sparkContext.defaultParallelism)
 
-    rows = rows.withColumn("piece", F.xxhash64(*BATCH_KEY, "id", "stored_hash"))
-    rows = _fingerprinted(rows.repartition(tasks, "piece"))
-    rows = rows.withColumn("outcome", _outcome_within("piece")).drop("piece")
-
-    # A record that is settled by now gets a group of its own.
-    is_settled = F.col("outcome").isin(REJECTED, INTRA)
-    rows = rows.withColumn("apart", F.when(is_settled, F.xxhash64(*POSITION)))
-    outcome = F.when(is_settled, F.col("outcome")).otherwise(_outcome_within("apart"))
-    return rows.repartition(tasks, "row_hash", "apart").withColumn("outcome", outcome).drop("apart")
+    rows = store(_fingerprinted(rows.repartition(tasks, *POSITION, "stored_hash"))).frame
+    position = F.struct(*POSITION)
+    firsts = rows.groupBy("row_hash").agg(F.min(position).alias("first"))
+    rows = lookup(rows, firsts, ["row_hash"], salt_by=POSITION, rows_per_shard=rows_per_shard)
+
+    rows = rows.withColumn("piece", F.xxhash64(*BATCH_KEY, "row_hash")).repartition(tasks, "piece")
+    rows = rows.withColumn("outcome", _outcome_within("piece"))
+    outcome = (
+        F.when(F.col("outcome").isin(REJECTED, INTRA), F.col("outcome"))
+        .when(F.isnull("first.row_seq"), HISTORY)
+        .when(F.col("first") != position, CROSS)
+        .otherwise(KEPT)
+    )
+    return rows.withColumn("outcome", outcome).drop("first", "piece")
 
 
 def _fingerprinted(rows: DataFrame) -> DataFrame:

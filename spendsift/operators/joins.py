@@ -10,7 +10,6 @@ from spendsift.sources.scratch import Stored, store
 ROWS_PER_SHARD = 1_000_000
 # Only this many of the largest keys are split. Any other holds under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
-_MAX_LISTED_KEYS = 200
 _MIN_SPLIT_BYTES = 64 << 20
 
 
@@ -21,16 +20,19 @@ def lookup(
     how: str = "left",
     *,
     salt_by: Sequence[str],
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a dimension of unknown size.
 
     The dimension is measured. If it is small it is broadcast and the facts are not shuffled at all;
-    otherwise see `salted_join`, also for `how` and `salt_by`.
+    otherwise see `salted_join`, also for the other arguments.
     """
     stored = dimension if isinstance(dimension, Stored) else store(dimension)
     if stored.is_small:
         return facts.join(F.broadcast(stored.frame), list(keys), how)
-    return salted_join(facts, stored.frame, keys, how, salt_by=salt_by)
+    return salted_join(
+        facts, stored.frame, keys, how, salt_by=salt_by, rows_per_shard=rows_per_shard
+    )
 
 
 def salted_join(
@@ -74,18 +76,6 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_shard: int) -> Stor
     )
 
 
-def restrict(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of `frame`, which has one row per `key`, whose key is in `wanted`.
-
-    A few keys become an IN filter, which lets the scan skip whole files; more become a semi join.
-    """
-    keys = wanted.select(key)
-    listed = keys.orderBy(key).limit(_MAX_LISTED_KEYS + 1).collect()
-    if len(listed) <= _MAX_LISTED_KEYS:
-        return frame.where(F.col(key).isin([row[key] for row in listed]))
-    return frame.join(store(keys).join_side, key, "left_semi")
-
-
 def spread(frame: DataFrame, size_bytes: int, *unique_key: str) -> DataFrame:
     """Prepare a stored table for work that is heavy per row.
 

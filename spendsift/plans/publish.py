@@ -7,18 +7,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.columns import CLASSIFICATION
+from spendsift.columns import CLASSIFICATION, GOLD_ORDER
 from spendsift.defaults import MAX_TOKENS
-from spendsift.operators.dedup import KEPT
 from spendsift.operators.gold import gold_of, tally
 from spendsift.plans.concurrency import together
 from spendsift.reports import categories, panels
 from spendsift.reports.quality import gold_stats, run_totals, silver_stats
 from spendsift.sources.scratch import store
 from spendsift.sources.taxonomy import Rule
-from spendsift.sources.warehouse import Warehouse
+from spendsift.sources.warehouse import Snapshot, Warehouse
 
-MAX_LOG_BYTES_IN_REPORT = 16 << 20
+# The tables that can be exported, with the order of their rows.
+EXPORTS = {"gold": GOLD_ORDER, "enriched_gold": GOLD_ORDER, "taxonomy_map": ("panel_clean",)}
 
 
 def publish_gold(
@@ -30,42 +30,45 @@ def publish_gold(
     return warehouse.gold.publish(gold_of(warehouse.read_silver(), rules, max_tokens=max_tokens))
 
 
-def publish_quality_report(
-    warehouse: Warehouse, *, max_log_bytes: int = MAX_LOG_BYTES_IN_REPORT
-) -> DataFrame:
+def export_table(warehouse: Warehouse, name: str, path: str) -> None:
+    """Write the current version of one of the `EXPORTS` as plain, sorted Parquet, for other tools.
+
+    Nothing is overwritten: the path must not exist yet.
+    """
+    order = EXPORTS[name]
+    getattr(warehouse, name).latest().orderBy(*order).write.parquet(path, compression="zstd")
+
+
+def publish_quality_report(warehouse: Warehouse) -> DataFrame:
     """Write a time-stamped JSON document on silver, gold and the whole run log; return it.
 
-    The document lists the log's rows under `chunks`. A log of more than `max_log_bytes` is written
-    beside it instead, as JSON lines in the folder that `chunks_folder` names.
+    The log grows with the data, so its rows are written in parallel beside the document, as JSON
+    lines. `chunks` gives their `folder` and their `count`.
     """
-    now = datetime.now(UTC)
+    now, snapshot = datetime.now(UTC), Snapshot(warehouse)
     part = f"{warehouse.reports.next_part()}-{now:%Y%m%d_%H%M%S}"
-    run_log = warehouse.read_run_log()
-    chunks_folder = None
-    if warehouse.run_log.size_bytes(warehouse.live_parts(warehouse.run_log)) > max_log_bytes:
-        warehouse.reports.stage(run_log, f"{part}/chunks")
-        chunks_folder = f"{warehouse.reports.path}/{part}/chunks"
-
-    listed = F.when(F.lit(chunks_folder is None), F.struct(*run_log.columns))
+    run_log, folder = snapshot.read(warehouse.run_log), f"{warehouse.reports.path}/{part}/chunks"
     report = run_log.agg(
-        F.sort_array(F.collect_list(listed)).alias("chunks"),
-        F.lit(chunks_folder).cast("string").alias("chunks_folder"),
+        F.struct(F.lit(folder).alias("folder"), F.count("*").alias("count")).alias("chunks"),
         F.struct(*run_totals()).alias("run_summary"),
     ).select(
         F.lit(now.isoformat(timespec="seconds")).alias("generated_at"),
-        _silver_section(warehouse).alias("silver"),
+        _silver_section(snapshot).alias("silver"),
         _gold_section(warehouse).alias("gold"),
         "*",
     )
-    warehouse.reports.stage(report, f"{part}/report")
+    together(
+        warehouse.spark,
+        lambda: warehouse.reports.stage(run_log, f"{part}/chunks"),
+        lambda: warehouse.reports.stage(report, f"{part}/report"),
+    )
     warehouse.reports.finish(part)
     return warehouse.reports.read([f"{part}/report"], schema=report.schema)
 
 
-def _silver_section(warehouse: Warehouse) -> Column:
-    silver, parts = warehouse.read_silver(), warehouse.live_parts(warehouse.silver)
-    size = warehouse.silver.size_bytes([f"{part}/outcome={KEPT}" for part in parts])
-    return _layer_section(silver_stats(silver), silver.columns, bool(parts), size)
+def _silver_section(snapshot: Snapshot) -> Column:
+    silver, exists = snapshot.read_silver(), snapshot.has_silver()
+    return _layer_section(silver_stats(silver), silver.columns, exists, snapshot.silver_bytes())
 
 
 def _gold_section(warehouse: Warehouse) -> Column:

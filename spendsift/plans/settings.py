@@ -16,6 +16,7 @@ class LoadSettings:
 
     Bronze is stored in batches of `batch_rows`, so keep that the same for a warehouse. Every file
     of the raw folder is read for its digest, unless it is not `modified_after` the given time.
+    A delivery of more than `rows_per_commit` records is committed in several groups of files.
     """
 
     rules: Sequence[Rule] = ()
@@ -24,6 +25,7 @@ class LoadSettings:
     max_tokens: int = MAX_TOKENS
     separator: str = SEPARATOR
     modified_after: datetime | None = None
+    rows_per_commit: int = 1_000_000_000
 
 
 @dataclass(frozen=True)

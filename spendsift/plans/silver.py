@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from spendsift.columns import POSITION, RECORD_FIELDS
 from spendsift.operators.batches import Batched, label_batches
+from spendsift.operators.changes import WITHDRAWN
 from spendsift.operators.dedup import KEPT, REJECTED, judge_records
 from spendsift.operators.joins import lookup
+from spendsift.operators.ranking import first_per_key
 from spendsift.operators.records import clean_panels, rejected_reasons
 from spendsift.operators.rules import classify, is_short
 from spendsift.plans.settings import LoadSettings
@@ -48,11 +50,11 @@ def write_silver(
     """
     history = None
     contenders = delivery.records.withColumn("readmitted", F.lit(False))
-    if warehouse.has_silver():
-        staying = warehouse.read_silver()
+    if load.base.has_silver():
+        staying = load.base.read_silver()
         if replaced_files is not None:
             replaced = _withdraw(warehouse, load, replaced_files)
-            orphans = store(_orphaned_duplicates(warehouse, staying, replaced)).frame
+            orphans = store(_orphaned_duplicates(load, staying, replaced)).frame
             contenders = contenders.unionByName(orphans, allowMissingColumns=True)
             staying = _by_file(staying, replaced, "left_anti")
         history = _possible_copies(staying, delivery)
@@ -81,15 +83,16 @@ def _withdraw(warehouse: Warehouse, load: Load, files: DataFrame) -> Stored:
 
 
 def _by_file(rows: DataFrame, files: Stored, how: str) -> DataFrame:
-    return lookup(rows, files, ["raw_file"], how, salt_by=["row_hash"])
+    return lookup(rows, files, ["raw_file"], how, salt_by=["row_seq"])
 
 
-def _orphaned_duplicates(warehouse: Warehouse, silver: DataFrame, replaced: Stored) -> DataFrame:
+def _orphaned_duplicates(load: Load, silver: DataFrame, replaced: Stored) -> DataFrame:
     """Records of other files whose stored copy is about to go; bronze is not read for this."""
     freed = _by_file(silver, replaced, "left_semi").select("row_hash")
-    duplicates = _by_file(warehouse.read_duplicates(), replaced, "left_anti")
-    # A batch has at most one such duplicate per fingerprint, so this key is not hot.
-    return duplicates.join(freed, "row_hash", "left_semi").select(
+    duplicates = _by_file(load.base.read_duplicates(), replaced, "left_anti")
+    orphans = lookup(duplicates, freed, ["row_hash"], "left_semi", salt_by=POSITION)
+    # However many copies stand by, only the first can win.
+    return first_per_key(orphans, ["row_hash"], POSITION).select(
         *POSITION,
         *RECORD_FIELDS,
         "extras",
@@ -131,6 +134,16 @@ def write_run_log(warehouse: Warehouse, load: Load, judged: Judged) -> None:
     warehouse.run_log.write(batch_metrics(judged.records).withColumns(details), load.part)
 
 
+def write_manifest(warehouse: Warehouse, load: Load, files: DataFrame) -> None:
+    """Record what the load did with each of these files."""
+    stamp = {
+        "load_no": F.lit(load.number),
+        "run_id": F.lit(load.run_id),
+        "loaded_at": F.current_timestamp(),
+    }
+    warehouse.manifest.write(files.withColumns(stamp), load.part)
+
+
 def append_to_silver(
     warehouse: Warehouse, records: DataFrame, settings: LoadSettings, *, run_id: str | None = None
 ) -> None:
@@ -140,13 +153,26 @@ def append_to_silver(
     warehouse.commit(load)
 
 
-def withdraw_files(warehouse: Warehouse, files: DataFrame) -> None:
+def withdraw_files(warehouse: Warehouse, files: DataFrame, *, keep_out: bool = False) -> None:
     """Take all rows of the given `raw_file` names out of silver. Their duplicates do not return.
 
-    The manifest keeps the files' digests, so a load takes one in again only once it has changed.
+    The data files that hold such rows are written anew without them and become obsolete; all others
+    are untouched. The next load takes a withdrawn file in again if it is still delivered, or with
+    `keep_out` only once it has changed.
     """
     load = warehouse.begin_load()
-    _withdraw(warehouse, load, files.select("raw_file").distinct())
+    names = store(files.select("raw_file").distinct())
+    data_file = F.url_decode(F.substring_index("_metadata.file_path", "/", -3))
+    stored = warehouse.silver.read(load.base.silver_paths)
+    if stored.inputFiles():
+        withdrawn = _by_file(stored.withColumn("file", data_file), names, "left_semi")
+        affected = warehouse.retired_files.publish(withdrawn.select("file").distinct(), load.part)
+        # Only names of files, which Spark has just listed to scan them.
+        rows = warehouse.silver.read([row.file for row in affected.collect()])
+        warehouse.silver.write(_by_file(rows, names, "left_anti"), load.part)
+    if not keep_out and load.base.live_parts(warehouse.manifest):
+        loaded = names.frame.join(load.base.read_loaded_files(), "raw_file", "left_semi")
+        write_manifest(warehouse, load, loaded.withColumn("strategy", F.lit(WITHDRAWN)))
     warehouse.commit(load)
 
 

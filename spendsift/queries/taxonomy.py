@@ -12,9 +12,11 @@ from spendsift.sources.scratch import store
 
 
 def load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered rules of every taxonomy document. What cannot be used is logged."""
-    documents = Dataset(spark, data_dir).table("taxonomy_files")
-    taxonomy.warn_of_problems(documents)
+    """The ordered rules of every taxonomy document. What cannot be used is published apart."""
+    data = Dataset(spark, data_dir)
+    documents = data.table("taxonomy_files")
+    problems = data.new_warehouse().taxonomy_problems
+    problems.report(taxonomy.problems_of(documents), "unusable taxonomy documents and rules")
     return taxonomy.rules_of(documents)
 
 

@@ -1,7 +1,10 @@
 """The few folder operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -12,7 +15,6 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -35,10 +37,10 @@ class FileSystem:
         found = self._glob(f"{literal_path(parent)}/*/{file_name}")
         return sorted(path.getParent().getName() for path in found)
 
-    def files_named(self, folder: str, wildcard: str) -> list[tuple[str, int]]:
-        """The URI and size of each file in the folder whose name fits the wildcard."""
-        found = self._fs.listStatus(self._path(folder), self._glob_filter(wildcard))
-        return [(f.getPath().toUri().toString(), f.getLen()) for f in found if f.isFile()]
+    def paths_matching(self, parent: str, wildcard: str) -> list[str]:
+        """The paths below `parent`, relative to it, that fit a wildcard such as `*/*.parquet`."""
+        found = self._glob(f"{literal_path(parent)}/{wildcard}")
+        return ["/".join(path.toString().split("/")[-1 - wildcard.count("/") :]) for path in found]
 
     def _glob(self, pattern: str) -> list:
         return [status.getPath() for status in self._fs.globStatus(self._path(pattern)) or ()]
@@ -54,6 +56,16 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
 
+    @contextmanager
+    def passing_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name in `parent`, and remove it again after the block."""
+        path = f"{parent}/step-{uuid4().hex}"
+        self._fs.mkdirs(self._path(path))
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+
 
 def reach_from_task(path: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system for a qualified path, and the path within it.

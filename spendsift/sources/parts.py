@@ -5,6 +5,7 @@ leaves half of one. So every write goes to a new folder, a *part*, which counts
 file has been put in it. A log is the sum of its parts, and a published table is its last part.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property
 from uuid import uuid4
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from spendsift.sources.filesystem import FileSystem, literal_path
 from spendsift.sources.scratch import Stored, measured
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_FINISHED"
 # Ends the name of a part that stands for the whole of a log, so that no earlier part is needed.
 BASE_TAG = "-base"
@@ -111,20 +114,34 @@ class PartedTable:
         observed, observation = measured(self._conform(frame), **metrics)
         return Stored.of(self.publish(observed, part), observation)
 
+    def report(self, findings: DataFrame, what: str) -> DataFrame:
+        """Publish all findings that need someone's attention, and log how many are where."""
+        part = self.next_part()
+        stored = self.store(findings, part)
+        if stored.rows:
+            log.warning("%d %s are listed in %s/%s", stored.rows, what, self.path, part)
+        return stored.frame
+
     def read(
         self, parts: Sequence[str] | None = None, schema: StructType | None = None
     ) -> DataFrame:
-        """The rows of the given parts, by default of all. No parts give an empty table."""
+        """The rows of the given parts, or of files in them; by default of all. None give no rows."""
         parts = self.parts() if parts is None else parts
         if not parts:
             return self._empty()
         reader = self.spark.read.format(self._format).options(**self._options)
         if self._schema or schema:
             reader = reader.schema(self._schema or schema)
-        # Each part is the root of its own partition folders.
-        reader = reader.option("ignoreInvalidPartitionPaths", True)
+        if self._partition_by:
+            # Each part is the root of its own partition folders, also when only some files are read.
+            reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
         return reader.load([literal_path(f"{self.path}/{part}") for part in parts])
 
+    def data_files(self, part: str) -> list[str]:
+        """The files of a part, as paths that start with the part's name."""
+        wildcard = "/".join([part, *["*"] * len(self._partition_by), "part-*"])
+        return self._files.paths_matching(self.path, wildcard)
+
     def latest_part(self) -> str:
         """The last finished part. Fails if nothing has been published."""
         parts = self.parts()
@@ -137,7 +154,7 @@ class PartedTable:
         return self.read([self.latest_part()])
 
     def size_bytes(self, folders: Sequence[str]) -> int:
-        """The stored size of parts, or of folders within parts."""
+        """The stored size of parts, or of folders or files within parts."""
         return sum(self._files.size_bytes(f"{self.path}/{folder}") for folder in folders)
 
     def folders_except(self, parts: Sequence[str]) -> list[str]:

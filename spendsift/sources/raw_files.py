@@ -1,56 +1,75 @@
 """Raw export files as tables: one row per file, and one row per record.
 
-A table of files has `raw_file` (the name) and `file_bytes`. For a file too large to be a value,
-`file_bytes` is null and the task streams it from `path`. Gzip cannot be split, so one task
-decompresses a file, but its blocks of records are then dealt out to be parsed by many.
+A table of files has `raw_file`, the name, and either `file_bytes` or the `path` from which a task
+streams the file, whatever its size. Gzip cannot be split, so one task decompresses and checks a
+file, once; its blocks of records are stored, and then parsed by many tasks.
 """
 
 import hashlib
 import io
-import logging
-import re
 from collections import deque
 from collections.abc import Iterator
+from contextlib import closing
 from datetime import datetime
 from functools import partial
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendsift.columns import RECORD_FIELDS
-from spendsift.operators.joins import restrict
+from spendsift.functions.basic import total
+from spendsift.operators.joins import lookup, spread
 from spendsift.sources import export_format
-from spendsift.sources.filesystem import FileSystem, literal_path
-from spendsift.sources.scratch import store
-from spendsift.sources.small import collect_at_most, literal_table, warn_of_each
-
-log = logging.getLogger(__name__)
+from spendsift.sources.filesystem import FileSystem, reach_from_task
+from spendsift.sources.parts import PartedTable
+from spendsift.sources.scratch import scratch_folder
+from spendsift.sources.small import collect_at_most, literal_table
 
 SUFFIX = ".csv.gz"
 SEPARATOR = ";"
-MAX_INLINE_BYTES = 128 << 20
 
 # Columns beyond the required three travel in `extras`, so all files share one schema.
 RECORD_SCHEMA = (
     "raw_file string, row_seq bigint, id string, panel string, designation string,"
     " extras map<string,string>"
 )
-_VERDICT_SCHEMA = "status string, column_names array<string>, record_count bigint"
-_BLOCK_SCHEMA = (
-    "raw_file string, header array<string>, first_row bigint, record_count bigint, text string"
-)
-_MAX_HEADERS = 10_000
+_VERDICT = {"status": pa.string(), "column_names": pa.list_(pa.string()), "record_count": pa.int64()}
+_FILE = {"raw_file": pa.string(), "md5": pa.string(), "previous_md5": pa.string(), **_VERDICT}
+# A row is a block of a file, or the file's verdict, which comes last and alone has a status.
+_DECODED = pa.schema({**_FILE, "first_row": pa.int64(), "text": pa.binary()})
+# Parquet looks at the size of a row group too rarely for rows of a megabyte.
+_LARGE_ROWS = {
+    "compression": "snappy",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+}
+_TASK_BYTES = 128 << 20
+_OPENING_BYTES = 64 << 10
+_MAX_COLUMNS = 10_000
 
 
 class RawScan(NamedTuple):
-    """A raw folder as read: every file with its verdict, and the records of the good ones."""
+    """Raw files as read: every file with its digest and verdict, and the text of the good ones."""
 
     files: DataFrame
-    records: DataFrame
+    refused_count: int
+    blocks: DataFrame
+    separator: str
+
+    @property
+    def records(self) -> DataFrame:
+        return self.records_where(F.lit(True))
+
+    def records_where(self, by_name: Column) -> DataFrame:
+        """The records of the files whose `raw_file` meets a condition; no others are parsed."""
+        split = partial(_split_blocks, self.separator)
+        return self.blocks.where(by_name).mapInArrow(split, RECORD_SCHEMA)
 
 
 def fingerprint(files: DataFrame) -> DataFrame:
@@ -60,123 +79,171 @@ def fingerprint(files: DataFrame) -> DataFrame:
 
 
 def list_files(
-    spark: SparkSession,
-    folder: str,
-    *,
-    modified_after: datetime | None = None,
-    max_inline_bytes: int = MAX_INLINE_BYTES,
+    spark: SparkSession, folder: str, *, modified_after: datetime | None = None
 ) -> DataFrame:
-    """The files of a folder, apart from empty ones, with their fingerprints.
+    """`raw_file`, `path` and `size_bytes` of all files of a folder, empty and hidden ones included.
 
     A digest takes reading the whole file. `modified_after` spares that for files known to be old.
     """
-    listing = spark.read.format("binaryFile").load(literal_path(folder))
-    if modified_after is not None:
-        listing = listing.where(F.col("_metadata.file_modification_time") > modified_after)
-    listing = listing.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
+    location = FileSystem(spark, folder).qualified(folder)
+    filesystem, path = reach_from_task(location)
+    since = modified_after.timestamp() if modified_after else -np.inf
+    rows = (
+        (entry.base_name, f"{location}/{entry.base_name}", entry.size)
+        for entry in filesystem.get_file_info(fs.FileSelector(path))
+        if entry.is_file and entry.mtime.timestamp() > since
     )
-    # Spark does not list names that start with a dot or an underscore, and cannot open those with a
-    # colon. Such exports are streamed like large ones, rather than lost.
-    hidden = FileSystem(spark, folder).files_named(folder, f"[._]*{SUFFIX}")
-    is_streamed = (F.col("size_bytes") > max_inline_bytes) | F.col("path").rlike(":[^/]*$")
-    streamed = listing.where(is_streamed).drop("file_bytes")
-    streamed = streamed.union(literal_table(spark, hidden, "path string, size_bytes long"))
-    streamed = streamed.withColumn("md5", F.udf(_digest, "string", useArrow=True)("path"))
-    files = fingerprint(listing.where(~is_streamed)).unionByName(streamed, allowMissingColumns=True)
-
-    # Paths are URL-encoded, except for the plus sign.
-    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return files.withColumn("raw_file", F.url_decode(encoded_name))
-
+    return literal_table(spark, rows, "raw_file string, path string, size_bytes long")
 
-def _open(file_bytes: bytes | None, path: str | None) -> BinaryIO:
-    if file_bytes is not None:
-        return io.BytesIO(file_bytes)
-    uri = quote(re.sub("^s3[an]:", "s3:", path), safe="/:%@")
-    filesystem, inner_path = fs.FileSystem.from_uri(uri)
-    return filesystem.open_input_stream(inner_path, compression=None, buffer_size=1 << 20)
 
-
-def _digest(path: str) -> str:
-    with _open(None, path) as stream:
-        return hashlib.file_digest(stream, "md5").hexdigest()
-
-
-def _path_of(files: DataFrame) -> Column:
-    return F.col("path") if "path" in files.columns else F.lit(None).cast("string")
-
-
-def check_files(
-    files: DataFrame, *, separator: str = SEPARATOR, known_good: Column | None = None
-) -> DataFrame:
+def check_files(files: DataFrame, *, separator: str = SEPARATOR) -> DataFrame:
     """Replace `file_bytes` by a verdict: `status`, and `column_names` and `record_count` if ok.
 
     The status is the first that applies of `ignored` (wrong suffix), `unreadable` (broken gzip or
-    UTF-8), `missing_columns`, `malformed` (surplus fields or an unclosed quote) and `ok`. Files for
-    which `known_good` holds are called ok without being decoded.
+    UTF-8), `missing_columns`, `malformed` (surplus fields or an unclosed quote) and `ok`.
     """
 
-    def inspect_all(settled: pa.Array, contents: pa.Array, paths: pa.Array) -> pa.Array:
-        verdicts = [
-            {"status": status} if status else _inspect(file_bytes, path, separator)
-            for status, file_bytes, path in _rows(settled, contents, paths)
-        ]
-        fields = {"status": pa.string(), "column_names": pa.list_(pa.string())}
-        return pa.array(verdicts, pa.struct({**fields, "record_count": pa.int64()}))
-
-    settled = F.when(~F.col("raw_file").endswith(SUFFIX), "ignored")
-    if known_good is not None:
-        settled = settled.when(known_good, "ok")
-    unsettled_bytes = F.when(settled.isNull(), F.col("file_bytes"))
-    verdict = F.arrow_udf(inspect_all, _VERDICT_SCHEMA).asNondeterministic()
-    checked = files.withColumn("verdict", verdict(settled, unsettled_bytes, _path_of(files)))
-    return checked.select("*", "verdict.*").drop("file_bytes", "verdict")
+    def inspect(names: pa.Array, contents: pa.Array, paths: pa.Array) -> pa.Array:
+        each = (_decode(*file, None, separator, False) for file in _rows(names, contents, paths))
+        return pa.array([deque(rows, maxlen=1).pop() for rows in each], pa.struct(_VERDICT))
 
+    verdict = F.arrow_udf(inspect, from_arrow_schema(pa.schema(_VERDICT))).asNondeterministic()
+    checked = files.withColumn("verdict", verdict(*_sources(files)[:3]))
+    return checked.select("*", "verdict.*").drop("file_bytes", "verdict")
 
-def _inspect(file_bytes: bytes | None, path: str | None, separator: str) -> dict:
-    try:
-        with _open(file_bytes, path) as stream:
-            (last,) = deque(export_format.cut(stream, separator), maxlen=1)
-    except export_format.Refused as refusal:
-        return {"status": str(refusal)}
-    count = last.first_row - 1 + last.record_count
-    return {"status": "ok", "column_names": last.header, "record_count": count}
 
+def scan_files(files: DataFrame, *, separator: str = SEPARATOR) -> RawScan:
+    """Digest, check and read files with distinct names, decompressing each once.
 
-def refusals(checked: DataFrame) -> DataFrame:
-    """(raw_file, status) of the files that are meant as exports but cannot be loaded."""
-    return checked.where(~F.col("status").isin("ok", "ignored")).select("raw_file", "status")
+    A file whose digest equals its `previous_md5`, if there is such a column, is called ok without
+    being decompressed, and gives no records. Records are numbered from 1 within each file. Fields
+    are found by each file's own header and stay text; missing ones are empty, never null.
+    """
 
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _rows_of(batches):
+            for row in _decode(*file, separator, True):
+                yield pa.RecordBatch.from_pylist([row], _DECODED)
 
-def warn_of_refusals(checked: DataFrame) -> None:
-    """Log the refused files by name."""
-    warn_of_each(refusals(checked), partial(log.warning, "Refused raw file %s: %s"))
+    spark = files.sparkSession
+    sources = (_in_even_tasks(files) if "path" in files.columns else files).select(_sources(files))
+    decoded = PartedTable(spark, scratch_folder(spark, "exports"), **_LARGE_ROWS).store(
+        sources.mapInArrow(decode_all, from_arrow_schema(_DECODED)),
+        refused=F.count_if(_is_refused()),
+    )
+    verdicts = decoded.frame.where(F.isnotnull("status")).select(*_FILE)
+    blocks = decoded.frame.where(F.isnull("status"))
+    if refused_count := decoded.metrics["refused"]:
+        # A file may turn out to be broken after some of its blocks were stored.
+        blocks = lookup(blocks, refusals(verdicts), ["raw_file"], "left_anti", salt_by=["first_row"])
+    blocks = blocks.select("raw_file", "column_names", "first_row", "text")
+    return RawScan(verdicts, refused_count, spread(blocks, decoded.size_bytes), separator)
 
 
 def read_records(files: DataFrame, *, separator: str = SEPARATOR) -> DataFrame:
-    """The records of files that passed `check_files`, numbered from 1 within each file.
+    """Only the records of `scan_files`."""
+    return scan_files(files, separator=separator).records
 
-    Fields are found by each file's own header and stay text. Missing ones are empty, never null.
-    """
 
-    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for raw_file, file_bytes, path in _rows_of(batches):
-            with _open(file_bytes, path) as stream:
-                for block in export_format.cut(stream, separator):
-                    if block.record_count:
-                        row = {"raw_file": raw_file, **block._asdict()}
-                        yield pa.RecordBatch.from_pylist([row])
+def scan_folder(
+    spark: SparkSession,
+    folder: str,
+    *,
+    separator: str = SEPARATOR,
+    refused_files: PartedTable | None = None,
+) -> RawScan:
+    """Read every good export of a folder, and `report_refusals`, by default to a scratch table."""
+    scan = scan_files(list_files(spark, folder), separator=separator)
+    report_refusals(scan, refused_files or PartedTable(spark, scratch_folder(spark, "refused")))
+    return scan
 
-    def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for raw_file, *block in _rows_of(batches):
-            yield _records_of(raw_file, export_format.Block(*block), separator)
 
-    contents = files.select("raw_file", "file_bytes", _path_of(files))
-    blocks = contents.mapInArrow(cut_files, _BLOCK_SCHEMA)
-    return blocks.repartition("raw_file", "first_row").mapInArrow(split_blocks, RECORD_SCHEMA)
+def refusals(checked: DataFrame) -> DataFrame:
+    """(raw_file, status) of the files that are meant as exports but cannot be loaded."""
+    return checked.where(_is_refused()).select("raw_file", "status")
+
+
+def report_refusals(scan: RawScan, table: PartedTable, run_id: str | None = None) -> None:
+    """Publish the name and status of every refused file, if there are any."""
+    if scan.refused_count:
+        named = refusals(scan.files).withColumn("run_id", F.lit(run_id).cast("string"))
+        table.report(named, "refused raw files")
+
+
+def _is_refused() -> Column:
+    return ~F.col("status").isin("ok", "ignored")
+
+
+def _sources(files: DataFrame) -> list[Column]:
+    """The leading arguments of `_decode`."""
+    types = {"raw_file": "string", "file_bytes": "binary", "path": "string", "previous_md5": "string"}
+    return [
+        F.col(name) if name in files.columns else F.lit(None).cast(kind).alias(name)
+        for name, kind in types.items()
+    ]
+
+
+def _in_even_tasks(files: DataFrame) -> DataFrame:
+    """A listing is tiny, so Spark has to be told how much work its files are."""
+    work = files.agg(total(F.col("size_bytes") + _OPENING_BYTES)).first()[0]
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, work // _TASK_BYTES), "raw_file")
+
+
+class _Digesting:
+    """Reads a file, digesting the very bytes that it hands out."""
+
+    def __init__(self, file_bytes: bytes | None, path: str | None):
+        self._md5 = hashlib.md5()
+        self._stream: BinaryIO = io.BytesIO(file_bytes)
+        if file_bytes is None and path is not None:
+            filesystem, inner = reach_from_task(path)
+            self._stream = filesystem.open_input_stream(inner, compression=None, buffer_size=1 << 20)
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        self._md5.update(data)
+        return data
+
+    def digest(self) -> str:
+        """That of the whole file, whose rest is read for it."""
+        deque(iter(partial(self.read, 1 << 20), b""), maxlen=0)
+        return self._md5.hexdigest()
+
+    def close(self) -> None:
+        self._stream.close()
+
+
+def _decode(
+    raw_file: str,
+    file_bytes: bytes | None,
+    path: str | None,
+    previous_md5: str | None,
+    separator: str,
+    with_text: bool,
+) -> Iterator[dict]:
+    """The rows of `_DECODED` for one file."""
+    verdict = {"raw_file": raw_file, "previous_md5": previous_md5, "status": "ok"}
+    if not raw_file.endswith(SUFFIX):
+        yield verdict | {"status": "ignored"}
+        return
+    if previous_md5:
+        with closing(_Digesting(file_bytes, path)) as file:
+            if file.digest() == previous_md5:
+                yield verdict | {"md5": previous_md5}
+                return
+    with closing(_Digesting(file_bytes, path)) as file:
+        try:
+            for block in export_format.cut(file, separator, with_text=with_text):
+                if block.record_count:
+                    yield {"raw_file": raw_file, "column_names": block.header, **block._asdict()}
+            count = block.first_row - 1 + block.record_count
+            verdict |= {"column_names": block.header, "record_count": count}
+        except export_format.Refused as refusal:
+            verdict["status"] = str(refusal)
+        except OverflowError as error:
+            raise OverflowError(f"{raw_file}: {error}") from None
+        yield verdict | {"md5": file.digest()}
 
 
 def _rows(*columns: pa.Array) -> Iterator[list]:
@@ -188,44 +255,63 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     return (row for batch in batches for row in _rows(*batch.columns))
 
 
-def _records_of(raw_file: str, block: export_format.Block, separator: str) -> pa.RecordBatch:
-    columns = export_format.split_fields(block.text, block.header, separator)
+def _split_blocks(separator: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_records_of(*block, separator) for block in _rows_of(batches))
+
+
+def _records_of(
+    raw_file: str, header: list[str], first_row: int, text: bytes, separator: str
+) -> pa.RecordBatch:
+    columns = export_format.split_fields(text, header, separator)
     required = {name: columns.pop(name) for name in RECORD_FIELDS}
-    extra_values = zip(*(extra.to_pylist() for extra in columns.values()))
-    extras = [list(zip(columns, row)) for row in extra_values] or [None] * block.record_count
+    count = len(required["id"])
     return pa.record_batch(
         {
-            "raw_file": pa.repeat(raw_file, block.record_count),
-            "row_seq": pa.array(range(block.first_row, block.first_row + block.record_count)),
+            "raw_file": pa.repeat(raw_file, count),
+            "row_seq": np.arange(first_row, first_row + count),
             **required,
-            "extras": pa.array(extras, pa.map_(pa.string(), pa.string())),
+            "extras": _as_maps(columns, count),
         }
     )
 
 
-def scan_folder(spark: SparkSession, folder: str, *, separator: str = SEPARATOR) -> RawScan:
-    """Read every good export of a folder. Refused files are logged and give no records."""
-    files = list_files(spark, folder)
-    checked = store(check_files(files, separator=separator)).frame
-    warn_of_refusals(checked)
-    accepted = restrict(files, checked.where(F.col("status") == "ok"), "raw_file")
-    return RawScan(checked, read_records(accepted, separator=separator))
+def _as_maps(columns: dict[str, pa.Array], count: int) -> pa.Array:
+    """Each row of the columns as a map by column name; null if there are no columns."""
+    if not columns:
+        return pa.nulls(count, pa.map_(pa.string(), pa.string()))
+    row, column = np.divmod(np.arange(count * len(columns)), len(columns))
+    values = pa.concat_arrays(list(columns.values())).take(column * count + row)
+    offsets = np.arange(count + 1) * len(columns)
+    return pa.MapArray.from_arrays(offsets, pa.array(list(columns)).take(column), values)
 
 
 def extra_column_names(checked: DataFrame) -> list[str]:
     """Every column beyond the required ones that any good file has."""
+
+    @F.arrow_udf("array<string>")
+    def unique_names(headers: pa.Array) -> pa.Array:
+        return pa.array(map(export_format.unique_names, headers.to_pylist()), headers.type)
+
     headers = checked.where(F.isnotnull("column_names")).select("column_names").distinct()
-    names = set()
-    for (header,) in collect_at_most(headers, _MAX_HEADERS, "different headers"):
-        names.update(export_format.unique_names(header))
-    return sorted(names - set(RECORD_FIELDS))
+    return sorted(_distinct_names(headers, unique_names("column_names")) - set(RECORD_FIELDS))
+
+
+def _distinct_names(rows: DataFrame, names: Column) -> set[str]:
+    distinct = rows.select(F.explode(names)).distinct()
+    return {name for (name,) in collect_at_most(distinct, _MAX_COLUMNS, "different column names")}
 
 
-def widen_extras(records: DataFrame, names: list[str]) -> DataFrame:
-    """Give extra columns their own place. Each is null exactly where a record's file lacks it.
+def widen_extras(records: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Give extra columns their own place, by default all that the records have.
 
-    Spark's column names ignore case, so a name that clashes with an earlier one gets underscores.
+    The records may be raw, or come from bronze, silver or the quarantine. A column is null exactly
+    where a record's file lacks it. Spark's column names ignore case, so a name that clashes with an
+    earlier one gets underscores.
     """
+    if dict(records.dtypes)["extras"] == "string":
+        records = records.withColumn("extras", F.from_json("extras", "map<string,string>"))
+    if names is None:
+        names = sorted(_distinct_names(records, F.map_keys("extras")))
     taken = {"", *(column.lower() for column in records.columns)}
     widened = []
     for name in dict.fromkeys(names):

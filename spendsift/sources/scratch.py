@@ -6,6 +6,9 @@ may be broadcast.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from threading import Lock
 from typing import Any
@@ -24,6 +27,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 # The folder that this process made for itself in each shared folder.
 _roots: dict[str, str] = {}
 _roots_lock = Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,20 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach. It is removed when the application ends."""
-    return f"{_scratch_root(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    root = _step_folder.get() or _scratch_root(spark, _shared_folder(spark))
+    return f"{root}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the block as soon as the block ends."""
+    root = _scratch_root(spark, _shared_folder(spark))
+    with FileSystem(spark, root).passing_folder(root) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def _shared_folder(spark: SparkSession) -> str:

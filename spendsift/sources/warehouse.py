@@ -4,11 +4,13 @@
     silver/                    each load's judged records by outcome; `outcome=kept` is silver
     quarantine/, run_log/      each load's rejected records and batch metrics, as CSV
     manifest/                  the files and digests that each load took in
-    withdrawals/               the files whose earlier rows each load replaced or withdrew
+    withdrawals/               the files whose earlier rows each load replaced
+    retired_files/             the data files of silver that each withdrawal wrote anew
     commits/                   one marker per load that finished
-    refused_files/             the broken files that each run found
-    gold/, enriched_gold/, taxonomy_map/, taxonomies/, reports/, dashboard/    published versions
-    model_cache/, model_replies/, audit_replies/, induction_replies/           model traffic
+    refused_files/, taxonomy_problems/                     what each run could not use
+    gold/, enriched_gold/, taxonomy_map/, taxonomies/      published versions
+    reports/, taxonomy_reports/, dashboard/                published reports
+    model_cache/, model_replies/, audit_replies/, induction_replies/    model traffic
 
 A load writes one part to several tables, all under one name, and then a single commit marker.
 Readers only see committed loads, so a load that stops anywhere has had no effect. No stored file is
@@ -16,8 +18,9 @@ ever changed or deleted; `obsolete_folders` lists what a retention job may remov
 only one writer at a time.
 """
 
+from contextvars import Context
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from time import monotonic
 from uuid import uuid4
 
@@ -25,11 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.columns import CLASSIFICATION_SCHEMA, SILVER_COLUMNS
+from spendsift.operators.changes import WITHDRAWN
 from spendsift.operators.dedup import CROSS, HISTORY, KEPT
 from spendsift.operators.joins import lookup
 from spendsift.operators.ranking import last_per_key
 from spendsift.sources.model_cache import ModelCache
-from spendsift.sources.parts import BASE_TAG, PartedTable, part_number, since_last_base
+from spendsift.sources.parts import BASE_TAG, PartedTable, part_name, part_number, since_last_base
 from spendsift.sources.raw_files import RECORD_SCHEMA
 from spendsift.sources.scratch import Stored, store
 from spendsift.sources.tables import SCHEMAS
@@ -58,12 +62,85 @@ _GOLD = (
 )
 
 
+class Snapshot:
+    """The loads that were committed at one moment, and what they hold. Each table is listed once."""
+
+    def __init__(self, warehouse: "Warehouse"):
+        self._warehouse = warehouse
+        self._live_parts: dict[PartedTable, list[str]] = {}
+        self.commits = warehouse.commits.parts()
+
+    def has_committed(self, tag: str) -> bool:
+        return any(part.endswith(tag) for part in self.commits)
+
+    def live_parts(self, table: PartedTable) -> list[str]:
+        """The committed parts of a table that loads write to. Compaction only affects silver."""
+        if table not in self._live_parts:
+            warehouse, loads = self._warehouse, self.commits
+            if table in (warehouse.silver, warehouse.withdrawals, warehouse.retired_files):
+                loads = since_last_base(loads)
+            self._live_parts[table] = sorted(set(table.parts()) & set(loads))
+        return self._live_parts[table]
+
+    def read(self, table: PartedTable) -> DataFrame:
+        return table.read(self.live_parts(table))
+
+    def has_silver(self) -> bool:
+        return bool(self.live_parts(self._warehouse.silver))
+
+    @cached_property
+    def retired_files(self) -> set[str]:
+        """The silver files that no longer count: some of those that any scan lists anyway."""
+        table = self._warehouse.retired_files
+        return {row.file for row in self.read(table).collect()} if self.live_parts(table) else set()
+
+    @cached_property
+    def silver_paths(self) -> list[str]:
+        """The live parts of silver; of a part that has retired files, its other files."""
+        silver = self._warehouse.silver
+        thinned = {file.partition("/")[0] for file in self.retired_files}
+        files = {file for part in thinned for file in silver.data_files(part)}
+        return sorted((set(self.live_parts(silver)) - thinned) | (files - self.retired_files))
+
+    def silver_bytes(self) -> int:
+        """The stored size of the records that were kept."""
+        kept = f"/outcome={KEPT}"
+        paths = (path if "/" in path else path + kept for path in self.silver_paths)
+        return self._warehouse.silver.size_bytes([path for path in paths if kept in path])
+
+    def read_silver(self) -> DataFrame:
+        """Silver, one row per fingerprint; empty before the first load."""
+        return self.read_judged(KEPT).select(*SILVER_COLUMNS, "extras", "load_no", "readmitted")
+
+    def read_duplicates(self) -> DataFrame:
+        """The records that lost to a copy in another batch, and stand by to replace it."""
+        return self.read_judged(HISTORY, CROSS)
+
+    def read_judged(self, *outcomes: str) -> DataFrame:
+        """The records with these outcomes, of the current version of each file."""
+        warehouse = self._warehouse
+        records = warehouse.silver.read(self.silver_paths).where(F.col("outcome").isin(*outcomes))
+        withdrawals = tuple(self.live_parts(warehouse.withdrawals))
+        if not withdrawals:
+            return records
+        starts = _first_current_loads(warehouse.withdrawals, withdrawals)
+        records = lookup(records, starts, ["raw_file"], salt_by=["row_seq"])
+        is_current = F.col("load_no") >= F.coalesce("current_from", F.lit(0))
+        return records.where(is_current).drop("current_from")
+
+    def read_loaded_files(self) -> DataFrame:
+        """The manifest row of each file's current version. A withdrawn file has none."""
+        latest = last_per_key(self.read(self._warehouse.manifest), ["raw_file"], ["load_no"])
+        return latest.where(F.col("strategy") != WITHDRAWN)
+
+
 @dataclass(frozen=True)
 class Load:
-    """One attempt at changing silver. `part` names what it writes to each table."""
+    """One attempt at changing the silver of `base`. `part` names what it writes to each table."""
 
     part: str
     run_id: str
+    base: Snapshot
     started: float = field(default_factory=monotonic)
 
     @property
@@ -91,8 +168,10 @@ class Warehouse:
         self.run_log = table("run_log", SCHEMAS["run_log"], file_format="csv")
         self.manifest = table("manifest", _MANIFEST)
         self.withdrawals = table("withdrawals", "raw_file string, load_no int")
+        self.retired_files = table("retired_files", "file string")
         self.commits = table("commits")
         self.refused_files = table("refused_files", "run_id string, raw_file string, status string")
+        self.taxonomy_problems = table("taxonomy_problems")
         self.gold = table("gold", _GOLD)
         self.enriched_gold = table("enriched_gold", f"{_GOLD}, origin string")
         self.taxonomy_map = table(
@@ -100,6 +179,7 @@ class Warehouse:
         )
         self.taxonomies = table("taxonomies", "body string", file_format="text")
         self.reports = table("reports", file_format="json")
+        self.taxonomy_reports = table("taxonomy_reports")
         self.dashboard = table("dashboard")
         self.model_replies = table("model_replies")
         self.audit_replies = table("audit_replies")
@@ -108,7 +188,9 @@ class Warehouse:
 
     def begin_load(self, run_id: str | None = None, *, tag: str = "") -> Load:
         """Start the next load. A `tag` lets `has_committed` recognise the same work again."""
-        return Load(self.commits.next_part() + tag, run_id or str(uuid4()))
+        base = Snapshot(self)
+        number = max(map(part_number, base.commits), default=0) + 1
+        return Load(part_name(number) + tag, run_id or str(uuid4()), base)
 
     def commit(self, load: Load) -> None:
         """Make all that the load wrote visible at once."""
@@ -116,57 +198,29 @@ class Warehouse:
             raise RuntimeError("Another load was committed meanwhile; run this one again.")
         self.commits.finish(load.part)
 
-    def has_committed(self, tag: str) -> bool:
-        return any(part.endswith(tag) for part in self.commits.parts())
-
-    def live_parts(self, table: PartedTable, commits: list[str] | None = None) -> list[str]:
-        """The committed parts of a table that loads write to. Compaction only affects silver."""
-        loads = self.commits.parts() if commits is None else commits
-        if table in (self.silver, self.withdrawals):
-            loads = since_last_base(loads)
-        return sorted(set(table.parts()) & set(loads))
-
     def has_silver(self) -> bool:
-        return bool(self.live_parts(self.silver))
+        return Snapshot(self).has_silver()
 
     def read_silver(self) -> DataFrame:
         """Current silver, one row per fingerprint; empty before the first load."""
-        kept = self._current_records(KEPT)
-        return kept.select(*SILVER_COLUMNS, "extras", "load_no", "readmitted")
-
-    def read_duplicates(self) -> DataFrame:
-        """Current records that lost to a copy in another batch, and stand by to replace it."""
-        return self._current_records(HISTORY, CROSS)
+        return Snapshot(self).read_silver()
 
     def compact_silver(self) -> None:
         """Rewrite what is current as one part, in files of a good size.
 
-        Every earlier part, and with it every withdrawn row, becomes an obsolete folder.
+        Every earlier part, and with it every replaced row, becomes an obsolete folder.
         """
         load = self.begin_load(tag=BASE_TAG)
-        self.silver.write(self._current_records(KEPT, HISTORY, CROSS).hint("rebalance"), load.part)
+        self.silver.write(load.base.read_judged(KEPT, HISTORY, CROSS).hint("rebalance"), load.part)
         self.commit(load)
 
-    def _current_records(self, *outcomes: str) -> DataFrame:
-        # One listing serves both tables, in case a load commits in between.
-        commits = self.commits.parts()
-        records = self.silver.read(self.live_parts(self.silver, commits))
-        records = records.where(F.col("outcome").isin(*outcomes))
-        withdrawals = tuple(self.live_parts(self.withdrawals, commits))
-        if not withdrawals:
-            return records
-        starts = _first_current_loads(self.withdrawals, withdrawals)
-        records = lookup(records, starts, ["raw_file"], salt_by=["row_hash"])
-        is_current = F.col("load_no") >= F.coalesce("current_from", F.lit(0))
-        return records.where(is_current).drop("current_from")
-
     def read_manifest(self) -> DataFrame:
-        """One row per load of a file."""
-        return self._read(self.manifest)
+        """One row per load or withdrawal of a file."""
+        return Snapshot(self).read(self.manifest)
 
     def read_loaded_files(self) -> DataFrame:
         """The manifest row of each file's current version."""
-        return last_per_key(self.read_manifest(), ["raw_file"], ["load_no"])
+        return Snapshot(self).read_loaded_files()
 
     def read_bronze(self) -> DataFrame:
         """The raw records of each file's current version."""
@@ -175,39 +229,39 @@ class Warehouse:
 
     def read_quarantine(self) -> DataFrame:
         """The rejected records of all loads. CSV cannot tell null from empty; both read empty."""
-        return self._read(self.quarantine).fillna("")
+        return Snapshot(self).read(self.quarantine).fillna("")
 
     def read_run_log(self) -> DataFrame:
         """One row per batch of each load."""
-        return self._read(self.run_log)
+        return Snapshot(self).read(self.run_log)
 
     def taxonomy_path(self) -> str:
         """Where the taxonomy that was induced last is stored."""
         return f"{self.taxonomies.path}/{self.taxonomies.latest_part()}"
 
-    def _read(self, table: PartedTable) -> DataFrame:
-        return table.read(self.live_parts(table))
-
     def obsolete_folders(self) -> list[str]:
-        """Folders that no new reader needs: failed attempts and superseded versions.
+        """What no new reader needs: failed attempts, superseded versions and retired silver files.
 
         Ask while no job is writing, since work in progress looks like a failed attempt.
         """
         loaded = (self.silver, self.quarantine, self.run_log, self.manifest, self.withdrawals)
+        now = Snapshot(self)
         published = (self.gold, self.enriched_gold, self.taxonomy_map, self.dashboard)
         needed = {
             self.bronze: self.bronze.parts(),
             self.bronze_batches: self.bronze.parts(),
             self.model_cache.table: self.model_cache.live_parts(),
-            **{table: self.live_parts(table) for table in loaded},
+            **{table: now.live_parts(table) for table in (*loaded, self.retired_files)},
             **{table: table.parts()[-1:] for table in published},
         }
-        return [path for table, parts in needed.items() for path in table.folders_except(parts)]
+        folders = [path for table, parts in needed.items() for path in table.folders_except(parts)]
+        return folders + [f"{self.silver.path}/{file}" for file in sorted(now.retired_files)]
 
 
 # Parts never change, and one job reads silver several times.
 @lru_cache(maxsize=8)
 def _first_current_loads(withdrawals: PartedTable, parts: tuple[str, ...]) -> Stored:
-    """For each file that was ever withdrawn, the load from which its rows count."""
+    """For each file that was ever replaced, the load from which its rows count."""
     by_file = withdrawals.read(parts).groupBy("raw_file")
-    return store(by_file.agg(F.max("load_no").alias("current_from")))
+    # In a context of its own, the table outlives the scratch tables of the step that asks first.
+    return Context().run(store, by_file.agg(F.max("load_no").alias("current_from")))

@@ -7,6 +7,7 @@ from spendsift.operators.batches import label_batches
 from spendsift.plans.concurrency import together
 from spendsift.plans.settings import LoadSettings
 from spendsift.plans.silver import write_quarantine, write_run_log, write_silver
+from spendsift.sources.scratch import released_afterwards
 from spendsift.sources.warehouse import Warehouse
 from spendsift.streaming.core import Trigger, start
 
@@ -31,16 +32,17 @@ def start_ingest(
         # another stream or of a checkpoint that was discarded.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         tag = f"-{query_id}-{batch_id}"
-        if warehouse.has_committed(tag):
-            return
         load = warehouse.begin_load(tag=tag)
-        labelled = label_batches(batch, batch_rows=settings.batch_rows)
-        judged = write_silver(warehouse, load, labelled, settings)
-        together(
-            warehouse.spark,
-            lambda: write_quarantine(warehouse, load, judged),
-            lambda: write_run_log(warehouse, load, judged),
-        )
+        if load.base.has_committed(tag):
+            return
+        with released_afterwards(warehouse.spark):
+            labelled = label_batches(batch, batch_rows=settings.batch_rows)
+            judged = write_silver(warehouse, load, labelled, settings)
+            together(
+                warehouse.spark,
+                lambda: write_quarantine(warehouse, load, judged),
+                lambda: write_run_log(warehouse, load, judged),
+            )
         warehouse.commit(load)
 
     return start(records, f"{warehouse.root}/checkpoints/{name}", ingest, trigger)

@@ -1,9 +1,12 @@
 import json
 import random
+from dataclasses import replace
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from spendsift.columns import GOLD_COLUMNS, GOLD_ORDER, RECORD_FIELDS
 from spendsift.plans import publish, silver
@@ -12,8 +15,9 @@ from spendsift.plans.full_run import run_etl
 from spendsift.plans.load import load_folder, load_records
 from spendsift.plans.settings import LoadSettings
 from spendsift.reports import storage
+from spendsift.sources import export_format, raw_files
 from spendsift.sources.taxonomy import Rule
-from spendsift.sources.warehouse import Warehouse
+from spendsift.sources.warehouse import Snapshot, Warehouse
 from tests import brute_force
 from tests.builders import export, random_texts, records, taxonomy, tuples, words
 
@@ -66,6 +70,8 @@ def test_one_file_through_every_layer(spark, warehouse, raw):
         (4, "missing_id", '{"unite":"kg"}'),
         (5, "missing_id, null_designation, null_panel", '{"unite":"kg"}'),
     ]
+    for layer in (stored, warehouse.read_quarantine()):
+        assert set(tuples(raw_files.widen_extras(layer), "unite")) == {("kg",)}
     assert tuples(warehouse.read_run_log().drop("duration_s")) == [
         ("first", "a.csv.gz", first, 5, 3, 2, 40.0, 1, 0, 2),
         ("first", "a.csv.gz", second, 3, 3, 0, 0.0, 1, 1, 1),
@@ -113,6 +119,37 @@ def test_a_series_of_deliveries(spark, warehouse, raw, either_size):
     assert len(warehouse.bronze.parts()) == 2
 
 
+def test_a_file_resent_without_bytes_is_refused_and_keeps_its_rows(warehouse, raw):
+    for content in (export(LINES), b""):
+        (raw / "a.csv.gz").write_bytes(content)
+        load_folder(warehouse, str(raw), SETTINGS)
+    assert tuples(warehouse.refused_files.latest().drop("run_id")) == [("a.csv.gz", "unreadable")]
+    assert warehouse.read_silver().count() == 3
+
+
+def test_only_changed_files_are_decompressed_and_each_once(
+    warehouse, raw, tmp_path, no_broadcasts, written_plans, monkeypatch
+):
+    for n in range(3000):
+        (raw / f"{n}.csv.gz").write_bytes(export([(n, "Toner", "old")]))
+    load_folder(warehouse, str(raw), SETTINGS)
+    for n in range(300):
+        (raw / f"{n}.csv.gz").write_bytes(export([(n, "Toner", "new")]))
+
+    cut, notes = export_format.cut, tmp_path / "notes"
+    notes.mkdir()
+
+    def noted_cut(*args, **options):
+        (notes / uuid4().hex).touch()
+        return cut(*args, **options)
+
+    monkeypatch.setattr(export_format, "cut", noted_cut)
+    assert load_folder(warehouse, str(raw), SETTINGS).counts["SKIP"] == 2700
+    assert len(list(notes.iterdir())) == 300
+    assert warehouse.read_silver().where("designation = 'new'").count() == 300
+    assert not any("binaryFile" in plan for plan in written_plans)
+
+
 class Stop(Exception):
     pass
 
@@ -149,6 +186,32 @@ def test_a_load_can_be_stopped_at_every_write(spark, warehouse, monkeypatch):
     assert obsolete and not any(folder in path for folder in obsolete for path in in_use)
 
 
+def test_a_stop_within_a_large_delivery_keeps_its_committed_files(warehouse, raw, monkeypatch):
+    for name in "abc":
+        (raw / f"{name}.csv.gz").write_bytes(export([*LINES, (name, "Toner", "x")]))
+    settings = replace(SETTINGS, rows_per_commit=9)
+    doomed = Warehouse(warehouse.spark, warehouse.root)
+    monkeypatch.setattr(
+        doomed, "commit", lambda load: stop() if load.number == 3 else warehouse.commit(load)
+    )
+    with pytest.raises(Stop):
+        load_folder(doomed, str(raw), settings)
+
+    plan = load_folder(warehouse, str(raw), settings)
+    assert list(strategies(plan).values()) == ["SKIP", "SKIP", "INCREMENTAL"]
+    counts = [row[1:] for row in tuples(storage.rows_per_file(warehouse))]
+    assert counts == [(9, 2, 4, 2, 1), (9, 2, 1, 2, 1), (9, 2, 1, 2, 1)]
+
+
+def test_committing_in_groups_does_not_change_who_gets_a_freed_row(spark, warehouse):
+    one, two, other = ([(n, "Toner", "x")] for n in "123")
+    load_records(warehouse, records(spark, {"c": one + two, "z": one}), SETTINGS)
+    delivery = records(spark, {"a": two, "c": other, "m": one})
+    load_records(warehouse, delivery, replace(SETTINGS, rows_per_commit=1))
+    assert tuples(warehouse.read_silver(), "id", "raw_file") == [("1", "m"), ("2", "a"), ("3", "c")]
+    assert len(warehouse.commits.parts()) == 3
+
+
 def test_a_table_is_recognised_by_its_content(spark, warehouse):
     load_records(warehouse, records(spark, {"a": LINES, "b": [("1", None, "x")]}), SETTINGS)
     again = records(spark, {"a": LINES, "b": [("1", "x", None)]}).repartition(3)
@@ -182,6 +245,35 @@ def test_appending_and_withdrawing_twice_is_the_same_as_once(spark, warehouse):
         assert tuples(warehouse.read_silver(), "raw_file", "designation") == [("b", "Jaune")]
 
 
+def test_a_withdrawal_rewrites_only_the_data_files_that_it_must(spark, warehouse):
+    def data_files() -> set[str]:
+        return set(warehouse.silver.read(Snapshot(warehouse).silver_paths).inputFiles())
+
+    large = [(f"b{n}", "Toner", f"texte {n}") for n in range(500)]
+    load_records(warehouse, records(spark, {"a": LINES[:3]}), SETTINGS)
+    of_first_load = data_files()
+    delivery = records(spark, {"b": large, "c": LINES[3:]})
+    load_records(warehouse, delivery, SETTINGS)
+    before, size_before = data_files(), Snapshot(warehouse).silver_bytes()
+    staying = tuples(warehouse.read_silver().where("raw_file <> 'b'"))
+
+    silver.withdraw_files(warehouse, records(spark, {"b": large}))
+    after = data_files()
+    assert tuples(warehouse.read_silver()) == staying
+    assert not any("b" in pq.read_table(path)["raw_file"].to_pylist() for path in after)
+    assert of_first_load | {path for path in before if "=kept" not in path} <= after
+    assert {Path(path).name for path in warehouse.obsolete_folders()} == {
+        Path(path).name for path in before - after
+    }
+    assert Snapshot(warehouse).silver_bytes() < size_before
+
+    assert strategies(load_records(warehouse, delivery, SETTINGS)) == {"b": "INCREMENTAL", "c": "SKIP"}
+    assert warehouse.read_silver().count() == len(staying) + len(large)
+    silver.withdraw_files(warehouse, records(spark, {"b": large}), keep_out=True)
+    assert not load_records(warehouse, delivery, SETTINGS).has_work
+    assert tuples(warehouse.read_silver()) == staying
+
+
 def test_compaction_keeps_silver_and_its_standby_duplicates(spark, warehouse):
     load_records(
         warehouse, records(spark, {"a": LINES[:2], "b": LINES[5:], "c": LINES[2:]}), SETTINGS
@@ -247,6 +339,16 @@ def test_gold_is_filtered_sorted_and_reclassified(spark, warehouse, fixed_partit
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_an_export_is_plain_parquet_and_overwrites_nothing(spark, warehouse, tmp_path):
+    silver.append_to_silver(warehouse, records(spark, {"a": LINES}), SETTINGS)
+    publish.publish_gold(warehouse, [])
+    current, path = publish.publish_gold(warehouse, SETTINGS.rules), str(tmp_path / "export")
+    publish.export_table(warehouse, "gold", path)
+    assert tuples(spark.read.parquet(path)) == tuples(current)
+    with pytest.raises(AnalysisException, match="already exists"):
+        publish.export_table(warehouse, "gold", path)
+
+
 def test_jobs_fail_without_the_layer_that_they_read(warehouse):
     with pytest.raises(FileNotFoundError):
         publish.publish_gold(warehouse, [])
@@ -259,21 +361,23 @@ def report_document(warehouse) -> dict:
     return json.loads(path.read_text())
 
 
-def test_the_quality_report(spark, warehouse, raw):
+def test_the_quality_report(spark, warehouse, raw, written_plans):
     publish.publish_quality_report(warehouse)
     empty = report_document(warehouse)
-    assert (empty["silver"], empty["gold"], empty["chunks"]) == ({"exists": False},) * 2 + ([],)
+    assert empty["silver"] == empty["gold"] == {"exists": False} and empty["chunks"]["count"] == 0
 
     (raw / "a.csv.gz").write_bytes(export(LINES))
     run_etl(warehouse, str(raw), taxonomy(spark), batch_rows=5)
     report = report_document(warehouse)
-    assert [chunk["total_rows"] for chunk in report["chunks"]] == [5, 3]
+    assert tuples(spark.read.json(report["chunks"]["folder"]), "total_rows") == [(3,), (5,)]
     assert report["run_summary"]["rejection_rate_pct"] == 25.0
     assert (report["silver"]["total_rows"], report["silver"]["chunks_seen"]) == (3, 2)
     assert (report["gold"]["total_rows"], report["gold"]["columns"]) == (2, list(GOLD_COLUMNS))
     assert report["silver"]["size_mb"] > 0 and report["gold"]["size_mb"] > 0
 
-    publish.publish_quality_report(warehouse, max_log_bytes=1)
-    split = report_document(warehouse)
-    assert (split["chunks"], split["run_summary"]) == ([], report["run_summary"])
-    assert spark.read.json(split["chunks_folder"]).count() == 2
+    silver.import_run_log(warehouse, spark.range(200_000).selectExpr("md5(string(id)) AS run_id"))
+    publish.publish_quality_report(warehouse)
+    large = report_document(warehouse)
+    assert (list(large), list(large["chunks"])) == (list(report), list(report["chunks"]))
+    assert large["chunks"]["count"] == spark.read.text(large["chunks"]["folder"]).count() == 200_002
+    assert not any("collect_list" in plan for plan in written_plans)

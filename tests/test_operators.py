@@ -102,11 +102,6 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed_facts, how):
     assert tuples(salted) == tuples(plain)
 
 
-@pytest.mark.parametrize("wanted", [0, 3, 1500])
-def test_restricting_to_few_or_many_keys(spark, wanted):
-    assert joins.restrict(spark.range(2000), spark.range(wanted), "id").count() == wanted
-
-
 @pytest.mark.parametrize("count", [0, 1, 5000])
 def test_numbering_runs_across_ranges(spark, fixed_partitions, count):
     rows = spark.range(count).withColumn("weight", F.col("id") * 7919 % 5)

@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 from datetime import UTC, datetime
+from itertools import permutations
 
 import pyarrow as pa
 import pytest
@@ -106,16 +107,27 @@ def test_an_empty_folder(spark, tmp_path):
     assert raw_files.scan_folder(spark, str(tmp_path)).records.count() == 0
 
 
-def test_values_survive_and_refused_files_are_named(spark, tmp_path, caplog):
+def test_values_survive_and_refused_files_are_named(spark, warehouse, tmp_path, caplog):
     rows = [("007", "NA", 'a;"b"\r\nc\\'), ("", " NULL ", "ورق " * 100_000)]
     rows += [(str(n), "p", "d") for n in range(12_000)]
     name = "é 1+1 100%[x].csv.gz"
     (tmp_path / name).write_bytes(export(rows))
     (tmp_path / "bad.csv.gz").write_bytes(export(rows, ["id", "libelle", "designation"]))
     (tmp_path / "notes.txt").write_text("not an export")
-    scan = raw_files.scan_folder(spark, str(tmp_path))
+    (tmp_path / "cut.csv.gz").write_bytes(export(rows * 3)[:-9])
+    empty = [f"empty-{n:03d}.csv.gz" for n in range(148)]
+    for other in empty:
+        (tmp_path / other).touch()
+
+    refused = warehouse.refused_files
+    scan = raw_files.scan_folder(spark, str(tmp_path), refused_files=refused)
     assert tuples(scan.records.drop("extras")) == [(name, n, *row) for n, row in enumerate(rows, 1)]
-    assert caplog.messages == ["Refused raw file bad.csv.gz: missing_columns"]
+    assert tuples(refused.latest(), "raw_file", "status") == [
+        ("bad.csv.gz", "missing_columns"),
+        *((other, "unreadable") for other in ("cut.csv.gz", *empty)),
+    ]
+    location = f"{refused.path}/{refused.latest_part()}"
+    assert caplog.messages == [f"150 refused raw files are listed in {location}"]
 
 
 def test_columns_are_aligned_by_name(spark, tmp_path):
@@ -131,17 +143,41 @@ def test_columns_are_aligned_by_name(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("max_inline_bytes", [0, 1 << 20])
-def test_large_files_are_streamed_with_the_same_result(spark, tmp_path, max_inline_bytes):
+def test_a_streamed_file_gives_what_its_bytes_give(spark, tmp_path):
     content = export([("1", "a", "b")])
     (tmp_path / "a b%é.csv.gz").write_bytes(content)
-    files = raw_files.list_files(spark, str(tmp_path), max_inline_bytes=max_inline_bytes)
-    assert tuples(raw_files.check_files(files), "md5", "size_bytes", "record_count") == [
-        (hashlib.md5(content).hexdigest(), len(content), 1)
-    ]
-    assert tuples(raw_files.read_records(files)) == [("a b%é.csv.gz", 1, "1", "a", "b", None)]
+    listed = raw_files.list_files(spark, str(tmp_path))
+    assert tuples(raw_files.check_files(listed), "size_bytes", "record_count") == [(len(content), 1)]
+    for files in (listed, as_table(spark, {"a b%é.csv.gz": content})):
+        scan = raw_files.scan_files(files)
+        assert tuples(scan.files, "md5", "record_count") == [(hashlib.md5(content).hexdigest(), 1)]
+        assert tuples(scan.records) == [("a b%é.csv.gz", 1, "1", "a", "b", None)]
+
+
+@pytest.mark.parametrize("separator", [",", "¦"])
+def test_another_separator(spark, separator):
+    text = 'id,panel,designation\n1,a;b,"c,æ"'.replace(",", separator)
+    records = raw_files.read_records(as_table(spark, {"a.csv.gz": packed(text)}), separator=separator)
+    assert tuples(records, "panel", "designation") == [("a;b", f"c{separator}æ")]
+
+
+@pytest.mark.parametrize(("ending", "status"), [('"\n2', "ok"), ("", "malformed"), ('";', "malformed")])
+def test_a_verdict_does_not_depend_on_the_length_of_a_record(spark, ending, status):
+    content = packed(f'{HEADER}1;a;"') + packed("x" * (1 << 20) + '"";\n') * 140 + packed(ending)
+    checked = raw_files.check_files(as_table(spark, {"a.csv.gz": content}))
+    assert tuples(checked, "status", "record_count") == [(status, 2 if status == "ok" else None)]
+
+
+def test_a_record_that_cannot_be_stored_fails_instead_of_being_called_malformed(monkeypatch):
+    monkeypatch.setattr(export_format, "_MAX_BLOCK_BYTES", 100)
+    unclosed = f'{HEADER}1;a;b\n2;a;"' + "x" * 500
+    with pytest.raises(OverflowError, match="Record 2 is too long"):
+        list(export_format.cut(io.BytesIO(packed(unclosed + '"')), ";", 10))
+    with pytest.raises(export_format.Refused, match="malformed"):
+        list(export_format.cut(io.BytesIO(packed(unclosed)), ";", 10))
 
 
-def test_another_separator(spark):
-    files = as_table(spark, {"a.csv.gz": packed("id,panel,designation\n1,a;b,c")})
-    assert tuples(raw_files.read_records(files, separator=","), "panel") == [("a;b",)]
+def test_any_number_of_column_orders_is_accepted(spark):
+    headers = [(["id", *order],) for order in permutations("abcdefgh")]
+    checked = literal_table(spark, headers, "column_names array<string>")
+    assert raw_files.extra_column_names(checked) == list("abcdefgh")

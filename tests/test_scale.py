@@ -87,14 +87,26 @@ def test_a_hot_line_does_not_fill_one_task(skewed, fixed_partitions):
     assert judged.where(F.col("outcome") == dedup.KEPT).count() == 20_001
 
 
-def test_spark_does_not_merge_the_copies_of_a_hot_line_again(skewed, capsys):
-    copies, batches, tasks = 10_000, 300, 8
-    judged = dedup.judge_records(skewed, batch_rows=100, hot_id_rows=100)
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_line_repeated_in_many_small_files_fills_no_task(
+    spark, is_stored, either_size, written_plans
+):
+    line_id = F.when(F.col("id") % 4 == 0, 0).otherwise(F.col("id")).cast("string")
+    rows = spark.range(200_000).select(
+        F.format_string("%05d", F.expr("id div 4")).alias("raw_file"),
+        (F.col("id") % 4 + 1).alias("row_seq"),
+        line_id.alias("id"),
+        F.lit("x").alias("designation"),
+    )
+    history = validate(rows.limit(1)) if is_stored else None
+    judged = dedup.judge_records(rows, history, hot_id_rows=1_000)
     placed = scratch.store(judged.withColumn("task", F.spark_partition_id())).frame
-    per_task = placed.where(F.col("id") == "0").groupBy("task").count()
-    # One task also gets the first copy of every batch.
-    assert per_task.agg(F.max("count")).first()[0] < 1.1 * copies / tasks + batches
-    assert plan_of(judged, capsys).count(") Exchange") == 3
+
+    copies = placed.where(F.col("id") == "0")
+    expected = {dedup.HISTORY: 50_000} if is_stored else {dedup.KEPT: 1, dedup.CROSS: 49_999}
+    assert dict(copies.groupBy("outcome").count().collect()) == expected
+    assert max(count for _, count in copies.groupBy("task").count().collect()) < 1.1 * 50_000 / 8
+    assert not re.search(r"hashpartitioning\(row_hash#\d+, \d", written_plans[-1])
 
 
 def test_a_hot_panel_is_sorted_by_several_tasks(skewed, fixed_partitions):

@@ -1,5 +1,7 @@
 import json
 from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendsift.columns import UNCLASSIFIED
 from spendsift.plans.settings import LoadSettings
+from spendsift.sources.scratch import scratch_folder
 from spendsift.sources.small import literal_table
 from spendsift.sources.tables import SCHEMAS
 from spendsift.sources.taxonomy import Rule
@@ -58,6 +61,23 @@ class Arrivals:
         self.resume()
 
 
+def test_a_long_stream_leaves_no_scratch_tables_behind(spark, warehouse, tmp_path, monkeypatch):
+    rows = [(f"file {n}", 1, str(n % 4), "Sel", "fin") for n in range(6)]
+    table = literal_table(spark, rows, SCHEMAS["purchase_lines"])
+    table.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
+    scratch_root, commit, tables = Path(urlsplit(scratch_folder(spark, "x")).path).parent, warehouse.commit, []
+
+    def count_and_commit(load):
+        tables.append(len(list(scratch_root.iterdir())))
+        commit(load)
+
+    monkeypatch.setattr(warehouse, "commit", count_and_commit)
+    stream = read_arrivals(spark, str(tmp_path / "in"), table.schema, bytes_per_batch=1)
+    start_ingest(stream, warehouse, SETTINGS).awaitTermination()
+    assert tables == tables[:1] * len(rows)
+    assert warehouse.read_silver().count() == 4
+
+
 def test_ingest_stores_each_line_and_each_reject_once(spark, warehouse, tmp_path):
     arrivals = Arrivals(
         spark, tmp_path / "in", "purchase_lines", lambda s: start_ingest(s, warehouse, SETTINGS)
