@@ -9,10 +9,12 @@ windows around it, which are compared word for word, and overlapping windows are
 Everything is a built-in function, and no document is shuffled to be searched.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.functions.basic import let
+from spendsift.functions.basic import let, once
 from spendsift.llm.frames import ascii_lower, attach, document_key, or_empty
 from spendsift.operators.joins import lookup
 from spendsift.sources.scratch import store
@@ -20,7 +22,7 @@ from spendsift.sources.scratch import store
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 # ASCII letters and digits, and every character beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 
 def find_contamination(
@@ -66,21 +68,52 @@ def find_contamination(
     return attach(docs.withColumn("n_words", n_words), key, findings, results)
 
 
+def winnow(texts: DataFrame, widths: Sequence[int], gram_words: int) -> DataFrame:
+    """Each `fingerprint` of the rows (`key`, `text`), for windows of each `width` in words.
+
+    It comes with the `start` of the first window that selects it, and with the words of all windows
+    that can, as `context`. So a hit is extended without going back to its document.
+    """
+    words, hashes, width, grams, start = map(F.col, ("words", "hashes", "width", "grams", "start"))
+
+    def scheme(size: int) -> Column:
+        gram = min(gram_words, size)
+        return F.struct(
+            F.lit(size).alias("width"),
+            F.lit(size - gram + 1).alias("grams"),
+            _gram_hashes(words, gram).alias("hashes"),
+        )
+
+    def smallest(first: Column) -> Column:
+        return F.array_min(F.slice(hashes, first + 1, grams))
+
+    # The window before selected another hash, or an equal one that has now dropped out.
+    before = smallest(start - 1)
+    is_new = (start == 0) | (before != smallest(start)) | (before == hashes[start - 1])
+    # A row per window, rather than a lambda, puts this in generated code, where the rows of a text
+    # share its arrays.
+    return (
+        texts.select("key", once(_words(F.col("text"))).alias("words"))
+        .select("*", F.inline(F.array(*map(scheme, widths))))
+        .where(F.size(words) >= width)
+        .withColumn("start", F.explode(_starts(words, width)))
+        .where(is_new)
+        .withColumn("context", F.slice(words, start + 1, width + grams - 1))
+        .select("key", smallest(start).alias("fingerprint"), "width", "start", "context")
+    )
+
+
 def _occurrences(texts: DataFrame, items: DataFrame, window_words: int, gram: int) -> DataFrame:
     """One row per occurrence of a window: the text's `key`, `start`, `width` and `item_ids`."""
     windows = store(_item_windows(items, window_words, gram), widths=F.collect_set("width"))
     # The guarantee holds per width, so short items have the documents winnowed at theirs too.
     widths = sorted(windows.metrics["widths"]) or [window_words]
-
-    def at_all_widths(words: Column) -> Column:
-        return F.concat(*(_winnow(words, width, min(gram, width)) for width in widths))
-
-    fingerprints = texts.select("key", F.inline(let(_words(F.col("text")), at_all_widths)))
+    fingerprints = winnow(texts, widths, gram)
     # Joining distinct values keeps a phrase that many items share from multiplying the hits.
     wanted = windows.frame.select("fingerprint").distinct()
     hits = lookup(fingerprints, wanted, ["fingerprint"], "left_semi", salt_by=["key", "start"])
 
-    around = let(F.split("context", " "), lambda words: _windows(words, F.col("width")))
+    around = _windows(F.col("context"), F.col("width"))
     extended = hits.select("key", "start", F.posexplode(around).alias("shift", "window"))
     extended = extended.select("key", (F.col("start") + F.col("shift")).alias("start"), "window")
     known = windows.select("window", "width", "item_ids")
@@ -95,7 +128,7 @@ def _item_windows(items: DataFrame, window_words: int, gram: int) -> DataFrame:
         return F.when(width > 0, _windows(words, width))
 
     def fingerprint(words: Column) -> Column:
-        return F.array_min(_gram_hashes(words, F.least(F.size(words), F.lit(gram))))
+        return F.array_min(_gram_hashes(words, gram))
 
     words = F.split("window", " ")
     return (
@@ -106,40 +139,6 @@ def _item_windows(items: DataFrame, window_words: int, gram: int) -> DataFrame:
     )
 
 
-def _winnow(words: Column, width: int, gram: int) -> Column:
-    """The fingerprints of a text for windows of `width` words.
-
-    Each comes with the `start` of the first window that selects it, and with the words of all
-    windows that can, as `context`. So a hit is extended without going back to its document.
-    """
-    grams = width - gram + 1
-
-    def selected(hashes: Column, minima: Column) -> Column:
-        def is_new(start: Column) -> Column:
-            previous = minima[start - 1]
-            return (start == 0) | (previous != minima[start]) | (previous == hashes[start - 1])
-
-        def entry(start: Column) -> Column:
-            return F.struct(
-                minima[start].alias("fingerprint"),
-                start.alias("start"),
-                F.lit(width).alias("width"),
-                F.concat_ws(" ", F.slice(words, start + 1, width + grams - 1)).alias("context"),
-            )
-
-        return F.transform(F.filter(_starts(words, width), is_new), entry)
-
-    def from_hashes(hashes: Column) -> Column:
-        minima = F.transform(
-            _starts(words, width), lambda start: F.array_min(F.slice(hashes, start + 1, grams))
-        )
-        return let(minima, lambda minima: selected(hashes, minima))
-
-    return F.when(F.size(words) < width, F.array()).otherwise(
-        let(_gram_hashes(words, gram), from_hashes)
-    )
-
-
 def _per_document(occurrences: DataFrame) -> DataFrame:
     """Each contaminated document's `key`, with its `n_hit`, `spans` and `item_ids` as `finding`."""
     found = occurrences.groupBy("key").agg(
@@ -165,20 +164,26 @@ def _words(text: Column) -> Column:
 
 
 def _starts(words: Column, width: Column | int) -> Column:
-    """The positions, from 0, at which `width` words start. There must be that many."""
-    return F.sequence(F.lit(0), F.size(words) - width)
+    """The positions, from 0, at which `width` words start; only 0 if there are fewer."""
+    return F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
 
 
 def _windows(words: Column, width: Column) -> Column:
-    return F.transform(
-        _starts(words, width), lambda start: F.concat_ws(" ", F.slice(words, start + 1, width))
-    )
+    def window(start: Column) -> Column:
+        positions = F.sequence(start, start + width - 1)
+        return F.concat_ws(" ", F.transform(positions, lambda position: words[position]))
 
+    return F.transform(_starts(words, width), window)
 
-def _gram_hashes(words: Column, gram: Column | int) -> Column:
-    return F.transform(
-        _starts(words, gram), lambda start: F.xxhash64(F.slice(words, start + 1, gram))
-    )
+
+def _gram_hashes(words: Column, gram: int) -> Column:
+    """The hash of every `gram` consecutive words, or of all words if there are fewer."""
+
+    # Within a lambda, `slice` would copy the whole array for every position.
+    def gram_hash(start: Column) -> Column:
+        return F.xxhash64(*(F.get(words, start + shift) for shift in range(gram)))
+
+    return F.transform(_starts(words, gram), gram_hash)
 
 
 def _sorted_union(arrays: Column) -> Column:
