@@ -32,6 +32,7 @@ from spendsift.llm.batches import slabs
 from spendsift.llm.frames import or_empty
 from spendsift.operators.joins import lookup
 from spendsift.sources.filesystem import FileSystem, literal_path, reach_from_task
+from spendsift.sources.raw_files import list_files
 from spendsift.sources.scratch import store
 
 SUFFIX, INDEX_SUFFIX = ".warc.gz", ".idx"
@@ -108,10 +109,9 @@ def normalize_archives(spark: SparkSession, source: str, target: str, *, level:
     JSON line of `INDEX_SCHEMA` per record. Returns each `archive` with its `n_records`, or with the
     `error` for which it was left out whole: a damaged archive affects no other.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
-    paths = store(listing.load(literal_path(source)).select("path"))
+    paths = list_files(spark, source).select("path").where(F.col("path").endswith(SUFFIX))
     normalize = partial(_normalize_all, _claim_folder(spark, target), level)
-    one_per_task = paths.frame.repartitionByRange(max(paths.rows, 1), "path")
+    one_per_task = paths.repartitionByRange(max(paths.count(), 1), "path")
     return store(one_per_task.mapInArrow(normalize, from_arrow_schema(_REPORT))).frame
 
 
@@ -246,6 +246,8 @@ def _normalize(source: str, target: str, level: int) -> int:
             }
             index.write(json.dumps(entry).encode() + b"\n")
             offset, n_records = offset + length, n_records + 1
+        if not n_records:
+            raise warc_format.MalformedArchive("the file holds no record")
     return n_records
 
 
