@@ -29,6 +29,8 @@ MAX_FEATURES = 20_000
 _SHORTEST, _LONGEST = 3, 8
 # The G statistic that an n-gram unrelated to the labels exceeds about once in 10,000 times.
 _MIN_EVIDENCE = 15.0
+# The best n-grams are used whatever their evidence, since few examples cannot give much.
+_MIN_FEATURES = 200
 _PSEUDO_COUNT = 10.0
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _FILTER_BITS = 20
@@ -62,7 +64,7 @@ def fit_toxicity(
 
     Labels that are null, are neither 0 nor 1, or belong to no document are ignored. Copies of a text
     are one example, which is toxic if any of its labels says so. With no examples every text
-    scores 0.5, and with only one class, about that class's label.
+    scores 0.1, and with only one class, about that class's label.
     """
     label = F.col(label_column).cast("int")
     labels = labels.where(label.isin(0, 1)).groupBy(F.col(id_column).alias("id"))
@@ -127,9 +129,11 @@ def log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray
         return F.col(name) / share[name] + _PSEUDO_COUNT
 
     evidence = surprise("toxic") + surprise("clean")
-    telling = counts.frame.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "gram")
-    ratio = F.log(smoothed("toxic") / smoothed("clean")).alias("ratio")
-    table = telling.limit(max_features).select("gram", ratio).toArrow().sort_by("gram")
+    ratio = F.log(smoothed("toxic") / smoothed("clean"))
+    rated = counts.frame.select("gram", evidence.alias("evidence"), ratio.alias("ratio"))
+    best = rated.orderBy(F.desc("evidence"), "gram").limit(max_features).toArrow()
+    telling = np.count_nonzero(best["evidence"].to_numpy() >= _MIN_EVIDENCE)
+    table = best.slice(0, max(telling, _MIN_FEATURES)).sort_by("gram")
     return table["gram"].to_numpy().astype(np.uint32), table["ratio"].to_numpy()
 
 
@@ -140,8 +144,8 @@ def _fit(
     lists, labels = examples["features"].combine_chunks(), examples["label"].to_numpy()
     features = lists.flatten().to_numpy()
     rows = np.repeat(np.arange(len(labels)), lists.value_lengths().to_numpy())
-    # One made-up empty text per class keeps the bias finite when a class has no examples.
-    importance, labels = np.r_[class_weights[labels], 0.5, 0.5], np.r_[labels, 0, 1]
+    # A made-up empty text, one tenth toxic, keeps the bias finite when a class has no examples.
+    importance, labels = np.r_[class_weights[labels], 0.9, 0.1], np.r_[labels, 0, 1]
 
     def objective(unknowns: np.ndarray) -> tuple[float, np.ndarray]:
         bias, weights = unknowns[0], unknowns[1:]
