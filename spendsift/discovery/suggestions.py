@@ -2,10 +2,10 @@
 
 This is an exact set-similarity join by prefix filtering, after Xiao, Wang, Lin and Yu, "Efficient
 similarity joins for near duplicate detection" (WWW 2008), with the pairwise signatures of Wang et
-al., "Local similarity search for unstructured text" (SIGMOD 2016). Every panel's trigrams are sorted
-from rare to common and dealt into a few classes. Two similar panels share so many that two of one
-class must be among the first few of both. The join key is such a pair together with both panels'
-bands of size, so little is paired that cannot match, and no match is missed.
+al., "Local similarity search for unstructured text" (SIGMOD 2016). Every panel's trigrams are
+sorted from rare to common and dealt into a few classes. Two similar panels share so many that two
+of one class must be among the first few of both. The join key is such a pair together with both
+panels' bands of size, so little is paired that cannot match, and no match is missed.
 """
 
 from collections.abc import Sequence

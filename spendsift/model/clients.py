@@ -31,9 +31,9 @@ class Model(Protocol):
 class BatchedModel:
     """Calls `generate(prompts)` on the executors, for one response to each of up to `batch_size`.
 
-    At most `concurrency` calls are under way, and a task waits on up to `calls_per_task` of them. An
-    exception becomes rows without a response, so one timeout does not fail the job. Calls are side
-    effects: the operators store the replies before they use them.
+    At most `concurrency` calls are under way, and a task waits on up to `calls_per_task` of them.
+    An exception becomes rows without a response, so one timeout does not fail the job. Calls are
+    side effects: the operators store the replies before they use them.
     """
 
     name: str

@@ -70,7 +70,8 @@ def _judge_by_id(rows: DataFrame) -> DataFrame:
 def _judge_by_first_position(rows: DataFrame, rows_per_shard: int) -> DataFrame:
     """Compare each record with the others of its batch, and with its fingerprint's first position.
 
-    That position is an aggregate, which is combined before the shuffle, however many files there are.
+    That position is an aggregate, which is combined before the shuffle, however many files there
+    are.
     """
     # Copies compress so well that Spark, going by bytes, would merge them into one task again.
     spark = rows.sparkSession

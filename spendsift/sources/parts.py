@@ -125,7 +125,7 @@ class PartedTable:
     def read(
         self, parts: Sequence[str] | None = None, schema: StructType | None = None
     ) -> DataFrame:
-        """The rows of the given parts, or of files in them; by default of all. None give no rows."""
+        """The rows of the given parts or files in them, by default of all parts; maybe no rows."""
         parts = self.parts() if parts is None else parts
         if not parts:
             return self._empty()
@@ -133,7 +133,7 @@ class PartedTable:
         if self._schema or schema:
             reader = reader.schema(self._schema or schema)
         if self._partition_by:
-            # Each part is the root of its own partition folders, also when only some files are read.
+            # Each part is the root of its partition folders, also when only some files are read.
             reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
         return reader.load([literal_path(f"{self.path}/{part}") for part in parts])
 

@@ -38,7 +38,9 @@ RECORD_SCHEMA = (
     "raw_file string, row_seq bigint, id string, panel string, designation string,"
     " extras map<string,string>"
 )
-_VERDICT = {"status": pa.string(), "column_names": pa.list_(pa.string()), "record_count": pa.int64()}
+_VERDICT = {
+    "status": pa.string(), "column_names": pa.list_(pa.string()), "record_count": pa.int64()
+}
 _FILE = {"raw_file": pa.string(), "md5": pa.string(), "previous_md5": pa.string(), **_VERDICT}
 # A row is a block of a file, or the file's verdict, which comes last and alone has a status.
 _DECODED = pa.schema({**_FILE, "first_row": pa.int64(), "text": pa.binary()})
@@ -135,7 +137,9 @@ def scan_files(files: DataFrame, *, separator: str = SEPARATOR) -> RawScan:
     blocks = decoded.frame.where(F.isnull("status"))
     if refused_count := decoded.metrics["refused"]:
         # A file may turn out to be broken after some of its blocks were stored.
-        blocks = lookup(blocks, refusals(verdicts), ["raw_file"], "left_anti", salt_by=["first_row"])
+        blocks = lookup(
+            blocks, refusals(verdicts), ["raw_file"], "left_anti", salt_by=["first_row"]
+        )
     blocks = blocks.select("raw_file", "column_names", "first_row", "text")
     return RawScan(verdicts, refused_count, spread(blocks, decoded.size_bytes), separator)
 
@@ -176,7 +180,9 @@ def _is_refused() -> Column:
 
 def _sources(files: DataFrame) -> list[Column]:
     """The leading arguments of `_decode`."""
-    types = {"raw_file": "string", "file_bytes": "binary", "path": "string", "previous_md5": "string"}
+    types = {
+        "raw_file": "string", "file_bytes": "binary", "path": "string", "previous_md5": "string"
+    }
     return [
         F.col(name) if name in files.columns else F.lit(None).cast(kind).alias(name)
         for name, kind in types.items()
@@ -198,7 +204,9 @@ class _Digesting:
         self._stream: BinaryIO = io.BytesIO(file_bytes)
         if file_bytes is None and path is not None:
             filesystem, inner = reach_from_task(path)
-            self._stream = filesystem.open_input_stream(inner, compression=None, buffer_size=1 << 20)
+            self._stream = filesystem.open_input_stream(
+                inner, compression=None, buffer_size=1 << 20
+            )
 
     def read(self, size: int) -> bytes:
         data = self._stream.read(size)

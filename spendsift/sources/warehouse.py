@@ -63,7 +63,7 @@ _GOLD = (
 
 
 class Snapshot:
-    """The loads that were committed at one moment, and what they hold. Each table is listed once."""
+    """The loads committed at one moment, and what they hold. Each table is listed once."""
 
     def __init__(self, warehouse: "Warehouse"):
         self._warehouse = warehouse

@@ -66,7 +66,9 @@ def test_few_pairs_meet_on_the_join_key(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(4, 9))) for _ in range(150)]
     texts = literal_table(
-        spark, [(n, " ".join(rng.sample(words, 3))) for n in range(2000)], "panel_id long, text string"
+        spark, [
+            (n, " ".join(rng.sample(words, 3))) for n in range(2000)
+        ], "panel_id long, text string"
     )
     panels = texts.withColumn("trigrams", suggestions.trigrams(F.col("text")))
     sides = panels.where("panel_id < 1000"), panels.where("panel_id >= 1000")
@@ -155,9 +157,12 @@ def test_a_misfiled_panel_is_flagged(described_gold):
 
 
 def test_one_row_panels_and_domains_without_evidence_are_flagged_too(spark, described_gold):
-    misfiled = [Rule(1, "jante", "J", "Cuisine"), Rule(2, "cale", "C", "Inventé"), Rule(3, "feu", "F", "Seul")]
+    misfiled = [Rule(1, "jante", "J", "Cuisine"), Rule(2, "cale", "C", "Inventé")]
+    misfiled += [Rule(3, "feu", "F", "Seul")]
     lines = [line for panel in ("jante", "cale", "feu") for line in described(panel, "Mobilité", 1)]
-    enriched = described_gold.union(gold(spark, lines, misfiled)).withColumn("origin", F.lit("rule"))
+    enriched = described_gold.union(
+        gold(spark, lines, misfiled)
+    ).withColumn("origin", F.lit("rule"))
     flagged = learning.implausible_panels(enriched, [*VOCABULARY, "Seul"]).where("row_count = 1")
     assert tuples(flagged, "panel_clean", "predicted_l1", "reason") == [
         ("cale", "Mobilité", "unknown_domain"),

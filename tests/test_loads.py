@@ -267,7 +267,8 @@ def test_a_withdrawal_rewrites_only_the_data_files_that_it_must(spark, warehouse
     }
     assert Snapshot(warehouse).silver_bytes() < size_before
 
-    assert strategies(load_records(warehouse, delivery, SETTINGS)) == {"b": "INCREMENTAL", "c": "SKIP"}
+    plan = load_records(warehouse, delivery, SETTINGS)
+    assert strategies(plan) == {"b": "INCREMENTAL", "c": "SKIP"}
     assert warehouse.read_silver().count() == len(staying) + len(large)
     silver.withdraw_files(warehouse, records(spark, {"b": large}), keep_out=True)
     assert not load_records(warehouse, delivery, SETTINGS).has_work

@@ -147,7 +147,8 @@ def test_a_streamed_file_gives_what_its_bytes_give(spark, tmp_path):
     content = export([("1", "a", "b")])
     (tmp_path / "a b%é.csv.gz").write_bytes(content)
     listed = raw_files.list_files(spark, str(tmp_path))
-    assert tuples(raw_files.check_files(listed), "size_bytes", "record_count") == [(len(content), 1)]
+    checked = raw_files.check_files(listed)
+    assert tuples(checked, "size_bytes", "record_count") == [(len(content), 1)]
     for files in (listed, as_table(spark, {"a b%é.csv.gz": content})):
         scan = raw_files.scan_files(files)
         assert tuples(scan.files, "md5", "record_count") == [(hashlib.md5(content).hexdigest(), 1)]
@@ -157,11 +158,15 @@ def test_a_streamed_file_gives_what_its_bytes_give(spark, tmp_path):
 @pytest.mark.parametrize("separator", [",", "¦"])
 def test_another_separator(spark, separator):
     text = 'id,panel,designation\n1,a;b,"c,æ"'.replace(",", separator)
-    records = raw_files.read_records(as_table(spark, {"a.csv.gz": packed(text)}), separator=separator)
+    records = raw_files.read_records(
+        as_table(spark, {"a.csv.gz": packed(text)}), separator=separator
+    )
     assert tuples(records, "panel", "designation") == [("a;b", f"c{separator}æ")]
 
 
-@pytest.mark.parametrize(("ending", "status"), [('"\n2', "ok"), ("", "malformed"), ('";', "malformed")])
+@pytest.mark.parametrize(
+    ("ending", "status"), [('"\n2', "ok"), ("", "malformed"), ('";', "malformed")]
+)
 def test_a_verdict_does_not_depend_on_the_length_of_a_record(spark, ending, status):
     content = packed(f'{HEADER}1;a;"') + packed("x" * (1 << 20) + '"";\n') * 140 + packed(ending)
     checked = raw_files.check_files(as_table(spark, {"a.csv.gz": content}))

@@ -65,7 +65,8 @@ def test_a_long_stream_leaves_no_scratch_tables_behind(spark, warehouse, tmp_pat
     rows = [(f"file {n}", 1, str(n % 4), "Sel", "fin") for n in range(6)]
     table = literal_table(spark, rows, SCHEMAS["purchase_lines"])
     table.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
-    scratch_root, commit, tables = Path(urlsplit(scratch_folder(spark, "x")).path).parent, warehouse.commit, []
+    scratch_root = Path(urlsplit(scratch_folder(spark, "x")).path).parent
+    commit, tables = warehouse.commit, []
 
     def count_and_commit(load):
         tables.append(len(list(scratch_root.iterdir())))
