@@ -40,18 +40,18 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the smallest id. Wordless texts are one group."""
+    """Keep the row with the smallest id of each SimHash group. Wordless texts are one group."""
     return drop_near_duplicates(docs.select(*DOCUMENT))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the rows with ten consecutive words of a benchmark item, or all of a shorter one."""
     searched = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return searched.where(~F.col("contaminated")).select(*DOCUMENT)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed `token_ids`, none for a null text, with checksums of them and their decoding."""
+    """Each row's packed `token_ids`, none for null, with checksums of them and their decoding."""
     tokenized = round_trip(docs, standard_tokenizer(), packed=True)
     return tokenized.select("doc_id", "lang", "source", "n_tokens", "token_ids", *token_digests())
 
