@@ -38,17 +38,25 @@ def with_computed(
 
     @F.arrow_udf(result_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             for rows in slabs(batch, slab_bytes):
                 columns = zip(compute(batch[rows]), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            release_memory()
 
     result = unused_name(frame, "computed")
     added = {name: F.col(result)[name] for name in result_type.names}
     return frame.withColumn(result, once(computed(source))).withColumns(added).drop(result)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slabs(values: pa.Array, size: int = SLAB_BYTES) -> Iterator[slice]:
     """Runs of consecutive texts or lists with about `size` bytes or items. Values stay whole."""
     is_list = pa.types.is_list(values.type)

@@ -20,7 +20,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.llm.batches import offsets_of, slabs, valid_text, with_computed
+from spendsift.llm.batches import offsets_of, release_memory, slabs, valid_text, with_computed
 from spendsift.llm.pair_index import BOUNDARY, MergeTable, apply_merges
 
 # The text that shares one pair index. Larger slabs repeat fewer words, but need more memory.
@@ -240,6 +240,7 @@ def _schema(packed: bool) -> str:
 
 def _encoded(tokenizer: Tokenizer, packed: bool, decoded: bool, texts: pa.Array) -> list:
     ids = tokenizer.encode(texts)
+    release_memory()
     columns = [ids, ids.value_lengths()]
     if packed:
         columns[0] = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]

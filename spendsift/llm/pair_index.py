@@ -17,6 +17,7 @@ from spendsift.llm.batches import is_first
 BOUNDARY = -1
 _ABSORBED = -2
 _NO_RANK = -1
+_PAIRS_PER_STEP = 1 << 17
 
 
 class MergeTable:
@@ -58,7 +59,8 @@ class _PairIndex:
         self.rank_at = np.full(len(symbols), _NO_RANK, np.int32)
         self.occurrences: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._file(positions[:-1])
+        for some in np.array_split(positions[:-1], 1 + len(symbols) // _PAIRS_PER_STEP):
+            self._file(some)
 
     def merge(self, rank: int) -> None:
         at = np.concatenate(self.occurrences.pop(rank))
