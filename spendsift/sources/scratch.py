@@ -8,7 +8,7 @@ may be broadcast.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 from dataclasses import dataclass, replace
 from threading import Lock
 from typing import Any
@@ -91,8 +91,13 @@ def store(frame: DataFrame, **metrics: Column) -> Stored:
     return Stored.of(spark.read.schema(frame.schema).parquet(literal_path(path)), observation)
 
 
+def store_lasting(frame: DataFrame, **metrics: Column) -> Stored:
+    """`store` a table that stays until the application ends, even within `released_afterwards`."""
+    return Context().run(store, frame, **metrics)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach. It is removed when the application ends."""
+    """A new path that every executor can reach. It goes at the latest with the application."""
     root = _step_folder.get() or _scratch_root(spark, _shared_folder(spark))
     return f"{root}/{label}-{uuid4().hex}"
 

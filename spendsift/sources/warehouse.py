@@ -18,7 +18,6 @@ ever changed or deleted; `obsolete_folders` lists what a retention job may remov
 only one writer at a time.
 """
 
-from contextvars import Context
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from time import monotonic
@@ -35,7 +34,7 @@ from spendsift.operators.ranking import last_per_key
 from spendsift.sources.model_cache import ModelCache
 from spendsift.sources.parts import BASE_TAG, PartedTable, part_name, part_number, since_last_base
 from spendsift.sources.raw_files import RECORD_SCHEMA
-from spendsift.sources.scratch import Stored, store
+from spendsift.sources.scratch import Stored, store_lasting
 from spendsift.sources.tables import SCHEMAS
 
 _BRONZE = f"{RECORD_SCHEMA}, md5 string, chunk string"
@@ -263,5 +262,4 @@ class Warehouse:
 def _first_current_loads(withdrawals: PartedTable, parts: tuple[str, ...]) -> Stored:
     """For each file that was ever replaced, the load from which its rows count."""
     by_file = withdrawals.read(parts).groupBy("raw_file")
-    # In a context of its own, the table outlives the scratch tables of the step that asks first.
-    return Context().run(store, by_file.agg(F.max("load_no").alias("current_from")))
+    return store_lasting(by_file.agg(F.max("load_no").alias("current_from")))
