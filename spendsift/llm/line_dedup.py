@@ -56,11 +56,12 @@ def drop_shared_lines(
 
 
 def _hashed_lines(docs: DataFrame, id_column: str, text_column: str, min_chars: int) -> DataFrame:
-    lines = F.split(or_empty(text_column), "\n")
-    stripped = F.transform(lines, lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    stripped = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     key = document_key(id_column, text_column).alias("key")
+    # In the same step as the explosion, the key would hash the whole text again for every line.
     return (
-        docs.select(key, F.posexplode(stripped).alias("position", "line"))
+        docs.select(key, or_empty(text_column).alias("text"))
+        .select("key", F.posexplode(stripped).alias("position", "line"))
         .where(F.length("line") >= min_chars)
         .withColumn("line", ascii_lower(F.col("line")))
         .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _LINE_HASH})
