@@ -76,8 +76,9 @@ def fit_toxicity(
     )
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     drawn = texts.join(F.broadcast(clean.union(toxic)), "id").withColumn("text", valid_text("text"))
-    examples = drawn.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    examples = store(examples.groupBy("text").agg(F.max("label").alias("label"))).frame
+    examples = drawn.groupBy("text").agg(F.max("label").alias("label"))
+    # The sample is small in bytes but heavy in n-grams, so it gets a file per core.
+    examples = store(examples.repartition(docs.sparkSession.sparkContext.defaultParallelism)).frame
 
     grams, ratios = log_count_ratios(examples, max_features)
     compute = partial(_feature_lists, _Vocabulary(grams))
