@@ -10,6 +10,7 @@ survives those levels, and finding the subtries is a shuffle. A subtrie that is
 in a huge corpus or around a family of near copies, is split in the same way by its remaining bits.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
@@ -22,7 +23,7 @@ from spendsift.llm.batches import is_first
 from spendsift.operators.components import merge_roots
 from spendsift.operators.joins import lookup
 from spendsift.sources.scratch import store
-from spendsift.sources.small import collect_at_most, literal_table
+from spendsift.sources.small import collect_at_most
 
 MAX_LEAVES = 8_192
 _PAIRS_PER_STEP = 1 << 16
@@ -63,16 +64,17 @@ def subtrie_leaves(fingerprints: DataFrame, budget: int, max_leaves: int) -> Dat
 
 def _split(leaves: DataFrame, masks: list[int], blocks: int) -> DataFrame:
     """Copy each leaf once per block of the bits outside its mask, and add that block to the mask."""
-    extensions = []
-    for mask in masks:
-        # The value of each bit in a signed long.
-        free = [bit for bit in (*(1 << n for n in range(63)), -(1 << 63)) if not mask & bit]
-        extensions += [(mask, mask | sum(free[block::blocks])) for block in range(blocks)]
-    longer = literal_table(leaves.sparkSession, extensions, "mask long, longer long")
-    return leaves.join(F.broadcast(longer), "mask").select(
-        F.col("longer").alias("mask"),
-        F.col("fingerprint").bitwiseAND(F.col("longer")).alias("prefix"),
-        "fingerprint",
+    # The value of each bit in a signed long.
+    bits = [*(1 << n for n in range(63)), -(1 << 63)]
+    free = ([bit for bit in bits if not mask & bit] for mask in masks)
+    parts = [[sum(unused[block::blocks]) for block in range(blocks)] for unused in free]
+    parts_of = F.map_from_arrays(
+        F.from_json(F.lit(json.dumps(masks)), "array<long>"),
+        F.from_json(F.lit(json.dumps(parts)), "array<array<long>>"),
+    )
+    mask = F.col("mask").bitwiseOR(F.col("block"))
+    return leaves.withColumn("block", F.explode(parts_of[F.col("mask")])).select(
+        mask.alias("mask"), F.col("fingerprint").bitwiseAND(mask).alias("prefix"), "fingerprint"
     )
 
 
