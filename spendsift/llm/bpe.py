@@ -24,7 +24,7 @@ from spendsift.llm.batches import offsets_of, release_memory, slabs, valid_text,
 from spendsift.llm.pair_index import BOUNDARY, MergeTable, apply_merges
 
 # The text that shares one pair index. Larger slabs repeat fewer words, but need more memory.
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 8 << 20
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _CUT_PROBE = "It's a  test.\n\nOne, two   3rd 45 Été.com,\n 東京 \N{COMBINING ACUTE ACCENT}x"
@@ -93,6 +93,7 @@ class Tokenizer:
         self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         self._read_symbols(ids, model["end_of_word_suffix"] or "", added)
         self._read_spellings(ids | {token["content"]: token["id"] for token in added}, spec["decoder"])
+        self._read_plain_letters()
 
         probe = " ".join([_CUT_PROBE, *(f"a{token}. \n\n{token}" for token in self._stand_ins)])
         chunks, _ = _chunks(pa.array([probe]))
@@ -110,7 +111,7 @@ class Tokenizer:
         chunks = chunks.dictionary_encode()
         words_per_chunk = self._words_per_chunk(chunks.dictionary)
         words = words_per_chunk.flatten().dictionary_encode()
-        per_word = self._merged(words.dictionary.to_pylist())
+        per_word = self._merged(_strings(words.dictionary))
         per_chunk = _concatenated(per_word.take(words.indices), words_per_chunk.offsets)
         return _concatenated(per_chunk.take(chunks.indices), first_chunks)
 
@@ -152,6 +153,20 @@ class Tokenizer:
         self._has_spelling = np.array([spelling is not None for spelling in spellings])
         self._separator = b"" if decoder else b" "
 
+    def _read_plain_letters(self) -> None:
+        """Learn what becomes of each letter from Latin to Arabic, and of a space before a word.
+
+        Most chunks are just that, and a table is ten times faster than the normaliser and the
+        pre-tokeniser. It is used only if they treat a word of all these letters letter by letter.
+        """
+        candidates = filter(str.isalpha, map(chr, range(0x700)))
+        letters = "".join(char for char in candidates if len(self._words(f"a{char}a")) == 1)
+        self._plain = {ord(letter): "".join(self._words(letter)) for letter in letters}
+        self._plain[ord(" ")] = "".join(self._words(" a"))[:-1]
+        probes = (letters, f" {letters[::-1]}", *letters)
+        agrees = all(self._words(probe) == [probe.translate(self._plain)] for probe in probes)
+        self._plain_word = re.compile(f" ?[{letters}]+" if agrees else "(?!)")
+
     def _words(self, text: str) -> list[str]:
         words = []
         for part in self._added.split(text):
@@ -163,9 +178,13 @@ class Tokenizer:
         return words
 
     def _words_per_chunk(self, chunks: pa.Array) -> pa.ListArray:
+        def words(chunk: str) -> list[str]:
+            is_plain = self._plain_word.fullmatch(chunk)
+            return [chunk.translate(self._plain)] if is_plain else self._words(chunk)
+
         kind = pa.list_(pa.string())
-        steps = (chunks[rows].to_pylist() for rows in slabs(chunks, 1 << 12))
-        parts = [pa.array(list(map(self._words, step)), kind) for step in steps]
+        steps = (_strings(chunks[rows]) for rows in slabs(chunks, 1 << 14))
+        parts = [pa.array(list(map(words, step)), kind) for step in steps]
         return pa.chunked_array(parts, kind).combine_chunks()
 
     def _merged(self, words: list[str]) -> pa.ListArray:
@@ -229,6 +248,11 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, cuts.searchsorted(offsets)
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    """Like `to_pylist`, which takes many times longer for short texts."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def _concatenated(lists: pa.ListArray, groups: pa.Array | np.ndarray) -> pa.ListArray:
     """One list for each run of lists; `groups` has the offsets of the runs."""
     return pa.ListArray.from_arrays(lists.offsets.take(groups), lists.values)
