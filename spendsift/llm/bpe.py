@@ -64,7 +64,9 @@ def round_trip(
     return with_computed(docs, valid_text(text_column), compute, schema, INDEX_BYTES)
 
 
-def count_tokens(docs: DataFrame, tokenizer: "Tokenizer", *, text_column: str = "text") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer: "Tokenizer", *, text_column: str = "text"
+) -> DataFrame:
     """Add only the `n_tokens` of `encode`, so that the ids never leave the task."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -92,7 +94,8 @@ class Tokenizer:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         self._read_symbols(ids, model["end_of_word_suffix"] or "", added)
-        self._read_spellings(ids | {token["content"]: token["id"] for token in added}, spec["decoder"])
+        added_ids = {token["content"]: token["id"] for token in added}
+        self._read_spellings(ids | added_ids, spec["decoder"])
         self._read_plain_letters()
 
         probe = " ".join([_CUT_PROBE, *(f"a{token}. \n\n{token}" for token in self._stand_ins)])
@@ -233,7 +236,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         return np.isin(np.arange(256), list(values))[data[at]]
 
     # The UTF-8 of white space beyond ASCII starts with C2, E1, E2 or E3.
-    word_starts = (ascii_letters + digits).encode() + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+    other_starts = bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+    word_starts = (ascii_letters + digits).encode() + other_starts
     is_cut = np.zeros(len(data) + 1, bool)
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut[gaps] = holds(word_starts, gaps + 1)

@@ -47,7 +47,7 @@ def spanning_links(fingerprints: DataFrame, budget: int, max_leaves: int = MAX_L
 
 
 def subtrie_leaves(fingerprints: DataFrame, budget: int, max_leaves: int) -> DataFrame:
-    """Rows (mask, prefix, fingerprint): any two linked values share some subtrie, none too large."""
+    """Rows (mask, prefix, fingerprint). Linked values share a subtrie, and none is too large."""
     pending, masks, ready = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while True:
         leaves = _split(pending, masks, budget + 1)
@@ -63,7 +63,7 @@ def subtrie_leaves(fingerprints: DataFrame, budget: int, max_leaves: int) -> Dat
 
 
 def _split(leaves: DataFrame, masks: list[int], blocks: int) -> DataFrame:
-    """Copy each leaf once per block of the bits outside its mask, and add that block to the mask."""
+    """Copy each leaf once per block of the bits outside its mask, adding the block to the mask."""
     # The value of each bit in a signed long.
     bits = [*(1 << n for n in range(63)), -(1 << 63)]
     free = ([bit for bit in bits if not mask & bit] for mask in masks)
@@ -139,7 +139,8 @@ class _Tries:
                 stack += zip(np.array_split(a, 2), np.array_split(b, 2))
                 continue
             differing = (self.ones[a] & self.zeros[b]) | (self.zeros[a] & self.ones[b])
-            alive = np.flatnonzero((np.bitwise_count(differing) <= budget) & (groups[a] != groups[b]))
+            within_budget = np.bitwise_count(differing) <= budget
+            alive = np.flatnonzero(within_budget & (groups[a] != groups[b]))
             a, b = a[alive], b[alive]
             taller = np.where(self.height[a] < self.height[b], b, a)
             other = a + b - taller

@@ -33,7 +33,9 @@ KINDS = {
 # Words in an element's class, id or role, by what they hint at. How far to trust them is learned.
 HINTS = {
     "content": "article body content entry main post story text",
-    "menu": "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination skip toc topnav",
+    "menu": (
+        "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination skip toc topnav"
+    ),
     "header": "head header logo masthead top topbar",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
@@ -81,8 +83,8 @@ _HUGE_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 class Forest(NamedTuple):
     """The nodes of several pages in document order, so that a subtree runs from a node to `stop`.
 
-    A root has the `parent` -1. Only leaves have `texts`, `chars` and `link_chars`; `controls` counts
-    the form controls anywhere within a node.
+    A root has the `parent` -1. Only leaves have `texts`, `chars` and `link_chars`; `controls`
+    counts the form controls anywhere within a node.
     """
 
     page: np.ndarray
@@ -125,7 +127,7 @@ def parse_pages(pages: Iterable[str]) -> Forest:
 
 
 def _without_idle_nodes(forest: Forest) -> Forest:
-    """Leave out elements without text, and nameless boxes that hold all the text of their parent."""
+    """Leave out elements without text, and nameless boxes that hold all their parent's text."""
     chars = forest.below(forest.chars)
     is_shell = forest.is_a("box") & (forest.hints == 0) & (chars == chars[forest.parent])
     stays = forest.is_a("page") | ((chars > 0) & ~is_shell)
@@ -225,7 +227,9 @@ class _PageReader:
 
     def _add(self, parent: int, kind: int, hints: int, text: str = "", link_chars: int = 0) -> int:
         node, depth = len(self.nodes), 0 if parent < 0 else self.nodes[parent][_DEPTH] + 1
-        self.nodes.append([self.page, parent, depth, kind, hints, len(text), link_chars, 0, node + 1])
+        self.nodes.append(
+            [self.page, parent, depth, kind, hints, len(text), link_chars, 0, node + 1]
+        )
         self.texts.append(text)
         return node
 

@@ -1,9 +1,9 @@
 """Extracting the main text of web pages with a conditional random field on their DOM trees.
 
 Each node is in one of three states: a wrapper around the article, content, or boilerplate. Every
-parent-child edge has a potential over the two states, log-linear in the child's features. Sum-product
-message passing, up the tree and down again, gives each block of text its probability of being
-content. So a one-word paragraph is kept because of the article around it, and a long reader's
+parent-child edge has a potential over the two states, log-linear in the child's features.
+Sum-product message passing, up the tree and down again, gives each block of text its probability of
+being content. So a one-word paragraph is kept because of the article around it, and a long reader's
 comment is dropped because of the thread it hangs in.
 """
 
@@ -182,7 +182,7 @@ def _features(forest: Forest) -> np.ndarray:
 
 
 def _least_suspect_prose(forest: Forest, is_suspect: np.ndarray) -> np.ndarray:
-    """The unlinked characters of those blocks of each page that have the fewest suspect ancestors."""
+    """The unlinked characters of each page's blocks with the fewest suspect ancestors."""
     prose, suspicion = forest.chars - forest.link_chars, forest.above(is_suspect)
     least = np.full(len(prose), len(prose))
     np.minimum.at(least, forest.page[prose > 0], suspicion[prose > 0])

@@ -8,7 +8,9 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def minimize(objective: Objective, size: int, steps: int = 200, tolerance: float = 1e-6) -> np.ndarray:
+def minimize(
+    objective: Objective, size: int, steps: int = 200, tolerance: float = 1e-6
+) -> np.ndarray:
     """The `size` weights at which `objective`, which gives its value and gradient, is smallest."""
     weights = np.zeros(size)
     value, gradient = objective(weights)

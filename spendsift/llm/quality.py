@@ -45,11 +45,11 @@ _WORD = re.compile(r"[^ \t-\r]+")
 def with_signals(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
     """Add the `SIGNALS` of each whole text, and `base_failed`.
 
-    Words end at ASCII white space, and lines at `\\n`. `word_chars` counts the code points in words,
-    `n_symbols` the characters `#*$%&|<>`, and `n_capital_words` the words in upper case. Of the
-    `n_word_lines` lines that have a word, `n_dup_lines` equal an earlier line. `n_repeat_words` lie
-    in a run of three words that occurs more than once. The base rules fail a text with fewer than 50
-    words, as null and empty texts have, or with more than half of its words repeated.
+    Words end at ASCII white space, and lines at `\\n`. `word_chars` counts the code points in
+    words, `n_symbols` the characters `#*$%&|<>`, and `n_capital_words` the words in upper case. Of
+    the `n_word_lines` lines that have a word, `n_dup_lines` equal an earlier line. `n_repeat_words`
+    lie in a run of three words that occurs more than once. The base rules fail a text with fewer
+    than 50 words, as null and empty texts have, or with more than half of its words repeated.
     """
     schema = ", ".join(f"{signal} long" for signal in SIGNALS)
     measured = with_computed(docs, valid_text(text_column), _measure_all, schema)
@@ -78,9 +78,10 @@ def judge_quality(
     `max_false_rejection`, of the distinct good texts that pass the base rules. A stratum with too
     few labels to promise that gets the base rules only, and the bound 0.
 
-    Null is a stratum like any other. Labels that are null, or neither 0 nor 1, and documents without
-    an id take no part in calibration. Copies of a text count once, as good if any label says so.
-    Repeated rows get the same verdict, other columns are ignored, and either table may be empty.
+    Null is a stratum like any other. Labels that are null, or neither 0 nor 1, and documents
+    without an id take no part in calibration. Copies of a text count once, as good if any label
+    says so. Repeated rows get the same verdict, other columns are ignored, and either table may be
+    empty.
     """
     stratum = F.to_json(F.array(*(F.col(name).cast("string") for name in strata)))
     texts = docs.select(

@@ -92,7 +92,8 @@ def _with_leaders(
         or_empty(text_column).cast("binary").alias("text"),
     )
     compute = partial(_fingerprints, shingle_words)
-    rows = store(with_computed(texts, F.col("text"), compute, "fingerprint long").drop("text")).frame
+    rows = with_computed(texts, F.col("text"), compute, "fingerprint long")
+    rows = store(rows.drop("text")).frame
 
     rank = F.struct(F.col("key.id").isNull().alias("lacks_id"), "key")
     distinct = store(rows.groupBy("fingerprint").agg(F.min(rank).alias("rank"))).frame

@@ -27,7 +27,8 @@ def length_histogram(
 
     Every row counts, repeated ones too, with its whole text; a null or empty text has length 0.
     Other columns are ignored, and an empty table gives an empty histogram. The union of several
-    histograms, such as those of the shards of a corpus, is itself a valid input to `length_profile`.
+    histograms, such as those of the shards of a corpus, is itself a valid input to
+    `length_profile`.
     """
     lengths = count_tokens(docs.select(F.col(text_column).alias("text")), tokenizer)
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
@@ -44,8 +45,8 @@ def length_profile(
     - `n_docs` have exactly this length; `docs_at_least` have this length or more, and they hold
       `tokens_at_least`. `total_docs` and `total_tokens` are those of the corpus.
     - With this length as the context limit, `truncated_docs` are cut and `truncated_total` tokens
-      remain. For a limit between two rows, take the next longer row's `truncated_total` and subtract
-      its `docs_at_least` for each token of difference.
+      remain. For a limit between two rows, take the next longer row's `truncated_total` and
+      subtract its `docs_at_least` for each token of difference.
     - `quantiles` lists those that this length is: the smallest length that at least such a share
       of the documents, ties included, does not exceed.
     - `is_context_limit` marks the rows that were asked for.

@@ -60,10 +60,11 @@ def fit_toxicity(
     """Learn from the whole texts of the documents that `labels` marks as 1 (toxic) or 0.
 
     Of each class at most `max_examples_per_class` documents are drawn, and weighted back to the
-    class's share of all labels. Of their n-grams the `max_features` with the most evidence are used.
+    class's share of all labels. Of their n-grams the `max_features` with the most evidence are
+    used.
 
-    Labels that are null, are neither 0 nor 1, or belong to no document are ignored. Copies of a text
-    are one example, which is toxic if any of its labels says so. With no examples every text
+    Labels that are null, are neither 0 nor 1, or belong to no document are ignored. Copies of a
+    text are one example, which is toxic if any of its labels says so. With no examples every text
     scores 0.1, and with only one class, about that class's label.
     """
     label = F.col(label_column).cast("int")
@@ -91,7 +92,11 @@ def fit_toxicity(
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD, text_column: str = "text"
+    docs: DataFrame,
+    model: ToxicityModel,
+    *,
+    threshold: float = THRESHOLD,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add `score`, the probability that the whole text is toxic, and `predicted`, 1 or 0.
 
@@ -207,7 +212,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the lower-cased texts, with a space around every word; and whose they are."""
+    """The code points of the lower-cased texts, with spaces around words; and whose they are."""
     spaced = [f" {' '.join(text.lower().split())} " for text in texts.to_pylist()]
     chars = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
     return chars, np.repeat(np.arange(len(spaced)), list(map(len, spaced)))

@@ -1,9 +1,9 @@
 """Web archives: writing pages to them, making them splittable, and reading them in parallel.
 
-An archive that is one gzip stream can only be read from its start, by one task. `normalize_archives`
-inflates such a stream once, rewrites every record as a gzip member of its own, and writes a sidecar
-index of their offsets. After that, `read_records` can deal any selection of records to any number of
-tasks.
+An archive that is one gzip stream can only be read from its start, by one task.
+`normalize_archives` inflates such a stream once, rewrites every record as a gzip member of its own,
+and writes a sidecar index of their offsets. After that, `read_records` can deal any selection of
+records to any number of tasks.
 
 Tasks stream files through PyArrow, because Spark has no writer for them. A file is written under a
 hidden name and renamed when it is whole. Its name and bytes follow from the input alone, so a task
@@ -101,8 +101,10 @@ def write_archives(
     return store(records.mapInArrow(write, from_arrow_schema(_REPORT))).frame.drop("error")
 
 
-def normalize_archives(spark: SparkSession, source: str, target: str, *, level: int = 6) -> DataFrame:
-    """Rewrite each `*.warc.gz` of `source` into the new or empty `target`, a gzip member per record.
+def normalize_archives(
+    spark: SparkSession, source: str, target: str, *, level: int = 6
+) -> DataFrame:
+    """Rewrite each `*.warc.gz` of `source` into the new or empty `target`, a member per record.
 
     The records keep their bytes and order, however the source was cut into members, and records of
     any size are streamed. Beside each archive goes an index, named like it plus `.idx`, with one
@@ -128,18 +130,20 @@ def read_records(index: DataFrame) -> DataFrame:
 
     The `payload` is what follows the HTTP head, or the whole block of any other record; its
     `payload_bytes` and `payload_digest` (base32 SHA-1) are measured. A revisit has no payload and
-    gives the two as it states them. `page_id` and `refers_to` are those of `write_archives`, and null
-    in archives from elsewhere, whose revisits are resolved by `refers_to_record` and `record_id`.
+    gives the two as it states them. `page_id` and `refers_to` are those of `write_archives`, and
+    null in archives from elsewhere, whose revisits are resolved by `refers_to_record` and
+    `record_id`.
     """
     # An explicit number, or Spark would merge the tasks for the small size of the entries.
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
-    ordered = places.sortWithinPartitions("archive", "offset")
+    place = "archive", "offset"
+    entries = index.select(*place, "length")
+    ordered = entries.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
     return ordered.mapInArrow(_read_members, from_arrow_schema(_RECORDS))
 
 
 def _claim_folder(spark: SparkSession, folder: str) -> str:
-    """Mark a folder as this job's own, so that a rename can only ever replace the job's own file."""
+    """Mark a folder as this job's, so that a rename can only ever replace the job's own file."""
     files = FileSystem(spark, folder)
     if files.names_in(folder):
         raise FileExistsError(f"{folder} is not empty.")

@@ -1,4 +1,4 @@
-"""The bytes of WARC 1.1 records (ISO 28500): named fields, an empty line, a block, two line ends."""
+"""WARC 1.1 records (ISO 28500): named fields, an empty line, a block, two line ends."""
 
 import hashlib
 import re
@@ -46,7 +46,7 @@ def split_head(data: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def stream_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], Iterator[bytes]]]:
-    """Each record's fields, and all its bytes in pieces, which must be used before the next record."""
+    """Each record's fields, and all its bytes in pieces, to be used before the next record."""
     while line := stream.readline(len(b"WARC/1.1\r\n") + 1):
         if line.isspace():
             continue

@@ -57,7 +57,9 @@ def simhash_groups(rows: list[tuple], distance: int = 4, shingle_words: int = 4)
     ids: dict[int, list[int]] = {root: [] for root in group.values()}
     for (doc_id, _), value in zip(rows, prints):
         ids[group[value]] += [doc_id] * (doc_id is not None)
-    return [(row[0], value, min(ids[group[value]], default=None)) for row, value in zip(rows, prints)]
+    return [
+        (row[0], value, min(ids[group[value]], default=None)) for row, value in zip(rows, prints)
+    ]
 
 
 def base_signals(text: str | None) -> tuple:
@@ -95,7 +97,9 @@ def contamination(text: str | None, items: list[tuple], window: int = 10) -> tup
     return len(words), hit, sorted(found - {None})
 
 
-def without_shared_lines(rows: list[tuple], min_documents: int = 10, min_chars: int = 1) -> list[tuple]:
+def without_shared_lines(
+    rows: list[tuple], min_documents: int = 10, min_chars: int = 1
+) -> list[tuple]:
     def key(line: str) -> str:
         return ascii_lower(line.strip(" \t\n\v\f\r"))
 

@@ -70,7 +70,8 @@ def test_equal_blocks_are_told_apart_by_their_ancestors(spark, model):
 def test_odd_pages(spark, model):
     texts = [prose(n, 20) for n in range(5000)]
     long_page = "<article><h1>t</h1><p>" + "<p>".join(texts)
-    deep_page = "<div>" * 20_000 + "<article><h1>t</h1><p>deep</p></article><nav>" + "<ul><li>x" * 2000
+    deep_page = "<div>" * 20_000 + "<article><h1>t</h1><p>deep</p></article>"
+    deep_page += "<nav>" + "<ul><li>x" * 2000
     htmls = [None, "", " ", "<script>x", long_page, deep_page, deep_page]
     expected = ["", "", "", "", "\n".join(["t", *texts]), "t\ndeep", "t\ndeep"]
     assert [row.text for row in extracted(spark, model, htmls)] == expected
@@ -98,18 +99,21 @@ def test_sum_product_equals_enumerating_all_states():
         expected[edges] += np.exp(potentials[edges].sum())
     total = expected[:, :, 0].sum()
     marginals, log_partition = sum_product(potentials, parent, depth)
-    assert marginals == pytest.approx(expected / total) and log_partition == pytest.approx(np.log(total))
+    assert marginals == pytest.approx(expected / total)
+    assert log_partition == pytest.approx(np.log(total))
 
 
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
         ("<p>a <b>b</b>c\n\t d&nbsp;</p>e<br>f", ["a bc d", "e", "f"]),
-        ("&lt;p&gt; &amp;amp; &eacute;&#233;&#xE9; &nothing; 1 < 2", ["<p> &amp; ééé ¬hing; 1 < 2"]),
+        ("&lt;p&gt; &amp;amp; &eacute;&#233;&#xE9;", ["<p> &amp; ééé"]),
+        ("&nothing; 1 < 2", ["¬hing; 1 < 2"]),
         ("&#" + "9" * 5000 + "; &#000000000065;", ["\ufffd A"]),
         ('<title>t</title><SCRIPT>"</p>"</script >a<!-- <p>b -->c<style>p{}</style>', ["ac"]),
         ("""<p title="a > b" data-x='>'>text<p title=it's>more""", ["text", "more"]),
-        ('a<span hidden>b</span><button>c</button><svg/>d<p style="display: none">e<p>f', ["ad", "f"]),
+        ("a<span hidden>b</span><button>c</button><svg/>d", ["ad"]),
+        ('<p style="display: none">e<p>f', ["f"]),
         ("<b><p>a</b>b</p></div></p>c<p", ["ab", "c"]),
     ],
 )
@@ -118,11 +122,15 @@ def test_blocks_of_text(html, expected):
 
 
 def test_omitted_end_tags_do_not_nest():
-    forest = parse_pages(["<ul><li><p><b>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p>f<p>g"])
+    forest = parse_pages(
+        ["<ul><li><p><b>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p>f<p>g"]
+    )
     assert forest.depth[forest.is_a("text")].tolist() == [4, 3, 4, 4, 4, 2, 2]
 
 
-FRAGMENTS = [*"<>/='\"& a", "<p>", "</p>", "<div", "</div>", "<li>", "<a href>", "</a>", "<!--", "<td>"]
+FRAGMENTS = [
+    *"<>/='\"& a", "<p>", "</p>", "<div", "</div>", "<li>", "<a href>", "</a>", "<!--", "<td>"
+]
 
 
 @settings(max_examples=300, deadline=None)

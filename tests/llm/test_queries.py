@@ -29,7 +29,9 @@ def run_sql(statement: str, data_dir: str):
 
 
 def labels(column: str, data_dir: str) -> dict[int, int]:
-    return dict(zip(*run_sql(f"SELECT doc_id, {column} FROM labels", data_dir).to_pydict().values()))
+    return dict(
+        zip(*run_sql(f"SELECT doc_id, {column} FROM labels", data_dir).to_pydict().values())
+    )
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +58,8 @@ def test_simhash_groups(spark, rows):
 def test_bpe_digests(spark, token_ids, library_tokenizer):
     def digests(ids: list[int]) -> list[str]:
         decoded = library_tokenizer.decode(ids, skip_special_tokens=False).encode()
-        return [hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), decoded)]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return [hashlib.sha256(data).hexdigest() for data in (packed, decoded)]
 
     expected = Counter((n, len(ids), *digests(ids)) for n, ids in token_ids.items())
     assert bag(queries.bpe_digests(spark, folder()), "*") == expected

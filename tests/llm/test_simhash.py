@@ -29,7 +29,9 @@ def groups(docs, **options):
 @pytest.mark.parametrize("distance", [0, 1, 4, 7])
 def test_the_trie_join_connects_what_comparing_all_pairs_does(spark, distance):
     random = Random(distance)
-    values = list(set().union(*(family(random, 25, 64, 6) for _ in range(30)), {0, -1, 1, -(2**63)}))
+    values = list(
+        set().union(*(family(random, 25, 64, 6) for _ in range(30)), {0, -1, 1, -(2**63)})
+    )
     edges = list(map(tuple, spanning_links(table(spark, values), distance).collect()))
     links = brute_force.hamming_links(values, distance)
     assert brute_force.components(values, edges) == brute_force.components(values, links)
@@ -64,9 +66,11 @@ def test_chains_of_edits_equal_brute_force(spark, either_size):
 
 
 ODD_ROWS = [
-    *((5, None), (6, ""), (7, " \t\n\v\f\r"), (8, "one"), (9, "One  two\nTHREE"), (10, "one two three")),
+    *((5, None), (6, ""), (7, " \t\n\v\f\r")),
+    *((8, "one"), (9, "One  two\nTHREE"), (10, "one two three")),
     *((11, "É a\xa0b\x1cc"), (12, "é a\xa0b\x1cc"), (13, "a b c d e"), (14, "x " * 70_000 + "y")),
-    *((None, "one"), (None, "only me"), (None, "only me"), (8, "one"), (8, "another text"), (6, "")),
+    *((None, "one"), (None, "only me"), (None, "only me")),
+    *((8, "one"), (8, "another text"), (6, "")),
     (15, prose(1, 40_000)),
 ]
 

@@ -13,7 +13,9 @@ HISTOGRAM = "n_tokens long, n_docs long"
 def test_the_histogram_counts_every_row(spark, tokenizer, library_tokenizer):
     rows = [(1, None), (2, ""), (None, "a b"), (3, "c d"), (3, "c d"), (4, prose(1, 50_000))]
     docs = with_clashing_columns(documents(spark, rows), "n_tokens", "n_docs")
-    lengths = (len(library_tokenizer.encode(text or "", add_special_tokens=False)) for _, text in rows)
+    lengths = (
+        len(library_tokenizer.encode(text or "", add_special_tokens=False)) for _, text in rows
+    )
     assert dict(length_histogram(docs, tokenizer).collect()) == Counter(lengths)
 
 

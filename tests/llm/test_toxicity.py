@@ -5,7 +5,14 @@ import pytest
 
 from spendsift.llm.toxicity import fit_toxicity, log_count_ratios, score_toxicity
 from spendsift.sources.small import literal_table
-from tests.llm.builders import LABELS, assert_extras_survive, bag, documents, prose, with_clashing_columns
+from tests.llm.builders import (
+    LABELS,
+    assert_extras_survive,
+    bag,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 
 # Nonsense words, made up to stand for insults.
 INSULTS = ("zwyxqaj", "vjözzwy")
@@ -13,7 +20,9 @@ INSULTS = ("zwyxqaj", "vjözzwy")
 
 def examples(first: int, count: int) -> list[tuple[int, str]]:
     """Every fifth text has an insult."""
-    return [(n, prose(n, 40) + f" {INSULTS[n % 2]}" * (n % 5 == 0)) for n in range(first, first + count)]
+    return [
+        (n, prose(n, 40) + f" {INSULTS[n % 2]}" * (n % 5 == 0)) for n in range(first, first + count)
+    ]
 
 
 def fitted(spark, rows, more_labels=(), **options):
@@ -23,7 +32,9 @@ def fitted(spark, rows, more_labels=(), **options):
 
 
 def scores(spark, model, texts) -> list[float]:
-    return [row.score for row in score_toxicity(documents(spark, enumerate(texts)), model).collect()]
+    return [
+        row.score for row in score_toxicity(documents(spark, enumerate(texts)), model).collect()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -54,14 +65,16 @@ def test_a_score_depends_on_the_text_alone(spark, model):
 
 def test_a_score_at_the_threshold_is_toxic(spark, model):
     (score,) = scores(spark, model, [""])
-    assert score_toxicity(documents(spark, [(1, "")]), model, threshold=score).first().predicted == 1
+    scored = score_toxicity(documents(spark, [(1, "")]), model, threshold=score)
+    assert scored.first().predicted == 1
 
 
 def test_ratios_are_those_of_naive_bayes(spark):
     # A one-letter word has a single n-gram, the letter between spaces.
     rows = [("x z z", 1)] * 30 + [("y z", 0)] * 90
     _, ratios = log_count_ratios(literal_table(spark, rows, "text string, label int"), 10)
-    assert sorted(ratios) == pytest.approx([log(10 / (90 / 0.75 + 10)), log((30 / 0.25 + 10) / 10)])
+    x, y, z = log((30 / 0.25 + 10) / 10), log(10 / (90 / 0.75 + 10)), 0
+    assert sorted(ratios) == pytest.approx([y, z, x])
 
 
 def test_odd_labels_and_copies_change_nothing(spark, model):

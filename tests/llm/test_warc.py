@@ -28,10 +28,13 @@ def expected(rows, min_revisit_bytes=0):
     results = Counter()
     for page_id, _, html in rows:
         payload = (html or "").encode()
-        ids = [other for other, _, same in rows if (same or "") == (html or "") and other is not None]
+        ids = [
+            other for other, _, same in rows if (same or "") == (html or "") and other is not None
+        ]
         revisits = ids and page_id != max(ids) and len(payload) >= min_revisit_bytes
         kind = ("revisit", max(ids)) if revisits else ("response", None)
-        results[page_id, len(payload), b32encode(hashlib.sha1(payload).digest()).decode(), *kind] += 1
+        digest = b32encode(hashlib.sha1(payload).digest()).decode()
+        results[page_id, len(payload), digest, *kind] += 1
     return results
 
 
@@ -52,7 +55,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, either_size):
     rows = [
         *((1, None, None), (2, "http://a/\r\nContent-Length: 0\r\n\r\n", ""), (-5, "", "é😀\0")),
         *((3, "u", "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n"), (4, "u", prose(1, 400_000))),
-        *((6, "u", "same"), (9, "é", "same"), (9, "é", "same"), (7, "u", "same"), (None, "u", "same")),
+        *((6, "u", "same"), (9, "é", "same"), (9, "é", "same")),
+        *((7, "u", "same"), (None, "u", "same")),
         *((None, "u", "no id"), (None, "v", "no id"), (10, "u", "\n\nleading")),
     ]
     pages = with_clashing_columns(literal_table(spark, rows, PAGES), "payload", "original")
@@ -80,7 +84,9 @@ def test_writing_twice_gives_the_same_bytes_whatever_the_order_of_rows(spark, tm
     rows = [(n, "u", str(n % 5)) for n in range(20)]
     for name, ordered in (("a", rows), ("b", rows[::-1])):
         pages = literal_table(spark, ordered, PAGES).coalesce(1)
-        warc.write_archives(pages, str(tmp_path / name), captured_at=datetime(2020, 1, 1, tzinfo=UTC))
+        warc.write_archives(
+            pages, str(tmp_path / name), captured_at=datetime(2020, 1, 1, tzinfo=UTC)
+        )
     first, second = (path.read_bytes() for path in tmp_path.glob("*/pages-000000-0000.warc.gz"))
     assert first == second
 
@@ -133,7 +139,8 @@ def test_a_damaged_archive_is_reported_and_leaves_nothing_behind(spark, source,
     for name, data in {**damaged, "good": gzip.compress(good)}.items():
         (source / f"{name}.warc.gz").write_bytes(data)
     report = warc.normalize_archives(spark, str(source), str(tmp_path / "out"))
-    assert bag(report, "n_records", F.isnull("error")) == {(1, True): 1, (None, False): len(damaged)}
+    outcomes = bag(report, "n_records", F.isnull("error"))
+    assert outcomes == {(1, True): 1, (None, False): len(damaged)}
     names = {path.name for path in (tmp_path / "out").iterdir() if "STARTED" not in path.name}
     assert names == {"good.warc.gz", "good.warc.gz.idx"}
 
