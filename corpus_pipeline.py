@@ -18,10 +18,20 @@ from spendsift.llm.toxicity import score_toxicity
 from spendsift.sources.scratch import store
 
 DOCUMENT = COLUMNS["documents"]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MiB at a time, unless the session has a setting of its own.
+
+    Batches are held outside the JVM's heap, on top of all that the other stages make it grow to.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents calls toxic. Null scores as empty."""
+    _prefer_small_batches(spark)
     scored = score_toxicity(docs, toxicity_model(spark, sf_dir))
     return scored.where(F.col("predicted") == 0).select(*DOCUMENT)
 
@@ -41,6 +51,7 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each SimHash group. Wordless texts are one group."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT))
 
 
@@ -52,6 +63,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed `token_ids`, none for null, with checksums of them and their decoding."""
+    _prefer_small_batches(spark)
     tokenized = round_trip(docs, standard_tokenizer(), packed=True)
     return tokenized.select("doc_id", "lang", "source", "n_tokens", "token_ids", *token_digests())
 
