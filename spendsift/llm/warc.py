@@ -12,6 +12,7 @@ that is lost or run twice leaves the same files.
 
 import gzip
 import json
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -220,7 +221,9 @@ def _normalize_all(
     target: str, level: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for source in (path for batch in batches for path in batch["path"].to_pylist()):
-        report = {"archive": f"{target}/{source.rpartition('/')[2]}"}
+        # Spark would pass over an index with a leading `.` or `_`, and cannot open one with a `:`.
+        name = re.sub("^[._]|:", lambda found: f"%{ord(found[0]):X}", source.rpartition("/")[2])
+        report = {"archive": f"{target}/{name}"}
         try:
             report["n_records"] = _normalize(source, report["archive"], level)
         except (warc_format.MalformedArchive, gzip.BadGzipFile, zlib.error, EOFError) as damage:

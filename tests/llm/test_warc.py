@@ -145,6 +145,15 @@ def test_a_damaged_archive_is_reported_and_leaves_nothing_behind(spark, source,
     assert names == {"good.warc.gz", "good.warc.gz.idx"}
 
 
+def test_archives_with_names_that_spark_would_pass_over(spark, source, tmp_path):
+    names = (".a", "_b", "10:30")
+    for name in names:
+        (source / f"{name}.warc.gz").write_bytes(gzip.compress(record("resource", name.encode())))
+    warc.normalize_archives(spark, str(source), str(tmp_path / "out"))
+    records = warc.read_records(warc.read_index(spark, str(tmp_path / "out")))
+    assert {row.payload.decode() for row in records.collect()} == set(names)
+
+
 def test_a_folder_with_files_is_not_written_to(spark, source):
     (source / "a.warc.gz").write_bytes(gzip.compress(record("resource", b"")))
     with pytest.raises(FileExistsError):
