@@ -23,12 +23,12 @@ def gold_of(silver: DataFrame, rules: Sequence[Rule], *, max_tokens: int = MAX_T
 
     The order ends with the fingerprint, so a dominant panel spreads over many sorted ranges.
     """
-    rows = silver.where(fit_for_gold(max_tokens))
+    needed = (column for column in GOLD_COLUMNS if column not in CLASSIFICATION)
+    rows = silver.where(fit_for_gold(max_tokens)).select(*needed)
     if is_short(rules):
         # A projection keeps the order, and this way the categories are not shuffled.
         return classify(rows.orderBy(*GOLD_ORDER), rules).select(*GOLD_COLUMNS)
-    needed = rows.select(*(column for column in GOLD_COLUMNS if column not in CLASSIFICATION))
-    return classify(needed, rules).select(*GOLD_COLUMNS).orderBy(*GOLD_ORDER)
+    return classify(rows, rules).select(*GOLD_COLUMNS).orderBy(*GOLD_ORDER)
 
 
 def weighted(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendsift.columns import CLASSIFICATION, GOLD_ORDER
 from spendsift.defaults import MAX_TOKENS
+from spendsift.operators.dedup import KEPT
 from spendsift.operators.gold import gold_of, tally
 from spendsift.plans.concurrency import together
 from spendsift.reports import categories, panels
@@ -67,8 +68,8 @@ def publish_quality_report(warehouse: Warehouse) -> DataFrame:
 
 
 def _silver_section(snapshot: Snapshot) -> Column:
-    silver, exists = snapshot.read_silver(), snapshot.has_silver()
-    return _layer_section(silver_stats(silver), silver.columns, exists, snapshot.silver_bytes())
+    stats, columns = silver_stats(snapshot.read_judged(KEPT)), snapshot.read_silver().columns
+    return _layer_section(stats, columns, snapshot.has_silver(), snapshot.silver_bytes())
 
 
 def _gold_section(warehouse: Warehouse) -> Column:

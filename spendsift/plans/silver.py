@@ -15,6 +15,7 @@ from spendsift.operators.records import clean_panels, rejected_reasons
 from spendsift.operators.rules import classify, is_short
 from spendsift.plans.settings import LoadSettings
 from spendsift.reports.quality import batch_metrics
+from spendsift.sources.extra_columns import ExtraColumns
 from spendsift.sources.scratch import Stored, broadcast_limit, store
 from spendsift.sources.warehouse import Load, Warehouse
 
@@ -22,11 +23,15 @@ _BYTES_PER_HASHED_ID = 32
 
 
 class Judged(NamedTuple):
-    """Stored records with their `chunk` and `outcome`, how many they are, and how many rejected."""
+    """Stored records with their `chunk` and `outcome`, how many they are, and how many rejected.
+
+    `extra_columns` are those that silver stored them with, if it did.
+    """
 
     records: DataFrame
     record_count: int
     rejected_count: int
+    extra_columns: ExtraColumns | None = None
 
     @classmethod
     def of(cls, judged: DataFrame) -> "Judged":
@@ -48,10 +53,10 @@ def write_silver(
     Stored rows always win, except those of `replaced_files`, which the load withdraws. Duplicates
     that had lost to a withdrawn row compete again.
     """
-    history = None
+    extra, history = warehouse.admit_columns(load, delivery.records), None
     contenders = delivery.records.withColumn("readmitted", F.lit(False))
     if load.base.has_silver():
-        staying = load.base.read_silver()
+        staying = load.base.read_judged(KEPT)
         if replaced_files is not None:
             replaced = _withdraw(warehouse, load, replaced_files)
             orphans = store(_orphaned_duplicates(load, staying, replaced)).frame
@@ -72,9 +77,10 @@ def write_silver(
     }
     rows, rejects = classify(judged, settings.rules).withColumns(provenance), Observation()
     rows = rows.observe(rejects, F.count_if(F.col("outcome") == REJECTED).alias("count"))
-    stored = warehouse.silver.publish(rows, load.part).where(~F.col("readmitted"))
+    extra.write(warehouse.silver, rows, load.part)
+    stored = extra.read(warehouse.silver, [load.part]).where(~F.col("readmitted"))
     stored = stored.withColumnRenamed("source_file", "chunk")
-    return Judged(stored, delivery.record_count, rejects.get["count"])
+    return Judged(stored, delivery.record_count, rejects.get["count"], extra)
 
 
 def _withdraw(warehouse: Warehouse, load: Load, files: DataFrame) -> Stored:
@@ -118,10 +124,9 @@ def write_quarantine(warehouse: Warehouse, load: Load, judged: Judged) -> None:
     if not judged.rejected_count:
         return
     rejects = judged.records.where(F.col("outcome") == REJECTED)
-    if "extras" in rejects.columns:
-        rejects = rejects.withColumn("extras", F.to_json("extras"))
+    extra = judged.extra_columns or warehouse.admit_columns(load, rejects)
     details = {"run_id": F.lit(load.run_id), "rejected_reasons": rejected_reasons()}
-    warehouse.quarantine.write(rejects.withColumns(details), load.part)
+    extra.write(warehouse.quarantine, rejects.withColumns(details), load.part)
 
 
 def write_run_log(warehouse: Warehouse, load: Load, judged: Judged) -> None:
@@ -167,9 +172,10 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame, *, keep_out: bool = F
     if stored.inputFiles():
         withdrawn = _by_file(stored.withColumn("file", data_file), names, "left_semi")
         affected = warehouse.retired_files.publish(withdrawn.select("file").distinct(), load.part)
+        extra = load.base.extra_columns
         # Only names of files, which Spark has just listed to scan them.
-        rows = warehouse.silver.read([row.file for row in affected.collect()])
-        warehouse.silver.write(_by_file(rows, names, "left_anti"), load.part)
+        rows = extra.read(warehouse.silver, [row.file for row in affected.collect()])
+        extra.write(warehouse.silver, _by_file(rows, names, "left_anti"), load.part)
     if not keep_out and load.base.live_parts(warehouse.manifest):
         loaded = names.frame.join(load.base.read_loaded_files(), "raw_file", "left_semi")
         write_manifest(warehouse, load, loaded.withColumn("strategy", F.lit(WITHDRAWN)))

@@ -1,12 +1,14 @@
 """What a warehouse holds, counted from its stored tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendsift.columns import POSITION
 from spendsift.functions.basic import total
-from spendsift.sources.warehouse import Warehouse
+from spendsift.sources.warehouse import Snapshot, Warehouse
 
 
 def rows_per_file(warehouse: Warehouse) -> DataFrame:
@@ -23,6 +25,23 @@ def rows_per_file(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, tagged).groupBy("raw_file").agg(*counts)
 
 
+def stored_records(warehouse: Warehouse, extra_names: Sequence[str]) -> DataFrame:
+    """Every record of silver and the quarantine, with its `layer` and the named extra columns.
+
+    Where a record's file lacks such a column, it is null in silver and empty in the quarantine.
+    """
+    now, nothing = Snapshot(warehouse), F.lit(None).cast("string")
+    extra = [now.extra_columns.stored_value(name).alias(name) for name in extra_names]
+
+    def of_layer(rows: DataFrame, layer: str) -> DataFrame:
+        label = F.lit(layer).alias("layer")
+        return rows.select(*POSITION, label, "id", "row_hash", "rejected_reasons", *extra)
+
+    kept = of_layer(now.read_silver().withColumn("rejected_reasons", nothing), "silver")
+    rejected = of_layer(now.read_quarantine().withColumn("row_hash", nothing), "quarantine")
+    return kept.union(rejected.fillna("").withColumn("row_hash", nothing))
+
+
 def load_status(warehouse: Warehouse) -> DataFrame:
     """One row from the manifest: the last load, and the totals of all loads."""
     return warehouse.read_manifest().agg(

@@ -7,11 +7,12 @@ file has been put in it. A log is the sum of its parts, and a published table is
 
 import logging
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendsift.sources.filesystem import FileSystem, literal_path
 from spendsift.sources.scratch import Stored, measured
@@ -82,6 +83,17 @@ class PartedTable:
     def _schema(self) -> StructType | None:
         return StructType.fromDDL(self._ddl) if self._ddl else None
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of a table that was given a schema."""
+        return self._schema.fieldNames()
+
+    def widened(self, columns: Sequence[str]) -> "PartedTable":
+        """The same folder, read and written with further text columns after its own."""
+        table, further = copy(self), (StructField(column, StringType()) for column in columns)
+        table._schema = StructType([*self._schema, *further])
+        return table
+
     def parts(self) -> list[str]:
         """The finished parts, oldest first."""
         return self._files.folders_holding(self.path, _MARKER)

@@ -25,10 +25,11 @@ from spendsift.columns import RECORD_FIELDS
 from spendsift.functions.basic import total
 from spendsift.operators.joins import lookup, spread
 from spendsift.sources import export_format
+from spendsift.sources.extra_columns import distinct_names
 from spendsift.sources.filesystem import FileSystem, reach_from_task
 from spendsift.sources.parts import PartedTable
 from spendsift.sources.scratch import scratch_folder
-from spendsift.sources.small import collect_at_most, literal_table
+from spendsift.sources.small import literal_table
 
 SUFFIX = ".csv.gz"
 SEPARATOR = ";"
@@ -53,7 +54,6 @@ _LARGE_ROWS = {
 }
 _TASK_BYTES = 128 << 20
 _OPENING_BYTES = 64 << 10
-_MAX_COLUMNS = 10_000
 
 
 class RawScan(NamedTuple):
@@ -301,31 +301,4 @@ def extra_column_names(checked: DataFrame) -> list[str]:
         return pa.array(map(export_format.unique_names, headers.to_pylist()), headers.type)
 
     headers = checked.where(F.isnotnull("column_names")).select("column_names").distinct()
-    return sorted(_distinct_names(headers, unique_names("column_names")) - set(RECORD_FIELDS))
-
-
-def _distinct_names(rows: DataFrame, names: Column) -> set[str]:
-    distinct = rows.select(F.explode(names)).distinct()
-    return {name for (name,) in collect_at_most(distinct, _MAX_COLUMNS, "different column names")}
-
-
-def widen_extras(records: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """Give extra columns their own place, by default all that the records have.
-
-    The records may be raw, or come from bronze, silver or the quarantine. A column is null exactly
-    where a record's file lacks it. Spark's column names ignore case, so a name that clashes with an
-    earlier one gets underscores.
-    """
-    if dict(records.dtypes)["extras"] == "string":
-        records = records.withColumn("extras", F.from_json("extras", "map<string,string>"))
-    if names is None:
-        names = sorted(_distinct_names(records, F.map_keys("extras")))
-    taken = {"", *(column.lower() for column in records.columns)}
-    widened = []
-    for name in dict.fromkeys(names):
-        column = name
-        while column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        widened.append(F.try_element_at("extras", F.lit(name)).alias(column))
-    return records.select("*", *widened).drop("extras")
+    return sorted(distinct_names(headers, unique_names("column_names")) - set(RECORD_FIELDS))

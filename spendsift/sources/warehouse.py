@@ -4,6 +4,7 @@
     silver/                    each load's judged records by outcome; `outcome=kept` is silver
     quarantine/, run_log/      each load's rejected records and batch metrics, as CSV
     manifest/                  the files and digests that each load took in
+    extra_columns/             the columns that each load added to silver and the quarantine
     withdrawals/               the files whose earlier rows each load replaced
     retired_files/             the data files of silver that each withdrawal wrote anew
     commits/                   one marker per load that finished
@@ -20,6 +21,7 @@ only one writer at a time.
 
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
+from itertools import groupby
 from time import monotonic
 from uuid import uuid4
 
@@ -31,10 +33,12 @@ from spendsift.operators.changes import WITHDRAWN
 from spendsift.operators.dedup import CROSS, HISTORY, KEPT
 from spendsift.operators.joins import lookup
 from spendsift.operators.ranking import last_per_key
+from spendsift.sources.extra_columns import CATALOG_SCHEMA, ExtraColumns
 from spendsift.sources.model_cache import ModelCache
 from spendsift.sources.parts import BASE_TAG, PartedTable, part_name, part_number, since_last_base
 from spendsift.sources.raw_files import RECORD_SCHEMA
 from spendsift.sources.scratch import Stored, store_lasting
+from spendsift.sources.small import literal_table
 from spendsift.sources.tables import SCHEMAS
 
 _BRONZE = f"{RECORD_SCHEMA}, md5 string, chunk string"
@@ -42,14 +46,14 @@ _BATCHES = (
     "raw_file string, md5 string, batch_no bigint, chunk string, row_count bigint, part string"
 )
 _JUDGED = (
-    f"{RECORD_SCHEMA}, designation_clean string, panel_clean string, row_hash string,"
+    "raw_file string, row_seq bigint, id string, panel string, designation string,"
+    " designation_clean string, panel_clean string, row_hash string,"
     f" source_file string, run_id string, token_count bigint, {CLASSIFICATION_SCHEMA},"
     " load_no int, readmitted boolean, outcome string"
 )
 _QUARANTINE = (
     "run_id string, chunk string, raw_file string, row_seq bigint, id string, panel string,"
-    " designation string, designation_clean string, panel_clean string, rejected_reasons string,"
-    " extras string"
+    " designation string, designation_clean string, panel_clean string, rejected_reasons string"
 )
 _MANIFEST = (
     "raw_file string, md5 string, strategy string, batch_count bigint, rows_written bigint,"
@@ -107,18 +111,42 @@ class Snapshot:
         paths = (path if "/" in path else path + kept for path in self.silver_paths)
         return self._warehouse.silver.size_bytes([path for path in paths if kept in path])
 
+    @cached_property
+    def extra_columns(self) -> ExtraColumns:
+        """The columns beyond the required ones that the loaded exports had."""
+        table = self._warehouse.extra_columns
+        if not self.live_parts(table):
+            return ExtraColumns()
+        return ExtraColumns.listed_in(self.read(table))
+
     def read_silver(self) -> DataFrame:
-        """Silver, one row per fingerprint; empty before the first load."""
-        return self.read_judged(KEPT).select(*SILVER_COLUMNS, "extras", "load_no", "readmitted")
+        """Silver, one row per fingerprint; empty before the first load.
+
+        Extra columns come last, and are null where a row's file lacks them.
+        """
+        extra = self.extra_columns.unpacked()
+        return self.read_judged(KEPT).select(*SILVER_COLUMNS, "load_no", "readmitted", *extra)
+
+    def read_quarantine(self) -> DataFrame:
+        """The rejected records of all loads. CSV cannot tell null from empty; both read empty."""
+        table, extra = self._warehouse.quarantine, self.extra_columns
+        rows = table.widened(extra.columns).read([])
+        # CSV is read by position, so each run of parts gets the columns that it was written with.
+        layouts = groupby(self.live_parts(table), lambda part: extra.as_of(part_number(part)))
+        for known, parts in layouts:
+            written = table.widened(known.columns).read(list(parts))
+            rows = rows.unionByName(written, allowMissingColumns=True)
+        return rows.fillna("")
 
     def read_duplicates(self) -> DataFrame:
         """The records that lost to a copy in another batch, and stand by to replace it."""
         return self.read_judged(HISTORY, CROSS)
 
     def read_judged(self, *outcomes: str) -> DataFrame:
-        """The records with these outcomes, of the current version of each file."""
+        """The records with these outcomes and their `extras`, of each file's current version."""
         warehouse = self._warehouse
-        records = warehouse.silver.read(self.silver_paths).where(F.col("outcome").isin(*outcomes))
+        records = self.extra_columns.read(warehouse.silver, self.silver_paths)
+        records = records.where(F.col("outcome").isin(*outcomes))
         withdrawals = tuple(self.live_parts(warehouse.withdrawals))
         if not withdrawals:
             return records
@@ -166,6 +194,7 @@ class Warehouse:
         self.quarantine = table("quarantine", _QUARANTINE, file_format="csv")
         self.run_log = table("run_log", SCHEMAS["run_log"], file_format="csv")
         self.manifest = table("manifest", _MANIFEST)
+        self.extra_columns = table("extra_columns", CATALOG_SCHEMA)
         self.withdrawals = table("withdrawals", "raw_file string, load_no int")
         self.retired_files = table("retired_files", "file string")
         self.commits = table("commits")
@@ -191,6 +220,15 @@ class Warehouse:
         number = max(map(part_number, base.commits), default=0) + 1
         return Load(part_name(number) + tag, run_id or str(uuid4()), base)
 
+    def admit_columns(self, load: Load, records: DataFrame) -> ExtraColumns:
+        """The extra columns to store a load's records with. New ones count once it is committed."""
+        known = load.base.extra_columns
+        extra = known.extended(records, load.number, self.silver.columns + self.quarantine.columns)
+        if new := extra.entries[len(known.entries) :]:
+            listed = literal_table(self.spark, new, CATALOG_SCHEMA)
+            self.extra_columns.write(listed.coalesce(1), load.part)
+        return extra
+
     def commit(self, load: Load) -> None:
         """Make all that the load wrote visible at once."""
         if part_number(self.commits.next_part()) != load.number:
@@ -210,7 +248,8 @@ class Warehouse:
         Every earlier part, and with it every replaced row, becomes an obsolete folder.
         """
         load = self.begin_load(tag=BASE_TAG)
-        self.silver.write(load.base.read_judged(KEPT, HISTORY, CROSS).hint("rebalance"), load.part)
+        current = load.base.read_judged(KEPT, HISTORY, CROSS).hint("rebalance")
+        load.base.extra_columns.write(self.silver, current, load.part)
         self.commit(load)
 
     def read_manifest(self) -> DataFrame:
@@ -227,8 +266,8 @@ class Warehouse:
         return lookup(self.bronze.read(), versions, versions.columns, "inner", salt_by=["row_seq"])
 
     def read_quarantine(self) -> DataFrame:
-        """The rejected records of all loads. CSV cannot tell null from empty; both read empty."""
-        return Snapshot(self).read(self.quarantine).fillna("")
+        """The rejected records of all loads, with every extra column; missing text reads empty."""
+        return Snapshot(self).read_quarantine()
 
     def read_run_log(self) -> DataFrame:
         """One row per batch of each load."""
@@ -244,13 +283,14 @@ class Warehouse:
         Ask while no job is writing, since work in progress looks like a failed attempt.
         """
         loaded = (self.silver, self.quarantine, self.run_log, self.manifest, self.withdrawals)
+        lists = (self.retired_files, self.extra_columns)
         now = Snapshot(self)
         published = (self.gold, self.enriched_gold, self.taxonomy_map, self.dashboard)
         needed = {
             self.bronze: self.bronze.parts(),
             self.bronze_batches: self.bronze.parts(),
             self.model_cache.table: self.model_cache.live_parts(),
-            **{table: now.live_parts(table) for table in (*loaded, self.retired_files)},
+            **{table: now.live_parts(table) for table in (*loaded, *lists)},
             **{table: table.parts()[-1:] for table in published},
         }
         folders = [path for table, parts in needed.items() for path in table.folders_except(parts)]

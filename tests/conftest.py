@@ -59,6 +59,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def raw(tmp_path):
+    """An empty folder for exports."""
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    return folder
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every measured table count as large, so that the paths for large data are taken."""

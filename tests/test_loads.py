@@ -15,7 +15,8 @@ from spendsift.plans.full_run import run_etl
 from spendsift.plans.load import load_folder, load_records
 from spendsift.plans.settings import LoadSettings
 from spendsift.reports import storage
-from spendsift.sources import export_format, raw_files
+from spendsift.sources import export_format
+from spendsift.sources.extra_columns import widen_extras
 from spendsift.sources.taxonomy import Rule
 from spendsift.sources.warehouse import Snapshot, Warehouse
 from tests import brute_force
@@ -35,13 +36,6 @@ LINES = [
 ]
 
 
-@pytest.fixture
-def raw(tmp_path):
-    folder = tmp_path / "raw"
-    folder.mkdir()
-    return folder
-
-
 def stored_files(warehouse) -> dict[Path, int]:
     files = (path for path in Path(warehouse.root).rglob("*") if path.is_file())
     return {path: path.stat().st_mtime_ns for path in files}
@@ -61,17 +55,16 @@ def test_one_file_through_every_layer(spark, warehouse, raw):
     assert strategies(plan) == {"a.csv.gz": "FULL"}
     assert tuples(warehouse.read_bronze(), *RECORD_FIELDS) == sorted(LINES)
     stored = warehouse.read_silver()
-    assert tuples(stored, "row_seq", "source_file", "panel_canonical", "extras") == [
-        (1, first, "Toner", {"unite": "kg"}),
-        (3, first, None, {"unite": "kg"}),
-        (8, second, "Toner", {"unite": "kg"}),
+    assert tuples(stored, "row_seq", "source_file", "panel_canonical", "unite") == [
+        (1, first, "Toner", "kg"),
+        (3, first, None, "kg"),
+        (8, second, "Toner", "kg"),
     ]
-    assert tuples(warehouse.read_quarantine(), "row_seq", "rejected_reasons", "extras") == [
-        (4, "missing_id", '{"unite":"kg"}'),
-        (5, "missing_id, null_designation, null_panel", '{"unite":"kg"}'),
+    assert tuples(warehouse.read_quarantine(), "row_seq", "rejected_reasons", "unite") == [
+        (4, "missing_id", "kg"),
+        (5, "missing_id, null_designation, null_panel", "kg"),
     ]
-    for layer in (stored, warehouse.read_quarantine()):
-        assert set(tuples(raw_files.widen_extras(layer), "unite")) == {("kg",)}
+    assert set(tuples(widen_extras(warehouse.read_bronze()), "unite")) == {("kg",)}
     assert tuples(warehouse.read_run_log().drop("duration_s")) == [
         ("first", "a.csv.gz", first, 5, 3, 2, 40.0, 1, 0, 2),
         ("first", "a.csv.gz", second, 3, 3, 0, 0.0, 1, 1, 1),

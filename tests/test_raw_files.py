@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from spendsift.sources import export_format, raw_files
+from spendsift.sources.extra_columns import widen_extras
 from spendsift.sources.small import literal_table
 from tests import brute_force
 from tests.builders import export, random_texts, tuples
@@ -134,7 +135,7 @@ def test_columns_are_aligned_by_name(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(packed("unite;designation;id;panel\nkg;d;1;p\n;e"))
     (tmp_path / "b.csv.gz").write_bytes(packed("id;panel;designation;n°;n°;ID\n2;q;f;x;y;z"))
     scan = raw_files.scan_folder(spark, str(tmp_path))
-    wide = raw_files.widen_extras(scan.records, raw_files.extra_column_names(scan.files))
+    wide = widen_extras(scan.records, raw_files.extra_column_names(scan.files))
     assert wide.columns[5:] == ["ID_", "n°", "n°.1", "unite"]
     assert tuples(wide) == [
         ("a.csv.gz", 1, "1", "p", "d", None, None, None, "kg"),
