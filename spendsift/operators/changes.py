@@ -11,8 +11,9 @@ UPSERT = "UPSERT"
 SKIP = "SKIP"
 REFUSED = "REFUSED"
 IGNORED = "IGNORED"
-# In the manifest only: the file's rows were taken out, and it counts as never loaded.
+# In the manifest only: the file counts as never loaded, and its rows were taken out or left in.
 WITHDRAWN = "WITHDRAWN"
+FORGOTTEN = "FORGOTTEN"
 
 STRATEGIES = (FULL, INCREMENTAL, UPSERT, SKIP, REFUSED, IGNORED)
 TO_LOAD = (FULL, INCREMENTAL, UPSERT)

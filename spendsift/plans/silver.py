@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendsift.columns import POSITION, RECORD_FIELDS
 from spendsift.operators.batches import Batched, label_batches
-from spendsift.operators.changes import WITHDRAWN
+from spendsift.operators.changes import FORGOTTEN, WITHDRAWN
 from spendsift.operators.dedup import KEPT, REJECTED, judge_records
 from spendsift.operators.joins import lookup
 from spendsift.operators.ranking import first_per_key
@@ -176,12 +176,28 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame, *, keep_out: bool = F
         # Only names of files, which Spark has just listed to scan them.
         rows = extra.read(warehouse.silver, [row.file for row in affected.collect()])
         extra.write(warehouse.silver, _by_file(rows, names, "left_anti"), load.part)
-    if not keep_out and load.base.live_parts(warehouse.manifest):
-        loaded = names.frame.join(load.base.read_loaded_files(), "raw_file", "left_semi")
-        write_manifest(warehouse, load, loaded.withColumn("strategy", F.lit(WITHDRAWN)))
+    if not keep_out:
+        _mark_as_not_loaded(warehouse, load, names.frame, WITHDRAWN)
     warehouse.commit(load)
 
 
+def forget_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Have the next load treat the given `raw_file` names as new, whatever their digests.
+
+    Their silver rows stay, so that load only adds the lines that silver lacks, such as those whose
+    stored copy was withdrawn with another file.
+    """
+    load = warehouse.begin_load()
+    _mark_as_not_loaded(warehouse, load, files.select("raw_file").distinct(), FORGOTTEN)
+    warehouse.commit(load)
+
+
+def _mark_as_not_loaded(warehouse: Warehouse, load: Load, names: DataFrame, why: str) -> None:
+    if load.base.live_parts(warehouse.manifest):
+        loaded = names.join(load.base.read_loaded_files(), "raw_file", "left_semi")
+        write_manifest(warehouse, load, loaded.withColumn("strategy", F.lit(why)))
+
+
 def import_run_log(warehouse: Warehouse, rows: DataFrame) -> None:
     """Add the log of loads that ran elsewhere, so that reports cover the whole history."""
     load = warehouse.begin_load()

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.columns import CLASSIFICATION_SCHEMA, SILVER_COLUMNS
-from spendsift.operators.changes import WITHDRAWN
+from spendsift.operators.changes import FORGOTTEN, WITHDRAWN
 from spendsift.operators.dedup import CROSS, HISTORY, KEPT
 from spendsift.operators.joins import lookup
 from spendsift.operators.ranking import last_per_key
@@ -156,9 +156,9 @@ class Snapshot:
         return records.where(is_current).drop("current_from")
 
     def read_loaded_files(self) -> DataFrame:
-        """The manifest row of each file's current version. A withdrawn file has none."""
+        """The manifest row of each file's current version. A withdrawn or forgotten one has none."""
         latest = last_per_key(self.read(self._warehouse.manifest), ["raw_file"], ["load_no"])
-        return latest.where(F.col("strategy") != WITHDRAWN)
+        return latest.where(~F.col("strategy").isin(WITHDRAWN, FORGOTTEN))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from spendsift.columns import GOLD_COLUMNS, GOLD_ORDER, RECORD_FIELDS
 from spendsift.plans import publish, silver
 from spendsift.plans.bronze import land_bronze, versioned_batches
-from spendsift.plans.full_run import run_etl
+from spendsift.plans.full_run import reload_files, run_etl
 from spendsift.plans.load import load_folder, load_records
 from spendsift.plans.settings import LoadSettings
 from spendsift.reports import storage
@@ -268,6 +268,40 @@ def test_a_withdrawal_rewrites_only_the_data_files_that_it_must(spark, warehouse
     assert tuples(warehouse.read_silver()) == staying
 
 
+def test_a_reload_brings_the_named_files_back_under_the_current_rules(spark, warehouse, raw):
+    (raw / "a.csv.gz").write_bytes(export([("1", "Pneu", "hiver")]))
+    (raw / "b.csv.gz").write_bytes(export([("1", "Pneu", "hiver"), ("2", "Pneu", "été")]))
+    load_folder(warehouse, str(raw), SETTINGS, run_id="first")
+    digests = tuples(warehouse.read_loaded_files(), "raw_file", "md5")
+    chosen, rules = records(spark, {"b.csv.gz": LINES, "unknown": LINES}), taxonomy(spark)
+
+    with pytest.raises(FileNotFoundError):
+        reload_files(warehouse, str(raw / "mistyped"), chosen, rules)
+    assert len(warehouse.commits.parts()) == 1
+
+    result = reload_files(warehouse, str(raw), chosen, rules, run_id="again")
+    assert strategies(result.plan) == {"a.csv.gz": "SKIP", "b.csv.gz": "INCREMENTAL"}
+    assert tuples(warehouse.read_silver(), "id", "panel_canonical", "run_id") == [
+        ("1", "pneu", "first"),
+        ("2", "Pneu", "again"),
+    ]
+    assert tuples(result.gold, "panel_canonical") == [("Pneu",)] * 2
+    assert tuples(warehouse.read_run_log().where("run_id = 'again'"), "raw_file") == [("b.csv.gz",)]
+    assert tuples(warehouse.read_loaded_files(), "raw_file", "md5") == digests
+
+
+def test_a_forgotten_file_adds_only_the_lines_that_silver_lacks(spark, warehouse):
+    first, second = {"a": LINES[:1]}, {"b": LINES[5:]}
+    load_records(warehouse, records(spark, first | second), SETTINGS, run_id="first")
+    silver.withdraw_files(warehouse, records(spark, first))
+    silver.forget_files(warehouse, records(spark, second))
+    load_records(warehouse, records(spark, second), SETTINGS, run_id="again")
+    assert tuples(warehouse.read_silver(), "raw_file", "designation", "run_id") == [
+        ("b", "Jaune", "first"),
+        ("b", "noir", "again"),
+    ]
+
+
 def test_compaction_keeps_silver_and_its_standby_duplicates(spark, warehouse):
     load_records(
         warehouse, records(spark, {"a": LINES[:2], "b": LINES[5:], "c": LINES[2:]}), SETTINGS
