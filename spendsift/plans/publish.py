@@ -1,8 +1,9 @@
 """Publishing what analysts read: gold, the quality report and the dashboard."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from spendsift.operators.gold import gold_of, tally
 from spendsift.plans.concurrency import together
 from spendsift.reports import categories, panels
 from spendsift.reports.quality import gold_stats, run_totals, silver_stats
+from spendsift.sources.filesystem import FileSystem
 from spendsift.sources.scratch import store
+from spendsift.sources.stable_path import write_export
 from spendsift.sources.taxonomy import Rule
 from spendsift.sources.warehouse import Snapshot, Warehouse
 
@@ -31,13 +34,19 @@ def publish_gold(
     return warehouse.gold.publish(gold_of(warehouse.read_silver(), rules, max_tokens=max_tokens))
 
 
-def export_table(warehouse: Warehouse, name: str, path: str) -> None:
-    """Write the current version of one of the `EXPORTS` as plain, sorted Parquet, for other tools.
+def export_tables(warehouse: Warehouse, paths: Mapping[str, str]) -> dict[str, str | None]:
+    """Write the current version of some of the `EXPORTS` as plain, sorted Parquet, for other tools.
 
-    Nothing is overwritten: the path must not exist yet.
+    `paths` gives each table's folder. An earlier export there is replaced but kept, and the result
+    says where. If a table has not been published, nothing is written.
     """
-    order = EXPORTS[name]
-    getattr(warehouse, name).latest().orderBy(*order).write.parquet(path, compression="zstd")
+    spark = warehouse.spark
+    folders = [f"{FileSystem(spark, path).qualified(path)}/" for path in paths.values()]
+    if any(one.startswith(other) for one, other in permutations(folders, 2)):
+        raise ValueError("Each exported table needs a folder of its own.")
+    tables = {name: getattr(warehouse, name).latest().orderBy(*EXPORTS[name]) for name in paths}
+    writes = (partial(write_export, tables[name], path) for name, path in paths.items())
+    return dict(zip(paths, together(spark, *writes)))
 
 
 def publish_quality_report(warehouse: Warehouse) -> DataFrame:

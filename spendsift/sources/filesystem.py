@@ -20,6 +20,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_vacant(self, path: str) -> bool:
+        """Whether there is nothing at the path, or only an empty folder."""
+        return not self.exists(path) or not self._fs.listStatusIterator(self._path(path)).hasNext()
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -28,6 +32,11 @@ class FileSystem:
         """Create an empty file, and its parents. Fails if the file exists."""
         self._fs.create(self._path(path), False).close()
 
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder another path. Fails if that exists."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {source} to {target}.")
+
     def names_in(self, parent: str) -> list[str]:
         """The names of the files and folders in `parent`, which need not exist."""
         return [path.getName() for path in self._glob(f"{literal_path(parent)}/*")]

@@ -6,7 +6,6 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from spendsift.columns import GOLD_COLUMNS, GOLD_ORDER, RECORD_FIELDS
 from spendsift.plans import publish, silver
@@ -367,16 +366,6 @@ def test_gold_is_filtered_sorted_and_reclassified(spark, warehouse, fixed_partit
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
 
 
-def test_an_export_is_plain_parquet_and_overwrites_nothing(spark, warehouse, tmp_path):
-    silver.append_to_silver(warehouse, records(spark, {"a": LINES}), SETTINGS)
-    publish.publish_gold(warehouse, [])
-    current, path = publish.publish_gold(warehouse, SETTINGS.rules), str(tmp_path / "export")
-    publish.export_table(warehouse, "gold", path)
-    assert tuples(spark.read.parquet(path)) == tuples(current)
-    with pytest.raises(AnalysisException, match="already exists"):
-        publish.export_table(warehouse, "gold", path)
-
-
 def test_jobs_fail_without_the_layer_that_they_read(warehouse):
     with pytest.raises(FileNotFoundError):
         publish.publish_gold(warehouse, [])
