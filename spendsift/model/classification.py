@@ -53,6 +53,7 @@ def cache_lookup(
         *_REQUEST,
         is_hit.alias("is_hit"),
         "entry_id",
+        "cached_at",
         *(F.when(is_hit, value).alias(name) for name, value in result.items()),
     )
 

@@ -11,6 +11,7 @@
     refused_files/, taxonomy_problems/                     what each run could not use
     gold/, enriched_gold/, taxonomy_map/, taxonomies/      published versions
     reports/, taxonomy_reports/, dashboard/                published reports
+    panel_changes/                                         what each refresh did to each panel
     model_cache/, model_replies/, audit_replies/, induction_replies/    model traffic
 
 A load writes one part to several tables, all under one name, and then a single commit marker.
@@ -156,7 +157,7 @@ class Snapshot:
         return records.where(is_current).drop("current_from")
 
     def read_loaded_files(self) -> DataFrame:
-        """The manifest row of each file's current version. A withdrawn or forgotten one has none."""
+        """The manifest row of each file's current version, unless withdrawn or forgotten."""
         latest = last_per_key(self.read(self._warehouse.manifest), ["raw_file"], ["load_no"])
         return latest.where(~F.col("strategy").isin(WITHDRAWN, FORGOTTEN))
 
@@ -209,6 +210,7 @@ class Warehouse:
         self.reports = table("reports", file_format="json")
         self.taxonomy_reports = table("taxonomy_reports")
         self.dashboard = table("dashboard")
+        self.panel_changes = table("panel_changes")
         self.model_replies = table("model_replies")
         self.audit_replies = table("audit_replies")
         self.induction_replies = table("induction_replies")

@@ -27,9 +27,10 @@ def test_each_export_takes_the_place_of_the_last_and_keeps_it(
         keys = [tuple(map(row.get, GOLD_ORDER)) for row in pq.read_table(path).to_pylist()]
         assert len(keys) == size and keys == sorted(keys)
 
-    assert [folder and pq.read_table(folder).num_rows for folder in earlier] == [None, 200, 3]
-    first, _, *_ = Path(earlier[1]).glob("*.parquet")
-    assert pq.read_metadata(first).row_group(0).column(0).compression == "ZSTD"
+    assert [folder and spark.read.parquet(folder).count() for folder in earlier] == [None, 200, 3]
+    files = sorted((tmp_path / Path(earlier[1]).name).glob("*.parquet"))
+    assert len(files) > 1
+    assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
 
 
 def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path, monkeypatch):

@@ -16,12 +16,12 @@ from spendsift.model import checks, clients, induction
 from spendsift.model.replies import parse_classifications
 from spendsift.plans.bootstrap import bootstrap_taxonomy
 from spendsift.plans.enrich import enrich_gold
-from spendsift.plans.full_run import run_everything
+from spendsift.plans.full_run import run_everything, run_refresh
 from spendsift.plans.settings import EnrichmentSettings
 from spendsift.reports.categories import coverage_gain
 from spendsift.sources.model_cache import read_json_cache
 from spendsift.sources.small import literal_table
-from tests.builders import export, gold, panel_tally, result, taxonomy, tuples
+from tests.builders import export, gold, panel_tally, records, result, taxonomy, tuples
 
 
 class StandIn:
@@ -295,6 +295,40 @@ def test_a_full_run_reclassifies_without_reloading(spark, warehouse, tmp_path):
     assert len(warehouse.silver.parts()) == 1
 
 
+def test_a_refresh_asks_only_about_what_the_cache_cannot_serve(spark, warehouse, tmp_path):
+    def lines(*panels: str) -> list[tuple]:
+        return [(f"{panel}{n}", panel, "en sac") for panel in panels for n in range(5)]
+
+    answers = {name: result(name.title(), confidence=0.5) for name in ("cire", "lait", "sel")}
+    classifier = StandIn(tmp_path / "classifier", lambda line: answers[line["panel"]])
+    settings = EnrichmentSettings(classifier.model, classifier.model)
+    # An old failure that is dated in the future must not hide the result of its retry.
+    warehouse.model_cache.add(
+        spark.sql(
+            "SELECT 'sel' panel, 'en sac' designation, 'classifier' model_name,"
+            " 'test' taxonomy_name, 'failed' status, TIMESTAMP '2200-01-01' cached_at"
+        )
+    )
+    first = {"a": lines("sel", "lait", "erreur"), "b": lines("cire") + lines("rare")[:1]}
+    second = {"b": lines("cire")[:4], "c": [("1", "lait", "cru"), ("2", "pneu", "hiver")]}
+    for delivery in (first, second):
+        outcome = run_refresh(warehouse, records(spark, delivery), taxonomy(spark), settings)
+
+    shown = ("panel_clean", "old_rows", "new_rows", "old_origin", "origin", "panel_canonical")
+    assert tuples(outcome.panel_changes, *shown) == [
+        ("cire", 5, 4, "model", "none", "cire"),
+        ("erreur", 5, 5, "failed", "failed", "erreur"),
+        ("lait", 5, 6, "model", "model", "Lait"),
+        ("pneu", 0, 1, None, "rule", "Pneu"),
+        ("rare", 1, 0, "none", None, None),
+        ("sel", 5, 5, "model", "cache", "Sel"),
+    ]
+    asked = sorted(line["panel"] for line in classifier.inputs())
+    assert asked == ["cire", "erreur", "erreur", "lait", "lait", "sel"]
+    published = (warehouse.taxonomy_map, warehouse.reports, warehouse.dashboard)
+    assert [len(table.parts()) for table in published] == [2, 2, 2]
+
+
 def test_the_request_to_a_model_server(monkeypatch):
     sent = []
 
