@@ -11,3 +11,5 @@ AUDIT_THRESHOLD = 0.85
 # How many of the most frequent panels a taxonomy is induced from, and how many go in one request.
 INDUCTION_PANELS = 500
 INDUCTION_BATCH = 100
+# Size that compaction merges small data files up to.
+TARGET_FILE_BYTES = 256 << 20

@@ -14,6 +14,8 @@ IGNORED = "IGNORED"
 # In the manifest only: the file counts as never loaded, and its rows were taken out or left in.
 WITHDRAWN = "WITHDRAWN"
 FORGOTTEN = "FORGOTTEN"
+# In the manifest only: the file's rows were taken out, but its digest still counts as loaded.
+KEPT_OUT = "KEPT_OUT"
 
 STRATEGIES = (FULL, INCREMENTAL, UPSERT, SKIP, REFUSED, IGNORED)
 TO_LOAD = (FULL, INCREMENTAL, UPSERT)

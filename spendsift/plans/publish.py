@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from spendsift.columns import CLASSIFICATION, GOLD_ORDER
 from spendsift.defaults import MAX_TOKENS
-from spendsift.operators.dedup import KEPT
 from spendsift.operators.gold import gold_of, tally
 from spendsift.plans.concurrency import together
 from spendsift.reports import categories, panels
 from spendsift.reports.quality import gold_stats, run_totals, silver_stats
 from spendsift.sources.filesystem import FileSystem
 from spendsift.sources.scratch import store
+from spendsift.sources.small import literal_table
 from spendsift.sources.stable_path import write_export
 from spendsift.sources.taxonomy import Rule
 from spendsift.sources.warehouse import Snapshot, Warehouse
@@ -45,6 +45,8 @@ def export_tables(warehouse: Warehouse, paths: Mapping[str, str]) -> dict[str, s
     if any(one.startswith(other) for one, other in permutations(folders, 2)):
         raise ValueError("Each exported table needs a folder of its own.")
     tables = {name: getattr(warehouse, name).latest().orderBy(*EXPORTS[name]) for name in paths}
+    used = literal_table(spark, ([folder[:-1]] for folder in folders), "path string")
+    warehouse.exports.write(used.coalesce(1))
     writes = (partial(write_export, tables[name], path) for name, path in paths.items())
     return dict(zip(paths, together(spark, *writes)))
 
@@ -77,7 +79,7 @@ def publish_quality_report(warehouse: Warehouse) -> DataFrame:
 
 
 def _silver_section(snapshot: Snapshot) -> Column:
-    stats, columns = silver_stats(snapshot.read_judged(KEPT)), snapshot.read_silver().columns
+    stats, columns = silver_stats(snapshot.read_kept()), snapshot.read_silver().columns
     return _layer_section(stats, columns, snapshot.has_silver(), snapshot.silver_bytes())
 
 

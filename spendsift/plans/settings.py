@@ -16,7 +16,8 @@ class LoadSettings:
 
     Bronze is stored in batches of `batch_rows`, so keep that the same for a warehouse. Every file
     of the raw folder is read for its digest, unless it is not `modified_after` the given time.
-    A delivery of more than `rows_per_commit` records is committed in several groups of files.
+    A delivery is committed in groups of files with about `rows_per_commit` records, and silver is
+    written in data files of about `rows_per_file`.
     """
 
     rules: Sequence[Rule] = ()
@@ -26,6 +27,7 @@ class LoadSettings:
     separator: str = SEPARATOR
     modified_after: datetime | None = None
     rows_per_commit: int = 1_000_000_000
+    rows_per_file: int = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,10 @@
-"""Changing silver, the cleaned, valid, deduplicated and classified records, and its audit trail."""
+"""Changing silver, the cleaned, valid, deduplicated and classified records, and its audit trail.
 
+No change reads all of silver. New records are compared with the fingerprint index, and the rows of
+a source lie in few data files, which alone are written anew when it is replaced or withdrawn.
+"""
+
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -7,19 +12,23 @@ from pyspark.sql import functions as F
 
 from spendsift.columns import POSITION, RECORD_FIELDS
 from spendsift.operators.batches import Batched, label_batches
-from spendsift.operators.changes import FORGOTTEN, WITHDRAWN
+from spendsift.operators.changes import FORGOTTEN, KEPT_OUT, WITHDRAWN
 from spendsift.operators.dedup import KEPT, REJECTED, judge_records
-from spendsift.operators.joins import lookup
+from spendsift.operators.joins import lookup, spread
 from spendsift.operators.ranking import first_per_key
-from spendsift.operators.records import clean_panels, rejected_reasons
+from spendsift.operators.records import clean_panels, rejected_reasons, validate
 from spendsift.operators.rules import classify, is_short
+from spendsift.plans.concurrency import together
 from spendsift.plans.settings import LoadSettings
 from spendsift.reports.quality import batch_metrics
 from spendsift.sources.extra_columns import ExtraColumns
-from spendsift.sources.scratch import Stored, broadcast_limit, store
-from spendsift.sources.warehouse import Load, Warehouse
+from spendsift.sources.layer import names_to_scan
+from spendsift.sources.scratch import Stored, released_afterwards, store
+from spendsift.sources.warehouse import ASIDE, Load, Warehouse
 
-_BYTES_PER_HASHED_ID = 32
+_BYTES_PER_RECORD = 200
+# A small load is written by several cores only if each gets at least this many rows.
+_MIN_ROWS_PER_FILE = 5_000
 
 
 class Judged(NamedTuple):
@@ -40,6 +49,14 @@ class Judged(NamedTuple):
         return cls(stored.frame, stored.rows, stored.metrics["rejected"])
 
 
+class _Removal(NamedTuple):
+    """The `sources` that a load takes out, the data `files` that held them, and their lines."""
+
+    sources: Stored
+    files: DataFrame
+    freed: Stored
+
+
 def write_silver(
     warehouse: Warehouse,
     load: Load,
@@ -47,76 +64,125 @@ def write_silver(
     settings: LoadSettings,
     *,
     replaced_files: DataFrame | None = None,
+    next_file: str | None = None,
 ) -> Judged:
     """Judge the records of a delivery and write them as the load's part of silver.
 
-    Stored rows always win, except those of `replaced_files`, which the load withdraws. Duplicates
-    that had lost to a withdrawn row compete again.
+    Stored rows always win, except those of `replaced_files`, which the load takes out. Duplicates
+    that had lost to such a row compete again. If the delivery goes on in another load, from the
+    name `next_file`, then duplicates in files from that name on wait for their turn there.
     """
-    extra, history = warehouse.admit_columns(load, delivery.records), None
+    extra = warehouse.admit_columns(load, delivery.records)
+    removal = None if replaced_files is None else _take_out(warehouse, load, replaced_files)
     contenders = delivery.records.withColumn("readmitted", F.lit(False))
-    if load.base.has_silver():
-        staying = load.base.read_judged(KEPT)
-        if replaced_files is not None:
-            replaced = _withdraw(warehouse, load, replaced_files)
-            orphans = store(_orphaned_duplicates(load, staying, replaced)).frame
-            contenders = contenders.unionByName(orphans, allowMissingColumns=True)
-            staying = _by_file(staying, replaced, "left_anti")
-        history = _possible_copies(staying, delivery)
+    count = delivery.record_count
+    if removal or load.base.vacancies is not None:
+        orphans, orphan_count = _orphans(warehouse, load, removal, next_file)
+        contenders = contenders.unionByName(orphans, allowMissingColumns=True)
+        count += orphan_count
 
+    history = _stored_copies(load, contenders, count, removal)
     judged = judge_records(contenders, history, batch_rows=settings.batch_rows)
     # A duplicate that loses again is still on record in the load that brought it.
-    judged = judged.where(~F.col("readmitted") | (F.col("outcome") == KEPT))
-    judged = clean_panels(judged, settings.clauses)
+    is_kept = F.col("outcome") == KEPT
+    judged = clean_panels(judged.where(~F.col("readmitted") | is_kept), settings.clauses)
     if not is_short(settings.rules):
         judged = store(judged).frame
     provenance = {
         "source_file": F.col("chunk"),
         "run_id": F.lit(load.run_id),
         "load_no": F.lit(load.number),
+        "standing": F.when(is_kept, KEPT).otherwise(ASIDE),
     }
-    rows, rejects = classify(judged, settings.rules).withColumns(provenance), Observation()
-    rows = rows.observe(rejects, F.count_if(F.col("outcome") == REJECTED).alias("count"))
-    extra.write(warehouse.silver, rows, load.part)
-    stored = extra.read(warehouse.silver, [load.part]).where(~F.col("readmitted"))
-    stored = stored.withColumnRenamed("source_file", "chunk")
-    return Judged(stored, delivery.record_count, rejects.get["count"], extra)
-
-
-def _withdraw(warehouse: Warehouse, load: Load, files: DataFrame) -> Stored:
-    names = files.select("raw_file", F.lit(load.number).alias("load_no"))
-    return warehouse.withdrawals.store(names, load.part)
+    rows = classify(judged, settings.rules).withColumns(provenance)
+    counts, outcomes = Observation(), (KEPT, REJECTED)
+    rows = _by_source(rows, count, settings.rows_per_file).observe(
+        counts, *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
+    )
+    extra.stage(warehouse.silver, rows, load.part)
+
+    stored = extra.read(warehouse.silver, [load.part]).where(F.col("load_no") == load.number)
+    added = stored.where(F.col("standing") == KEPT)
+    _finish_silver(warehouse, load, added, counts.get[KEPT], removal)
+    delivered = stored.where(~F.col("readmitted")).withColumnRenamed("source_file", "chunk")
+    return Judged(delivered, delivery.record_count, counts.get[REJECTED], extra)
+
+
+def _by_source(rows: DataFrame, count: int, rows_per_file: int) -> DataFrame:
+    """One task per data file. A small source is whole in one, a large one is cut into stretches."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, math.ceil(count / rows_per_file), min(cores, count // _MIN_ROWS_PER_FILE))
+    stretch = F.expr(f"(row_seq - 1) div {max(1, count // (2 * tasks)):d}")
+    return rows.repartition(tasks, "raw_file", stretch).sortWithinPartitions("standing", *POSITION)
+
+
+def _stored_copies(
+    load: Load, records: DataFrame, count: int, removal: _Removal | None
+) -> DataFrame | None:
+    """(id, row_hash) of the records' lines that silver holds and keeps; nothing if it is empty."""
+    if not load.base.index.runs:
+        return None
+    texts = spread(records.select("id", "designation"), count * _BYTES_PER_RECORD)
+    lines = validate(texts).where("is_valid").select("id", "row_hash").distinct()
+    held = load.base.index.held(lines, count)
+    if removal:
+        held = held.join(removal.freed.join_side, "row_hash", "left_anti")
+    return store(held).frame
+
+
+def _take_out(warehouse: Warehouse, load: Load, names: DataFrame) -> _Removal:
+    """Stage, without these sources, those of their data files that hold other sources too."""
+    base, sources = load.base, store(names.select("raw_file").distinct())
+    is_affected = F.col("staying_rows") < F.col("row_count")
+    files = store(base.silver_files.without(sources).where(is_affected)).frame
+    freed = _by_file(base.read_kept(names_to_scan(files)), sources, "left_semi").select("row_hash")
+    shared = files.where(F.col("staying_rows") > 0).withColumn("group", F.col("file"))
+    warehouse.silver.widened(base.extra_columns.columns).rewrite(shared, load.part, without=sources)
+    return _Removal(sources, files, store(freed))
 
 
 def _by_file(rows: DataFrame, files: Stored, how: str) -> DataFrame:
     return lookup(rows, files, ["raw_file"], how, salt_by=["row_seq"])
 
 
-def _orphaned_duplicates(load: Load, silver: DataFrame, replaced: Stored) -> DataFrame:
-    """Records of other files whose stored copy is about to go; bronze is not read for this."""
-    freed = _by_file(silver, replaced, "left_semi").select("row_hash")
-    duplicates = _by_file(load.base.read_duplicates(), replaced, "left_anti")
-    orphans = lookup(duplicates, freed, ["row_hash"], "left_semi", salt_by=POSITION)
+def _orphans(
+    warehouse: Warehouse, load: Load, removal: _Removal | None, next_file: str | None
+) -> tuple[DataFrame, int]:
+    """The records whose stored copy has gone and whose turn it is, and how many they are."""
+    duplicates, vacant = load.base.read_duplicates(), load.base.vacancies
+    if removal:
+        duplicates = _by_file(duplicates, removal.sources, "left_anti")
+        vacant = removal.freed if vacant is None else vacant.union(removal.freed.frame)
+    orphans = lookup(duplicates, vacant, ["row_hash"], "left_semi", salt_by=POSITION)
     # However many copies stand by, only the first can win.
-    return first_per_key(orphans, ["row_hash"], POSITION).select(
+    firsts = first_per_key(orphans, ["row_hash"], POSITION).select(
+        "row_hash",
         *POSITION,
         *RECORD_FIELDS,
         "extras",
         F.col("source_file").alias("chunk"),
         F.lit(True).alias("readmitted"),
     )
+    waits = F.lit(False) if next_file is None else F.col("raw_file") >= next_file
+    firsts = store(firsts, waiting=F.count_if(waits))
+    if firsts.metrics["waiting"] or load.base.vacancies is not None:
+        warehouse.vacancies.write(firsts.frame.where(waits), load.part)
+    return firsts.frame.where(~waits).drop("row_hash"), firsts.rows - firsts.metrics["waiting"]
 
 
-def _possible_copies(silver: DataFrame, delivery: Batched) -> DataFrame:
-    """The silver rows that a delivery must be compared with.
-
-    A copy has the same id. If the delivery is small its hashed ids are broadcast, and the rest of
-    silver is dropped at the scan instead of being shuffled.
-    """
-    if delivery.record_count * _BYTES_PER_HASHED_ID > broadcast_limit(silver.sparkSession):
-        return silver
-    ids = F.broadcast(delivery.records.select(F.xxhash64("id").alias("id_hash")))
-    return silver.join(ids, F.xxhash64("id") == F.col("id_hash"), "left_semi")
+def _finish_silver(
+    warehouse: Warehouse, load: Load, added: DataFrame, count: int, removal: _Removal | None
+) -> None:
+    """Bring the catalog and the fingerprint index in step with what the load has staged."""
+    changes = added.select("row_hash", F.lit(1).alias("change"))
+    if removal:
+        changes = changes.union(removal.freed.frame.withColumn("change", F.lit(-1)))
+        count += removal.freed.rows
+    together(
+        warehouse.spark,
+        lambda: warehouse.silver.finish(load.part, removal.files if removal else None),
+        lambda: load.base.index.record(changes, count, load.part),
+    )
 
 
 def write_quarantine(warehouse: Warehouse, load: Load, judged: Judged) -> None:
@@ -154,30 +220,26 @@ def append_to_silver(
 ) -> None:
     """Add the records whose fingerprints silver lacks, with no bronze copy or audit trail."""
     load = warehouse.begin_load(run_id)
-    write_silver(warehouse, load, label_batches(records, batch_rows=settings.batch_rows), settings)
+    with released_afterwards(warehouse.spark):
+        delivery = label_batches(records, batch_rows=settings.batch_rows)
+        write_silver(warehouse, load, delivery, settings)
     warehouse.commit(load)
 
 
 def withdraw_files(warehouse: Warehouse, files: DataFrame, *, keep_out: bool = False) -> None:
     """Take all rows of the given `raw_file` names out of silver. Their duplicates do not return.
 
-    The data files that hold such rows are written anew without them and become obsolete; all others
-    are untouched. The next load takes a withdrawn file in again if it is still delivered, or with
+    The data files that hold such rows are written anew without them and become obsolete; no other
+    is read. The next load takes a withdrawn file in again if it is still delivered, or with
     `keep_out` only once it has changed.
     """
     load = warehouse.begin_load()
-    names = store(files.select("raw_file").distinct())
-    data_file = F.url_decode(F.substring_index("_metadata.file_path", "/", -3))
-    stored = warehouse.silver.read(load.base.silver_paths)
-    if stored.inputFiles():
-        withdrawn = _by_file(stored.withColumn("file", data_file), names, "left_semi")
-        affected = warehouse.retired_files.publish(withdrawn.select("file").distinct(), load.part)
-        extra = load.base.extra_columns
-        # Only names of files, which Spark has just listed to scan them.
-        rows = extra.read(warehouse.silver, [row.file for row in affected.collect()])
-        extra.write(warehouse.silver, _by_file(rows, names, "left_anti"), load.part)
-    if not keep_out:
-        _mark_as_not_loaded(warehouse, load, names.frame, WITHDRAWN)
+    if not load.base.has_silver():
+        return
+    with released_afterwards(warehouse.spark):
+        removal = _take_out(warehouse, load, files)
+        _finish_silver(warehouse, load, warehouse.silver.read([]), 0, removal)
+        _mark_files(warehouse, load, removal.sources.frame, KEPT_OUT if keep_out else WITHDRAWN)
     warehouse.commit(load)
 
 
@@ -188,13 +250,13 @@ def forget_files(warehouse: Warehouse, files: DataFrame) -> None:
     stored copy was withdrawn with another file.
     """
     load = warehouse.begin_load()
-    _mark_as_not_loaded(warehouse, load, files.select("raw_file").distinct(), FORGOTTEN)
+    _mark_files(warehouse, load, files.select("raw_file").distinct(), FORGOTTEN)
     warehouse.commit(load)
 
 
-def _mark_as_not_loaded(warehouse: Warehouse, load: Load, names: DataFrame, why: str) -> None:
+def _mark_files(warehouse: Warehouse, load: Load, names: DataFrame, why: str) -> None:
     if load.base.live_parts(warehouse.manifest):
-        loaded = names.join(load.base.read_loaded_files(), "raw_file", "left_semi")
+        loaded = names.join(load.base.read_loaded_files().select("raw_file", "md5"), "raw_file")
         write_manifest(warehouse, load, loaded.withColumn("strategy", F.lit(why)))
 
 

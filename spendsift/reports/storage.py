@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from spendsift.columns import POSITION
 from spendsift.functions.basic import total
+from spendsift.sources.parts import PartedTable
+from spendsift.sources.tables import SCHEMAS
 from spendsift.sources.warehouse import Snapshot, Warehouse
 
+_STORED_ROW = f"{SCHEMAS['purchase_lines']}, row_hash string, run_id string"
+
 
 def rows_per_file(warehouse: Warehouse) -> DataFrame:
     """Each raw file's rows in every table that a load writes, to check a load after a restart."""
@@ -42,6 +46,25 @@ def stored_records(warehouse: Warehouse, extra_names: Sequence[str]) -> DataFram
     return kept.union(rejected.fillna("").withColumn("row_hash", nothing))
 
 
+def rows_on_disk(warehouse: Warehouse) -> DataFrame:
+    """Every row in the data files that bronze and silver use, with its `layer`.
+
+    The files are read as plain Parquet with nothing filtered out, as any other tool would read
+    them. That shows whether removed rows have really left them.
+    """
+    in_use = {
+        "bronze": (warehouse.bronze, warehouse.bronze.files().paths),
+        "silver": (warehouse.silver, Snapshot(warehouse).kept_paths()),
+    }
+    layers = (
+        PartedTable(warehouse.spark, layer.path, _STORED_ROW, recursiveFileLookup=True)
+        .read(paths)
+        .select(F.lit(name).alias("layer"), "*")
+        for name, (layer, paths) in in_use.items()
+    )
+    return reduce(DataFrame.union, layers)
+
+
 def load_status(warehouse: Warehouse) -> DataFrame:
     """One row from the manifest: the last load, and the totals of all loads."""
     return warehouse.read_manifest().agg(

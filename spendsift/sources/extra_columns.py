@@ -69,9 +69,14 @@ class ExtraColumns:
 
     def write(self, table: PartedTable, records: DataFrame, part: str) -> None:
         """Write a part that has the table's own columns, then these."""
+        self.stage(table, records, part)
+        table.finish(part)
+
+    def stage(self, table: PartedTable, records: DataFrame, part: str) -> None:
+        """`write`, without making the part count yet."""
         own = [column for column in table.columns if column in records.columns]
         extra = self.unpacked() if "extras" in records.columns else []
-        table.widened(self.columns).write(records.select(*own, *extra), part)
+        table.widened(self.columns).stage(records.select(*own, *extra), part)
 
     def read(self, table: PartedTable, parts: Sequence[str]) -> DataFrame:
         """Parquet parts of any age, with these columns packed into `extras` again."""

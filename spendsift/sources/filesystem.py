@@ -1,8 +1,10 @@
 """The few folder operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import os
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -10,6 +12,12 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    name: str
+    size_bytes: int
+    modified_s: float
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 
@@ -41,6 +49,23 @@ class FileSystem:
         """The names of the files and folders in `parent`, which need not exist."""
         return [path.getName() for path in self._glob(f"{literal_path(parent)}/*")]
 
+    def files_in(self, folder: str) -> Iterator[FileEntry]:
+        """Every file of a folder, hidden or empty, without holding the whole listing at once."""
+        location = self._fs.makeQualified(self._path(folder)).toUri()
+        if location.getScheme() == "file":
+            # Hadoop would read a local folder whole, and hide what it takes for checksum files.
+            with os.scandir(location.getPath()) as entries:
+                for entry in filter(os.DirEntry.is_file, entries):
+                    yield FileEntry(entry.name, entry.stat().st_size, entry.stat().st_mtime)
+            return
+        if not self.exists(folder):
+            raise FileNotFoundError(folder)
+        statuses = self._fs.listStatusIterator(self._path(folder))
+        while statuses.hasNext():
+            if (status := statuses.next()).isFile():
+                modified_s = status.getModificationTime() / 1000
+                yield FileEntry(status.getPath().getName(), status.getLen(), modified_s)
+
     def folders_holding(self, parent: str, file_name: str) -> list[str]:
         """The sorted names of the folders in `parent` that have a file of this name."""
         found = self._glob(f"{literal_path(parent)}/*/{file_name}")

@@ -6,7 +6,7 @@ file has been put in it. A log is the sum of its parts, and a published table is
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from copy import copy
 from functools import cached_property
 from uuid import uuid4
@@ -59,7 +59,10 @@ def since_last_base(parts: Sequence[str]) -> list[str]:
 
 
 class PartedTable:
-    """A folder of parts. Without a `schema`, each read takes it from the files."""
+    """A folder of parts. Without a `schema`, each read takes it from the files.
+
+    With the `mode` "append", a part may be staged in several steps.
+    """
 
     def __init__(
         self,
@@ -69,6 +72,7 @@ class PartedTable:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        mode: str = "error",
         **options: str | bool,
     ):
         self.spark = spark
@@ -76,6 +80,7 @@ class PartedTable:
         self._ddl = schema
         self._format = file_format
         self._partition_by = list(partition_by)
+        self._mode = mode
         self._options = {**_OPTIONS[file_format], **options}
         self._files = FileSystem(spark, self.path)
 
@@ -96,7 +101,11 @@ class PartedTable:
 
     def parts(self) -> list[str]:
         """The finished parts, oldest first."""
-        return self._files.folders_holding(self.path, _MARKER)
+        return self.parts_with(_MARKER)
+
+    def parts_with(self, name: str) -> list[str]:
+        """The parts, finished or not, that hold a file or folder of this name."""
+        return self._files.folders_holding(self.path, name)
 
     def next_part(self) -> str:
         return part_name(max(map(part_number, self.parts()), default=0) + 1)
@@ -108,7 +117,7 @@ class PartedTable:
     def stage(self, frame: DataFrame, part: str) -> None:
         """Write the files of a part, or of a folder within one, without making it count yet."""
         writer = self._conform(frame).write.format(self._format).options(**self._options)
-        writer.partitionBy(self._partition_by).save(f"{self.path}/{part}")
+        writer.partitionBy(self._partition_by).save(f"{self.path}/{part}", mode=self._mode)
 
     def write(self, frame: DataFrame, part: str | None = None) -> str:
         """Add the frame as a finished part, by default the next one, and return the part's name."""
@@ -151,7 +160,9 @@ class PartedTable:
 
     def data_files(self, part: str) -> list[str]:
         """The files of a part, as paths that start with the part's name."""
-        wildcard = "/".join([part, *["*"] * len(self._partition_by), "part-*"])
+        return self.paths_matching("/".join([part, *["*"] * len(self._partition_by), "part-*"]))
+
+    def paths_matching(self, wildcard: str) -> list[str]:
         return self._files.paths_matching(self.path, wildcard)
 
     def latest_part(self) -> str:
@@ -169,7 +180,7 @@ class PartedTable:
         """The stored size of parts, or of folders or files within parts."""
         return sum(self._files.size_bytes(f"{self.path}/{folder}") for folder in folders)
 
-    def folders_except(self, parts: Sequence[str]) -> list[str]:
+    def folders_except(self, parts: Iterable[str]) -> list[str]:
         """The paths of all other parts, finished or not."""
         others = sorted(set(self._files.names_in(self.path)) - set(parts))
         return [f"{self.path}/{name}" for name in others]

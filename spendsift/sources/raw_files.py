@@ -16,7 +16,6 @@ from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,16 +28,18 @@ from spendsift.sources.extra_columns import distinct_names
 from spendsift.sources.filesystem import FileSystem, reach_from_task
 from spendsift.sources.parts import PartedTable
 from spendsift.sources.scratch import scratch_folder
-from spendsift.sources.small import literal_table
+from spendsift.sources.small import in_pages, literal_table
 
 SUFFIX = ".csv.gz"
 SEPARATOR = ";"
+PAGE_FILES = 20_000
 
 # Columns beyond the required three travel in `extras`, so all files share one schema.
 RECORD_SCHEMA = (
     "raw_file string, row_seq bigint, id string, panel string, designation string,"
     " extras map<string,string>"
 )
+_LISTING = "raw_file string, size_bytes long"
 _VERDICT = {
     "status": pa.string(), "column_names": pa.list_(pa.string()), "record_count": pa.int64()
 }
@@ -81,21 +82,25 @@ def fingerprint(files: DataFrame) -> DataFrame:
 
 
 def list_files(
-    spark: SparkSession, folder: str, *, modified_after: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    modified_after: datetime | None = None,
+    page_files: int = PAGE_FILES,
 ) -> DataFrame:
     """`raw_file`, `path` and `size_bytes` of all files of a folder, empty and hidden ones included.
 
+    The listing goes to a scratch table `page_files` at a time, so a folder may hold any number.
     A digest takes reading the whole file. `modified_after` spares that for files known to be old.
     """
-    location = FileSystem(spark, folder).qualified(folder)
-    filesystem, path = reach_from_task(location)
+    files = FileSystem(spark, folder)
     since = modified_after.timestamp() if modified_after else -np.inf
-    rows = (
-        (entry.base_name, f"{location}/{entry.base_name}", entry.size)
-        for entry in filesystem.get_file_info(fs.FileSelector(path))
-        if entry.is_file and entry.mtime.timestamp() > since
-    )
-    return literal_table(spark, rows, "raw_file string, path string, size_bytes long")
+    entries = (entry[:2] for entry in files.files_in(folder) if entry.modified_s > since)
+    listing = PartedTable(spark, scratch_folder(spark, "listing"), _LISTING)
+    for page in in_pages(entries, page_files):
+        listing.write(literal_table(spark, page, _LISTING).coalesce(1))
+    path = F.concat(F.lit(f"{files.qualified(folder)}/"), "raw_file")
+    return listing.read().select("raw_file", path.alias("path"), "size_bytes")
 
 
 def check_files(files: DataFrame, *, separator: str = SEPARATOR) -> DataFrame:

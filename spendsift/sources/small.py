@@ -1,6 +1,7 @@
 """Moving configuration-sized data between Python and Spark."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,6 +19,13 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def in_pages(items: Iterable, size: int) -> Iterator[list]:
+    """The items in lists of at most `size`, for a sequence that may be too long to hold."""
+    remaining = iter(items)
+    while page := list(islice(remaining, size)):
+        yield page
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a configuration file or of a folder's only file, without byte-order mark."""
     files = spark.read.text(literal_path(path), wholetext=True)

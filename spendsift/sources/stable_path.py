@@ -3,9 +3,9 @@
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from spendsift.sources.filesystem import FileSystem
+from spendsift.sources.filesystem import FileSystem, literal_path
 
 # Tells an export from any other folder. Parquet readers pass over names with a leading underscore.
 _MARKER = "_EXPORT"
@@ -37,6 +37,14 @@ def write_export(rows: DataFrame, path: str) -> str | None:
     return earlier
 
 
+def leftovers(spark: SparkSession, path: str) -> list[str]:
+    """The replaced and the unfinished exports that lie beside an export's qualified path."""
+    parent, _, name = path.rpartition("/")
+    wildcard = literal_path(name) + ".{replaced,unfinished}-*"
+    found = FileSystem(spark, path).paths_matching(parent, f"{wildcard}/{_MARKER}")
+    return sorted(f"{parent}/{marker.partition('/')[0]}" for marker in found)
+
+
 def _write(files: FileSystem, rows: DataFrame, folder: str) -> None:
     # Marked first, so that a write that stops halfway does not block the next export.
     files.touch(f"{folder}/{_MARKER}")

@@ -1,16 +1,19 @@
 """Where everything is stored, and which of it is current.
 
-    bronze/, bronze_batches/   raw records by file version, and the list of their batches
-    silver/                    each load's judged records by outcome; `outcome=kept` is silver
+    bronze/                    raw records by file version
+    silver/                    judged records, laid out by source; `standing=kept` is silver proper,
+                               and `standing=aside` has the rejected and the repeated ones
+    bronze_files/, silver_files/   which sources each data file holds, and which files are retired
+    fingerprints/              the index of silver's fingerprints
     quarantine/, run_log/      each load's rejected records and batch metrics, as CSV
     manifest/                  the files and digests that each load took in
     extra_columns/             the columns that each load added to silver and the quarantine
-    withdrawals/               the files whose earlier rows each load replaced
-    retired_files/             the data files of silver that each withdrawal wrote anew
+    vacancies/                 lines that lost their stored copy and await the rest of a delivery
     commits/                   one marker per load that finished
     refused_files/, taxonomy_problems/                     what each run could not use
     gold/, enriched_gold/, taxonomy_map/, taxonomies/      published versions
     reports/, taxonomy_reports/, dashboard/                published reports
+    exports/                                               the paths that tables were exported to
     panel_changes/                                         what each refresh did to each panel
     model_cache/, model_replies/, audit_replies/, induction_replies/    model traffic
 
@@ -20,8 +23,9 @@ ever changed or deleted; `obsolete_folders` lists what a retention job may remov
 only one writer at a time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import groupby
 from time import monotonic
 from uuid import uuid4
@@ -30,27 +34,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.columns import CLASSIFICATION_SCHEMA, SILVER_COLUMNS
-from spendsift.operators.changes import FORGOTTEN, WITHDRAWN
+from spendsift.operators.changes import FORGOTTEN, KEPT_OUT, WITHDRAWN
 from spendsift.operators.dedup import CROSS, HISTORY, KEPT
 from spendsift.operators.joins import lookup
 from spendsift.operators.ranking import last_per_key
+from spendsift.sources import fingerprint_index
 from spendsift.sources.extra_columns import CATALOG_SCHEMA, ExtraColumns
+from spendsift.sources.layer import Layer, LiveFiles
 from spendsift.sources.model_cache import ModelCache
-from spendsift.sources.parts import BASE_TAG, PartedTable, part_name, part_number, since_last_base
+from spendsift.sources.parts import PartedTable, part_name, part_number
 from spendsift.sources.raw_files import RECORD_SCHEMA
-from spendsift.sources.scratch import Stored, store_lasting
 from spendsift.sources.small import literal_table
+from spendsift.sources.stable_path import leftovers
 from spendsift.sources.tables import SCHEMAS
 
+ASIDE = "aside"
+
 _BRONZE = f"{RECORD_SCHEMA}, md5 string, chunk string"
-_BATCHES = (
-    "raw_file string, md5 string, batch_no bigint, chunk string, row_count bigint, part string"
-)
 _JUDGED = (
     "raw_file string, row_seq bigint, id string, panel string, designation string,"
     " designation_clean string, panel_clean string, row_hash string,"
     f" source_file string, run_id string, token_count bigint, {CLASSIFICATION_SCHEMA},"
-    " load_no int, readmitted boolean, outcome string"
+    " load_no int, readmitted boolean, outcome string, standing string"
 )
 _QUARANTINE = (
     "run_id string, chunk string, raw_file string, row_seq bigint, id string, panel string,"
@@ -78,12 +83,9 @@ class Snapshot:
         return any(part.endswith(tag) for part in self.commits)
 
     def live_parts(self, table: PartedTable) -> list[str]:
-        """The committed parts of a table that loads write to. Compaction only affects silver."""
+        """The committed parts of a table that loads write to."""
         if table not in self._live_parts:
-            warehouse, loads = self._warehouse, self.commits
-            if table in (warehouse.silver, warehouse.withdrawals, warehouse.retired_files):
-                loads = since_last_base(loads)
-            self._live_parts[table] = sorted(set(table.parts()) & set(loads))
+            self._live_parts[table] = sorted(set(table.parts()) & set(self.commits))
         return self._live_parts[table]
 
     def read(self, table: PartedTable) -> DataFrame:
@@ -93,24 +95,35 @@ class Snapshot:
         return bool(self.live_parts(self._warehouse.silver))
 
     @cached_property
-    def retired_files(self) -> set[str]:
-        """The silver files that no longer count: some of those that any scan lists anyway."""
-        table = self._warehouse.retired_files
-        return {row.file for row in self.read(table).collect()} if self.live_parts(table) else set()
+    def silver_files(self) -> LiveFiles:
+        return self._warehouse.silver.files(self.live_parts(self._warehouse.silver))
 
     @cached_property
     def silver_paths(self) -> list[str]:
-        """The live parts of silver; of a part that has retired files, its other files."""
-        silver = self._warehouse.silver
-        thinned = {file.partition("/")[0] for file in self.retired_files}
-        files = {file for part in thinned for file in silver.data_files(part)}
-        return sorted((set(self.live_parts(silver)) - thinned) | (files - self.retired_files))
+        return self.silver_files.paths
+
+    @cached_property
+    def index(self) -> fingerprint_index.FingerprintIndex:
+        table, piece_entries = self._warehouse.fingerprints, self._warehouse.index_piece_entries
+        return fingerprint_index.FingerprintIndex(table, self.live_parts(table), piece_entries)
+
+    @cached_property
+    def vacancies(self) -> DataFrame | None:
+        """The freed fingerprints that an unfinished delivery has yet to fill, if there are any."""
+        table = self._warehouse.vacancies
+        last = self.live_parts(table)[-1:]
+        return None if not last or table.read(last).isEmpty() else table.read(last)
+
+    def kept_paths(self) -> list[str]:
+        """The folders and data files that hold silver proper, and nothing else."""
+        kept = f"/standing={KEPT}"
+        parts = set(self._warehouse.silver.parts_with(kept[1:]))
+        paths = (path + kept if path in parts else path for path in self.silver_paths)
+        return [path for path in paths if kept in path]
 
     def silver_bytes(self) -> int:
         """The stored size of the records that were kept."""
-        kept = f"/outcome={KEPT}"
-        paths = (path if "/" in path else path + kept for path in self.silver_paths)
-        return self._warehouse.silver.size_bytes([path for path in paths if kept in path])
+        return self._warehouse.silver.size_bytes(self.kept_paths())
 
     @cached_property
     def extra_columns(self) -> ExtraColumns:
@@ -126,7 +139,7 @@ class Snapshot:
         Extra columns come last, and are null where a row's file lacks them.
         """
         extra = self.extra_columns.unpacked()
-        return self.read_judged(KEPT).select(*SILVER_COLUMNS, "load_no", "readmitted", *extra)
+        return self.read_kept().select(*SILVER_COLUMNS, "load_no", "readmitted", *extra)
 
     def read_quarantine(self) -> DataFrame:
         """The rejected records of all loads. CSV cannot tell null from empty; both read empty."""
@@ -139,22 +152,26 @@ class Snapshot:
             rows = rows.unionByName(written, allowMissingColumns=True)
         return rows.fillna("")
 
+    def read_kept(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows of silver with their `extras`; with `paths`, only those of these data files."""
+        paths = self.silver_paths if paths is None else paths
+        records = self.extra_columns.read(self._warehouse.silver, paths)
+        return records.where(F.col("standing") == KEPT)
+
     def read_duplicates(self) -> DataFrame:
         """The records that lost to a copy in another batch, and stand by to replace it."""
-        return self.read_judged(HISTORY, CROSS)
-
-    def read_judged(self, *outcomes: str) -> DataFrame:
-        """The records with these outcomes and their `extras`, of each file's current version."""
-        warehouse = self._warehouse
-        records = self.extra_columns.read(warehouse.silver, self.silver_paths)
-        records = records.where(F.col("outcome").isin(*outcomes))
-        withdrawals = tuple(self.live_parts(warehouse.withdrawals))
-        if not withdrawals:
-            return records
-        starts = _first_current_loads(warehouse.withdrawals, withdrawals)
-        records = lookup(records, starts, ["raw_file"], salt_by=["row_seq"])
-        is_current = F.col("load_no") >= F.coalesce("current_from", F.lit(0))
-        return records.where(is_current).drop("current_from")
+        records = self.extra_columns.read(self._warehouse.silver, self.silver_paths)
+        return records.where((F.col("standing") == ASIDE) & F.col("outcome").isin(HISTORY, CROSS))
+
+    def read_bronze(self) -> DataFrame:
+        """The raw records of each file's current version."""
+        records, versions = self._warehouse.bronze.read(), self.read_current_versions()
+        return lookup(records, versions, versions.columns, "inner", salt_by=["row_seq"])
+
+    def read_current_versions(self) -> DataFrame:
+        """(`raw_file`, `md5`) of the file versions whose records count."""
+        loaded = self.read_loaded_files().where(F.col("strategy") != KEPT_OUT)
+        return loaded.select("raw_file", "md5")
 
     def read_loaded_files(self) -> DataFrame:
         """The manifest row of each file's current version, unless withdrawn or forgotten."""
@@ -181,23 +198,38 @@ class Load:
 
 
 class Warehouse:
-    """The tables below `root`, a folder on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    """The tables below `root`, a folder on any file system that Spark and PyArrow can reach."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        index_piece_entries: int = fingerprint_index.PIECE_ENTRIES,
+    ):
         def table(name: str, schema: str | None = None, **layout) -> PartedTable:
             return PartedTable(spark, f"{self.root}/{name}", schema, **layout)
 
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bronze = table("bronze", _BRONZE)
-        self.bronze_batches = table("bronze_batches", _BATCHES)
-        self.silver = table("silver", _JUDGED, partition_by=["outcome"])
+        self.index_piece_entries = index_piece_entries
+        self.bronze = Layer(
+            spark, f"{self.root}/bronze", _BRONZE, source_key=["raw_file", "md5", "chunk"]
+        )
+        self.silver = Layer(
+            spark, f"{self.root}/silver", _JUDGED, source_key=["raw_file"], partition_by=["standing"]
+        )
+        self.fingerprints = table(
+            "fingerprints",
+            fingerprint_index.ENTRY_SCHEMA,
+            partition_by=["piece"],
+            **fingerprint_index.ENTRY_OPTIONS,
+        )
         self.quarantine = table("quarantine", _QUARANTINE, file_format="csv")
         self.run_log = table("run_log", SCHEMAS["run_log"], file_format="csv")
         self.manifest = table("manifest", _MANIFEST)
         self.extra_columns = table("extra_columns", CATALOG_SCHEMA)
-        self.withdrawals = table("withdrawals", "raw_file string, load_no int")
-        self.retired_files = table("retired_files", "file string")
+        self.vacancies = table("vacancies", "row_hash string")
         self.commits = table("commits")
         self.refused_files = table("refused_files", "run_id string, raw_file string, status string")
         self.taxonomy_problems = table("taxonomy_problems")
@@ -210,6 +242,7 @@ class Warehouse:
         self.reports = table("reports", file_format="json")
         self.taxonomy_reports = table("taxonomy_reports")
         self.dashboard = table("dashboard")
+        self.exports = table("exports", "path string")
         self.panel_changes = table("panel_changes")
         self.model_replies = table("model_replies")
         self.audit_replies = table("audit_replies")
@@ -244,16 +277,6 @@ class Warehouse:
         """Current silver, one row per fingerprint; empty before the first load."""
         return Snapshot(self).read_silver()
 
-    def compact_silver(self) -> None:
-        """Rewrite what is current as one part, in files of a good size.
-
-        Every earlier part, and with it every replaced row, becomes an obsolete folder.
-        """
-        load = self.begin_load(tag=BASE_TAG)
-        current = load.base.read_judged(KEPT, HISTORY, CROSS).hint("rebalance")
-        load.base.extra_columns.write(self.silver, current, load.part)
-        self.commit(load)
-
     def read_manifest(self) -> DataFrame:
         """One row per load or withdrawal of a file."""
         return Snapshot(self).read(self.manifest)
@@ -264,8 +287,7 @@ class Warehouse:
 
     def read_bronze(self) -> DataFrame:
         """The raw records of each file's current version."""
-        versions = self.read_loaded_files().select("raw_file", "md5")
-        return lookup(self.bronze.read(), versions, versions.columns, "inner", salt_by=["row_seq"])
+        return Snapshot(self).read_bronze()
 
     def read_quarantine(self) -> DataFrame:
         """The rejected records of all loads, with every extra column; missing text reads empty."""
@@ -280,28 +302,24 @@ class Warehouse:
         return f"{self.taxonomies.path}/{self.taxonomies.latest_part()}"
 
     def obsolete_folders(self) -> list[str]:
-        """What no new reader needs: failed attempts, superseded versions and retired silver files.
+        """What no new reader needs: failed attempts, old versions and exports, and retired files.
 
         Ask while no job is writing, since work in progress looks like a failed attempt.
         """
-        loaded = (self.silver, self.quarantine, self.run_log, self.manifest, self.withdrawals)
-        lists = (self.retired_files, self.extra_columns)
         now = Snapshot(self)
+        logs = (self.quarantine, self.run_log, self.manifest, self.extra_columns)
         published = (self.gold, self.enriched_gold, self.taxonomy_map, self.dashboard)
         needed = {
-            self.bronze: self.bronze.parts(),
-            self.bronze_batches: self.bronze.parts(),
+            self.fingerprints: [run.part for run in now.index.runs],
+            self.vacancies: now.live_parts(self.vacancies)[-1:],
             self.model_cache.table: self.model_cache.live_parts(),
-            **{table: now.live_parts(table) for table in (*loaded, *lists)},
+            **{table: now.live_parts(table) for table in logs},
             **{table: table.parts()[-1:] for table in published},
         }
-        folders = [path for table, parts in needed.items() for path in table.folders_except(parts)]
-        return folders + [f"{self.silver.path}/{file}" for file in sorted(now.retired_files)]
-
-
-# Parts never change, and one job reads silver several times.
-@lru_cache(maxsize=8)
-def _first_current_loads(withdrawals: PartedTable, parts: tuple[str, ...]) -> Stored:
-    """For each file that was ever replaced, the load from which its rows count."""
-    by_file = withdrawals.read(parts).groupBy("raw_file")
-    return store_lasting(by_file.agg(F.max("load_no").alias("current_from")))
+        exported = self.exports.read().distinct().toLocalIterator() if self.exports.parts() else ()
+        return [
+            *self.bronze.files().obsolete(),
+            *now.silver_files.obsolete(),
+            *(path for table, parts in needed.items() for path in table.folders_except(parts)),
+            *(path for (export,) in exported for path in leftovers(self.spark, export)),
+        ]

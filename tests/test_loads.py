@@ -10,6 +10,7 @@ import pytest
 from spendsift.columns import GOLD_COLUMNS, GOLD_ORDER, RECORD_FIELDS
 from spendsift.plans import publish, silver
 from spendsift.plans.bronze import land_bronze, versioned_batches
+from spendsift.plans.compact import compact_layers
 from spendsift.plans.full_run import reload_files, run_etl
 from spendsift.plans.load import load_folder, load_records
 from spendsift.plans.settings import LoadSettings
@@ -156,7 +157,7 @@ def test_a_load_can_be_stopped_at_every_write(spark, warehouse, monkeypatch):
     delivery = records(spark, {"a": LINES[2:5], "c": LINES})
 
     for table in (
-        "bronze", "withdrawals", "silver", "quarantine", "run_log", "manifest", "commits"
+        "bronze", "fingerprints", "silver", "quarantine", "run_log", "manifest", "commits"
     ):
         doomed = Warehouse(spark, warehouse.root)
         monkeypatch.setattr(getattr(doomed, table), "finish", stop)
@@ -201,7 +202,7 @@ def test_committing_in_groups_does_not_change_who_gets_a_freed_row(spark, wareho
     delivery = records(spark, {"a": two, "c": other, "m": one})
     load_records(warehouse, delivery, replace(SETTINGS, rows_per_commit=1))
     assert tuples(warehouse.read_silver(), "id", "raw_file") == [("1", "m"), ("2", "a"), ("3", "c")]
-    assert len(warehouse.commits.parts()) == 3
+    assert len(warehouse.commits.parts()) == 4
 
 
 def test_a_table_is_recognised_by_its_content(spark, warehouse):
@@ -305,13 +306,14 @@ def test_compaction_keeps_silver_and_its_standby_duplicates(spark, warehouse):
     load_records(
         warehouse, records(spark, {"a": LINES[:2], "b": LINES[5:], "c": LINES[2:]}), SETTINGS
     )
+    old_part = warehouse.silver.latest_part()
     silver.withdraw_files(warehouse, records(spark, {"c": LINES}))
-    before, old_part = tuples(warehouse.read_silver()), warehouse.silver.latest_part()
+    before = tuples(warehouse.read_silver())
 
-    warehouse.compact_silver()
+    obsolete = compact_layers(warehouse).obsolete_paths
     assert tuples(warehouse.read_silver()) == before
-    assert f"{warehouse.silver.path}/{old_part}" in warehouse.obsolete_folders()
-    assert ("c",) not in tuples(warehouse.silver.latest(), "raw_file")
+    assert f"{warehouse.silver.path}/{old_part}" in obsolete
+    assert ("c",) not in tuples(storage.rows_on_disk(warehouse), "raw_file")
     assert warehouse.read_quarantine().count() == 2
 
     load_records(warehouse, records(spark, {"a": LINES[4:5]}), SETTINGS)

@@ -187,3 +187,33 @@ def test_any_number_of_column_orders_is_accepted(spark):
     headers = [(["id", *order],) for order in permutations("abcdefgh")]
     checked = literal_table(spark, headers, "column_names array<string>")
     assert raw_files.extra_column_names(checked) == list("abcdefgh")
+
+
+def test_a_large_folder_is_listed_in_pages(spark, tmp_path, monkeypatch, capsys):
+    for name in (".hidden", "_SUCCESS", ".a.crc", *(f"{n}.csv.gz" for n in range(99_997))):
+        (tmp_path / name).touch()
+    (tmp_path / "folder.csv.gz").mkdir()
+    page_sizes = []
+
+    def noted_table(spark, page, schema):
+        page_sizes.append(len(page))
+        return literal_table(spark, page, schema)
+
+    monkeypatch.setattr(raw_files, "literal_table", noted_table)
+    listed = raw_files.list_files(spark, str(tmp_path))
+    assert page_sizes == [raw_files.PAGE_FILES] * 5
+    assert listed.where("size_bytes = 0").select("path").distinct().count() == 100_000
+    listed.explain()
+    assert "LocalTableScan" not in capsys.readouterr().out
+
+
+def test_a_folder_on_another_file_system_is_listed_alike(spark, tmp_path):
+    for name, content in {"a.csv.gz": b"123", "empty.csv.gz": b"", ".hidden": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "folder").mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./raw", tmp_path.as_uri())
+    assert tuples(raw_files.list_files(spark, "viewfs://test/raw"), "path", "size_bytes") == [
+        ("viewfs://test/raw/.hidden", 0),
+        ("viewfs://test/raw/a.csv.gz", 3),
+        ("viewfs://test/raw/empty.csv.gz", 0),
+    ]
