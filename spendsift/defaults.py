@@ -1,5 +1,7 @@
 """Default thresholds. Every function that uses one also takes it as an argument."""
 
+from datetime import timedelta
+
 # Records per batch of a raw file.
 BATCH_ROWS = 100_000
 # Longest designation, in words, that gold accepts.
@@ -13,3 +15,13 @@ INDUCTION_PANELS = 500
 INDUCTION_BATCH = 100
 # Size that compaction merges small data files up to.
 TARGET_FILE_BYTES = 256 << 20
+# How long after its end an hour's call counts stay open.
+HOUR_GRACE = timedelta(hours=24)
+# How soon after a reply its audit is due, which is the timeout of a request.
+AUDIT_DEADLINE = timedelta(seconds=30)
+# How far behind the newest audit another one is still expected to be logged.
+LOG_LATENESS = timedelta(days=14)
+# The longest pause between two failed calls of one outage.
+OUTAGE_GAP = timedelta(minutes=10)
+# The period over which the model's failure rate is taken.
+FAILURE_PERIOD = timedelta(hours=24)
