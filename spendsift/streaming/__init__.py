@@ -2,6 +2,6 @@
 
 Each `start_*` function returns the running query. By default it works off what has arrived and
 stops, and a later start resumes from its checkpoint; pass `trigger={"processingTime": "1 minute"}`
-to keep it running. Purchase records have no event time and copies may arrive any time later, so
-nothing uses a watermark and nothing is ever dropped as late.
+to keep it running. Nothing is ever dropped as late. Purchase records have no event time, so their
+jobs use no watermark; the jobs on model replies that do are built on `event_time`.
 """
