@@ -27,15 +27,23 @@ def replace_each(text: Column, replacements: Iterable[tuple[str, str]]) -> Colum
 
 
 def fold_accents(text: Column) -> Column:
-    """Decompose canonically (NFD) and drop non-spacing marks; `œ`, `ß` and `ø` stay.
+    """Decompose canonically and drop non-spacing marks; `œ`, `ß` and `ø` stay."""
+    return _drop_marks(_nfd(text))
+
+
+def _nfd(text: Column) -> Column:
+    """The canonical decomposition.
 
     Spark has no normalization function, so this calls the ICU library that Spark ships with; the
     `try_` form turns the call on a null into null. Catalyst takes such calls for non-deterministic,
     so put the result in a column before joining or aggregating on it.
     """
-    decomposed = F.try_reflect(
+    return F.try_reflect(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
     )
+
+
+def _drop_marks(decomposed: Column) -> Column:
     return F.regexp_replace(decomposed, r"\p{Mn}", "")
 
 
@@ -65,6 +73,16 @@ def is_null_marker(text: Column) -> Column:
     return text.rlike(rf"^[{SPACE_CHARS}]*+(?i:{'|'.join(NULL_MARKERS)})[{SPACE_CHARS}]*+\z")
 
 
+def clean_any_characters(text: Column) -> Column:
+    """`lower`, `fold_accents`, `strip_punctuation` and `squeeze_whitespace` in turn."""
+    return clean_nfd(_nfd(F.lower(text)))
+
+
+def clean_nfd(decomposed: Column) -> Column:
+    """`clean_any_characters` for text that is in lower case and decomposed already."""
+    return squeeze_whitespace(strip_punctuation(_drop_marks(decomposed)))
+
+
 # The scripts from Latin to Arabic, punctuation and symbols, and the Latin ligatures. Cleaning turns
 # each of their characters into at most one other, whatever its neighbours; capital sigma aside.
 _EVERYDAY_RANGES = ((0x0001, 0x06FF), (0x2000, 0x27BF), (0xFB00, 0xFB06))
@@ -94,13 +112,10 @@ def _cleaned_character(character: str) -> str:
     return base if category[0] in "LN" or base in f"_{KEPT_SIGNS}" else " "
 
 
-# Base cleaning: `lower`, `fold_accents`, `strip_punctuation` and `squeeze_whitespace` in turn.
-# Nearly all text gets the same result, in half the time, from one lookup table.
+# Base cleaning is `clean_any_characters`. Nearly all text gets the same result, in half the time,
+# from one lookup table.
 BASE_CLEANING = (
-    Step(
-        lambda text: squeeze_whitespace(strip_punctuation(fold_accents(F.lower(text)))),
-        only_if=_has_unusual_characters,
-    ),
+    Step(clean_any_characters, only_if=_has_unusual_characters),
     Step(_clean_everyday_characters),
     Step(F.trim),
     Step(lambda text: F.regexp_replace(text, "  +", " "), only_if=lambda text: text.contains("  ")),

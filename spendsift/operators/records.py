@@ -33,17 +33,24 @@ def rejection_tests() -> dict[str, Column]:
     }
 
 
-def validate(records: DataFrame) -> DataFrame:
-    """Clean the designation, then add `is_valid` and, for valid records, `row_hash`.
+def is_valid() -> Column:
+    """Whether a record with its `designation_clean` may enter silver."""
+    tests = rejection_tests()
+    return ~(tests["missing_id"] | tests["null_designation"])
+
+
+def row_hash() -> Column:
+    """A valid record's fingerprint, which covers the raw id and the cleaned designation.
 
-    The fingerprint covers the raw id and the cleaned designation. The panel is left out, so the
-    same purchase line filed under another label is still a duplicate.
+    The panel is left out, so the same purchase line filed under another label is still a duplicate.
     """
-    tests = rejection_tests()
-    is_valid = ~(tests["missing_id"] | tests["null_designation"])
-    row_hash = F.sha2(F.concat("id", F.lit("|"), "designation_clean"), 256)
-    judged = clean_designations(records).withColumn("is_valid", is_valid)
-    return judged.withColumn("row_hash", F.when(F.col("is_valid"), row_hash))
+    return F.sha2(F.concat("id", F.lit("|"), "designation_clean"), 256)
+
+
+def validate(records: DataFrame) -> DataFrame:
+    """Clean the designation, then add `is_valid` and, for valid records, `row_hash`."""
+    judged = clean_designations(records).withColumn("is_valid", is_valid())
+    return judged.withColumn("row_hash", F.when(F.col("is_valid"), row_hash()))
 
 
 def rejected_reasons() -> Column:

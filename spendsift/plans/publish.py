@@ -124,3 +124,8 @@ def publish_dashboard(warehouse: Warehouse, *, enriched: bool = False) -> dict[s
     written = together(warehouse.spark, *(partial(write, name) for name in reports))
     warehouse.dashboard.finish(part)
     return dict(zip(reports, written))
+
+
+def publish_breakdown(warehouse: Warehouse) -> DataFrame:
+    """Write and return the `breakdown` of the current enriched gold. Fails if there is none."""
+    return warehouse.breakdown.publish(categories.breakdown(warehouse.enriched_gold.latest()))

@@ -34,8 +34,8 @@ class LoadSettings:
 class EnrichmentSettings:
     """The two models, the rows a panel needs to earn a call, and the confidence that is audited.
 
-    Calls are made in waves of about `calls_per_wave`, and each wave's results are cached before the
-    next begins, so a job that is stopped repeats one wave at most.
+    Calls are made in waves of `calls_per_wave`, and each wave's audited results are cached before
+    the next begins, so a job that is stopped repeats one wave at most.
     """
 
     classifier: Model

@@ -99,7 +99,11 @@ def write_silver(
     rows = _by_source(rows, count, settings.rows_per_file).observe(
         counts, *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
     )
-    extra.stage(warehouse.silver, rows, load.part)
+    together(
+        warehouse.spark,
+        lambda: extra.stage(warehouse.silver, rows, load.part),
+        lambda: warehouse.note_clauses(load, settings.clauses),
+    )
 
     stored = extra.read(warehouse.silver, [load.part]).where(F.col("load_no") == load.number)
     added = stored.where(F.col("standing") == KEPT)

@@ -109,8 +109,9 @@ class FingerprintIndex:
         bits = ((size - 1) // self.piece_entries).bit_length()
         run = Run(part, merged[-1].since if merged else part_number(part), size, bits)
         inputs = [*new, self.table.read([earlier.folder for earlier in merged])]
+        changes = (rows.select("lead", "fingerprint", "change") for rows in inputs)
         entries = (
-            reduce(DataFrame.union, (rows.select("lead", "fingerprint", "change") for rows in inputs))
+            reduce(DataFrame.union, changes)
             .withColumn("piece", F.shiftright("lead", _LEAD_BITS - bits).cast("int"))
             .repartition(1 << bits, "piece")
             .groupBy("piece", "lead", "fingerprint")

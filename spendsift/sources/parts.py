@@ -132,8 +132,16 @@ class PartedTable:
 
     def store(self, frame: DataFrame, part: str | None = None, **metrics: Column) -> Stored:
         """`publish`, also measuring the part as `scratch.store` does."""
+        part = part or self.next_part()
+        stored = self.draft(frame, part, **metrics)
+        self.finish(part)
+        return stored
+
+    def draft(self, frame: DataFrame, part: str, **metrics: Column) -> Stored:
+        """`store`, without making the part count yet."""
         observed, observation = measured(self._conform(frame), **metrics)
-        return Stored.of(self.publish(observed, part), observation)
+        self.stage(observed, part)
+        return Stored.of(self.read([part], schema=observed.schema), observation)
 
     def report(self, findings: DataFrame, what: str) -> DataFrame:
         """Publish all findings that need someone's attention, and log how many are where."""

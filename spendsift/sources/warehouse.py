@@ -8,11 +8,12 @@
     quarantine/, run_log/      each load's rejected records and batch metrics, as CSV
     manifest/                  the files and digests that each load took in
     extra_columns/             the columns that each load added to silver and the quarantine
+    clauses/                   the boilerplate patterns, whenever a load used other ones
     vacancies/                 lines that lost their stored copy and await the rest of a delivery
     commits/                   one marker per load that finished
     refused_files/, taxonomy_problems/                     what each run could not use
     gold/, enriched_gold/, taxonomy_map/, taxonomies/      published versions
-    reports/, taxonomy_reports/, dashboard/                published reports
+    reports/, taxonomy_reports/, dashboard/, breakdown/    published reports
     exports/                                               the paths that tables were exported to
     panel_changes/                                         what each refresh did to each panel
     model_cache/, model_replies/, audit_replies/, induction_replies/    model traffic
@@ -114,6 +115,12 @@ class Snapshot:
         last = self.live_parts(table)[-1:]
         return None if not last or table.read(last).isEmpty() else table.read(last)
 
+    @cached_property
+    def clauses(self) -> list[str]:
+        """The boilerplate patterns that the last load removed from panels."""
+        last = self.live_parts(self._warehouse.clauses)[-1:]
+        return self._warehouse.clauses.read(last).first().patterns if last else []
+
     def kept_paths(self) -> list[str]:
         """The folders and data files that hold silver proper, and nothing else."""
         kept = f"/standing={KEPT}"
@@ -217,7 +224,11 @@ class Warehouse:
             spark, f"{self.root}/bronze", _BRONZE, source_key=["raw_file", "md5", "chunk"]
         )
         self.silver = Layer(
-            spark, f"{self.root}/silver", _JUDGED, source_key=["raw_file"], partition_by=["standing"]
+            spark,
+            f"{self.root}/silver",
+            _JUDGED,
+            source_key=["raw_file"],
+            partition_by=["standing"],
         )
         self.fingerprints = table(
             "fingerprints",
@@ -229,6 +240,7 @@ class Warehouse:
         self.run_log = table("run_log", SCHEMAS["run_log"], file_format="csv")
         self.manifest = table("manifest", _MANIFEST)
         self.extra_columns = table("extra_columns", CATALOG_SCHEMA)
+        self.clauses = table("clauses", "patterns array<string>")
         self.vacancies = table("vacancies", "row_hash string")
         self.commits = table("commits")
         self.refused_files = table("refused_files", "run_id string, raw_file string, status string")
@@ -242,6 +254,7 @@ class Warehouse:
         self.reports = table("reports", file_format="json")
         self.taxonomy_reports = table("taxonomy_reports")
         self.dashboard = table("dashboard")
+        self.breakdown = table("breakdown")
         self.exports = table("exports", "path string")
         self.panel_changes = table("panel_changes")
         self.model_replies = table("model_replies")
@@ -264,6 +277,12 @@ class Warehouse:
             self.extra_columns.write(listed.coalesce(1), load.part)
         return extra
 
+    def note_clauses(self, load: Load, clauses: Sequence[str]) -> None:
+        """Keep the clauses that a load uses, so that SQL can clean panels in the same way."""
+        if list(clauses) != load.base.clauses:
+            listed = literal_table(self.spark, [(clauses,)], "patterns array<string>")
+            self.clauses.write(listed, load.part)
+
     def commit(self, load: Load) -> None:
         """Make all that the load wrote visible at once."""
         if part_number(self.commits.next_part()) != load.number:
@@ -308,10 +327,11 @@ class Warehouse:
         """
         now = Snapshot(self)
         logs = (self.quarantine, self.run_log, self.manifest, self.extra_columns)
-        published = (self.gold, self.enriched_gold, self.taxonomy_map, self.dashboard)
+        reports = (self.dashboard, self.breakdown)
+        published = (self.gold, self.enriched_gold, self.taxonomy_map, *reports)
         needed = {
             self.fingerprints: [run.part for run in now.index.runs],
-            self.vacancies: now.live_parts(self.vacancies)[-1:],
+            **{table: now.live_parts(table)[-1:] for table in (self.clauses, self.vacancies)},
             self.model_cache.table: self.model_cache.live_parts(),
             **{table: now.live_parts(table) for table in logs},
             **{table: table.parts()[-1:] for table in published},

@@ -19,6 +19,7 @@ from spendsift.plans.enrich import enrich_gold
 from spendsift.plans.full_run import run_everything, run_refresh
 from spendsift.plans.settings import EnrichmentSettings
 from spendsift.reports.categories import coverage_gain
+from spendsift.reports.model_traffic import calls_per_panel
 from spendsift.sources.model_cache import read_json_cache
 from spendsift.sources.small import literal_table
 from tests.builders import export, gold, panel_tally, records, result, taxonomy, tuples
@@ -116,6 +117,32 @@ def test_a_stopped_enrichment_keeps_its_finished_waves(spark, warehouse, tmp_pat
     assert origins["cache"] + origins["model"] == len(classifier.prompts()) == 20
 
 
+def test_a_restart_asks_only_what_is_missing_and_nothing_is_published_early(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    classifier = StandIn(tmp_path / "classifier", lambda line: result("Sel", confidence=0.9))
+    correction = {"valid": False, "verdict": "HARD_FAIL", "corrected": result("Sel fin")}
+    auditor = StandIn(tmp_path / "auditor", lambda case: correction)
+    settings = EnrichmentSettings(classifier.model, auditor.model, min_rows=1, calls_per_wave=3)
+    warehouse.gold.write(gold(spark, [(f"sel {n}", "fin") for n in range(5)]))
+    save = warehouse.model_cache.add
+
+    for table, method, stop, saved in (
+        (warehouse.model_cache, "add", lambda results: save(results) and 1 / 0, 3),
+        (warehouse.enriched_gold, "finish", lambda part: 1 / 0, 5),
+    ):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(table, method, stop)
+            enrich_gold(warehouse, taxonomy(spark), settings)
+        assert tuples(warehouse.model_cache.latest(), "canonical") == [("Sel fin",)] * saved
+        assert len(classifier.prompts()) == saved
+        assert warehouse.taxonomy_map.parts() == warehouse.enriched_gold.parts() == []
+
+    enrich_gold(warehouse, taxonomy(spark), settings)
+    assert len(classifier.prompts()) == len(auditor.prompts()) == 5
+    assert tuples(calls_per_panel(warehouse)) == [(f"sel {n}", 1, 1, 1) for n in range(5)]
+
+
 def test_waves_reduce_each_log_once_and_do_not_grow_the_plan(spark, warehouse, written_plans):
     replies = [(n, f"sel {n}", json.dumps(result("Sel"))) for n in range(20)]
     log = literal_table(spark, replies, "reply_id long, panel string, response string")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spendsift.columns import CLASSIFICATION
 from spendsift.operators.gold import tally
-from spendsift.plans.publish import publish_dashboard
+from spendsift.plans.publish import publish_breakdown, publish_dashboard
 from spendsift.reports import categories, estimates, panels, quality
 from spendsift.sources.small import literal_table
 from spendsift.sources.tables import SCHEMAS
@@ -134,3 +134,28 @@ def test_frequent_panels_stand_out_from_a_long_tail(spark, sketches_per_merge):
     assert {name for name, count in exact.items() if count >= 0.002 * total} <= set(found)
     assert all(exact[name] >= 0.001 * total for name in found)
     assert all(abs(estimate - exact[name]) <= 0.001 * total for name, estimate in found.items())
+
+
+def test_the_breakdown_tells_empty_values_from_subtotals(spark, warehouse, written_plans):
+    with pytest.raises(FileNotFoundError):
+        publish_breakdown(warehouse)
+    rows = [
+        ("rule", "", "pneu", "Pneu", 10),
+        ("rule", "", "pneu", "Pneu", 11),
+        ("rule", None, "pneus", "Pneu", 150),
+        ("model", "Cuisine", "sel", "Sel", 151),
+    ]
+    columns = "origin string, category_l1 string, panel_clean string, panel_canonical string"
+    warehouse.enriched_gold.write(literal_table(spark, rows, f"{columns}, token_count long"))
+    report = publish_breakdown(warehouse)
+    assert tuples(report.where("subtotal_no >= 5")) == [
+        (5, "", None, "", 1, 1, 1, 150, 25),
+        (5, "", "", "", 2, 1, 1, 10.5, 50),
+        (5, "", "Cuisine", "", 1, 1, 1, 151, 25),
+        (6, "", "", "1-10", 1, 1, 1, 10, 25),
+        (6, "", "", "11-50", 1, 1, 1, 11, 25),
+        (6, "", "", "51-150", 1, 1, 1, 150, 25),
+        (6, "", "", ">150", 1, 1, 1, 151, 25),
+        (7, "", "", "", 4, 3, 2, 80.5, 100),
+    ]
+    assert written_plans[-1].count("Expand") == 1

@@ -90,7 +90,8 @@ def test_withdrawing_a_small_source_reads_and_rewrites_two_files(spark, warehous
 
 def test_replacing_a_source_takes_its_rows_off_the_disk_at_once(spark, warehouse, unreadable):
     load_records(warehouse, many_sources(spark), replace(SETTINGS, rows_per_file=5_000))
-    before, count = silver_files(warehouse), warehouse.read_silver().where("raw_file > '00'").count()
+    before = silver_files(warehouse)
+    count = warehouse.read_silver().where("raw_file > '00'").count()
 
     restore = unreadable(path for path in before - holding(before, "00") if "=kept" in str(path))
     load_records(warehouse, records(spark, {"00": [("x", "Sel", "fin")]}), SETTINGS)
@@ -187,7 +188,7 @@ def test_groups_and_a_stop_between_them_give_the_silver_of_one_load(spark, wareh
     def deliver(number: int, names: str):
         files = {name: [(str(rng.randrange(16)), "Sel", "x") for _ in range(6)] for name in names}
         as_dicts = {
-            name: [dict(zip(RECORD_FIELDS, line)) for line in lines] for name, lines in files.items()
+            name: [dict(zip(RECORD_FIELDS, line)) for line in rows] for name, rows in files.items()
         }
         expected.deliver(number, as_dicts)
         return records(spark, files)
