@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.llm import bpe, decontamination, line_dedup, quality, simhash, token_counts, toxicity
+from spendsift.llm.fill_in_middle import fill_in_middle
+from spendsift.llm.mixing import mix_sources, weights_in_turn
 from spendsift.llm.tables import read_table
 from spendsift.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from spendsift.sources.small import literal_table
@@ -97,6 +99,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of 150% of the corpus takes from each document, at most twice over."""
+    docs, weight = read_table(spark, data_dir, "documents"), weights_in_turn([5, 2, 1])
+    usage = mix_sources(docs, weight, budget_share=1.5, max_repeats=2).usage
+    return usage.selectExpr("document.id AS doc_id", "size", "source_size", "target", "taken")
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the output and of its reversal."""
+    return fill_in_middle(read_table(spark, data_dir, "documents"), keep_output=False)
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model of the folder's labels, of which a quarter are held out to measure it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

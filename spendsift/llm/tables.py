@@ -8,6 +8,7 @@ from spendsift.sources.tables import table_path
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
     "pages": ("page_id", "url", "html"),
+    "embeddings": ("vec_id", "embedding", "label"),
     # Evaluation items, which must not appear in training data.
     "benchmark": ("item_id", "text"),
     # Judgements of some of the documents, as 0 or 1.

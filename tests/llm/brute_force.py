@@ -1,6 +1,9 @@
 """What the corpus operators compute, said in the plainest Python."""
 
+import hashlib
+import math
 import re
+import struct
 from collections import Counter
 from itertools import combinations
 
@@ -110,3 +113,46 @@ def without_shared_lines(
         kept = [x for x in lines if len(key(x)) < min_chars or found_in[key(x)] < min_documents]
         results.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
     return results
+
+
+def mix_targets(sizes: dict, weights: list[int], share: float, repeats: int) -> dict:
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weight = {name: weights[n % len(weights)] for n, name in enumerate(names)}
+    full: dict = {}
+    while others := [name for name in names if name not in full]:
+        left_over = share * sum(sizes.values()) - sum(full.values())
+        targets = {name: left_over * weight[name] / sum(map(weight.get, others)) for name in others}
+        above = {n: repeats * sizes[n] for n in others if targets[n] > repeats * sizes[n]}
+        if not above:
+            return full | targets
+        full |= above
+    return full
+
+
+def hard_negatives(rows: list[tuple], anchors, scale: int = 256) -> list[tuple]:
+    vectors = {n: [math.floor(scale * x) for x in vector] for n, vector, _ in rows}
+    labels, found = {n: label for n, _, label in rows}, []
+    for anchor in anchors:
+        score = {n: sum(x * y for x, y in zip(vectors[anchor], vectors[n])) for n in vectors}
+        ranked = sorted(vectors.keys() - {anchor}, key=lambda n: (-score[n], n))
+        others = [n for n in ranked if labels[n] != labels[anchor]]
+        for positive in [n for n in ranked if labels[n] == labels[anchor]][:5]:
+            top = score[positive]
+            hard = [n for n in others if 80 * top <= 100 * score[n] <= 100 * top][:5]
+            found += [(anchor, positive, rank, n, top, score[n]) for rank, n in enumerate(hard, 1)]
+    return found
+
+
+def fill_in_middle(doc_id: int | None, text: str | None) -> tuple:
+    """The number of tokens, the form, the lengths of prefix and middle, and the output."""
+    text = text or ""
+    tokens = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+    digest = hashlib.sha256(f"42:{'' if doc_id is None else doc_id}".encode()).digest()
+    draws = struct.unpack(">4I", digest[:16])
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 50:
+        return len(tokens), "plain", None, None, text
+    a, b = sorted(draw % (len(tokens) + 1) for draw in draws[:2])
+    prefix, middle, suffix = map("".join, (tokens[:a], tokens[a:b], tokens[b:]))
+    if draws[3] % 100 < 80:
+        return len(tokens), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(tokens), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"

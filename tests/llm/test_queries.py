@@ -44,7 +44,10 @@ def token_ids(rows, library_tokenizer):
     return {n: library_tokenizer.encode(text, add_special_tokens=False).ids for n, text in rows}
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "shared_line_removal", "benchmark_contamination"])
+@pytest.mark.parametrize(
+    "name",
+    ["url_verdicts", "shared_line_removal", "benchmark_contamination", "fill_in_middle_digests"],
+)
 def test_a_query_equals_its_sql(spark, name):
     expected = run_sql(sql.statement(name), folder())
     assert_same_rows(getattr(queries, name)(spark, folder()), expected.to_pylist())
@@ -93,3 +96,18 @@ def test_toxicity_of_held_out_documents(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in scored if row.held_out)
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.9
+
+
+def test_the_source_mix(spark):
+    docs = run_sql("FROM documents", folder("sf0.1")).to_pylist()
+    mixed = {row.doc_id: row for row in queries.source_mix(spark, folder("sf0.1")).collect()}
+    sizes, taken = Counter(), Counter()
+    for doc in docs:
+        row, size = mixed[doc["doc_id"]], len(brute_force.words_of(doc["text"]))
+        assert row.size == size and 0 <= row.taken <= 2 * size
+        sizes[doc["source"]] += size
+        taken[doc["source"]] += row.taken
+    targets = brute_force.mix_targets(sizes, [5, 2, 1], 1.5, 2)
+    assert {doc["source"]: mixed[doc["doc_id"]].source_size for doc in docs} == sizes
+    assert {doc["source"]: mixed[doc["doc_id"]].target for doc in docs} == pytest.approx(targets)
+    assert taken == pytest.approx(targets, rel=0.03) and taken.total() == int(1.5 * sizes.total())
