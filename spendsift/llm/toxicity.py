@@ -5,10 +5,15 @@ n-gram's naive Bayes log-count ratio if it occurs at all, and a regularised logi
 weighs these features. N-grams lie within a word and the spaces around it, so they catch stems and
 respellings in any language.
 
+Weak evidence adds up over a long text until any would seem toxic. So a text is cut into passages of
+equal length, and its odds are the root mean square of theirs: that follows the worst passage, but
+asks for more from one in a thousand than from one alone.
+
 Spark counts the n-grams of the examples and keeps the telling ones. Only the examples' lists of
 those are collected, to fit the weights; scoring is one pass over the texts, without a shuffle.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,12 +30,10 @@ from spendsift.sources.scratch import store
 
 THRESHOLD = 0.3
 MAX_EXAMPLES_PER_CLASS = 5_000
-MAX_FEATURES = 20_000
+PASSAGE_CHARS = 2_000
 _SHORTEST, _LONGEST = 3, 8
-# The G statistic that an n-gram unrelated to the labels exceeds about once in 10,000 times.
-_MIN_EVIDENCE = 15.0
-# The best n-grams are used whatever their evidence, since few examples cannot give much.
-_MIN_FEATURES = 200
+# N-grams are hashed into a space of this many bits, which bounds the size of any model.
+_GRAM_BITS = 24
 _PSEUDO_COUNT = 10.0
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _FILTER_BITS = 20
@@ -39,7 +42,7 @@ _SLAB_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted n-gram hashes, what each adds to the log-odds of a text, and the log-odds of none."""
+    """Sorted n-gram hashes, what each adds to the log-odds of a passage, and those of none."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -51,7 +54,6 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples_per_class: int = MAX_EXAMPLES_PER_CLASS,
-    max_features: int = MAX_FEATURES,
     penalty: float = 1.0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -60,16 +62,17 @@ def fit_toxicity(
     """Learn from the whole texts of the documents that `labels` marks as 1 (toxic) or 0.
 
     Of each class at most `max_examples_per_class` documents are drawn, and weighted back to the
-    class's share of all labels. Of their n-grams the `max_features` with the most evidence are
-    used.
+    class's share of all labelled documents.
 
     Labels that are null, are neither 0 nor 1, or belong to no document are ignored. Copies of a
     text are one example, which is toxic if any of its labels says so. With no examples every text
     scores 0.1, and with only one class, about that class's label.
     """
     label = F.col(label_column).cast("int")
-    labels = labels.where(label.isin(0, 1)).groupBy(F.col(id_column).alias("id"))
-    labels = store(labels.agg(F.max(label).alias("label")), toxic=F.count_if(F.col("label") == 1))
+    by_id = labels.where(label.isin(0, 1)).groupBy(F.col(id_column).alias("id"))
+    present = docs.select(F.col(id_column).alias("id")).distinct().hint("merge")
+    labels = by_id.agg(F.max(label).alias("label")).join(present, "id", "left_semi")
+    labels = store(labels, toxic=F.count_if(F.col("label") == 1))
     class_sizes = np.array([labels.rows - labels.metrics["toxic"], labels.metrics["toxic"]])
     clean, toxic = (
         bounded_sample(labels.frame.where(f"label = {n}"), max_examples_per_class, "id", rows=rows)
@@ -79,13 +82,15 @@ def fit_toxicity(
     drawn = texts.join(F.broadcast(clean.union(toxic)), "id").withColumn("text", valid_text("text"))
     examples = drawn.groupBy("text").agg(F.max("label").alias("label"))
     # The sample is small in bytes but heavy in n-grams, so it gets a file per core.
-    examples = store(examples.repartition(docs.sparkSession.sparkContext.defaultParallelism)).frame
+    examples = store(examples.repartition(docs.sparkSession.sparkContext.defaultParallelism))
 
-    grams, ratios = log_count_ratios(examples, max_features)
+    # More examples bring more n-grams that look telling by chance, so the bar rises with them.
+    grams, ratios = log_count_ratios(examples.frame, 2 * math.log(max(examples.rows, 1)))
     compute = partial(_feature_lists, _Vocabulary(grams))
-    featured = with_computed(examples, F.col("text"), compute, "features array<int>", _SLAB_BYTES)
+    schema = "passages long, found array<long>"
+    featured = with_computed(examples.frame, F.col("text"), compute, schema, _SLAB_BYTES)
     # Sorted, so that the sums of the fit do not depend on the partitioning.
-    table = featured.select(F.xxhash64("text").alias("order"), "label", "features").toArrow()
+    table = featured.withColumn("order", F.xxhash64("text")).drop("text").toArrow()
     drawn_shares = np.minimum(1.0, max_examples_per_class / np.maximum(class_sizes, 1))
     weights, bias = _fit(table.sort_by("order"), ratios, 1 / drawn_shares, penalty)
     return ToxicityModel(grams, weights * ratios, bias)
@@ -101,24 +106,27 @@ def score_toxicity(
     """Add `score`, the probability that the whole text is toxic, and `predicted`, 1 or 0.
 
     A score equal to `threshold` predicts 1. The text is the only input, so repeated rows score the
-    same. A null or empty text scores like any text without a known n-gram. An empty table gives an
-    empty one.
+    same. A null or empty text scores like any text without a known n-gram. A long text is read
+    whole, and its length alone does not raise its score. An empty table gives an empty one. Columns
+    named like the added ones are replaced.
     """
     vocabulary = _Vocabulary(model.grams)
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
-        rows, features = vocabulary.find(texts)
-        return [_sigmoid(model.bias + np.bincount(rows, model.weights[features], len(texts)))]
+        counts, passages, features = vocabulary.find(texts)
+        log_odds = model.bias + np.bincount(passages, model.weights[features], counts.sum())
+        return [_sigmoid(_pooled(log_odds, counts)[0])]
 
     scored = with_computed(docs, valid_text(text_column), compute, "score double", _SLAB_BYTES)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def log_count_ratios(examples: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the n-grams that tell the examples' labels apart, and their ratios.
 
     A ratio is log(p / q), with p and q an n-gram's smoothed shares of all n-grams in the toxic and
-    in the clean texts. An n-gram counts once per text.
+    in the clean texts. An n-gram counts once per text, and is telling if its G statistic reaches
+    `min_evidence`.
     """
     counts = examples.mapInArrow(_count_grams, "gram long, toxic long, clean long").groupBy("gram")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -136,10 +144,8 @@ def log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray
 
     evidence = surprise("toxic") + surprise("clean")
     ratio = F.log(smoothed("toxic") / smoothed("clean"))
-    rated = counts.frame.select("gram", evidence.alias("evidence"), ratio.alias("ratio"))
-    best = rated.orderBy(F.desc("evidence"), "gram").limit(max_features).toArrow()
-    telling = np.count_nonzero(best["evidence"].to_numpy() >= _MIN_EVIDENCE)
-    table = best.slice(0, max(telling, _MIN_FEATURES)).sort_by("gram")
+    telling = counts.frame.where(evidence >= min_evidence).select("gram", ratio.alias("ratio"))
+    table = telling.toArrow().sort_by("gram")
     return table["gram"].to_numpy().astype(np.uint32), table["ratio"].to_numpy()
 
 
@@ -147,24 +153,32 @@ def _fit(
     examples: pa.Table, ratios: np.ndarray, class_weights: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Logistic regression on the features scaled by `ratios`: their weights, and the bias."""
-    lists, labels = examples["features"].combine_chunks(), examples["label"].to_numpy()
-    features = lists.flatten().to_numpy()
-    rows = np.repeat(np.arange(len(labels)), lists.value_lengths().to_numpy())
+    lists, labels = examples["found"].combine_chunks(), examples["label"].to_numpy()
     # A made-up empty text, one tenth toxic, keeps the bias finite when a class has no examples.
     importance, labels = np.r_[class_weights[labels], 0.9, 0.1], np.r_[labels, 0, 1]
+    counts = np.r_[examples["passages"].to_numpy(), 1, 1]
+    passages, features = np.divmod(lists.flatten().to_numpy(), 1 << _GRAM_BITS)
+    passages += np.repeat(offsets_of(counts)[: len(lists)], lists.value_lengths().to_numpy())
 
     def objective(unknowns: np.ndarray) -> tuple[float, np.ndarray]:
         bias, weights = unknowns[0], unknowns[1:]
-        odds = bias + np.bincount(rows, (weights * ratios)[features], len(labels))
+        of_passages = bias + np.bincount(passages, (weights * ratios)[features], counts.sum())
+        odds, shares = _pooled(of_passages, counts)
         loss = importance @ (np.logaddexp(0, odds) - labels * odds)
-        errors = importance * (_sigmoid(odds) - labels)
-        slopes = ratios * np.bincount(features, errors[rows], len(ratios)) + penalty * weights
+        errors = np.repeat(importance * (_sigmoid(odds) - labels), counts) * shares
+        slopes = ratios * np.bincount(features, errors[passages], len(ratios)) + penalty * weights
         return loss + penalty / 2 * weights @ weights, np.r_[errors.sum(), slopes]
 
     unknowns = minimize(objective, 1 + len(ratios))
     return unknowns[1:], float(unknowns[0])
 
 
+def _pooled(log_odds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's log-odds from those of its `counts` passages, and each passage's part in them."""
+    log_sums = np.logaddexp.reduceat(2 * log_odds, offsets_of(counts)[:-1])
+    return (log_sums - np.log(counts)) / 2, np.exp(2 * log_odds - np.repeat(log_sums, counts))
+
+
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
@@ -175,24 +189,35 @@ class _Vocabulary:
     def __init__(self, grams: np.ndarray):
         self._grams = grams
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's position and the position of one of its n-grams."""
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of passages, and the distinct pairs of a passage and a chosen n-gram.
+
+        Passages are numbered through all the texts, and an n-gram is in the one where it starts.
+        """
         may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-        may_be_known[self._grams >> (32 - _FILTER_BITS)] = True
+        may_be_known[self._grams >> (_GRAM_BITS - _FILTER_BITS)] = True
         chars, text_numbers = _characters(texts)
-        pairs = []
+        starts = text_numbers.searchsorted(np.arange(len(texts) + 1))
+        lengths = np.diff(starts)
+        counts = -(-lengths // PASSAGE_CHARS)
+        pairs, first_passages = [], offsets_of(counts)
         for hashes, in_word in _hashed_grams(chars):
-            at = np.flatnonzero(in_word & may_be_known.take(hashes >> (32 - _FILTER_BITS)))
+            at = np.flatnonzero(in_word & may_be_known.take(hashes >> (_GRAM_BITS - _FILTER_BITS)))
             features = self._grams.searchsorted(hashes[at]).clip(max=len(self._grams) - 1)
             is_known = self._grams[features] == hashes[at]
-            pairs.append(text_numbers[at[is_known]] << 32 | features[is_known])
-        return np.divmod(_distinct(pairs), 1 << 32)
+            at, text = at[is_known], text_numbers[at[is_known]]
+            passages = first_passages[text] + (at - starts[text]) * counts[text] // lengths[text]
+            pairs.append(passages << 32 | features[is_known])
+        return counts, *np.divmod(_distinct(pairs), 1 << 32)
 
 
-def _feature_lists(vocabulary: _Vocabulary, texts: pa.Array) -> list[pa.Array]:
-    rows, features = vocabulary.find(texts)
-    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
-    return [pa.ListArray.from_arrays(offsets, features.astype(np.int32))]
+def _feature_lists(vocabulary: _Vocabulary, texts: pa.Array) -> list[np.ndarray | pa.Array]:
+    """Per text, its passages and its pairs, each packed in a number with the passage from 0."""
+    counts, passages, features = vocabulary.find(texts)
+    first_passages = offsets_of(counts)
+    offsets = passages.searchsorted(first_passages)
+    passages -= np.repeat(first_passages[:-1], np.diff(offsets))
+    return [counts, pa.ListArray.from_arrays(offsets, passages << _GRAM_BITS | features)]
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +251,7 @@ def _hashed_grams(chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         hashes = (hashes[:-1] ^ chars[length - 1 :]) * _MULTIPLIER
         in_word = in_word[:-1] if length == 2 else in_word[:-1] & is_letter[length - 2 : -1]
         if length >= _SHORTEST:
-            yield hashes, in_word
+            yield hashes >> (32 - _GRAM_BITS), in_word
 
 
 def _distinct(parts: list[np.ndarray]) -> np.ndarray:

@@ -156,3 +156,21 @@ def fill_in_middle(doc_id: int | None, text: str | None) -> tuple:
     if draws[3] % 100 < 80:
         return len(tokens), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
     return len(tokens), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def toxicity(text: str, weights: dict[int, float], bias: float) -> float:
+    def gram_hash(gram: str) -> int:
+        value = (ord(gram[0]) + 1) * 0x9E3779B1
+        for character in gram[1:]:
+            value = (value ^ ord(character)) * 0x9E3779B1
+        return value % 2**32 >> 8
+
+    spaced = f" {' '.join(text.lower().split())} "
+    passages = [set() for _ in range(math.ceil(len(spaced) / 2000))]
+    for length in range(3, 9):
+        for start in range(len(spaced) - length + 1):
+            if " " not in (gram := spaced[start : start + length])[1:-1]:
+                passages[start * len(passages) // len(spaced)].add(gram_hash(gram))
+    each = [math.exp(bias + sum(weights.get(gram, 0) for gram in grams)) for grams in passages]
+    odds = math.sqrt(sum(value**2 for value in each) / len(each))
+    return odds / (1 + odds)

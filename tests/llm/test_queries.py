@@ -11,10 +11,12 @@ import duckdb
 import pytest
 
 from spendsift.llm import queries, sql
-from spendsift.llm.tables import COLUMNS
+from spendsift.llm.quality import judge_quality
+from spendsift.llm.tables import COLUMNS, read_table
+from spendsift.llm.toxicity import score_toxicity
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.builders import bag
+from tests.llm.builders import bag, documents
 
 
 def folder(name: str = "sf0.01") -> str:
@@ -81,6 +83,15 @@ def test_quality_signals(spark, rows):
     assert bag(judged, *judged.columns[:7]) == expected
 
 
+def test_quality_verdicts_on_labels_that_calibration_never_saw(spark):
+    truth = {n: label for n, label in labels("quality", folder("sf0.1")).items() if n % 3 == 0}
+    docs, marks = (read_table(spark, folder("sf0.1"), name) for name in ("documents", "labels"))
+    judged = judge_quality(docs, marks.where("doc_id % 3 <> 0")).where("NOT base_failed").collect()
+    outcomes = Counter((truth[row.doc_id], row.kept) for row in judged if row.doc_id in truth)
+    assert outcomes[1, False] < 0.05 * outcomes[1, True]
+    assert outcomes[0, True] < 0.1 * outcomes[0, False]
+
+
 def test_quality_verdicts_keep_the_good_and_catch_the_bad(spark):
     truth = labels("quality", folder("sf0.1"))
     judged = queries.quality_verdicts(spark, folder("sf0.1")).where("NOT base_failed").collect()
@@ -98,6 +109,16 @@ def test_toxicity_of_held_out_documents(spark):
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.9
 
 
+def test_length_alone_is_not_toxic_but_a_toxic_ending_is(spark):
+    data_dir = folder("sf0.1")
+    docs = run_sql("FROM documents JOIN labels USING (doc_id) ORDER BY 1", data_dir).to_pylist()
+    clean = "\n".join(doc["text"] for doc in docs if not doc["toxic"])[:2_500_000]
+    ending = next(doc["text"] for doc in docs if doc["toxic"] and len(doc["text"]) > 3_000)
+    texts = documents(spark, enumerate([clean, f"{clean}\n{ending}"]))
+    scored = score_toxicity(texts, queries.toxicity_model(spark, data_dir))
+    assert bag(scored, "doc_id", "predicted") == {(0, 0): 1, (1, 1): 1}
+
+
 def test_the_source_mix(spark):
     docs = run_sql("FROM documents", folder("sf0.1")).to_pylist()
     mixed = {row.doc_id: row for row in queries.source_mix(spark, folder("sf0.1")).collect()}

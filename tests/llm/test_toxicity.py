@@ -5,6 +5,7 @@ import pytest
 
 from spendsift.llm.toxicity import fit_toxicity, log_count_ratios, score_toxicity
 from spendsift.sources.small import literal_table
+from tests.llm import brute_force
 from tests.llm.builders import (
     LABELS,
     assert_extras_survive,
@@ -72,7 +73,7 @@ def test_a_score_at_the_threshold_is_toxic(spark, model):
 def test_ratios_are_those_of_naive_bayes(spark):
     # A one-letter word has a single n-gram, the letter between spaces.
     rows = [("x z z", 1)] * 30 + [("y z", 0)] * 90
-    _, ratios = log_count_ratios(literal_table(spark, rows, "text string, label int"), 10)
+    _, ratios = log_count_ratios(literal_table(spark, rows, "text string, label int"), -1)
     x, y, z = log((30 / 0.25 + 10) / 10), log(10 / (90 / 0.75 + 10)), 0
     assert sorted(ratios) == pytest.approx([y, z, x])
 
@@ -85,12 +86,28 @@ def test_odd_labels_and_copies_change_nothing(spark, model):
 
 
 def test_the_sample_is_bounded_and_weighted_back(spark, stored_frames):
-    rows = [(n, str(n)) for n in range(2000)]
-    unrelated = fitted(spark, rows, max_examples_per_class=50, max_features=0)
+    # The texts differ only in white space, so no n-gram tells anything.
+    rows = [(n, "a" + " " * n) for n in range(2000)]
+    unrelated = fitted(spark, rows, max_examples_per_class=50)
     assert [frame.count() for frame in stored_frames if "text" in frame.columns] == [100]
     assert scores(spark, unrelated, ["a"]) == pytest.approx([0.2], abs=0.01)
 
 
+def test_labels_without_a_document_do_not_crowd_the_sample(spark):
+    rows, strays = examples(0, 400), [(n, 0, n % 2) for n in range(1000, 21_000)]
+    alone, crowded = (fitted(spark, rows, more, max_examples_per_class=60) for more in ([], strays))
+    assert len(alone.weights) and np.array_equal(alone.weights, crowded.weights)
+    assert alone.bias == crowded.bias
+
+
+def test_scores_equal_brute_force(spark, model):
+    texts = [text for _, text in examples(1000, 20)] + ["", " É\tzwyxqaj\xa0😀 ", "vjözzwy" * 900]
+    texts += [f"{prose(n, 700)} {INSULTS[0]} {prose(n, 70 * n)} {INSULTS[1]}" for n in range(6)]
+    weights = dict(zip(model.grams.tolist(), model.weights))
+    expected = [brute_force.toxicity(text, weights, model.bias) for text in texts]
+    assert scores(spark, model, texts) == pytest.approx(expected)
+
+
 def test_a_handful_of_examples_is_enough_to_rank_by(spark):
     toxic, clean = scores(spark, fitted(spark, examples(0, 20)), [INSULTS[0], prose(99, 40)])
     assert toxic > clean
