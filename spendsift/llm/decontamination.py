@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from spendsift.functions.basic import let, once
 from spendsift.llm.frames import ascii_lower, attach, document_key, or_empty
 from spendsift.operators.joins import lookup
-from spendsift.sources.scratch import store
+from spendsift.sources.scratch import Stored, store
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
+_SEGMENT_WINDOWS = 1024
 # ASCII letters and digits, and every character beyond ASCII.
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
@@ -48,13 +49,16 @@ def find_contamination(
 
     A null or empty text has no words, on either side, and long texts are searched whole. An item
     without an id contaminates but is not listed. Repeated items count once; documents that are
-    repeated or lack an id are each judged by their own text. Without items, nothing is hit.
+    repeated or lack an id are each judged by their own text. Without items, nothing is hit, and an
+    empty `docs` gives an empty table. Columns named like the added ones are replaced.
     """
     if min(window_words, gram_words) < 1:
         raise ValueError("Windows and grams need at least one word.")
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), or_empty(text_column).alias("text"))
-    findings = store(_per_document(_occurrences(texts, items, window_words, gram_words)))
+    windows = _item_windows(items, window_words, gram_words)
+    windows = store(windows, widths=F.collect_set("width"))
+    findings = store(_per_document(_occurrences(texts, windows, gram_words), windows))
 
     def results(finding: Column) -> dict[str, Column]:
         return {
@@ -76,6 +80,17 @@ def winnow(texts: DataFrame, widths: Sequence[int], gram_words: int) -> DataFram
     """
     words, hashes, width, grams, start = map(F.col, ("words", "hashes", "width", "grams", "start"))
 
+    def segments(all_words: Column) -> Column:
+        """Stretches of a long text that overlap, so that every window is whole in one."""
+        last, reach = F.size(all_words) - 1, _SEGMENT_WINDOWS + max(widths) - 2
+
+        def segment(first: Column) -> Column:
+            positions = F.sequence(first, F.least(first + reach, last))
+            return F.transform(positions, lambda position: all_words[position])
+
+        cut = F.transform(F.sequence(F.lit(0), last, F.lit(_SEGMENT_WINDOWS)), segment)
+        return F.when(last > reach, cut).otherwise(F.array(all_words))
+
     def scheme(size: int) -> Column:
         gram = min(gram_words, size)
         return F.struct(
@@ -88,40 +103,47 @@ def winnow(texts: DataFrame, widths: Sequence[int], gram_words: int) -> DataFram
         return F.array_min(F.slice(hashes, first + 1, grams))
 
     # The window before selected another hash, or an equal one that has now dropped out.
-    before = smallest(start - 1)
-    is_new = (start == 0) | (before != smallest(start)) | (before == hashes[start - 1])
-    # A row per window, rather than a lambda, puts this in generated code, where the rows of a text
-    # share its arrays.
+    previous = F.greatest(start - 1, F.lit(0))
+    before = smallest(previous)
+    is_new = (start == 0) | (before != smallest(start)) | (before == hashes[previous])
+    # A row per window, rather than a lambda, puts this in generated code, where the rows share the
+    # arrays of their segment. Without generated code each row copies them, hence the segments.
     return (
-        texts.select("key", once(_words(F.col("text"))).alias("words"))
+        texts.select("key", F.posexplode(let(_words(F.col("text")), segments)).alias("n", "words"))
         .select("*", F.inline(F.array(*map(scheme, widths))))
         .where(F.size(words) >= width)
         .withColumn("start", F.explode(_starts(words, width)))
         .where(is_new)
-        .withColumn("context", F.slice(words, start + 1, width + grams - 1))
-        .select("key", smallest(start).alias("fingerprint"), "width", "start", "context")
+        .select(
+            "key",
+            smallest(start).alias("fingerprint"),
+            "width",
+            (F.col("n") * _SEGMENT_WINDOWS + start).alias("start"),
+            F.slice(words, start + 1, width + grams - 1).alias("context"),
+        )
     )
 
 
-def _occurrences(texts: DataFrame, items: DataFrame, window_words: int, gram: int) -> DataFrame:
-    """One row per occurrence of a window: the text's `key`, `start`, `width` and `item_ids`."""
-    windows = store(_item_windows(items, window_words, gram), widths=F.collect_set("width"))
+def _occurrences(texts: DataFrame, windows: Stored, gram: int) -> DataFrame:
+    """One row per occurrence of a window: the text's `key`, `start`, `width` and `item_list`."""
     # The guarantee holds per width, so short items have the documents winnowed at theirs too.
-    widths = sorted(windows.metrics["widths"]) or [window_words]
-    fingerprints = winnow(texts, widths, gram)
+    fingerprints = winnow(texts, sorted(windows.metrics["widths"]) or [WINDOW_WORDS], gram)
     # Joining distinct values keeps a phrase that many items share from multiplying the hits.
     wanted = windows.frame.select("fingerprint").distinct()
     hits = lookup(fingerprints, wanted, ["fingerprint"], "left_semi", salt_by=["key", "start"])
 
-    around = _windows(F.col("context"), F.col("width"))
-    extended = hits.select("key", "start", F.posexplode(around).alias("shift", "window"))
+    around = F.posexplode(_windows(F.col("context"), F.col("width"))).alias("shift", "window")
+    extended = store(hits).frame.select("key", "start", around)
     extended = extended.select("key", (F.col("start") + F.col("shift")).alias("start"), "window")
-    known = windows.select("window", "width", "item_ids")
+    known = store(windows.frame.select("window", "width", "item_list"))
     return lookup(extended, known, ["window"], "inner", salt_by=["key", "start"])
 
 
 def _item_windows(items: DataFrame, window_words: int, gram: int) -> DataFrame:
-    """The distinct windows of the items, with `width`, `item_ids` and `fingerprint`."""
+    """The distinct windows of the items, with `width`, `fingerprint` and `item_ids`.
+
+    Thousands of items may share a window, so its occurrences carry only their hash, `item_list`.
+    """
 
     def windows(words: Column) -> Column:
         width = F.least(F.size(words), F.lit(window_words))
@@ -136,14 +158,22 @@ def _item_windows(items: DataFrame, window_words: int, gram: int) -> DataFrame:
         .groupBy("window")
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
         .withColumns({"width": F.size(words), "fingerprint": let(words, fingerprint)})
+        .withColumn("item_list", F.xxhash64("item_ids"))
     )
 
 
-def _per_document(occurrences: DataFrame) -> DataFrame:
+def _per_document(occurrences: DataFrame, windows: Stored) -> DataFrame:
     """Each contaminated document's `key`, with its `n_hit`, `spans` and `item_ids` as `finding`."""
-    found = occurrences.groupBy("key").agg(
-        F.collect_set(F.struct("start", "width")).alias("windows"),
-        F.collect_set("item_ids").alias("item_ids"),
+    at = F.collect_set(F.struct("start", "width")).alias("windows")
+    by_list = store(occurrences.groupBy("key", "item_list").agg(at)).frame
+    lists = windows.frame.select("item_list", "item_ids").distinct()
+    found = (
+        lookup(by_list, lists, ["item_list"], "inner", salt_by=["key"])
+        .groupBy("key")
+        .agg(
+            F.flatten(F.collect_list("windows")).alias("windows"),
+            F.collect_list("item_ids").alias("item_ids"),
+        )
     )
 
     def finding(hit: Column) -> Column:

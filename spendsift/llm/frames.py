@@ -6,9 +6,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendsift.operators.joins import lookup
 from spendsift.sources.scratch import Stored
 
 _DRAWS = 1 << 62
+_SHARD_TEXTS = 1_000
 
 
 def or_empty(text: Column | str) -> Column:
@@ -44,12 +46,20 @@ def attach(
     """Add the `columns` that follow from each row's finding, which is null if it has none.
 
     `findings` has one row (`key`, `finding`) per key. The frame is not shuffled at all while they
-    are small enough to broadcast, and otherwise once.
+    are small enough to broadcast, and otherwise once. Equal rows are then told apart by where they
+    were read, so that any number of them is spread over tasks.
     """
-    key_name, finding = unused_name(frame, "key"), unused_name(frame, "finding")
-    renamed = findings.select(F.col("key").alias(key_name), F.col("finding").alias(finding))
-    joined = frame.withColumn(key_name, key).join(renamed.join_side, key_name, "left")
-    return joined.withColumns(columns(F.col(finding))).drop(key_name, finding)
+    row, finding = F.struct("*").alias("row"), unused_name(frame, "finding")
+    if findings.is_small:
+        key_name = unused_name(frame, "key")
+        named = findings.select(F.col("key").alias(key_name), F.col("finding").alias(finding))
+        joined = frame.withColumn(key_name, key).join(named.join_side, key_name, "left")
+        joined = joined.drop(key_name)
+    else:
+        packed = frame.select(row, key.alias("key"), F.monotonically_increasing_id().alias("salt"))
+        joined = lookup(packed, findings, ["key"], salt_by=["salt"], rows_per_shard=_SHARD_TEXTS)
+        joined = joined.select("row.*", F.col("finding").alias(finding))
+    return joined.withColumns(columns(F.col(finding))).drop(finding)
 
 
 def bounded_sample(frame: DataFrame, size: int, *by: str, rows: int | None = None) -> DataFrame:

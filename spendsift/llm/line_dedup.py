@@ -35,6 +35,7 @@ def drop_shared_lines(
     A null or empty text is one empty line, and a document that loses every line stays, with an
     empty text. A document is an id, null included, together with a text: repeated rows count once
     and each gets the same result. No text is too long, and an empty table gives an empty one.
+    Columns named like the added ones are replaced.
     """
     lines = store(_hashed_lines(docs, id_column, text_column, min_chars)).frame
     # Distinct (line, document) pairs are formed first, which spreads a line found everywhere.

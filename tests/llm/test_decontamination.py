@@ -80,3 +80,27 @@ def test_no_step_runs_python_or_joins_all_pairs(spark, stored_frames, either_siz
     result = find_contamination(docs, docs.withColumnRenamed("doc_id", "item_id"))
     plans = "".join(plan_of(frame, capsys) for frame in (*stored_frames, result))
     assert not any(name in plans for name in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+
+
+def test_no_window_is_missed_where_a_long_text_is_cut(spark):
+    passage, filler = prose(1, 10), prose(2, 2100).split()
+    places = [*range(1010, 1036), *range(2036, 2050), 2100]
+    rows = [(n, " ".join([*filler[:n], passage, *filler[n : n + n % 3 * 20]])) for n in places]
+    found = assert_equals_brute_force(spark, rows, [(1, passage), (2, " ".join(filler[1023:1026]))])
+    assert all(1 in row.item_ids for row in found)
+
+
+def test_without_generated_code(spark):
+    passage = prose(1, 12)
+    rows = [(1, None), (2, passage), (3, f"{prose(2, 200_000)} {passage}")]
+    spark.conf.set("spark.sql.codegen.wholeStage", "false")
+    try:
+        assert_equals_brute_force(spark, rows, [(1, passage)])
+    finally:
+        spark.conf.unset("spark.sql.codegen.wholeStage")
+
+
+def test_a_stem_that_many_items_share(spark):
+    stem = prose(1, 14)
+    items = [(n, f"{stem} {prose(n + 2, 3)}") for n in range(500)]
+    assert_equals_brute_force(spark, [(1, f"{stem} x " * 3), (2, items[7][1])], items)
