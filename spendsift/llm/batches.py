@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from spendsift.functions.basic import once
 from spendsift.llm.frames import or_empty, unused_name
 
 SLAB_BYTES = 1 << 19
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def valid_text(column: str) -> Column:
@@ -51,6 +53,25 @@ def with_computed(
     return frame.withColumn(result, once(computed(source))).withColumns(added).drop(result)
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """The frame in a copy of its session that sends texts to Python 4 MiB at a time.
+
+    Batches are held outside the JVM's heap, on top of all that a long job makes it grow to. The
+    frame's own session is not changed, and if that sets a batch size, the frame stays in it.
+    """
+    spark, view = frame.sparkSession, f"rows_{uuid4().hex}"
+    if spark.conf.get(_BATCH_BYTES, None):
+        return frame
+    copy, settings = spark.newSession(), spark.conf.getAll | {_BATCH_BYTES: "4m"}
+    for name, value in settings.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    frame.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. Workers are reused, and would each keep their peak."""
     pa.default_memory_pool().release_unused()

@@ -38,7 +38,8 @@ def encode(
     The ids are an array, or with `packed` the little-endian 32-bit integers that training loops
     read. A special token's string in a text is encoded as that token. A null or empty text has no
     tokens, and long texts are never cut short. Every row is encoded by its text alone, so repeated
-    rows stay repeated, and an empty table gives an empty one.
+    rows stay repeated, and an empty table gives an empty one. Columns named like the added ones
+    are replaced.
     """
     compute = partial(_encoded, tokenizer, packed, False)
     return with_computed(docs, valid_text(text_column), compute, _schema(packed), INDEX_BYTES)
@@ -48,7 +49,7 @@ def decode(frame: DataFrame, tokenizer: "Tokenizer", *, ids_column: str = "token
     """Add `decoded_text` for ids in either of the forms that `encode` gives.
 
     Special tokens are kept. Null ids and ids outside the vocabulary are skipped, and a row without
-    ids gets the empty text.
+    ids gets the empty text. A column of that name is replaced.
     """
     return with_computed(
         frame, F.col(ids_column), partial(_decoded, tokenizer), "decoded_text string"

@@ -10,13 +10,16 @@ import numpy as np
 
 from spendsift.llm.batches import offsets_of
 
-# The block elements, by the kind of node that they become. Any other element is inline.
+# The block elements, by the kind of node that they become. Any other element is inline; one with a
+# telling name makes its part of a block a node of its own, a phrase.
 KINDS = {
     "text": "",
+    "phrase": "",
     "page": "",
     "article": "article",
     "main": "main",
-    "box": "div section center details fieldset",
+    "section": "section",
+    "box": "div center details fieldset",
     "table": "table thead tbody tfoot tr",
     "cell": "td th",
     "form": "form",
@@ -40,15 +43,36 @@ HINTS = {
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
-    "advert": "ad ads advert advertisement advertising adverts banner promo sponsor sponsored",
-    "comment": "comment commentlist comments discussion replies reply respond responses thread",
+    "advert": (
+        "ad ads adsbygoogle advert advertisement advertising adverts anuncio anzeige banner promo"
+        " pubblicita publicidad publicidade publicite reklame sponsor sponsored werbung"
+    ),
+    "comment": (
+        "comentarios comment commentaires commenti commentlist comments discussion disqus"
+        " kommentare replies reply respond responses thread"
+    ),
     "action": "login newsletter search share sharing signup social subscribe tags",
 }
+# Those of them that also turn up in the titles of sections and in the names of styles.
+_EVERYDAY_WORDS = set(
+    "advertising alert bottom discussion head legal links notice overlay popular rail related reply"
+    " respond responses search sharing side skip social tags thread top trending".split()
+)
+# Words that add nothing to a name, and so do not change what it hints at.
+_FILLERS = set(
+    "area articles bar block box button buttons col column container form global inner item items"
+    " left list outer page panel posts primary right section site slot unit wrap wrapper".split()
+)
 KIND_NUMBERS = {kind: number for number, kind in enumerate(KINDS)}
 _KIND_OF = {tag: KIND_NUMBERS[kind] for kind, tags in KINDS.items() for tag in tags.split()}
 _HINT_OF = {word: 1 << n for n, words in enumerate(HINTS.values()) for word in words.split()}
-_ALL_HINTS = (1 << len(HINTS)) - 1
-_IN_LINK, _UNSEEN = 1 << len(HINTS), 2 << len(HINTS)
+# After the bits of `HINTS` come two for names that may well mean nothing: an id like `discussion`,
+# and a name with other words in it, like `related-work`.
+_VAGUE_ID, _VAGUE_NAME, _IN_LINK, _UNSEEN = (1 << len(HINTS) + n for n in range(4))
+HINT_BITS = len(HINTS) + 2
+_ALL_HINTS = (1 << HINT_BITS) - 1
+# Every one of `HINTS` but the first, which is that of content, speaks against a node.
+SUSPECT_HINTS = (1 << len(HINTS)) - 2
 
 _BREAKS = {"br", "hr"}
 _WITHOUT_CONTENT = {
@@ -75,6 +99,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_SPACES = re.compile(r"\s+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Beyond any code point, and from some length on beyond what `int` will read.
 _HUGE_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
@@ -84,7 +109,8 @@ class Forest(NamedTuple):
     """The nodes of several pages in document order, so that a subtree runs from a node to `stop`.
 
     A root has the `parent` -1. Only leaves have `texts`, `chars` and `link_chars`; `controls`
-    counts the form controls anywhere within a node.
+    counts the form controls anywhere within a node. A leaf `continues` the block of the one before
+    it if a phrase has split that block, and the texts of such leaves keep their outer spaces.
     """
 
     page: np.ndarray
@@ -94,6 +120,7 @@ class Forest(NamedTuple):
     hints: np.ndarray
     chars: np.ndarray
     link_chars: np.ndarray
+    continues: np.ndarray
     controls: np.ndarray
     stop: np.ndarray
     texts: np.ndarray
@@ -129,7 +156,7 @@ def parse_pages(pages: Iterable[str]) -> Forest:
 def _without_idle_nodes(forest: Forest) -> Forest:
     """Leave out elements without text, and nameless boxes that hold all their parent's text."""
     chars = forest.below(forest.chars)
-    is_shell = forest.is_a("box") & (forest.hints == 0) & (chars == chars[forest.parent])
+    is_shell = forest.is_a("box", "section") & (forest.hints == 0) & (chars == chars[forest.parent])
     stays = forest.is_a("page") | ((chars > 0) & ~is_shell)
     nearest = np.where(stays, np.arange(len(stays)), forest.parent)
     while (nearest != nearest[nearest]).any():
@@ -148,7 +175,10 @@ _DEPTH, _CONTROL_COUNT, _STOP = map(Forest._fields.index, ("depth", "controls",
 
 
 class _Open(NamedTuple):
-    """An open element, with the node and the stack place of its nearest block, itself included."""
+    """An open element, with the node and the stack place of its nearest block, itself included.
+
+    For that place, buttons and the like count as blocks: nothing within them ends a paragraph.
+    """
 
     tag: str
     node: int
@@ -169,80 +199,132 @@ class _PageReader:
             if text and not self.stack[-1].flags & _UNSEEN:
                 decoded = unescape(_HUGE_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
                 self.pieces.append((decoded, self.stack[-1].flags))
-            if tag:
-                tag = tag.lower()
-                if tag in _KIND_OF or tag in _BREAKS:
-                    self._end_text_block()
-                if is_end:
-                    self._end(tag)
-                else:
-                    self._start(tag, attributes)
+            if tag and is_end:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
         self._end_text_block()
         self._close_from(0)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _CONTROLS:
             self.nodes[self.stack[-1].node][_CONTROL_COUNT] += 1
+        if tag in _BREAKS:
+            self._end_text_block()
         if tag in _WITHOUT_CONTENT or (tag == "svg" and attributes.endswith("/")):
             return
         flags = (_flags(attributes) if attributes else 0) | _UNSEEN * (tag in _NOT_PROSE)
         if tag in _KIND_OF:
             while self.stack[self.stack[-1].block_place].tag in _ENDS.get(tag, ("p",)):
                 self._close_from(self.stack[-1].block_place)
+            if not flags & _UNSEEN:
+                self._end_text_block()
             _, parent, _, inherited = self.stack[-1]
             node = self._add(parent, _KIND_OF[tag], flags & _ALL_HINTS)
             element = _Open(tag, node, len(self.stack), (inherited | flags) & ~_ALL_HINTS)
         else:
-            if tag == "a":
+            if tag in ("a", "button"):
                 self._end(tag)
             _, node, block_place, inherited = self.stack[-1]
+            block_place = len(self.stack) if tag in _NOT_PROSE else block_place
             element = _Open(tag, node, block_place, inherited | flags)
         self.places[tag].append(len(self.stack))
         self.stack.append(element)
 
     def _end(self, tag: str) -> None:
-        """End the nearest such element, unless it is inline and a block was opened within it."""
-        places = self.places[tag]
-        if places and (tag in _KIND_OF or places[-1] > self.stack[-1].block_place):
-            self._close_from(places[-1])
+        """End the nearest such element with all that it holds.
+
+        Only a visible inline element stays open, if a block was opened within it.
+        """
+        if places := self.places[tag]:
+            is_visible_inline = tag not in _KIND_OF and not self.stack[places[-1]].flags & _UNSEEN
+            if not is_visible_inline or places[-1] > self.stack[-1].block_place:
+                self._close_from(places[-1])
+        elif tag in ("p", "br"):
+            self._end_text_block()
 
     def _close_from(self, place: int) -> None:
         while len(self.stack) > place:
+            if self.stack[-1].tag in _KIND_OF:
+                self._end_text_block()
             element = self.stack.pop()
             self.places[element.tag].pop()
             self.nodes[element.node][_STOP] = len(self.nodes)
 
     def _end_text_block(self) -> None:
-        if not self.pieces:
+        """Make the text so far a leaf, or several if it holds phrases. Hidden tags do nothing."""
+        if not self.pieces or self.stack[-1].flags & _UNSEEN:
             return
-        hints, link_chars = _ALL_HINTS, 0
+        runs: list[_Run] = []
+        gap = ""
         for piece, flags in self.pieces:
-            if not piece.isspace():
-                hints &= flags
-                link_chars += len(piece.strip()) if flags & _IN_LINK else 0
-        if text := " ".join("".join(piece for piece, _ in self.pieces).split()):
-            link_chars = min(link_chars, len(text))
-            self._add(self.stack[-1].node, KIND_NUMBERS["text"], hints, text, link_chars)
+            if not piece.strip():
+                gap += piece
+                continue
+            if runs and (flags ^ runs[-1].hints) & SUSPECT_HINTS:
+                runs[-1].pieces.append(gap)
+                runs.append(_Run())
+            elif not runs:
+                runs.append(_Run())
+            runs[-1].add(gap + piece, flags)
+            gap = ""
+        for n, run in enumerate(runs):
+            whole = "".join(run.pieces)
+            text = " ".join(whole.split()) if len(runs) == 1 else _SPACES.sub(" ", whole)
+            kind = KIND_NUMBERS["phrase" if len(runs) > 1 and run.hints & SUSPECT_HINTS else "text"]
+            link_chars = min(run.link_chars, len(text))
+            self._add(self.stack[-1].node, kind, run.hints, text, link_chars, continues=n > 0)
         self.pieces = []
 
-    def _add(self, parent: int, kind: int, hints: int, text: str = "", link_chars: int = 0) -> int:
+    def _add(
+        self, parent: int, kind: int, hints: int, text: str = "", link_chars=0, continues=False
+    ) -> int:
         node, depth = len(self.nodes), 0 if parent < 0 else self.nodes[parent][_DEPTH] + 1
         self.nodes.append(
-            [self.page, parent, depth, kind, hints, len(text), link_chars, 0, node + 1]
+            [self.page, parent, depth, kind, hints, len(text), link_chars, continues, 0, node + 1]
         )
         self.texts.append(text)
         return node
 
 
+class _Run:
+    """Consecutive pieces of a block's text, with the hints that they all have."""
+
+    def __init__(self):
+        self.pieces: list[str] = []
+        self.hints, self.link_chars = _ALL_HINTS, 0
+
+    def add(self, piece: str, flags: int) -> None:
+        self.pieces.append(piece)
+        self.hints &= flags
+        self.link_chars += len(piece.strip()) if flags & _IN_LINK else 0
+
+
 def _flags(attributes: str) -> int:
     flags = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            for word in _NAME_PART.findall(value):
-                flags |= _HINT_OF.get(word.lower(), 0)
+            for one_name in value.split():
+                flags |= _hints(one_name, is_id=name == "id")
         elif name == "href":
             flags |= _IN_LINK
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             flags |= _UNSEEN
     return flags
+
+
+def _hints(name: str, is_id: bool) -> int:
+    """A word against content is only a vague hint if there are two reasons to doubt it.
+
+    Those are: it is an everyday word; the name has unknown words too; and the name is an id, which
+    is often made from a heading.
+    """
+    words, hints = [word.lower() for word in _NAME_PART.findall(name)], 0
+    has_others = any(word not in _HINT_OF and word not in _FILLERS for word in words)
+    for word in _HINT_OF.keys() & words:
+        if _HINT_OF[word] & SUSPECT_HINTS and (word in _EVERYDAY_WORDS) + has_others + is_id > 1:
+            hints |= _VAGUE_NAME if has_others else _VAGUE_ID
+        else:
+            hints |= _HINT_OF[word]
+    return hints

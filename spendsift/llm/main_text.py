@@ -1,41 +1,60 @@
 """Extracting the main text of web pages with a conditional random field on their DOM trees.
 
 Each node is in one of three states: a wrapper around the article, content, or boilerplate. Every
-parent-child edge has a potential over the two states, log-linear in the child's features.
-Sum-product message passing, up the tree and down again, gives each block of text its probability of
+parent-child edge has a potential over the two states, which depends on the child's features. Exact
+sum-product message passing, up the tree and down again, gives each block of text its probability of
 being content. So a one-word paragraph is kept because of the article around it, and a long reader's
 comment is dropped because of the thread it hangs in.
+
+A potential has two factors. One is a distribution of the child's state given the parent's, and
+tells nothing about the parent. The other is free, and so is the child's say in its parent's state;
+it weighs in by the child's share of the page. Thus no bias grows with the number of siblings, and
+pages of any length are judged like those that the model has seen.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from spendsift.llm.batches import offsets_of, valid_text, with_computed
 from spendsift.llm.frames import bounded_sample
-from spendsift.llm.html_tree import HINTS, KINDS, Forest, parse_pages
+from spendsift.llm.html_tree import HINT_BITS, KINDS, SUSPECT_HINTS, Forest, parse_pages
 from spendsift.llm.optimize import minimize
+from spendsift.llm.page_layouts import labelled_pages
+from spendsift.sources.small import literal_table
 
 MAX_TRAINING_PAGES = 2_000
+LAYOUT_PAGES = 1_000
 WRAPPER, CONTENT, BOILERPLATE = _STATES = range(3)
-_MAX_VOTES = 8
-_CONTAINERS = ("article", "main", "box", "table", "cell", "form")
-# Per feature, a weight for each state of the child under each state of the parent, and under any.
-_WEIGHT_SHAPE = (-1, len(_STATES) + 1, len(_STATES))
+# The share of a page's leaves at which a node has half of the full say.
+_HALF_SAY = 1 / 30
+_LEAVES = ("text", "phrase")
+_CONTAINERS = ("article", "main", "section", "box", "table", "cell", "form")
+# Per feature and factor, a weight for each state of the child under each state of the parent, and
+# under any.
+_WEIGHT_SHAPE = (-1, 2, len(_STATES) + 1, len(_STATES))
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """The log-potential that each feature adds, by the parent's state and the child's."""
+    """What each feature adds to each factor's logarithm, by the parent's state and the child's."""
 
     weights: np.ndarray
 
+    def log_potentials(self, forest: Forest) -> np.ndarray:
+        return _log_potentials(_features(forest), _say(forest), self.weights)[0]
+
+
+def layout_model(spark: SparkSession, pages: int = LAYOUT_PAGES) -> ContentModel:
+    """A model of common layouts, for want of labelled pages; see `page_layouts`."""
+    labelled = literal_table(spark, labelled_pages(pages), "html string, text string")
+    return fit_content_model(labelled, max_pages=pages)
+
 
 def fit_content_model(
     labelled: DataFrame, *, max_pages: int = MAX_TRAINING_PAGES, penalty: float = 1.0
@@ -51,19 +70,20 @@ def fit_content_model(
     forest = parse_pages(sample["html"].to_pylist())
     features, states = _features(forest), _true_states(forest, sample["text"].to_pylist())
     parent_states = np.where(forest.parent < 0, WRAPPER, states[forest.parent])
-    observed = parent_states, states, np.arange(len(states))
+    observed, say = (parent_states, states, np.arange(len(states))), _say(forest)
 
     def edge_weights(unknowns: np.ndarray) -> np.ndarray:
         weights = unknowns.reshape(_WEIGHT_SHAPE)
-        return weights[:, :-1] + weights[:, -1:]
+        return weights[:, :, :-1] + weights[:, :, -1:]
 
     def objective(unknowns: np.ndarray) -> tuple[float, np.ndarray]:
-        potentials = _log_potentials(features, edge_weights(unknowns))
+        potentials, given_parent = _log_potentials(features, say, edge_weights(unknowns))
         marginals, log_partition = sum_product(potentials, forest.parent, forest.depth)
         loss = log_partition - potentials[observed].sum() + penalty / 2 * unknowns @ unknowns
         marginals[observed] -= 1
-        slopes = np.tensordot(features, marginals, axes=(0, 2))
-        slopes = np.concatenate([slopes, slopes.sum(axis=1, keepdims=True)], axis=1)
+        by_factor = [marginals - given_parent * marginals.sum(axis=1)[:, None], marginals * say]
+        slopes = np.tensordot(features, np.array(by_factor), axes=(0, 3))
+        slopes = np.concatenate([slopes, slopes.sum(axis=2, keepdims=True)], axis=2)
         return loss, slopes.ravel() + penalty * unknowns
 
     size = features.shape[1] * np.prod(_WEIGHT_SHAPE[1:])
@@ -78,41 +98,38 @@ def extract_main_text(
     That joins, by `\\n` and in page order, the blocks whose probability of being content exceeds
     `threshold`. A block ends at a block element or a `<br>`; its character references are decoded
     and its white space is collapsed. Scripts, styles, comments and hidden elements are in no block.
+    An inline element with a telling name, such as an advert, is listed and judged on its own.
 
-    Null or empty html has no blocks and the empty text; broken markup is read as far as a browser
-    would, at any length or depth. Each row is handled on its own, so repeated rows stay repeated,
-    and an empty table gives an empty one.
+    Null or empty html has no blocks and the empty text. Markup of any length and depth is read;
+    the usual omitted end tags are supplied and stray ones passed over, but misnested elements are
+    not rearranged as a browser would. Each row is handled on its own, so repeated rows stay
+    repeated, and an empty table gives an empty one. Columns named like the added ones are replaced.
     """
 
-    def compute(htmls: pa.Array) -> list[pa.Array]:
+    def compute(htmls: pa.Array) -> list[Sequence]:
         forest = parse_pages(htmls.to_pylist())
-        potentials = _log_potentials(_features(forest), model.weights)
-        marginals, _ = sum_product(potentials, forest.parent, forest.depth, _MAX_VOTES)
-        is_text = forest.is_a("text")
-        texts = pa.array(forest.texts, pa.string()).filter(is_text)
-        probabilities = marginals[:, CONTENT].sum(axis=0)[is_text]
-        blocks = pa.StructArray.from_arrays([texts, probabilities], ["text", "probability"])
-        per_page = np.bincount(forest.page[is_text], minlength=len(htmls))
-        return [pa.ListArray.from_arrays(offsets_of(per_page), blocks)]
+        marginals, _ = sum_product(model.log_potentials(forest), forest.parent, forest.depth)
+        is_leaf, probabilities = forest.is_a(*_LEAVES), marginals[:, CONTENT].sum(axis=0)
+        columns = pa.array(forest.texts, pa.string()), probabilities
+        blocks = pa.StructArray.from_arrays(columns, ["text", "probability"]).filter(is_leaf)
+        per_page = np.bincount(forest.page[is_leaf], minlength=len(htmls))
+        texts = [""] * len(htmls)
+        for page, kept in _blocks_by_page(forest, is_leaf & (probabilities > threshold)):
+            texts[page] = "\n".join(_text_of(forest, leaves) for leaves in kept)
+        return [pa.ListArray.from_arrays(offsets_of(per_page), blocks), texts]
 
-    schema = "blocks array<struct<text: string, probability: double>>"
-    scored = with_computed(pages, valid_text(html_column), compute, schema)
-    kept = F.filter("blocks", lambda block: block["probability"] > threshold)
-    return scored.withColumn("text", F.array_join(kept["text"], "\n"))
+    schema = "blocks array<struct<text: string, probability: double>>, text string"
+    return with_computed(pages, valid_text(html_column), compute, schema)
 
 
 def sum_product(
-    log_potentials: np.ndarray, parent: np.ndarray, depth: np.ndarray, max_votes: float = np.inf
+    log_potentials: np.ndarray, parent: np.ndarray, depth: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """The marginals of all edges of a forest, and the logarithm of its partition function.
 
     Potentials and marginals are indexed by the parent's state, the child's state and the child. A
     root counts as the child of a wrapper. All nodes of one depth send their messages together.
-
-    The messages of more than `max_votes` children all count, but together weigh only as much as
-    that many. Otherwise a bias too slight to matter in training would decide a very long page.
     """
-    weight = np.minimum(1.0, max_votes / np.bincount(parent + 1)[parent + 1])
     by_depth = np.argsort(depth, kind="stable")
     roots, *levels = np.split(by_depth, np.cumsum(np.bincount(depth))[:-1])
     from_children = np.zeros(log_potentials.shape[1:])
@@ -130,7 +147,7 @@ def sum_product(
         messages, conditional = send_up(nodes)
         conditionals.append(conditional)
         for state in _STATES:
-            np.add.at(from_children[state], parent[nodes], messages[state] * weight[nodes])
+            np.add.at(from_children[state], parent[nodes], messages[state])
     root_messages, conditional = send_up(roots)
 
     marginals, beliefs = np.zeros(log_potentials.shape), np.zeros(from_children.shape)
@@ -141,16 +158,45 @@ def sum_product(
     return marginals, root_messages[WRAPPER].sum()
 
 
-def _log_potentials(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.tensordot(weights, features, axes=(0, 1))
+def _log_potentials(
+    features: np.ndarray, say: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log-potentials of the edges, and their first factor."""
+    scores, free = np.tensordot(weights, features, axes=(0, 1))
+    scores -= scores.max(axis=1, keepdims=True)
+    odds = np.exp(scores)
+    totals = odds.sum(axis=1, keepdims=True)
+    return scores - np.log(totals) + say * free, odds / totals
+
+
+def _say(forest: Forest) -> np.ndarray:
+    leaves = forest.below(forest.is_a(*_LEAVES))
+    share = leaves / np.maximum(leaves[forest.root], 1)
+    return share / (share + _HALF_SAY)
+
+
+def _blocks_by_page(forest: Forest, is_chosen: np.ndarray) -> Iterator[tuple[int, list[list[int]]]]:
+    """The chosen leaves of each page that has any, grouped by the block that they are part of."""
+    block = np.cumsum(1 - forest.continues)
+    for page, leaves in groupby(np.flatnonzero(is_chosen).tolist(), forest.page.item):
+        yield page, [list(of_block) for _, of_block in groupby(leaves, block.item)]
+
+
+def _text_of(forest: Forest, leaves: Sequence[int]) -> str:
+    if len(leaves) == 1:
+        return forest.texts[leaves[0]].strip()
+    return " ".join("".join(forest.texts[list(leaves)]).split())
 
 
 def _features(forest: Forest) -> np.ndarray:
     """A row of zeros and ones per node, from its markup and the text below it, never its words."""
     chars, link_chars = forest.below(forest.chars), forest.below(forest.link_chars)
     prose = chars - link_chars
-    # Every hint but the first, which is that of content, speaks against a node.
-    is_suspect = (forest.hints > 1) | forest.is_a("header", "footer", "menu", "aside", "form")
+    is_phrase, is_named_suspect = forest.is_a("phrase"), forest.hints & SUSPECT_HINTS > 0
+    is_suspect = is_named_suspect | forest.is_a("header", "footer", "menu", "aside", "form")
+    is_suspect &= ~forest.is_a("phrase", "heading")
+    hints = forest.hints[:, None] >> np.arange(HINT_BITS) & 1 == 1
+    in_article = forest.above(forest.is_a("article")) > forest.is_a("article")
     is_headline = forest.is_a("headline") & (prose > 0)
     headlines_before = offsets_of(is_headline)[:-1]
 
@@ -164,10 +210,25 @@ def _features(forest: Forest) -> np.ndarray:
         holds, is_inside = forest.below(is_landmark) > 0, forest.above(is_landmark) > 0
         return np.column_stack([holds, holds[forest.root] & ~holds & ~is_inside])
 
+    def among_siblings(values: np.ndarray) -> np.ndarray:
+        return np.bincount(forest.parent + 1, values)[forest.parent + 1]
+
+    # A box is told from an insert by how it compares with what stands beside it.
+    is_box = forest.is_a("box")
+    box_share = is_box * among_siblings(is_box) / among_siblings(np.ones(len(is_box)))
     columns = [
+        reaches(box_share, 0.4, 0.7),
+        is_box & (among_siblings(forest.is_a("paragraph")) > 0),
+        is_box & (among_siblings(forest.is_a("text")) > 0),
+        is_box & (among_siblings(is_headline) > 0),
+        reaches(is_box * prose / np.maximum(among_siblings(prose), 1), 0.15, 0.5),
+        reaches(is_box * forest.below(forest.is_a(*_LEAVES)), 2, 4),
         forest.kind[:, None] == np.arange(len(KINDS)),
-        forest.hints[:, None] >> np.arange(len(HINTS)) & 1 == 1,
+        hints & ~forest.is_a("phrase", "heading")[:, None],
+        hints & is_phrase[:, None],
         is_suspect,
+        in_article & (forest.above(is_suspect) == 0),
+        forest.is_a(*_CONTAINERS) & np.roll(forest.is_a("heading"), -1),
         reaches(chars, 0, 20, 80, 300),
         reaches(link_chars / np.maximum(chars, 1), 0.01, 0.3, 0.6, 0.95),
         share_of_page(prose),
@@ -192,16 +253,21 @@ def _least_suspect_prose(forest: Forest, is_suspect: np.ndarray) -> np.ndarray:
 def _true_states(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:
     """Content is what leads to a labelled block from the innermost container of them all."""
     is_labelled = np.zeros(len(forest.page), bool)
-    for page, nodes in groupby(np.flatnonzero(forest.is_a("text")), forest.page.item):
+    is_phrase = forest.is_a("phrase")
+    for page, blocks in _blocks_by_page(forest, forest.is_a(*_LEAVES)):
         wanted = Counter(" ".join(line.split()) for line in main_texts[page].split("\n"))
         matches = defaultdict(list)
-        for node in nodes:
-            if forest.texts[node] in wanted:
-                matches[forest.texts[node]].append(node)
+        # A labelled line is a whole block, or else a block without its phrases.
+        for block in blocks:
+            for leaves in (block, [leaf for leaf in block if not is_phrase[leaf]]):
+                if leaves and (text := _text_of(forest, leaves)) in wanted:
+                    matches[text].append(leaves)
+                    break
         # Of a headline that a menu repeats, the copy nearest to the longest block is meant.
-        centre = matches[max(matches, key=len)][-1] if matches else None
+        centre = matches[max(matches, key=len)][-1][0] if matches else None
         for text, found in matches.items():
-            is_labelled[sorted(found, key=lambda node: abs(node - centre))[: wanted[text]]] = True
+            for leaves in sorted(found, key=lambda leaves: abs(leaves[0] - centre))[: wanted[text]]:
+                is_labelled[leaves] = True
 
     labelled_below = forest.below(is_labelled)
     states = np.where(labelled_below > 0, CONTENT, BOILERPLATE)

@@ -6,11 +6,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsift.llm import bpe, decontamination, line_dedup, quality, simhash, token_counts, toxicity
+from spendsift.llm import (
+    bpe,
+    decontamination,
+    line_dedup,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+)
 from spendsift.llm.fill_in_middle import fill_in_middle
+from spendsift.llm.main_text import extract_main_text, layout_model
 from spendsift.llm.mixing import mix_sources, weights_in_turn
 from spendsift.llm.tables import read_table
 from spendsift.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
+from spendsift.sources.scratch import scratch_folder
 from spendsift.sources.small import literal_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -30,6 +41,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as whole-file gzip, normalise that, and read them back by the indexes."""
+    monolithic, normalized = (scratch_folder(spark, name) for name in ("warc", "warc-members"))
+    warc.write_archives(read_table(spark, data_dir, "pages"), monolithic, level=1)
+    report = warc.normalize_archives(spark, monolithic, normalized)
+    if damaged := report.where(F.isnotnull("error")).first():
+        raise ValueError(f"{damaged.archive}: {damaged.error}")
+    records = warc.read_records(warc.read_index(spark, normalized))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by the model of common layouts."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"), layout_model(spark))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))

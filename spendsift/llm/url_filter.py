@@ -47,7 +47,8 @@ def judge_urls(
     A null URL, or one without `://`, has an empty host and path and fits no rule. Ids only spread
     the work, so they may be null or repeat, and URLs may have any length. A rule without a host
     fits nothing, one without a path fits every path, and an unknown verdict is an error. Either
-    table may be empty.
+    table may be empty. Columns named like the added ones are replaced. All others go through the
+    sort and through Python, so leave out large ones, such as the html.
     """
     host, path = (F.regexp_extract(valid_text(url_column), _HOST_AND_PATH, n) for n in (1, 2))
     parsed = pages.withColumns({"host": host, "path": path})

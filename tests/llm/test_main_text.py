@@ -1,3 +1,4 @@
+from html.parser import HTMLParser
 from itertools import product
 from random import Random
 
@@ -7,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendsift.llm.html_tree import parse_pages
-from spendsift.llm.main_text import WRAPPER, extract_main_text, fit_content_model, sum_product
+from spendsift.llm.main_text import (
+    CONTENT,
+    WRAPPER,
+    extract_main_text,
+    fit_content_model,
+    sum_product,
+)
 from spendsift.sources.small import literal_table
 from tests.llm.builders import PAGES, assert_extras_survive, prose, with_clashing_columns
 
@@ -103,6 +110,17 @@ def test_sum_product_equals_enumerating_all_states():
     assert log_partition == pytest.approx(np.log(total))
 
 
+def test_extraction_equals_enumeration_on_a_node_with_nine_children(spark, model):
+    html = "<article>" + "<br>".join(prose(n, 1 + n * n) for n in range(9))
+    forest = parse_pages([html])
+    states = np.array(list(product(range(3), repeat=len(forest.parent))))
+    parent_states = np.where(forest.parent < 0, WRAPPER, states[:, forest.parent])
+    edges = model.log_potentials(forest)[parent_states, states, np.arange(states.shape[1])]
+    expected = np.average(states == CONTENT, axis=0, weights=np.exp(edges.sum(axis=1)))
+    (row,) = extracted(spark, model, [html])
+    assert [block.probability for block in row.blocks] == pytest.approx(expected[2:])
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
@@ -115,6 +133,9 @@ def test_sum_product_equals_enumerating_all_states():
         ("a<span hidden>b</span><button>c</button><svg/>d", ["ad"]),
         ('<p style="display: none">e<p>f', ["f"]),
         ("<b><p>a</b>b</p></div></p>c<p", ["ab", "c"]),
+        ("<template><p>x</template><object><p>x</object><button><div>x</button>a", ["a"]),
+        ("<p>a<button><div>x</div></button>b<span hidden><br>x</span>c</p>", ["abc"]),
+        ('<p>a <span class="ad">b</span> <i>c</i></p>', ["a ", "b ", " c"]),
     ],
 )
 def test_blocks_of_text(html, expected):
@@ -142,3 +163,44 @@ def test_any_markup_gives_well_formed_trees(pages):
     assert len(forest.page) - len(children) == len(pages)
     assert (forest.depth[children] == forest.depth[parents] + 1).all()
     assert ((parents < children) & (forest.stop[children] <= forest.stop[parents])).all()
+
+
+class PlainReader(HTMLParser):
+    """The blocks of well-nested markup, by the standard library's parser."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.text, self.hiding = "", []
+        self.feed(html)
+        self.close()
+        self.blocks = [" ".join(block.split()) for block in self.text.split("|") if block.strip()]
+
+    def handle_starttag(self, tag, attributes):
+        self.hiding.append(tag in (*UNSEEN_TAGS, "script") or ("hidden", None) in attributes)
+        self.handle_data("|" * (tag in (*BLOCK_TAGS, "br")))
+
+    def handle_endtag(self, tag):
+        self.handle_data("|" * (tag in BLOCK_TAGS))
+        self.hiding.pop()
+
+    def handle_data(self, data):
+        self.text += data * (not any(self.hiding))
+
+
+BLOCK_TAGS, UNSEEN_TAGS = ("div", "h2", "ul", "article"), ("template", "object", "video")
+LEAVES = ["a", " b ", "\n", "&amp;", "&#233;", "<br/>", "<!-- <p> -->", "<script>'<p>'</script>"]
+ELEMENTS = st.recursive(
+    st.sampled_from(LEAVES),
+    lambda children: st.builds(
+        "<{0}{1}>{2}</{0}>".format,
+        st.sampled_from([*BLOCK_TAGS, *UNSEEN_TAGS, "b", "span"]),
+        st.sampled_from(["", "", " hidden", ' title="a > b"']),
+        st.lists(children, max_size=4).map("".join),
+    ),
+)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(ELEMENTS, max_size=4).map("".join))
+def test_blocks_equal_those_of_another_parser(html):
+    assert blocks(html) == PlainReader(html).blocks

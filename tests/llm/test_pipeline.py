@@ -64,3 +64,11 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
         assert result.dtypes == docs.dtypes
         assert bag(result, "doc_id", "text") == Counter(distinct if "simhash" in name else rows)
     assert stage(spark, documents(spark, []), folder).count() == 0
+
+
+def test_emptied_documents_leave_one_row_and_the_session_stays_as_it_was(spark, folder):
+    settings, docs = spark.conf.getAll, documents(spark, [(n, CLEAN[200]) for n in range(10)])
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = spark.createDataFrame(stage(spark, docs, folder).toArrow())
+    assert bag(docs, "doc_id", "n_tokens") == {(0, 0): 1}
+    assert spark.conf.getAll == settings and not any("maxBytesPerBatch" in key for key in settings)
