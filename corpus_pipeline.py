@@ -3,11 +3,16 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return the columns of the `documents` table; any other column of their input is left behind.
 Every stage accepts nulls in any column, texts of any length, repeated rows and an empty table.
+
+A text that occurs ten times or more consists only of shared lines, so all its copies are emptied.
+Emptied and other wordless texts then form one group of near duplicates, of which one row stays; it
+is encoded like any other, and has no tokens if its text is empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendsift.llm.batches import in_small_batches
 from spendsift.llm.bpe import round_trip
 from spendsift.llm.decontamination import find_contamination
 from spendsift.llm.line_dedup import drop_shared_lines
@@ -15,24 +20,15 @@ from spendsift.llm.queries import standard_tokenizer, token_digests, toxicity_mo
 from spendsift.llm.simhash import drop_near_duplicates
 from spendsift.llm.tables import COLUMNS, read_table
 from spendsift.llm.toxicity import score_toxicity
-from spendsift.sources.scratch import store
+from spendsift.sources.filesystem import literal_path
+from spendsift.sources.scratch import scratch_folder
 
 DOCUMENT = COLUMNS["documents"]
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 4 MiB at a time, unless the session has a setting of its own.
-
-    Batches are held outside the JVM's heap, on top of all that the other stages make it grow to.
-    """
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents calls toxic. Null scores as empty."""
-    _prefer_small_batches(spark)
-    scored = score_toxicity(docs, toxicity_model(spark, sf_dir))
+    scored = score_toxicity(in_small_batches(docs), toxicity_model(spark, sf_dir))
     return scored.where(F.col("predicted") == 0).select(*DOCUMENT)
 
 
@@ -51,8 +47,7 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each SimHash group. Wordless texts are one group."""
-    _prefer_small_batches(spark)
-    return drop_near_duplicates(docs.select(*DOCUMENT))
+    return drop_near_duplicates(in_small_batches(docs.select(*DOCUMENT)))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +58,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed `token_ids`, none for null, with checksums of them and their decoding."""
-    _prefer_small_batches(spark)
-    tokenized = round_trip(docs, standard_tokenizer(), packed=True)
+    tokenized = round_trip(in_small_batches(docs), standard_tokenizer(), packed=True)
     return tokenized.select("doc_id", "lang", "source", "n_tokens", "token_ids", *token_digests())
 
 
@@ -84,6 +78,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     next, so a lost executor never makes a finished stage run again.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir)).frame
+    for name, stage in STAGES:
+        result, folder = stage(spark, docs, sf_dir), scratch_folder(spark, name)
+        result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(literal_path(folder))
     return docs
