@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from spendsift.sources.filesystem import FileSystem, reach_from_task
 from spendsift.sources.parts import PartedTable, part_number
+from spendsift.sources.small import in_pages
 
 ENTRY_SCHEMA = "lead long, fingerprint binary, change int, piece int"
 # Hashes neither repeat nor compress, and a search reads whole row groups, so those are small.
@@ -37,6 +38,7 @@ ENTRY_OPTIONS = {
 PIECE_ENTRIES = 1 << 20
 _LEAD_BITS = 56
 _PIECES_PER_TASK = 16
+_BATCHES_PER_SEARCH = 64
 # A load merges its run with recent ones once they are this many, up to this size in all.
 _RUNS_PER_MERGE = 8
 _PIECES_PER_MERGE = 16
@@ -136,13 +138,14 @@ def _keep_held(
         # A missing piece is an empty one, so a missing run would otherwise go unnoticed.
         if filesystem.get_file_info(folder).type != fs.FileType.Directory:
             raise FileNotFoundError(f"This executor cannot reach the index at {folder}.")
-    for batch in batches:
-        leads, balance = batch["lead"].to_numpy(), np.zeros(len(batch), np.int64)
+    # Many batches at a time, or each would open the same pieces again.
+    for asked in map(pa.Table.from_batches, in_pages(batches, _BATCHES_PER_SEARCH)):
+        leads, balance = asked["lead"].to_numpy(), np.zeros(len(asked), np.int64)
         for filesystem, folder, bits in runs:
             for rows, entries in row_groups_for(filesystem, folder, bits, leads):
-                found = pc.index_in(batch["fingerprint"][rows], entries["fingerprint"])
+                found = pc.index_in(asked["fingerprint"][rows], entries["fingerprint"])
                 balance[rows] += entries["change"].take(found).fill_null(0).to_numpy()
-        yield batch.filter(balance > 0)
+        yield from asked.filter(balance > 0).to_batches()
 
 
 def row_groups_for(

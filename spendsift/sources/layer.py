@@ -42,7 +42,11 @@ class Layer(PartedTable):
         self.catalog = PartedTable(spark, f"{self.path}_files", entry, partition_by=["state"])
 
     def parts(self) -> list[str]:
-        return self.catalog.parts()
+        parts = self.catalog.parts()
+        # Taken for empty, such a layer would have all its files listed as obsolete.
+        if not parts and super().parts():
+            raise RuntimeError(f"{self.path} has no catalog; load its files into a new warehouse.")
+        return parts
 
     def files(self, parts: Sequence[str] | None = None) -> "LiveFiles":
         """The data files that count after the given parts, by default after all."""

@@ -93,14 +93,22 @@ class History:
         together(self._commits.spark, *writes)
         self._commits.finish(part)
 
+    def obsolete(self, table: str, is_written_whole: bool) -> list[str]:
+        parts = self._parts(table)
+        return self._tables[table].folders_except(parts[-1:] if is_written_whole else parts)
+
     def _parts(self, table: str) -> list[str]:
         return [part for part in self._tables[table].parts() if part in self._spans]
 
 
 class EventTimeJob(ABC):
-    """A job with a folder of its own, for its checkpoint and the tables in `schemas`."""
+    """A job with a folder of its own, for its checkpoint and the tables in `schemas`.
+
+    Each batch replaces the tables that are `written_whole`, and adds to the others.
+    """
 
     schemas: Mapping[str, str]
+    written_whole: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._checkpoint = spark, f"{folder}/checkpoint"
@@ -110,6 +118,12 @@ class EventTimeJob(ABC):
             for name, schema in self.schemas.items()
         }
 
+    def obsolete_folders(self) -> list[str]:
+        """Superseded state and failed attempts, which may be deleted. Ask while it is stopped."""
+        history = self._history()
+        each = (history.obsolete(name, name in self.written_whole) for name in self.schemas)
+        return [path for paths in each for path in paths]
+
     def _history(self) -> History:
         return History(self._commits, self._tables)
 

@@ -34,6 +34,7 @@ class HourlyCalls(EventTimeJob):
         "late_replies": f"{SCHEMAS['model_replies']}, is_failed boolean",
         "received": "reply_id bigint, replied_at timestamp",
     }
+    written_whole = ("open_hours",)
 
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = HOUR_GRACE):
         super().__init__(spark, folder)

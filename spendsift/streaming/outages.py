@@ -42,6 +42,7 @@ class Outages(EventTimeJob):
             " panel_count bigint"
         ),
     }
+    written_whole = ("episodes",)
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = OUTAGE_GAP):
         super().__init__(spark, folder)

@@ -76,6 +76,8 @@ def test_the_state_stays_flat_and_closed_hours_are_not_read_again(spark, tmp_pat
         arrivals.deliver([reply(n, n * HOUR / 2) for n in range(batch * 12, batch * 12 + 12)])
         assert job.open_hours().count() == 3
         corrupt(tmp_path / "job", "closed_hours", "received")
+    states = sorted(map(str, (tmp_path / "job" / "open_hours").iterdir()))
+    assert job.obsolete_folders() == states[:-1]
 
 
 class TwoLogs(Arrivals):

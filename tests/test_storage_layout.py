@@ -21,6 +21,7 @@ from spendsift.plans.settings import LoadSettings
 from spendsift.plans.silver import append_to_silver, withdraw_files
 from spendsift.reports.storage import rows_on_disk
 from spendsift.sources.fingerprint_index import FingerprintIndex, row_groups_for
+from spendsift.sources.parts import PartedTable
 from spendsift.sources.small import literal_table
 from spendsift.sources.warehouse import Snapshot, Warehouse
 from spendsift.streaming.core import read_arrivals
@@ -286,3 +287,9 @@ def test_compaction_leaves_files_alone_that_are_large_enough(spark, warehouse):
 def test_an_empty_warehouse_needs_no_compaction(warehouse):
     assert compact_layers(warehouse) == (0, 0, [])
     assert rows_on_disk(warehouse).count() == 0
+
+
+def test_a_layer_without_a_catalog_is_not_taken_for_empty(spark, warehouse):
+    PartedTable(spark, warehouse.silver.path).write(records(spark, {"a": lines("1")}))
+    with pytest.raises(RuntimeError, match="no catalog"):
+        warehouse.obsolete_folders()
