@@ -22,6 +22,7 @@ from spendsift.plans.concurrency import together
 from spendsift.plans.settings import LoadSettings
 from spendsift.reports.quality import batch_metrics
 from spendsift.sources.extra_columns import ExtraColumns
+from spendsift.sources.fingerprint_index import FingerprintIndex
 from spendsift.sources.layer import names_to_scan
 from spendsift.sources.scratch import Stored, released_afterwards, store
 from spendsift.sources.warehouse import ASIDE, Load, Warehouse
@@ -81,7 +82,7 @@ def write_silver(
         contenders = contenders.unionByName(orphans, allowMissingColumns=True)
         count += orphan_count
 
-    history = _stored_copies(load, contenders, count, removal)
+    history = _history(load, contenders, count, removal)
     judged = judge_records(contenders, history, batch_rows=settings.batch_rows)
     # A duplicate that loses again is still on record in the load that brought it.
     is_kept = F.col("outcome") == KEPT
@@ -120,15 +121,19 @@ def _by_source(rows: DataFrame, count: int, rows_per_file: int) -> DataFrame:
     return rows.repartition(tasks, "raw_file", stretch).sortWithinPartitions("standing", *POSITION)
 
 
-def _stored_copies(
+def stored_copies(index: FingerprintIndex, records: DataFrame, count: int) -> DataFrame:
+    """(id, row_hash) of the lines of about `count` raw records that the index holds already."""
+    texts = spread(records.select("id", "designation"), count * _BYTES_PER_RECORD)
+    return index.held(validate(texts).where("is_valid").select("id", "row_hash").distinct(), count)
+
+
+def _history(
     load: Load, records: DataFrame, count: int, removal: _Removal | None
 ) -> DataFrame | None:
-    """(id, row_hash) of the records' lines that silver holds and keeps; nothing if it is empty."""
+    """The `stored_copies` that stay in silver, unless it is empty."""
     if not load.base.index.runs:
         return None
-    texts = spread(records.select("id", "designation"), count * _BYTES_PER_RECORD)
-    lines = validate(texts).where("is_valid").select("id", "row_hash").distinct()
-    held = load.base.index.held(lines, count)
+    held = stored_copies(load.base.index, records, count)
     if removal:
         held = held.join(removal.freed.join_side, "row_hash", "left_anti")
     return store(held).frame

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from spendsift.columns import POSITION
 from spendsift.operators.dedup import KEPT, REJECTED, judge_records
 from spendsift.operators.records import clean_panels, rejected_reasons, validate
+from spendsift.plans.silver import stored_copies
 from spendsift.queries.dataset import Dataset
 from spendsift.reports import quality
+from spendsift.sources.fingerprint_index import FingerprintIndex
 from spendsift.sources.scratch import store
 
 
@@ -39,8 +41,13 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid record of the later delivery as new, or by where its earlier copy is."""
     data = Dataset(spark, data_dir)
-    history = validate(data.records()).where("is_valid").select("id", "row_hash").distinct()
-    judged = judge_records(data.table("later_lines"), store(history).frame)
+    history = store(validate(data.records()).where("is_valid").select("row_hash").distinct())
+    table, delivery = data.new_warehouse().fingerprints, data.table("later_lines")
+    added = history.frame.withColumn("change", F.lit(1))
+    FingerprintIndex(table, []).record(added, history.rows, table.next_part())
+
+    known = stored_copies(FingerprintIndex(table, table.parts()), delivery, delivery.count())
+    judged = judge_records(delivery, store(known).frame)
     return _outcomes(judged).replace(KEPT, "new", "outcome")
 
 

@@ -41,10 +41,11 @@ from spendsift.operators.joins import lookup
 from spendsift.operators.ranking import last_per_key
 from spendsift.sources import fingerprint_index
 from spendsift.sources.extra_columns import CATALOG_SCHEMA, ExtraColumns
-from spendsift.sources.layer import Layer, LiveFiles
+from spendsift.sources.layer import Layer, LiveFiles, names_to_scan
 from spendsift.sources.model_cache import ModelCache
 from spendsift.sources.parts import PartedTable, part_name, part_number
 from spendsift.sources.raw_files import RECORD_SCHEMA
+from spendsift.sources.scratch import store
 from spendsift.sources.small import literal_table
 from spendsift.sources.stable_path import leftovers
 from spendsift.sources.tables import SCHEMAS
@@ -140,13 +141,20 @@ class Snapshot:
             return ExtraColumns()
         return ExtraColumns.listed_in(self.read(table))
 
-    def read_silver(self) -> DataFrame:
+    def read_silver(self, sources: DataFrame | None = None) -> DataFrame:
         """Silver, one row per fingerprint; empty before the first load.
 
-        Extra columns come last, and are null where a row's file lacks them.
+        Extra columns come last, and are null where a row's file lacks them. With `sources`, only
+        the rows of those `raw_file` names, and no data file is opened that has none of them.
         """
-        extra = self.extra_columns.unpacked()
-        return self.read_kept().select(*SILVER_COLUMNS, "load_no", "readmitted", *extra)
+        if sources is None:
+            rows = self.read_kept()
+        else:
+            names = store(sources.select("raw_file").distinct())
+            holding = self.silver_files.contents.join(names.join_side, "raw_file", "left_semi")
+            rows = self.read_kept(names_to_scan(holding))
+            rows = lookup(rows, names, ["raw_file"], "left_semi", salt_by=["row_seq"])
+        return rows.select(*SILVER_COLUMNS, "load_no", "readmitted", *self.extra_columns.unpacked())
 
     def read_quarantine(self) -> DataFrame:
         """The rejected records of all loads. CSV cannot tell null from empty; both read empty."""
@@ -292,9 +300,9 @@ class Warehouse:
     def has_silver(self) -> bool:
         return Snapshot(self).has_silver()
 
-    def read_silver(self) -> DataFrame:
-        """Current silver, one row per fingerprint; empty before the first load."""
-        return Snapshot(self).read_silver()
+    def read_silver(self, sources: DataFrame | None = None) -> DataFrame:
+        """Current silver, or only its rows of the given `raw_file` names; see `Snapshot`."""
+        return Snapshot(self).read_silver(sources)
 
     def read_manifest(self) -> DataFrame:
         """One row per load or withdrawal of a file."""

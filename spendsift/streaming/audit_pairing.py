@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,12 +20,13 @@ class AuditPairing(EventTimeJob):
 
     A confident reply without one is reported as overdue once the audit log has moved more than
     `lateness` past its deadline, or at `finish`. A row that is later still is paired all the same,
-    and withdraws such a report. Repeated rows count once.
+    and withdraws such a report. Repeated rows count once. An audit is kept only if it is timely or
+    its reply has yet to arrive.
     """
 
     schemas = {
         "replies": "reply_id bigint, replied_at timestamp, panel string, is_due boolean",
-        "audits": "reply_id bigint, replied_at timestamp, audit_id bigint, verdict string",
+        "waiting_audits": "reply_id bigint, replied_at timestamp, audit_id bigint, verdict string",
         "pairs": (
             "reply_id bigint, replied_at timestamp, audit_id bigint, audited_at timestamp,"
             " verdict string"
@@ -56,7 +57,7 @@ class AuditPairing(EventTimeJob):
         audited = parse_audits(audits).select(*common, "audit_id", "verdict")
         last_audit = F.max(F.when(F.isnotnull("audit_id"), event_time()))
         both = answered.unionByName(audited, allowMissingColumns=True)
-        return self._start(_identified(both), trigger, last_audit=last_audit)
+        return self._start(both.select("*", _identity()), trigger, last_audit=last_audit)
 
     def finish(self) -> None:
         """Declare both logs complete, so that no reply waits any longer. Stop the stream first."""
@@ -110,12 +111,14 @@ class AuditPairing(EventTimeJob):
 
     def _advance(self, history: History, arrived: Stored, span: Span) -> Change:
         reach = span.widened(self._deadline)
-        earlier = history.within("replies", reach)
-        earlier = _identified(
-            earlier.unionByName(history.within("audits", reach), allowMissingColumns=True)
+        earlier = history.within("replies", reach).unionByName(
+            history.within("waiting_audits", reach), allowMissingColumns=True
         )
-        new = store(unseen(arrived, earlier, ["identity"])).frame
-        pairs = store(self._new_pairs(earlier, new)).frame
+        seen = earlier.select(_identity()).union(history.within("pairs", reach).select(_identity()))
+        new = store(unseen(arrived, seen, ["identity"])).frame
+        audits = store(self._with_replies(earlier, new)).frame
+        pairs = audits.where(F.isnotnull("replied_at"))
+        unanswered = audits.where(F.isnull("replied_at"))
 
         watermark = history.watermark
         if (last_audit := arrived.metrics["last_audit"]) is not None:
@@ -126,23 +129,27 @@ class AuditPairing(EventTimeJob):
         )
         rows = {
             "replies": new.where(is_reply),
-            "audits": new.where(~is_reply),
+            "waiting_audits": unanswered.withColumn("replied_at", F.col("audited_at")),
             "pairs": pairs,
             "overdue": _unaudited(expired, history.within("pairs", expiring).unionByName(pairs)),
         }
         return Change(rows, reach, watermark)
 
-    def _new_pairs(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
-        """A pair is found by the batch that brings the later of its two rows, and by no other."""
+    def _with_replies(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        """The new pairs, and the new audits that have no reply yet, whose `replied_at` is null.
+
+        A pair is found by the batch that brings the later of its two rows, and by no other.
+        """
         rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
         replies = rows.where(F.isnull("audit_id")).select(
             "reply_id", "replied_at", F.col("is_new").alias("is_new_reply")
         )
         audits = rows.where(F.isnotnull("audit_id")).withColumnRenamed("replied_at", "audited_at")
         delay = F.unix_micros("audited_at") - event_time()
+        is_new_pair = delay.between(0, self._deadline) & (F.col("is_new") | F.col("is_new_reply"))
         return (
-            lookup(audits, replies, ["reply_id"], "inner", salt_by=["audit_id"])
-            .where(delay.between(0, self._deadline) & (F.col("is_new") | F.col("is_new_reply")))
+            lookup(audits, replies, ["reply_id"], salt_by=["audit_id"])
+            .where(is_new_pair | (F.col("is_new") & F.isnull("replied_at")))
             .select(*self._tables["pairs"].columns)
         )
 
@@ -151,8 +158,9 @@ class AuditPairing(EventTimeJob):
         return Span(history.watermark - self._deadline, watermark - self._deadline - 1)
 
 
-def _identified(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("identity", F.struct("reply_id", "audit_id"))
+def _identity() -> Column:
+    """What copies of a reply or of an audit share. Within a struct, null equals null."""
+    return F.struct("reply_id", "audit_id").alias("identity")
 
 
 def _unaudited(replies: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -70,18 +70,22 @@ class History:
         """No stored row has a later time than this."""
         return max((span.last for span in self._spans.values()), default=_BEFORE_ALL_TIME)
 
+    def parts(self, table: str, span: Span | None = None) -> list[str]:
+        """The committed parts of a table, oldest first; with a span, those that overlap it."""
+        committed = (part for part in self._tables[table].parts() if part in self._spans)
+        return [part for part in committed if span is None or self._spans[part].overlaps(span)]
+
     def all(self, table: str) -> DataFrame:
         """A table to which changes add rows."""
-        return self._tables[table].read(self._parts(table))
+        return self._tables[table].read(self.parts(table))
 
     def last(self, table: str) -> DataFrame:
         """A table that each change writes whole."""
-        return self._tables[table].read(self._parts(table)[-1:])
+        return self._tables[table].read(self.parts(table)[-1:])
 
     def within(self, table: str, span: Span) -> DataFrame:
         """The rows of `all` that lie in the span; no part of other times is opened."""
-        parts = [part for part in self._parts(table) if self._spans[part].overlaps(span)]
-        return self._tables[table].read(parts).where(event_time().between(*span))
+        return self._tables[table].read(self.parts(table, span)).where(event_time().between(*span))
 
     def commit(self, change: Change, batch_id: int) -> None:
         """Make all of a change count at once. The watermark never moves back."""
@@ -93,22 +97,11 @@ class History:
         together(self._commits.spark, *writes)
         self._commits.finish(part)
 
-    def obsolete(self, table: str, is_written_whole: bool) -> list[str]:
-        parts = self._parts(table)
-        return self._tables[table].folders_except(parts[-1:] if is_written_whole else parts)
-
-    def _parts(self, table: str) -> list[str]:
-        return [part for part in self._tables[table].parts() if part in self._spans]
-
 
 class EventTimeJob(ABC):
-    """A job with a folder of its own, for its checkpoint and the tables in `schemas`.
-
-    Each batch replaces the tables that are `written_whole`, and adds to the others.
-    """
+    """A job with a folder of its own, for its checkpoint and the tables in `schemas`."""
 
     schemas: Mapping[str, str]
-    written_whole: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._checkpoint = spark, f"{folder}/checkpoint"
@@ -121,8 +114,12 @@ class EventTimeJob(ABC):
     def obsolete_folders(self) -> list[str]:
         """Superseded state and failed attempts, which may be deleted. Ask while it is stopped."""
         history = self._history()
-        each = (history.obsolete(name, name in self.written_whole) for name in self.schemas)
-        return [path for paths in each for path in paths]
+        needed = {name: history.parts(name) for name in self._tables} | self._state(history)
+        return [path for name in needed for path in self._tables[name].folders_except(needed[name])]
+
+    def _state(self, history: History) -> dict[str, list[str]]:
+        """For the tables that hold running state, the parts that later batches still need."""
+        return {}
 
     def _history(self) -> History:
         return History(self._commits, self._tables)

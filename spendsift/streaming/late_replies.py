@@ -21,24 +21,32 @@ _HOURS = "hour_start timestamp, on_time_count bigint, on_time_failed bigint"
 
 
 class HourlyCalls(EventTimeJob):
-    """Counts replies and failures per UTC hour, each reply once however often it arrives.
+    """Counts replies and failures per UTC hour, each reply once.
 
     An hour closes at the end of the first batch with a reply at least `grace` after the hour's end.
     Its counts are then appended to `closed_hours` for good, and its replies in later batches go,
-    whole, to `late_replies`. The running state is one row per open hour.
+    whole, to `late_replies`. The running state is the counts and reply ids of the open hours. So if
+    a counted reply is sent again after its hour has closed, it looks like a late one; to recognise
+    it, have the job `remember` ids for that much longer.
     """
 
     schemas = {
         "open_hours": _HOURS,
         "closed_hours": _HOURS,
         "late_replies": f"{SCHEMAS['model_replies']}, is_failed boolean",
-        "received": "reply_id bigint, replied_at timestamp",
+        "open_ids": "reply_id bigint, replied_at timestamp",
     }
-    written_whole = ("open_hours",)
 
-    def __init__(self, spark: SparkSession, folder: str, grace: timedelta = HOUR_GRACE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        grace: timedelta = HOUR_GRACE,
+        *,
+        remember: timedelta = timedelta(0),
+    ):
         super().__init__(spark, folder)
-        self._grace = microseconds(grace)
+        self._grace, self._remember = microseconds(grace), microseconds(remember)
 
     def start(self, replies: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start, or resume from where the last run got to."""
@@ -66,16 +74,29 @@ class HourlyCalls(EventTimeJob):
         hours = _per_hour(on_time.unionByName(late, allowMissingColumns=True), *_ON_TIME, *_LATE)
         return hours.withColumn("is_closed", _has_closed("hour_start", history.watermark))
 
+    def _state(self, history: History) -> dict[str, list[str]]:
+        remembered = Span(self._remembered_from(history.watermark), history.end)
+        return {
+            "open_hours": history.parts("open_hours")[-1:],
+            "open_ids": history.parts("open_ids", remembered),
+        }
+
+    def _remembered_from(self, watermark: int) -> int:
+        return watermark // _HOUR * _HOUR - self._remember
+
     def _advance(self, history: History, arrived: Stored, span: Span) -> Change:
+        remembered = span._replace(first=max(span.first, self._remembered_from(history.watermark)))
+        seen = history.within("open_ids", remembered)
+        seen = seen.union(history.within("late_replies", span).select(*seen.columns))
         is_late = _has_closed("replied_at", history.watermark)
-        new = unseen(arrived, history.within("received", span), ["reply_id"])
-        new = store(new, late=F.count_if(is_late))
+        new = store(unseen(arrived, seen, ["reply_id"]), late=F.count_if(is_late))
         counted = _as_counts(new.frame.where(~is_late), *_ON_TIME)
         hours = _per_hour(history.last("open_hours").union(counted), *_ON_TIME)
 
         watermark = max(history.watermark, span.last - self._grace)
         closes = _has_closed("hour_start", watermark)
-        rows = {"received": new.frame, "open_hours": hours.where(~closes)}
+        open_ids = new.frame.where(event_time() >= self._remembered_from(watermark))
+        rows = {"open_ids": open_ids, "open_hours": hours.where(~closes)}
         if watermark // _HOUR > history.watermark // _HOUR:
             rows["closed_hours"] = hours.where(closes)
         if new.metrics["late"]:

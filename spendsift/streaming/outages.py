@@ -42,7 +42,6 @@ class Outages(EventTimeJob):
             " panel_count bigint"
         ),
     }
-    written_whole = ("episodes",)
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = OUTAGE_GAP):
         super().__init__(spark, folder)
@@ -58,6 +57,9 @@ class Outages(EventTimeJob):
         """The episodes as of the last finished batch."""
         return self._history().last("episodes")
 
+    def _state(self, history: History) -> dict[str, list[str]]:
+        return {"episodes": history.parts("episodes")[-1:]}
+
     def _advance(self, history: History, arrived: Stored, span: Span) -> Change:
         new = store(unseen(arrived, history.within("failures", span), ["reply_id"])).frame
         episodes, near = history.last("episodes"), span.widened(microseconds(self._gap))

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from spendsift.sources.parts import PartedTable
@@ -42,7 +43,7 @@ def corrupt(folder, *tables: str) -> None:
 
 
 def test_hours_close_once_and_later_replies_are_set_aside(spark, tmp_path):
-    job = HourlyCalls(spark, str(tmp_path / "job"), grace=timedelta(hours=2))
+    job = HourlyCalls(spark, str(tmp_path / "job"), timedelta(hours=2), remember=timedelta(hours=1))
     arrivals = Arrivals(spark, tmp_path / "in", "model_replies", job.start)
     first, late = reply(1, -10), reply(5, -HOUR, "prose")
 
@@ -55,7 +56,7 @@ def test_hours_close_once_and_later_replies_are_set_aside(spark, tmp_path):
     arrivals.deliver_and_crash(
         [first, late, late, reply(6, -9 * HOUR), reply(7, 0)], History, "commit", after=True
     )
-    arrivals.deliver([late])
+    arrivals.deliver([late, reply(6, -9 * HOUR), reply(7, 0)])
 
     assert in_units(job.closed_hours(), HOUR, "hour_start") == [(-1, 2, 1)]
     assert tuples(job.late_replies(), "reply_id", "designation", "response") == [
@@ -74,10 +75,11 @@ def test_the_state_stays_flat_and_closed_hours_are_not_read_again(spark, tmp_pat
     arrivals = Arrivals(spark, tmp_path / "in", "model_replies", job.start)
     for batch in range(20):
         arrivals.deliver([reply(n, n * HOUR / 2) for n in range(batch * 12, batch * 12 + 12)])
-        assert job.open_hours().count() == 3
-        corrupt(tmp_path / "job", "closed_hours", "received")
-    states = sorted(map(str, (tmp_path / "job" / "open_hours").iterdir()))
-    assert job.obsolete_folders() == states[:-1]
+        newest_ids = max((tmp_path / "job" / "open_ids").iterdir())
+        assert (job.open_hours().count(), len(pq.read_table(newest_ids))) == (3, 6)
+        corrupt(tmp_path / "job", "closed_hours", "open_ids")
+    states = [sorted(tmp_path.glob(f"job/{table}/*")) for table in ("open_hours", "open_ids")]
+    assert job.obsolete_folders() == [str(part) for parts in states for part in parts[:-1]]
 
 
 class TwoLogs(Arrivals):

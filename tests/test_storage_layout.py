@@ -80,8 +80,10 @@ def test_withdrawing_a_small_source_reads_and_rewrites_two_files(spark, warehous
     before = silver_files(warehouse)
     others = before - holding(before, "00")
     staying = tuples(warehouse.read_silver().where("raw_file <> '00'"))
+    leaving = tuples(warehouse.read_silver().where("raw_file = '00'"))
 
     restore = unreadable(others)
+    assert tuples(warehouse.read_silver(delivery.where("raw_file = '00'"))) == leaving
     withdraw_files(warehouse, delivery.where("raw_file = '00'"))
     restore()
     after = silver_files(warehouse)
