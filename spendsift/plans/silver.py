@@ -1,10 +1,9 @@
 """Changing silver, the cleaned, valid, deduplicated and classified records, and its audit trail.
 
 No change reads all of silver. New records are compared with the fingerprint index, and the rows of
-a source lie in few data files, which alone are written anew when it is replaced or withdrawn.
+a source lie in few data files, which alone are touched when it is replaced or withdrawn.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -15,6 +14,7 @@ from spendsift.operators.batches import Batched, label_batches
 from spendsift.operators.changes import FORGOTTEN, KEPT_OUT, WITHDRAWN
 from spendsift.operators.dedup import KEPT, REJECTED, judge_records
 from spendsift.operators.joins import lookup, spread
+from spendsift.operators.layout import by_source
 from spendsift.operators.ranking import first_per_key
 from spendsift.operators.records import clean_panels, rejected_reasons, validate
 from spendsift.operators.rules import classify, is_short
@@ -28,8 +28,6 @@ from spendsift.sources.scratch import Stored, released_afterwards, store
 from spendsift.sources.warehouse import ASIDE, Load, Warehouse
 
 _BYTES_PER_RECORD = 200
-# A small load is written by several cores only if each gets at least this many rows.
-_MIN_ROWS_PER_FILE = 5_000
 
 
 class Judged(NamedTuple):
@@ -96,8 +94,9 @@ def write_silver(
         "standing": F.when(is_kept, KEPT).otherwise(ASIDE),
     }
     rows = classify(judged, settings.rules).withColumns(provenance)
+    rows = by_source(rows, contenders, count, settings.rows_per_file)
     counts, outcomes = Observation(), (KEPT, REJECTED)
-    rows = _by_source(rows, count, settings.rows_per_file).observe(
+    rows = rows.sortWithinPartitions("standing", *POSITION).observe(
         counts, *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
     )
     together(
@@ -113,14 +112,6 @@ def write_silver(
     return Judged(delivered, delivery.record_count, counts.get[REJECTED], extra)
 
 
-def _by_source(rows: DataFrame, count: int, rows_per_file: int) -> DataFrame:
-    """One task per data file. A small source is whole in one, a large one is cut into stretches."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, math.ceil(count / rows_per_file), min(cores, count // _MIN_ROWS_PER_FILE))
-    stretch = F.expr(f"(row_seq - 1) div {max(1, count // (2 * tasks)):d}")
-    return rows.repartition(tasks, "raw_file", stretch).sortWithinPartitions("standing", *POSITION)
-
-
 def stored_copies(index: FingerprintIndex, records: DataFrame, count: int) -> DataFrame:
     """(id, row_hash) of the lines of about `count` raw records that the index holds already."""
     texts = spread(records.select("id", "designation"), count * _BYTES_PER_RECORD)
@@ -238,9 +229,9 @@ def append_to_silver(
 def withdraw_files(warehouse: Warehouse, files: DataFrame, *, keep_out: bool = False) -> None:
     """Take all rows of the given `raw_file` names out of silver. Their duplicates do not return.
 
-    The data files that hold such rows are written anew without them and become obsolete; no other
-    is read. The next load takes a withdrawn file in again if it is still delivered, or with
-    `keep_out` only once it has changed.
+    The data files that hold such rows become obsolete, and no other is read. One that is shared
+    with other small sources is written anew without them. The next load takes a withdrawn file in
+    again if it is still delivered, or with `keep_out` only once it has changed.
     """
     load = warehouse.begin_load()
     if not load.base.has_silver():

@@ -14,6 +14,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from spendsift.columns import RECORD_FIELDS
+from spendsift.operators.layout import by_source
 from spendsift.plans import publish
 from spendsift.plans.compact import compact_layers
 from spendsift.plans.load import load_records
@@ -74,7 +75,7 @@ def unreadable():
     return corrupt
 
 
-def test_withdrawing_a_small_source_reads_and_rewrites_two_files(spark, warehouse, unreadable):
+def test_a_withdrawal_rewrites_two_small_files_or_none(spark, warehouse, unreadable):
     delivery = many_sources(spark)
     append_to_silver(warehouse, delivery, replace(SETTINGS, rows_per_file=5_000))
     before = silver_files(warehouse)
@@ -89,6 +90,20 @@ def test_withdrawing_a_small_source_reads_and_rewrites_two_files(spark, warehous
     after = silver_files(warehouse)
     assert len(before) > 15 and len(before - after) == 2 and len(after - before) <= 2
     assert tuples(warehouse.read_silver()) == staying and not holding(after, "00")
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) < 2_000
+
+    withdraw_files(warehouse, delivery.where("raw_file = '21'"))
+    assert silver_files(warehouse) == after - holding(after, "21")
+    assert tuples(warehouse.read_silver()) == [row for row in staying if row[0] != "21"]
+
+
+def test_a_dominant_source_is_cut_into_even_files_of_its_own(spark):
+    source = F.expr("if(id < 30000, 'huge', string(id div 10))")
+    rows = spark.range(45_000).select(source.alias("raw_file"), (F.col("id") + 7).alias("row_seq"))
+    files = by_source(rows, rows, 45_000, 3_000).groupBy(F.spark_partition_id())
+    sizes = tuples(files.agg(F.count_if(F.col("raw_file") == "huge"), F.count("*")))
+    assert [(huge, size) for _, huge, size in sizes if huge] == [(3_000, 3_000)] * 10
+    assert len(sizes) == 15 and max(size for *_, size in sizes) < 3_500
 
 
 def test_replacing_a_source_takes_its_rows_off_the_disk_at_once(spark, warehouse, unreadable):
