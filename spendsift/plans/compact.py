@@ -29,7 +29,7 @@ def compact_layers(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES)
 
     Files of under half of `target_bytes` are merged with their neighbours by source name; other
     files are only rewritten if they hold old rows. Silver never does, since a load takes them out
-    at once. The runs of the fingerprint index become one. Compacting again rewrites nothing.
+    at once. The runs of each fingerprint index become one. Compacting again rewrites nothing.
     """
     if target_bytes < 1:
         raise ValueError("The target file size must be positive.")
@@ -41,8 +41,10 @@ def compact_layers(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES)
             while count := one_pass(warehouse, target_bytes):
                 replaced[-1] += count
     load = warehouse.begin_load()
-    if len(load.base.index.runs) > 1:
-        load.base.index.merge(load.part)
+    indexes = load.base.index, load.base.standby_index
+    if scattered := [index for index in indexes if len(index.runs) > 1]:
+        for index in scattered:
+            index.merge(load.part)
         warehouse.commit(load)
     return Compaction(*replaced, warehouse.obsolete_folders())
 

@@ -1,9 +1,11 @@
 """Changing silver, the cleaned, valid, deduplicated and classified records, and its audit trail.
 
 No change reads all of silver. New records are compared with the fingerprint index, and the rows of
-a source lie in few data files, which alone are touched when it is replaced or withdrawn.
+a source lie in few data files, which alone are touched when it is replaced or withdrawn. The
+duplicates that then take over its lines are found through an index of their own.
 """
 
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -25,9 +27,10 @@ from spendsift.sources.extra_columns import ExtraColumns
 from spendsift.sources.fingerprint_index import FingerprintIndex
 from spendsift.sources.layer import names_to_scan
 from spendsift.sources.scratch import Stored, released_afterwards, store
-from spendsift.sources.warehouse import ASIDE, Load, Warehouse
+from spendsift.sources.warehouse import ASIDE, STANDING_BY, Load, Warehouse
 
 _BYTES_PER_RECORD = 200
+_COPY = ["row_hash", "raw_file"]
 
 
 class Judged(NamedTuple):
@@ -49,11 +52,15 @@ class Judged(NamedTuple):
 
 
 class _Removal(NamedTuple):
-    """The `sources` that a load takes out, the data `files` that held them, and their lines."""
+    """The `sources` that a load takes out, and the data `files` that held them.
+
+    `freed` has the fingerprints of their silver rows, and `duplicates` those that stood by in them.
+    """
 
     sources: Stored
     files: DataFrame
     freed: Stored
+    duplicates: Stored
 
 
 def write_silver(
@@ -95,7 +102,7 @@ def write_silver(
     }
     rows = classify(judged, settings.rules).withColumns(provenance)
     rows = by_source(rows, contenders, count, settings.rows_per_file)
-    counts, outcomes = Observation(), (KEPT, REJECTED)
+    counts, outcomes = Observation(), (KEPT, REJECTED, *STANDING_BY)
     rows = rows.sortWithinPartitions("standing", *POSITION).observe(
         counts, *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
     )
@@ -106,8 +113,7 @@ def write_silver(
     )
 
     stored = extra.read(warehouse.silver, [load.part]).where(F.col("load_no") == load.number)
-    added = stored.where(F.col("standing") == KEPT)
-    _finish_silver(warehouse, load, added, counts.get[KEPT], removal)
+    _finish_silver(warehouse, load, stored, Counter(counts.get), removal)
     delivered = stored.where(~F.col("readmitted")).withColumnRenamed("source_file", "chunk")
     return Judged(delivered, delivery.record_count, counts.get[REJECTED], extra)
 
@@ -135,10 +141,12 @@ def _take_out(warehouse: Warehouse, load: Load, names: DataFrame) -> _Removal:
     base, sources = load.base, store(names.select("raw_file").distinct())
     is_affected = F.col("staying_rows") < F.col("row_count")
     files = store(base.silver_files.without(sources).where(is_affected)).frame
-    freed = _by_file(base.read_kept(names_to_scan(files)), sources, "left_semi").select("row_hash")
+    paths = names_to_scan(files)
+    freed = _by_file(base.read_kept(paths), sources, "left_semi").select("row_hash")
+    duplicates = _by_file(base.read_duplicates(paths), sources, "left_semi").select(*_COPY)
     shared = files.where(F.col("staying_rows") > 0).withColumn("group", F.col("file"))
     warehouse.silver.widened(base.extra_columns.columns).rewrite(shared, load.part, without=sources)
-    return _Removal(sources, files, store(freed))
+    return _Removal(sources, files, store(freed), store(duplicates))
 
 
 def _by_file(rows: DataFrame, files: Stored, how: str) -> DataFrame:
@@ -149,13 +157,7 @@ def _orphans(
     warehouse: Warehouse, load: Load, removal: _Removal | None, next_file: str | None
 ) -> tuple[DataFrame, int]:
     """The records whose stored copy has gone and whose turn it is, and how many they are."""
-    duplicates, vacant = load.base.read_duplicates(), load.base.vacancies
-    if removal:
-        duplicates = _by_file(duplicates, removal.sources, "left_anti")
-        vacant = removal.freed if vacant is None else vacant.union(removal.freed.frame)
-    orphans = lookup(duplicates, vacant, ["row_hash"], "left_semi", salt_by=POSITION)
-    # However many copies stand by, only the first can win.
-    firsts = first_per_key(orphans, ["row_hash"], POSITION).select(
+    firsts = first_per_key(_next_in_line(load, removal), ["row_hash"], POSITION).select(
         "row_hash",
         *POSITION,
         *RECORD_FIELDS,
@@ -170,18 +172,46 @@ def _orphans(
     return firsts.frame.where(~waits).drop("row_hash"), firsts.rows - firsts.metrics["waiting"]
 
 
+def _next_in_line(load: Load, removal: _Removal | None) -> DataFrame:
+    """For each vacant fingerprint, its duplicates in the first source that stays and has any.
+
+    However many copies stand by, only the first can win, so no other source's files are opened.
+    """
+    base = load.base
+    if removal and base.vacancies is not None:
+        vacant = store(base.vacancies.union(removal.freed.frame).distinct())
+    else:
+        vacant = removal.freed if removal else store(base.vacancies)
+    holders = base.standby_index.entries_for(vacant.frame, vacant.rows)
+    if removal:
+        holders = lookup(holders, removal.sources, ["raw_file"], "left_anti", salt_by=["row_hash"])
+    heirs = store(holders.groupBy("row_hash").agg(F.min("raw_file").alias("raw_file")))
+    if not heirs.rows:
+        return base.read_duplicates([])
+    paths = base.silver_files.holding(store(heirs.frame.select("raw_file").distinct()))
+    return lookup(base.read_duplicates(paths), heirs, _COPY, "left_semi", salt_by=["row_seq"])
+
+
 def _finish_silver(
-    warehouse: Warehouse, load: Load, added: DataFrame, count: int, removal: _Removal | None
+    warehouse: Warehouse, load: Load, added: DataFrame, outcomes: Counter, removal: _Removal | None
 ) -> None:
-    """Bring the catalog and the fingerprint index in step with what the load has staged."""
-    changes = added.select("row_hash", F.lit(1).alias("change"))
-    if removal:
-        changes = changes.union(removal.freed.frame.withColumn("change", F.lit(-1)))
-        count += removal.freed.rows
+    """Bring the catalog and both indexes in step with what the load has staged."""
+
+    def record(index: FingerprintIndex, rows: DataFrame, count: int, gone: Stored | None) -> None:
+        changes = rows.select(*_COPY, F.lit(1).alias("change"))
+        if gone:
+            taken_out = gone.frame.withColumn("change", F.lit(-1))
+            changes = changes.unionByName(taken_out, allowMissingColumns=True)
+        index.record(changes, count + (gone.rows if gone else 0), load.part)
+
+    kept = added.where(F.col("standing") == KEPT)
+    spare = added.where((F.col("standing") == ASIDE) & F.col("outcome").isin(*STANDING_BY))
+    base, spare_count = load.base, sum(outcomes[outcome] for outcome in STANDING_BY)
     together(
         warehouse.spark,
         lambda: warehouse.silver.finish(load.part, removal.files if removal else None),
-        lambda: load.base.index.record(changes, count, load.part),
+        lambda: record(base.index, kept, outcomes[KEPT], removal and removal.freed),
+        lambda: record(base.standby_index, spare, spare_count, removal and removal.duplicates),
     )
 
 
@@ -238,7 +268,7 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame, *, keep_out: bool = F
         return
     with released_afterwards(warehouse.spark):
         removal = _take_out(warehouse, load, files)
-        _finish_silver(warehouse, load, warehouse.silver.read([]), 0, removal)
+        _finish_silver(warehouse, load, warehouse.silver.read([]), Counter(), removal)
         _mark_files(warehouse, load, removal.sources.frame, KEPT_OUT if keep_out else WITHDRAWN)
     warehouse.commit(load)
 

@@ -7,12 +7,16 @@ bits, into as many *pieces* as its size calls for, and each piece is sorted.
 To search it, the fingerprints of a delivery are cut into ranges, one per task, and each task reads
 only the pieces and row groups that can hold one of its own. So the work follows the size of the
 delivery, and the history stays where it is.
+
+A second index of the same kind lists the duplicates that stand by to replace a stored line. Its
+entries also name their source, and add up per fingerprint and source.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +32,7 @@ from spendsift.sources.parts import PartedTable, part_number
 from spendsift.sources.small import in_pages
 
 ENTRY_SCHEMA = "lead long, fingerprint binary, change int, piece int"
+STANDBY_SCHEMA = f"{ENTRY_SCHEMA}, raw_file string"
 # Hashes neither repeat nor compress, and a search reads whole row groups, so those are small.
 ENTRY_OPTIONS = {
     "compression": "none",
@@ -77,13 +82,20 @@ class FingerprintIndex:
 
     def held(self, lines: DataFrame, count: int) -> DataFrame:
         """Of about `count` rows with distinct `row_hash`, those whose fingerprint silver holds."""
-        root = FileSystem(self.table.spark, self.table.path).qualified(self.table.path)
-        folders = {f"{root}/{run.folder}": run.bits for run in self.runs}
-        pieces_read = sum(min(count, 1 << run.bits) for run in self.runs)
-        tasks = math.ceil(max(1, count / PIECE_ENTRIES, pieces_read / _PIECES_PER_TASK))
-        task = F.expr(f"int(lead div {-(-(1 << _LEAD_BITS) // tasks)})")
-        ranges = _keyed(lines).repartitionById(tasks, task).sortWithinPartitions("lead")
-        return ranges.mapInArrow(partial(_keep_held, folders), ranges.schema).select(*lines.columns)
+        ranges = self._in_ranges(lines, count)
+        held = ranges.mapInArrow(partial(_keep_held, self._folders), ranges.schema)
+        return held.select(*lines.columns)
+
+    def entries(self) -> DataFrame:
+        """All that the index lists: `row_hash`, any further columns, and their `row_count`."""
+        return self._added_up(self.table.read([run.folder for run in self.runs]))
+
+    def entries_for(self, lines: DataFrame, count: int) -> DataFrame:
+        """The `entries` of about `count` distinct `row_hash`, without reading the others."""
+        schema = self.table.read([]).select(*self._key, "change").schema
+        search = partial(_matching_entries, self._folders, schema.names)
+        ranges = self._in_ranges(lines.select("row_hash"), count)
+        return self._added_up(ranges.mapInArrow(search, schema))
 
     def record(self, changes: DataFrame, count: int, part: str) -> None:
         """Write a load's run from at most `count` rows of (`row_hash`, `change`).
@@ -101,27 +113,54 @@ class FingerprintIndex:
             size += run.entries
         if len(merged) + 1 < _RUNS_PER_MERGE:
             merged, size = [], count
-        self._write([_keyed(changes)], merged, size, part)
+        since = merged[-1].since if merged else part_number(part)
+        self._write([_keyed(changes)], merged, self._run(part, since, size))
 
     def merge(self, part: str) -> None:
         """Write all runs as one, without the entries that cancel out."""
-        self._write([], self.runs, sum(run.entries for run in self.runs), part)
+        self._write([], self.runs, self._run(part, 0, sum(run.entries for run in self.runs)))
 
-    def _write(self, new: list[DataFrame], merged: list[Run], size: int, part: str) -> None:
-        bits = ((size - 1) // self.piece_entries).bit_length()
-        run = Run(part, merged[-1].since if merged else part_number(part), size, bits)
+    def start_anew(self, rows: DataFrame, count: int, part: str) -> None:
+        """List about `count` rows in a run that supersedes all others, without reading those."""
+        self._write([_keyed(rows.withColumn("change", F.lit(1)))], [], self._run(part, 0, count))
+
+    @property
+    def _key(self) -> list[str]:
+        """The columns that entries are added up by, `fingerprint` first."""
+        return [name for name in self.table.columns if name not in ("lead", "change", "piece")]
+
+    @property
+    def _folders(self) -> dict[str, int]:
+        root = FileSystem(self.table.spark, self.table.path).qualified(self.table.path)
+        return {f"{root}/{run.folder}": run.bits for run in self.runs}
+
+    def _in_ranges(self, lines: DataFrame, count: int) -> DataFrame:
+        pieces_read = sum(min(count, 1 << run.bits) for run in self.runs)
+        tasks = math.ceil(max(1, count / PIECE_ENTRIES, pieces_read / _PIECES_PER_TASK))
+        task = F.expr(f"int(lead div {-(-(1 << _LEAD_BITS) // tasks)})")
+        return _keyed(lines).repartitionById(tasks, task).sortWithinPartitions("lead")
+
+    def _added_up(self, changes: DataFrame) -> DataFrame:
+        sums = changes.groupBy(*self._key).agg(F.sum("change").alias("row_count"))
+        row_hash = F.lower(F.hex("fingerprint")).alias("row_hash")
+        return sums.where(F.col("row_count") != 0).select(row_hash, *self._key[1:], "row_count")
+
+    def _run(self, part: str, since: int, size: int) -> Run:
+        return Run(part, since, size, (max(size - 1, 0) // self.piece_entries).bit_length())
+
+    def _write(self, new: list[DataFrame], merged: list[Run], run: Run) -> None:
         inputs = [*new, self.table.read([earlier.folder for earlier in merged])]
-        changes = (rows.select("lead", "fingerprint", "change") for rows in inputs)
+        changes = (rows.select("lead", *self._key, "change") for rows in inputs)
         entries = (
             reduce(DataFrame.union, changes)
-            .withColumn("piece", F.shiftright("lead", _LEAD_BITS - bits).cast("int"))
-            .repartition(1 << bits, "piece")
-            .groupBy("piece", "lead", "fingerprint")
+            .withColumn("piece", F.shiftright("lead", _LEAD_BITS - run.bits).cast("int"))
+            .repartition(1 << run.bits, "piece")
+            .groupBy("piece", "lead", *self._key)
             .agg(F.sum("change").cast("int").alias("change"))
             .where(F.col("change") != 0)
         )
         self.table.stage(entries.sortWithinPartitions("piece", "lead"), run.folder)
-        self.table.finish(part)
+        self.table.finish(run.part)
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
@@ -133,6 +172,27 @@ def _keyed(rows: DataFrame) -> DataFrame:
 def _keep_held(
     folders: dict[str, int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for asked, row_groups in _searches(folders, batches):
+        balance = np.zeros(len(asked), np.int64)
+        for rows, entries in row_groups:
+            found = pc.index_in(asked["fingerprint"][rows], entries["fingerprint"])
+            balance[rows] += entries["change"].take(found).fill_null(0).to_numpy()
+        yield from asked.filter(balance > 0).to_batches()
+
+
+def _matching_entries(
+    folders: dict[str, int], columns: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for asked, row_groups in _searches(folders, batches):
+        for rows, entries in row_groups:
+            is_asked = pc.is_in(entries["fingerprint"], asked["fingerprint"][rows])
+            yield from entries.select(columns).filter(is_asked).to_batches()
+
+
+def _searches(
+    folders: dict[str, int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[pa.Table, Iterator[tuple[slice, pa.Table]]]]:
+    """Each stretch of a task's sorted rows, with the `row_groups_for` it in all runs."""
     runs = [(*reach_from_task(folder), bits) for folder, bits in folders.items()]
     for filesystem, folder, _ in runs:
         # A missing piece is an empty one, so a missing run would otherwise go unnoticed.
@@ -140,12 +200,8 @@ def _keep_held(
             raise FileNotFoundError(f"This executor cannot reach the index at {folder}.")
     # Many batches at a time, or each would open the same pieces again.
     for asked in map(pa.Table.from_batches, in_pages(batches, _BATCHES_PER_SEARCH)):
-        leads, balance = asked["lead"].to_numpy(), np.zeros(len(asked), np.int64)
-        for filesystem, folder, bits in runs:
-            for rows, entries in row_groups_for(filesystem, folder, bits, leads):
-                found = pc.index_in(asked["fingerprint"][rows], entries["fingerprint"])
-                balance[rows] += entries["change"].take(found).fill_null(0).to_numpy()
-        yield from asked.filter(balance > 0).to_batches()
+        leads = asked["lead"].to_numpy()
+        yield asked, chain(*(row_groups_for(*run, leads) for run in runs))
 
 
 def row_groups_for(
@@ -158,9 +214,9 @@ def row_groups_for(
             if not entry.base_name.startswith("part-"):
                 continue
             with pq.ParquetFile(entry.path, filesystem=filesystem) as file:
+                _, *columns = file.schema_arrow.names
                 for number in range(file.num_row_groups):
                     bounds = file.metadata.row_group(number).column(0).statistics
                     first, stop = leads.searchsorted([bounds.min, bounds.max + 1])
                     if first < stop:
-                        entries = file.read_row_group(number, ["fingerprint", "change"], False)
-                        yield slice(first, stop), entries
+                        yield slice(first, stop), file.read_row_group(number, columns, False)

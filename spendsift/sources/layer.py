@@ -59,15 +59,20 @@ class Layer(PartedTable):
         """Enter the staged files of a part in the catalog, in place of each `file` of `retired`."""
         entries = self.catalog.read([])
         if self._files.exists(f"{self.path}/{part}"):
-            file = self._file_name(), F.col("_metadata.file_size").alias("size_bytes")
-            sources = self.read([part]).select(*file, *self._source_key)
-            counted = sources.groupBy(*sources.columns).agg(F.count("*").alias("row_count"))
-            entries = counted.withColumn("state", F.lit(_ADDED))
+            entries = self.count_contents([part]).withColumn("state", F.lit(_ADDED))
         if retired is not None:
             replaced = retired.select("file", F.lit(_RETIRED).alias("state"))
             entries = entries.unionByName(replaced, allowMissingColumns=True)
         self.catalog.write(entries.withColumn("part", F.lit(part)), part)
 
+    def count_contents(self, paths: Sequence[str]) -> DataFrame:
+        """What the catalog should say of these parts or files, from the files themselves."""
+        if not paths:
+            return self.catalog.read([]).drop("part", "state")
+        file = self._file_name(), F.col("_metadata.file_size").alias("size_bytes")
+        sources = self.read(paths).select(*file, *self._source_key)
+        return sources.groupBy(*sources.columns).agg(F.count("*").alias("row_count"))
+
     def rewrite(self, files: DataFrame, part: str, without: Stored | None = None) -> None:
         """Stage each `group` of the data `files` as one file, `without` the given sources."""
         in_order = files.select("file", "group").orderBy("group", "file").toLocalIterator()
@@ -109,6 +114,10 @@ class LiveFiles:
         """What to read: whole parts, and the remaining files of parts that have lost some."""
         return _remaining_paths(self) if self._parts_that(_RETIRED) else self._parts_that(_ADDED)
 
+    def holding(self, names: Stored) -> list[str]:
+        """The data files that have rows of any of these `raw_file` names."""
+        return names_to_scan(self.contents.join(names.join_side, "raw_file", "left_semi"))
+
     def without(self, sources: Stored | None) -> DataFrame:
         """Each `file` with its `row_count`, and the `staying_rows` that are of other sources."""
         contents = self.contents.withColumn("goes", F.lit(False))

@@ -5,6 +5,7 @@
                                and `standing=aside` has the rejected and the repeated ones
     bronze_files/, silver_files/   which sources each data file holds, and which files are retired
     fingerprints/              the index of silver's fingerprints
+    standby/                   the index of the sources that hold a duplicate of each fingerprint
     quarantine/, run_log/      each load's rejected records and batch metrics, as CSV
     manifest/                  the files and digests that each load took in
     extra_columns/             the columns that each load added to silver and the quarantine
@@ -41,7 +42,7 @@ from spendsift.operators.joins import lookup
 from spendsift.operators.ranking import last_per_key
 from spendsift.sources import fingerprint_index
 from spendsift.sources.extra_columns import CATALOG_SCHEMA, ExtraColumns
-from spendsift.sources.layer import Layer, LiveFiles, names_to_scan
+from spendsift.sources.layer import Layer, LiveFiles
 from spendsift.sources.model_cache import ModelCache
 from spendsift.sources.parts import PartedTable, part_name, part_number
 from spendsift.sources.raw_files import RECORD_SCHEMA
@@ -51,6 +52,8 @@ from spendsift.sources.stable_path import leftovers
 from spendsift.sources.tables import SCHEMAS
 
 ASIDE = "aside"
+# The outcomes of the duplicates that may one day replace the stored copy.
+STANDING_BY = (HISTORY, CROSS)
 
 _BRONZE = f"{RECORD_SCHEMA}, md5 string, chunk string"
 _JUDGED = (
@@ -106,7 +109,16 @@ class Snapshot:
 
     @cached_property
     def index(self) -> fingerprint_index.FingerprintIndex:
-        table, piece_entries = self._warehouse.fingerprints, self._warehouse.index_piece_entries
+        """The fingerprints of `read_kept`."""
+        return self._index_in(self._warehouse.fingerprints)
+
+    @cached_property
+    def standby_index(self) -> fingerprint_index.FingerprintIndex:
+        """The fingerprints and sources of `read_duplicates`."""
+        return self._index_in(self._warehouse.standby)
+
+    def _index_in(self, table: PartedTable) -> fingerprint_index.FingerprintIndex:
+        piece_entries = self._warehouse.index_piece_entries
         return fingerprint_index.FingerprintIndex(table, self.live_parts(table), piece_entries)
 
     @cached_property
@@ -151,8 +163,7 @@ class Snapshot:
             rows = self.read_kept()
         else:
             names = store(sources.select("raw_file").distinct())
-            holding = self.silver_files.contents.join(names.join_side, "raw_file", "left_semi")
-            rows = self.read_kept(names_to_scan(holding))
+            rows = self.read_kept(self.silver_files.holding(names))
             rows = lookup(rows, names, ["raw_file"], "left_semi", salt_by=["row_seq"])
         return rows.select(*SILVER_COLUMNS, "load_no", "readmitted", *self.extra_columns.unpacked())
 
@@ -173,10 +184,11 @@ class Snapshot:
         records = self.extra_columns.read(self._warehouse.silver, paths)
         return records.where(F.col("standing") == KEPT)
 
-    def read_duplicates(self) -> DataFrame:
+    def read_duplicates(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The records that lost to a copy in another batch, and stand by to replace it."""
-        records = self.extra_columns.read(self._warehouse.silver, self.silver_paths)
-        return records.where((F.col("standing") == ASIDE) & F.col("outcome").isin(HISTORY, CROSS))
+        paths = self.silver_paths if paths is None else paths
+        records = self.extra_columns.read(self._warehouse.silver, paths)
+        return records.where((F.col("standing") == ASIDE) & F.col("outcome").isin(*STANDING_BY))
 
     def read_bronze(self) -> DataFrame:
         """The raw records of each file's current version."""
@@ -238,12 +250,9 @@ class Warehouse:
             source_key=["raw_file"],
             partition_by=["standing"],
         )
-        self.fingerprints = table(
-            "fingerprints",
-            fingerprint_index.ENTRY_SCHEMA,
-            partition_by=["piece"],
-            **fingerprint_index.ENTRY_OPTIONS,
-        )
+        in_pieces = {"partition_by": ["piece"], **fingerprint_index.ENTRY_OPTIONS}
+        self.fingerprints = table("fingerprints", fingerprint_index.ENTRY_SCHEMA, **in_pieces)
+        self.standby = table("standby", fingerprint_index.STANDBY_SCHEMA, **in_pieces)
         self.quarantine = table("quarantine", _QUARANTINE, file_format="csv")
         self.run_log = table("run_log", SCHEMAS["run_log"], file_format="csv")
         self.manifest = table("manifest", _MANIFEST)
@@ -339,6 +348,7 @@ class Warehouse:
         published = (self.gold, self.enriched_gold, self.taxonomy_map, *reports)
         needed = {
             self.fingerprints: [run.part for run in now.index.runs],
+            self.standby: [run.part for run in now.standby_index.runs],
             **{table: now.live_parts(table)[-1:] for table in (self.clauses, self.vacancies)},
             self.model_cache.table: self.model_cache.live_parts(),
             **{table: now.live_parts(table) for table in logs},

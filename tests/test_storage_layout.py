@@ -111,7 +111,11 @@ def test_replacing_a_source_takes_its_rows_off_the_disk_at_once(spark, warehouse
     before = silver_files(warehouse)
     count = warehouse.read_silver().where("raw_file > '00'").count()
 
-    restore = unreadable(path for path in before - holding(before, "00") if "=kept" in str(path))
+    # Every source repeats one line of the first, but only the second can inherit it.
+    heirs = {path for path in holding(before, "01") if "=aside" in str(path)}
+    untouched = before - holding(before, "00") - heirs
+    assert sum("=aside" in str(path) for path in untouched) > 15
+    restore = unreadable(untouched)
     load_records(warehouse, records(spark, {"00": [("x", "Sel", "fin")]}), SETTINGS)
     restore()
     assert len(before - silver_files(warehouse)) == 2
@@ -123,6 +127,15 @@ def test_replacing_a_source_takes_its_rows_off_the_disk_at_once(spark, warehouse
     assert stored.count() == count + 2
 
 
+def test_a_line_passes_over_sources_that_no_longer_hold_it(spark, warehouse, no_broadcasts):
+    load_records(warehouse, records(spark, dict.fromkeys("abcde", lines("1"))), SETTINGS)
+    withdraw_files(warehouse, records(spark, {"b": lines("1")}))
+    load_records(warehouse, records(spark, {"a": lines("2"), "c": lines("3")}), SETTINGS)
+    assert tuples(warehouse.read_silver(), "id", "raw_file") == [("1", "d"), ("2", "a"), ("3", "c")]
+    listed = Snapshot(warehouse).standby_index.entries()
+    assert tuples(listed, "raw_file", "row_count") == [("d", 1), ("e", 1)]
+
+
 def lead_of(row_hash: str) -> int:
     return int(row_hash[:14], 16)
 
