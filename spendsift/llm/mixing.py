@@ -4,7 +4,8 @@ After Demers, Keshav and Shenker, "Analysis and simulation of a fair queueing al
 1989). Each source is a queue of its shuffled documents, repeated if it has to be. A document's
 virtual finish time is the size of its queue up to and including it, divided by the source's target.
 Sorted by that time, the sources keep their proportions in every stretch of the mix, and the mix is
-cut where the budget is spent.
+cut where the budget is spent. As with packets on a network, fairness is only as fine as the largest
+document, so the one that reaches over its source's target can be queued as two fragments.
 
 Everything is a built-in function, and only ids and sizes are shuffled. All running sums are over
 sorted ranges, so there may be any number of sources, of any size.
@@ -33,7 +34,7 @@ class Mix(NamedTuple):
 
     - `sources`: each `source` with its `source_size`, `weight` and `target`.
     - `schedule`: the mix in order. At each `position`, from 1, come `taken` words of a `document`,
-      in its `repeat` from 0, after `offset` words of others. Only the last may be cut short.
+      in its `repeat` from 0, after `offset` words of others. They are the document's first.
     - `usage`: each input row with its `size`, its source's columns, and all its `taken` words.
     """
 
@@ -59,6 +60,7 @@ def mix_sources(
     *,
     budget_share: float = 1.0,
     max_repeats: int = 1,
+    split_documents: bool = False,
     seed: int = 42,
     size: Column | None = None,
     id_column: str = "doc_id",
@@ -72,7 +74,9 @@ def mix_sources(
     the source out. No target exceeds `max_repeats` times its source: the excess goes to the other
     sources by weight, and if all are at their limit the mix is short. Documents are taken whole,
     so a source falls short of its target by less than one of them, and the slack that this leaves
-    goes to those next in line. A document's `size` is by default its number of words.
+    goes to those next in line. With `split_documents`, each source's last document may instead be
+    taken in part, which brings every source within two words of its target, however small it is. A
+    document's `size` is by default its number of words.
 
     A null or empty text has size 0 and is never taken; a long one counts whole. Null is a source
     like any other. Rows that are repeated or lack an id each count as a document. Equal finish
@@ -92,13 +96,15 @@ def mix_sources(
     sized = store(sized, words=total("size"))
     budget = budget_share * sized.metrics["words"]
     sources = _with_targets(_weighed_sources(sized.frame, weight), budget, max_repeats)
+    no_quota = F.lit(None).cast("long").alias("quota")
+    sources = _with_quotas(sources.frame) if split_documents else sources.select("*", no_quota)
 
     order = [F.asc_nulls_last("finish"), "source_no", "row", "repeat"]
     entries = _with_finish_times(sized.frame, sources, seed).withColumn("one", _one())
-    queue = running_sums(entries, order, position="one", mixed="size").frame
-    offset = F.col("mixed") - F.col("size")
+    queue = running_sums(entries, order, position="one", mixed="length").frame
+    offset = F.col("mixed") - F.col("length")
     room = F.when(F.isnotnull("finish"), math.floor(budget) - offset)
-    taken = F.least(F.greatest(room, F.lit(0)), "size")
+    taken = F.least(F.greatest(room, F.lit(0)), "length")
     queue = queue.withColumns({"offset": offset, "taken": taken})
 
     per_row = queue.groupBy("row", "document", "source", "size", "source_size", "target")
@@ -120,6 +126,13 @@ def mixed_texts(
     return lookup(mix.schedule, texts, ["document"], salt_by=["position"]).orderBy("position")
 
 
+def taken_text() -> Column:
+    """For a row of `mixed_texts` whose size is in words, its text up to the last `taken` word."""
+    words = F.regexp_extract_all("text", F.lit(rf"\G[\x20\x09-\x0D]*+{_WORD}"), 0)
+    beginning = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
+    return F.when(F.col("taken") < F.col("size"), beginning).otherwise(F.col("text"))
+
+
 def _weighed_sources(sized: DataFrame, weight: Column) -> DataFrame:
     """Each source with `source_no`, its `weight`, and the size of all sources `before` it."""
     sources = sized.groupBy("source").agg(total("size").alias("source_size"), _one().alias("one"))
@@ -149,27 +162,46 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> Stored
     return store(sources.withColumn("target", F.least(limit.cast("double"), weight * (level or 0))))
 
 
+def _with_quotas(sources: DataFrame) -> Stored:
+    """Each target as a whole `quota`. Rounding their running sum keeps the total, and any limit."""
+    shares = sources.withColumn("share", F.col("target").cast(_WEIGHT))
+    summed = running_sums(shares, ["source_no"], shares="share").frame
+    quota = F.round("shares") - F.round(F.col("shares") - F.col("share"))
+    return store(summed.select(*sources.columns, quota.cast("long").alias("quota")))
+
+
 def _with_finish_times(sized: DataFrame, sources: Stored, seed: int) -> DataFrame:
     """Each row once per `repeat` that its source needs; `finish` is null if it cannot be taken.
 
-    All repeats have the same shuffled order, which keeps a document's copies furthest apart.
+    All repeats have the same shuffled order, which keeps a document's copies furthest apart. A row
+    that reaches over its source's quota gives two entries, each with its own `length`.
     """
     shuffled = [_by_name(), F.xxhash64(F.lit(seed), "document"), "document", "size", "row"]
     lined_up = running_sums(sized, shuffled, through="size").frame
     # Within a struct, null equals null.
     source = F.struct("source").alias("source_key")
-    facts = sources.select(source, "source_no", "source_size", "before", "target")
+    facts = sources.select(source, "source_no", "source_size", "before", "target", "quota")
     rows = lookup(lined_up.select("*", source), facts, ["source_key"], salt_by=["row"])
 
     repeats = F.greatest(F.ceil(F.try_divide("target", "source_size")), F.lit(1)).cast("int")
     queued = F.col("repeat") * F.col("source_size") + F.col("through") - F.col("before")
+    size, quota = F.col("size"), F.col("quota")
+    excess = queued - quota
+    in_two = F.array(_fragment(size - excess, quota), _fragment(excess, queued))
+    whole = F.array(_fragment(size, queued))
+    finish = F.try_divide("end", F.coalesce(quota.cast("double"), "target"))
     return (
         rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), repeats - 1)))
-        .withColumn("finish", F.when(F.col("size") > 0, F.try_divide(queued, "target")))
-        .drop("source_key", "through", "before")
+        .select("*", F.inline(F.when(excess.between(1, size - 1), in_two).otherwise(whole)))
+        .withColumn("finish", F.when(F.col("length") > 0, finish))
+        .drop("source_key", "through", "before", "quota", "end")
     )
 
 
+def _fragment(length: Column, end: Column) -> Column:
+    return F.struct(length.alias("length"), end.alias("end"))
+
+
 def _by_name() -> Column:
     return F.asc_nulls_last("source")
 

@@ -130,7 +130,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, at most twice over."""
     docs, weight = read_table(spark, data_dir, "documents"), weights_in_turn([5, 2, 1])
-    usage = mix_sources(docs, weight, budget_share=1.5, max_repeats=2).usage
+    usage = mix_sources(docs, weight, budget_share=1.5, max_repeats=2, split_documents=True).usage
     return usage.selectExpr("document.id AS doc_id", "size", "source_size", "target", "taken")
 
 

@@ -5,7 +5,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from spendsift.llm.mixing import mix_sources, mixed_texts, weights_by_name, weights_in_turn
+from spendsift.llm.mixing import (
+    mix_sources,
+    mixed_texts,
+    taken_text,
+    weights_by_name,
+    weights_in_turn,
+)
 from spendsift.sources.small import literal_table
 from tests.llm import brute_force
 from tests.llm.builders import bag, plan_of, with_clashing_columns
@@ -57,6 +63,28 @@ def test_the_mix_is_a_fair_queue_cut_at_the_budget(spark, fixed_partitions, shar
     assert bag(mix.usage, "document.id", "taken") == Counter((n, taken[n]) for n, _, _ in rows)
 
 
+@pytest.mark.parametrize("share", [1.5, 0.013])
+def test_split_documents_bring_every_source_to_its_target(spark, fixed_partitions, share):
+    random = Random(2)
+    rows = [(n, f"s{n % 40}", " é\tw" * random.choice([0, 1, 5, 400])) for n in range(120)]
+    rows += [(120, None, "w " * 50_000), (121, "empty", None), (122, "tiny", "w")]
+    docs, sizes = with_clashing_columns(table(spark, rows), "quota", "length"), source_sizes(rows)
+    weight = weights_in_turn([5, 2, 1])
+    mix = mix_sources(docs, weight, budget_share=share, max_repeats=2, split_documents=True)
+
+    taken, cut_sources = Counter(dict.fromkeys(sizes, 0)), set()
+    for entry in mixed_texts(docs, mix).withColumn("part", taken_text()).collect():
+        assert entry.text.startswith(entry.part) and entry.offset == taken.total()
+        assert entry.source not in cut_sources
+        taken[entry.source] += len(brute_force.words_of(entry.part))
+        if entry.taken < entry.size:
+            cut_sources.add(entry.source)
+    assert taken == pytest.approx(brute_force.mix_targets(sizes, [5, 2, 1], share, 2), abs=2)
+    assert cut_sources and taken.total() == int(share * sizes.total())
+    usage = mix.usage.collect()
+    assert len(usage) == len(rows) and all(row.taken <= 2 * row.size for row in usage)
+
+
 def test_only_the_seed_changes_the_order(spark, fixed_partitions, no_broadcasts):
     docs = table(spark, random_rows(200))
 
@@ -98,7 +126,8 @@ def test_a_hot_source_of_equal_rows_fills_no_task(spark, fixed_partitions, store
         assert max(bag(ranges, "range_no").values()) < 10_000
 
 
+@pytest.mark.parametrize("split", [False, True])
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
-def test_nothing_to_mix(spark, rows):
-    mix = mix_sources(table(spark, rows), F.lit(1))
+def test_nothing_to_mix(spark, rows, split):
+    mix = mix_sources(table(spark, rows), F.lit(1), split_documents=split)
     assert (mix.usage.count(), mix.schedule.count()) == (len(rows), 0)

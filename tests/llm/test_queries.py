@@ -131,4 +131,4 @@ def test_the_source_mix(spark):
     targets = brute_force.mix_targets(sizes, [5, 2, 1], 1.5, 2)
     assert {doc["source"]: mixed[doc["doc_id"]].source_size for doc in docs} == sizes
     assert {doc["source"]: mixed[doc["doc_id"]].target for doc in docs} == pytest.approx(targets)
-    assert taken == pytest.approx(targets, rel=0.03) and taken.total() == int(1.5 * sizes.total())
+    assert taken == pytest.approx(targets, abs=2) and taken.total() == int(1.5 * sizes.total())
