@@ -25,6 +25,7 @@ from spendsift.sources.scratch import store
 BLOCK_COMPONENTS = 1 << 22
 # How many of the most promising rows are scored first, to raise the bar for all others.
 _FIRST_SCORED = 64
+_SCORED_AT_ONCE = 1024
 _LARGEST_NORM = (1 << 31) - 1
 _ANY_SCORE = 1 << 62
 _FOUND = ("anchor_id", "band", "id", "score")
@@ -70,7 +71,7 @@ def mine_hard_negatives(
     )
     index = _CodeIndex.of(rows, scale, seed, block_components)
 
-    anchors = index.rows.where("is_anchor").selectExpr("id AS anchor_id", "label", "vector")
+    anchors = index.rows.where("is_anchor").selectExpr("id AS anchor_id", "label", "vector", "norm")
     anchors = store(anchors).frame
     everything = F.array(_band(F.lit(0), F.lit(-_ANY_SCORE), F.lit(_ANY_SCORE)))
     best = index.search(anchors.withColumn("bands", everything), positives, same_label=True)
@@ -177,22 +178,25 @@ def _search_block(
     """Rows of `_FOUND`: the best of this block for each anchor and band."""
     if not len(rows) or not len(anchors):
         return
-    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"], "<i4").astype(np.int64)
+    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"], "<i4")
     bits = _matrix(rows["code"], "<u8")
     codes = Codes(bits, rows["alignment"].to_numpy(), rows["norm"].to_numpy())
     labels, anchor_labels = rows["label"].to_numpy(), anchors["label"].to_numpy()
     anchor_ids, queries = anchors["anchor_id"].to_numpy(), _matrix(anchors["vector"], "<i4")
+    # No partial sum of a score exceeds the product of the norms, and 32 bits are twice as fast.
+    if codes.norm.max() * anchors["norm"].to_numpy().max() >= np.iinfo(np.int32).max:
+        vectors, queries = vectors.astype(np.int64), queries.astype(np.int64)
 
     for label in np.unique(anchor_labels):
         eligible = np.flatnonzero((labels == label) == same_label)
-        eligible_codes = codes.take(eligible)
+        eligible_ids, eligible_codes = ids[eligible], codes.take(eligible)
         for n in np.flatnonzero(anchor_labels == label) if len(eligible) else ():
             lower, upper = product_intervals(eligible_codes, queries[n], rotation)
-            is_other = ids[eligible] != anchor_ids[n]
+            is_other = eligible_ids != anchor_ids[n]
             bands = anchors["bands"][n].as_py()
             intervals = eligible[is_other], lower[is_other], upper[is_other]
             candidates = surviving_rows(*intervals, vectors, queries[n], bands, count)
-            scored, scores = ids[candidates], vectors[candidates] @ queries[n]
+            scored, scores = ids[candidates], _scores(vectors, candidates, queries[n])
             for band, low, high in bands:
                 top = _best_within(scores, low, high, count)
                 top = top[np.lexsort((scored[top], -scores[top]))[:count]]
@@ -214,7 +218,7 @@ def surviving_rows(
         promising = rows[np.argpartition(lower + upper, -_FIRST_SCORED)[-_FIRST_SCORED:]]
     else:
         promising = rows[:0]
-    known, survives = vectors[promising] @ query, np.zeros(len(rows), bool)
+    known, survives = _scores(vectors, promising, query), np.zeros(len(rows), bool)
     for _, low, high in bands:
         best = known[_best_within(known, low, high, count)]
         bar = best.min() if len(best) >= count else low
@@ -222,6 +226,15 @@ def surviving_rows(
     return rows[survives]
 
 
+def _scores(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Integer inner products, in steps whose vectors stay in the processor's cache."""
+    scores = np.empty(len(rows), np.int64)
+    for start in range(0, len(rows), _SCORED_AT_ONCE):
+        step = slice(start, start + _SCORED_AT_ONCE)
+        scores[step] = np.einsum("ij,j->i", vectors.take(rows[step], axis=0), query)
+    return scores
+
+
 def _best_within(scores: np.ndarray, low: int, high: int, count: int) -> np.ndarray:
     """The positions of the highest `count` scores of a band, and of all that tie with those."""
     inside = np.flatnonzero((scores >= low) & (scores <= high))
