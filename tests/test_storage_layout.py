@@ -17,6 +17,7 @@ from spendsift.columns import RECORD_FIELDS
 from spendsift.operators.layout import by_source
 from spendsift.plans import publish
 from spendsift.plans.compact import compact_layers
+from spendsift.plans.integrity import verify_storage
 from spendsift.plans.load import load_records
 from spendsift.plans.settings import LoadSettings
 from spendsift.plans.silver import append_to_silver, withdraw_files
@@ -238,6 +239,7 @@ def test_groups_and_a_stop_between_them_give_the_silver_of_one_load(spark, wareh
     found = tuples(warehouse.read_silver(), "row_hash", "raw_file", "row_seq")
     assert found == sorted((row_hash, *row[:2]) for row_hash, row in expected.rows.items())
     assert Snapshot(warehouse).vacancies is None
+    assert not tuples(verify_storage(warehouse).where("faults > 0"))
 
 
 def test_a_waiting_duplicate_returns_even_if_the_rest_never_comes(spark, warehouse, monkeypatch):
@@ -299,6 +301,8 @@ def test_compaction(spark, warehouse, tmp_path, monkeypatch):
             shutil.rmtree(path) if path.is_dir() else path.unlink()
         assert rows_on_disk(Warehouse(spark, warehouse.root)).count() == 11
     assert visible(Warehouse(spark, warehouse.root)) == before
+    assert len(Snapshot(warehouse).standby_index.runs) == 1
+    assert not tuples(verify_storage(warehouse).where("faults > 0"))
 
     load_records(warehouse, records(spark, {"a": lines("1", "2", "")}), SETTINGS)
     assert tuples(warehouse.read_bronze().where("raw_file = 'a'"), "id") == [("",), ("1",), ("2",)]
