@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from spendsift.columns import POSITION
 from spendsift.defaults import BATCH_ROWS
 from spendsift.operators.batches import BATCH_KEY, batch_no
-from spendsift.operators.joins import hot_keys, lookup
+from spendsift.operators.joins import hot_keys, lookup, sieve_repeated
 from spendsift.operators.ranking import first_per_key
 from spendsift.operators.records import validate
-from spendsift.sources.scratch import store
+from spendsift.sources.scratch import Stored, store
 
 KEPT = "kept"
 REJECTED = "rejected"
@@ -44,16 +44,49 @@ def judge_records(
     brings them together. Ids with over `hot_id_rows` rows would overload a task, so their copies
     never meet. The ids of both inputs are read one extra time to find those; pass stored tables.
     """
+    rows = _with_history(records, history, batch_rows)
+    return _judge(rows, hot_keys(rows, ["id"], hot_id_rows), hot_id_rows)
+
+
+def mark_duplicates(
+    records: DataFrame,
+    history: DataFrame | None = None,
+    *,
+    batch_rows: int = BATCH_ROWS,
+    hot_id_rows: int = HOT_ID_ROWS,
+) -> DataFrame:
+    """The first half of `judge_records`: the records, still raw, with a duplicate's `outcome`.
+
+    A record whose id occurs once has no copy, so it is neither cleaned nor shuffled here. That
+    suits a caller who has to shuffle the records anyway, and can call `judge_marked` after that.
+    """
+    alone, others, most_rows = sieve_repeated(_with_history(records, history, batch_rows), ["id"])
+    hot = hot_keys(others, ["id"], hot_id_rows) if most_rows > hot_id_rows else None
+    outcome = F.when(F.col("outcome").isin(INTRA, HISTORY, CROSS), F.col("outcome"))
+    marked = _judge(others, hot, hot_id_rows).select(*records.columns, outcome.alias("outcome"))
+    unmarked = alone.where(F.isnull("stored_hash")).select(*records.columns)
+    return unmarked.unionByName(marked, allowMissingColumns=True)
+
+
+def judge_marked(marked: DataFrame) -> DataFrame:
+    """Validate the result of `mark_duplicates` where it lies, and fill in every `outcome`."""
+    outcome = F.coalesce("outcome", F.when(F.col("is_valid"), KEPT).otherwise(REJECTED))
+    return validate(marked).withColumn("outcome", outcome).drop("is_valid")
+
+
+def _with_history(records: DataFrame, history: DataFrame | None, batch_rows: int) -> DataFrame:
     rows = records.withColumns(
         {"batch_no": batch_no(batch_rows), "stored_hash": F.lit(None).cast("string")}
     )
-    if history is not None:
-        # Stored fingerprints join their group as rows without a position, which sort first.
-        stored = history.select("id", F.col("row_hash").alias("stored_hash"))
-        rows = rows.unionByName(stored, allowMissingColumns=True)
+    if history is None:
+        return rows
+    # Stored fingerprints join their group as rows without a position, which sort first.
+    stored = history.select("id", F.col("row_hash").alias("stored_hash"))
+    return rows.unionByName(stored, allowMissingColumns=True)
+
 
-    hot = hot_keys(rows, ["id"], hot_id_rows)
-    if hot.rows:
+def _judge(rows: DataFrame, hot: Stored | None, hot_id_rows: int) -> DataFrame:
+    if hot and hot.rows:
         hot_ids, is_hot = F.broadcast(hot.frame), F.xxhash64("id") == F.col("hot_key")
         judged = _judge_by_id(rows.join(hot_ids, is_hot, "left_anti"))
         hot_rows = rows.join(hot_ids, is_hot, "left_semi")

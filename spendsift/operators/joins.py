@@ -1,16 +1,18 @@
 """Joins and partitioning that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.sources.scratch import Stored, store
+from spendsift.sources.scratch import Stored, broadcast_limit, store
 
 ROWS_PER_SHARD = 1_000_000
 # Only this many of the largest keys are split. Any other holds under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
 _MIN_SPLIT_BYTES = 64 << 20
+_BYTES_PER_FILTER_WORD = 32
 
 
 def lookup(
@@ -76,6 +78,39 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_shard: int) -> Stor
     )
 
 
+class Sieved(NamedTuple):
+    """The rows that are certainly `alone` with their key, the `others`, and the most of one key."""
+
+    alone: DataFrame
+    others: DataFrame
+    most_rows: int
+
+
+def sieve_repeated(frame: DataFrame, keys: Sequence[str]) -> Sieved:
+    """Set apart the rows that may share their key, shuffling nothing but hashes of the keys.
+
+    The repeated keys go into a Bloom filter that is cut to fit the broadcast limit. However many
+    they are, it only takes more lone rows for `others`. The frame is read once for each side.
+    """
+    words = max(1, broadcast_limit(frame.sparkSession) // _BYTES_PER_FILTER_WORD)
+    place = {
+        "filter_word": F.pmod(F.shiftright("key_hash", 6), words),
+        "filter_bit": F.expr("shiftleft(1L, int(key_hash & 63))"),
+    }
+    hashed = frame.withColumn("key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1).withColumns(place)
+    bloom = repeated.groupBy("filter_word").agg(
+        F.bit_or("filter_bit").alias("filter_bits"), F.max("count").alias("count")
+    )
+    bloom = store(bloom, most_rows=F.max("count"))
+
+    bits = F.broadcast(bloom.frame.drop("count"))
+    tested = hashed.withColumns(place).join(bits, "filter_word", "left")
+    is_alone = F.expr("coalesce(filter_bits & filter_bit, 0) = 0")
+    sides = (tested.where(side).select(*frame.columns) for side in (is_alone, ~is_alone))
+    return Sieved(*sides, bloom.metrics["most_rows"] or 1)
+
+
 def spread(frame: DataFrame, size_bytes: int, *unique_key: str) -> DataFrame:
     """Prepare a stored table for work that is heavy per row.
 

@@ -32,7 +32,8 @@ def by_source(rows: DataFrame, records: DataFrame, count: int, rows_per_file: in
     large = sorted(sizes.collect()) if count >= own_from else []
     shared_tasks = max(1, math.ceil((count - sum(size for _, size in large)) / per_task))
     tasks, places = shared_tasks, []
-    for source, size in large:
+    # Spark starts tasks in order, and a long one that started last would keep all others waiting.
+    for source, size in sorted(large, key=lambda row: -row["count"]):
         pieces = math.ceil(size / per_task)
         places.append((source, tasks, pieces, math.ceil(size / pieces)))
         tasks += pieces

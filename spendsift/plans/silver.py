@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendsift.columns import POSITION, RECORD_FIELDS
 from spendsift.operators.batches import Batched, label_batches
 from spendsift.operators.changes import FORGOTTEN, KEPT_OUT, WITHDRAWN
-from spendsift.operators.dedup import KEPT, REJECTED, judge_records
+from spendsift.operators.dedup import KEPT, REJECTED, judge_marked, mark_duplicates
 from spendsift.operators.joins import lookup, spread
 from spendsift.operators.layout import by_source
 from spendsift.operators.ranking import first_per_key
@@ -88,20 +88,17 @@ def write_silver(
         count += orphan_count
 
     history = _history(load, contenders, count, removal)
-    judged = judge_records(contenders, history, batch_rows=settings.batch_rows)
+    marked = mark_duplicates(contenders, history, batch_rows=settings.batch_rows)
     # A duplicate that loses again is still on record in the load that brought it.
-    is_kept = F.col("outcome") == KEPT
-    judged = clean_panels(judged.where(~F.col("readmitted") | is_kept), settings.clauses)
-    if not is_short(settings.rules):
-        judged = store(judged).frame
+    marked = marked.where(~F.col("readmitted") | F.isnull("outcome"))
     provenance = {
         "source_file": F.col("chunk"),
         "run_id": F.lit(load.run_id),
         "load_no": F.lit(load.number),
-        "standing": F.when(is_kept, KEPT).otherwise(ASIDE),
+        "standing": F.when(F.col("outcome") == KEPT, KEPT).otherwise(ASIDE),
     }
-    rows = classify(judged, settings.rules).withColumns(provenance)
-    rows = by_source(rows, contenders, count, settings.rows_per_file)
+    rows = _classified_by_source(marked, contenders, count, settings)
+    rows = judge_marked(rows).withColumns(provenance)
     counts, outcomes = Observation(), (KEPT, REJECTED, *STANDING_BY)
     rows = rows.sortWithinPartitions("standing", *POSITION).observe(
         counts, *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
@@ -118,6 +115,17 @@ def write_silver(
     return Judged(delivered, delivery.record_count, counts.get[REJECTED], extra)
 
 
+def _classified_by_source(
+    rows: DataFrame, records: DataFrame, count: int, settings: LoadSettings
+) -> DataFrame:
+    """Classify and lay out `by_source`. The shuffle goes first, unless a join could undo it."""
+    if is_short(settings.rules):
+        placed = by_source(rows, records, count, settings.rows_per_file)
+        return classify(clean_panels(placed, settings.clauses), settings.rules)
+    classified = classify(store(clean_panels(rows, settings.clauses)).frame, settings.rules)
+    return by_source(classified, records, count, settings.rows_per_file)
+
+
 def stored_copies(index: FingerprintIndex, records: DataFrame, count: int) -> DataFrame:
     """(id, row_hash) of the lines of about `count` raw records that the index holds already."""
     texts = spread(records.select("id", "designation"), count * _BYTES_PER_RECORD)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spendsift.operators import batches, changes, dedup, joins, ranking
 from spendsift.operators.components import connected_components
 from spendsift.operators.records import validate
-from spendsift.sources.scratch import store
+from spendsift.sources.scratch import broadcast_limit, store
 from spendsift.sources.small import collect_at_most, literal_table
 from tests import brute_force
 from tests.builders import records, tuples
@@ -46,12 +46,33 @@ def test_outcomes_of_random_records(spark, hot_id_rows):
     )
     judged = dedup.judge_records(shuffled, stored, batch_rows=10, hot_id_rows=hot_id_rows)
     assert tuples(judged, "raw_file", "row_seq", "row_hash", "outcome") == expected
+    marked = dedup.mark_duplicates(shuffled, stored, batch_rows=10, hot_id_rows=hot_id_rows)
+    judged = dedup.judge_marked(marked)
+    assert tuples(judged, "raw_file", "row_seq", "row_hash", "outcome") == expected
 
     kept = dedup.judge_records(shuffled).where(F.col("outcome") == dedup.KEPT)
     firsts = dedup.keep_first(validate(shuffled))
     assert tuples(firsts, *shuffled.columns) == tuples(kept, *shuffled.columns)
 
 
+def test_marking_first_gives_the_same_outcomes_when_most_ids_occur_once(spark, either_size):
+    lines = [(str(n), "p", "-" if n % 9 == 0 else "noir") for n in range(300)]
+    rows = records(spark, {"a": lines, "b": [*lines[:20], (None, None, None), ("21", "p", "bleu")]})
+    rows = store(rows.union(rows.where("row_seq = 50"))).frame
+    history = [(line_id, brute_force.fingerprint(line_id, "noir")) for line_id in ("1", "70", "x")]
+    stored = literal_table(spark, history, "id string, row_hash string")
+    judged = dedup.judge_marked(dedup.mark_duplicates(rows, stored))
+    assert tuples(judged) == tuples(dedup.judge_records(rows, stored), *judged.columns)
+
+
+def test_a_crowded_filter_still_misses_no_repeated_key(spark, either_size):
+    rows = spark.range(5_000).withColumn("key", F.expr("if(id < 1000, nullif(id div 4, 0), id)"))
+    alone, others, most_rows = joins.sieve_repeated(rows, ["key"])
+    assert tuples(alone.union(others)) == tuples(rows) and most_rows == 4
+    assert others.where("id < 1000").count() == 1_000
+    assert alone.count() == 4_000 or broadcast_limit(spark) < 0
+
+
 def test_a_batch_label_ends_at_its_last_record(spark, either_size):
     positions = [("a", 1), ("a", 100_000), ("a", 100_001), ("b", 7), ("b", 12_345_678)]
     labelled = batches.label_batches(

@@ -14,6 +14,7 @@ from spendsift.plans.settings import LoadSettings
 from spendsift.plans.silver import append_to_silver
 from spendsift.reports import categories, panels
 from spendsift.sources import raw_files, scratch
+from spendsift.sources.layer import Layer
 from spendsift.sources.small import literal_table
 from spendsift.sources.taxonomy import Rule
 from tests.builders import CLAUSES, export, gold, records, taxonomy
@@ -81,6 +82,29 @@ def test_without_hot_ids_deduplication_shuffles_raw_text_once(skewed, capsys):
     assert "designation_clean" not in shuffle
 
 
+def test_a_load_shuffles_no_cleaned_text(spark, warehouse, skewed, monkeypatch, capsys):
+    plans, stage = [], Layer.stage
+
+    def explain_and_stage(layer, rows, part):
+        plans.append(plan_of(rows, capsys))
+        stage(layer, rows, part)
+
+    monkeypatch.setattr(Layer, "stage", explain_and_stage)
+    append_to_silver(warehouse, skewed, LoadSettings(taxonomy(spark).rules))
+    by_id, by_source = (operator for operator in plans[0].split("\n\n") if ") Exchange" in operator)
+    assert "hashpartitioning(id" in by_id and "_clean" not in by_id + by_source
+    assert warehouse.read_silver().count() == 20_001
+
+
+def test_a_long_rule_list_leaves_silver_laid_out_by_source(warehouse, skewed, no_broadcasts):
+    rules = [Rule(n + 1, f"pneu|mot {n}", "X") for n in range(MAX_INLINE_TESTS)]
+    delivery = skewed.withColumn("raw_file", F.expr("string(row_seq div 10001)"))
+    append_to_silver(warehouse, delivery, LoadSettings(rules))
+    contents = warehouse.silver.files().contents
+    assert contents.count() == contents.select("file").distinct().count()
+    assert warehouse.read_silver().where("panel_canonical = 'X'").count() == 10_000
+
+
 def test_a_hot_line_does_not_fill_one_task(skewed, fixed_partitions):
     judged = dedup.judge_records(skewed, batch_rows=100, hot_id_rows=100)
     assert largest_share(judged.where(F.length("outcome") > 0)) < 0.15
