@@ -1,7 +1,7 @@
 """Checking that the indexes and catalogs tell the truth about the data files, and mending them.
 
-Loads trust them instead of reading the layers. So a piece of an index that was lost, for example to
-a careless retention job or a partial restore, would let duplicates into silver without any error.
+Loads trust them instead of reading the layers. A load stops if it misses a run or a piece of an
+index, but cannot tell whether the entries that it finds are right, for example after a restore.
 Both jobs here read only the key columns of the layers, never their texts.
 """
 

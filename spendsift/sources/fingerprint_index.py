@@ -10,6 +10,9 @@ delivery, and the history stays where it is.
 
 A second index of the same kind lists the duplicates that stand by to replace a stored line. Its
 entries also name their source, and add up per fingerprint and source.
+
+Lost entries would let duplicates into silver unnoticed. So every piece starts with a blank entry,
+which tells an empty piece from a missing one, and a search or a merge that misses one fails.
 """
 
 import math
@@ -47,6 +50,7 @@ _BATCHES_PER_SEARCH = 64
 # A load merges its run with recent ones once they are this many, up to this size in all.
 _RUNS_PER_MERGE = 8
 _PIECES_PER_MERGE = 16
+_LOST = "Part of the index at {} is lost; run `verify --rebuild-indexes`."
 
 
 class Run(NamedTuple):
@@ -80,6 +84,15 @@ class FingerprintIndex:
                 runs.append(Run(part, *map(int, name.split("_")[1:])))
         return runs
 
+    @cached_property
+    def _all_runs(self) -> list[Run]:
+        """The `runs`, which must account for every part."""
+        for part in self.parts:
+            number = part_number(part)
+            if not any(run.since <= number <= part_number(run.part) for run in self.runs):
+                raise FileNotFoundError(_LOST.format(f"{self.table.path}/{part}"))
+        return self.runs
+
     def held(self, lines: DataFrame, count: int) -> DataFrame:
         """Of about `count` rows with distinct `row_hash`, those whose fingerprint silver holds."""
         ranges = self._in_ranges(lines, count)
@@ -105,7 +118,7 @@ class FingerprintIndex:
         if not count:
             return
         merged, size = [], count
-        for run in self.runs:
+        for run in self._all_runs:
             is_affordable = size + run.entries <= _PIECES_PER_MERGE * self.piece_entries
             if run.entries > 2 * size or not is_affordable:
                 break
@@ -118,7 +131,7 @@ class FingerprintIndex:
 
     def merge(self, part: str) -> None:
         """Write all runs as one, without the entries that cancel out."""
-        self._write([], self.runs, self._run(part, 0, sum(run.entries for run in self.runs)))
+        self._write([], self._all_runs, self._run(part, 0, sum(run.entries for run in self.runs)))
 
     def start_anew(self, rows: DataFrame, count: int, part: str) -> None:
         """List about `count` rows in a run that supersedes all others, without reading those."""
@@ -132,7 +145,7 @@ class FingerprintIndex:
     @property
     def _folders(self) -> dict[str, int]:
         root = FileSystem(self.table.spark, self.table.path).qualified(self.table.path)
-        return {f"{root}/{run.folder}": run.bits for run in self.runs}
+        return {f"{root}/{run.folder}": run.bits for run in self._all_runs}
 
     def _in_ranges(self, lines: DataFrame, count: int) -> DataFrame:
         pieces_read = sum(min(count, 1 << run.bits) for run in self.runs)
@@ -149,19 +162,29 @@ class FingerprintIndex:
         return Run(part, since, size, (max(size - 1, 0) // self.piece_entries).bit_length())
 
     def _write(self, new: list[DataFrame], merged: list[Run], run: Run) -> None:
-        inputs = [*new, self.table.read([earlier.folder for earlier in merged])]
+        inputs = [*new, self._whole(merged)]
         changes = (rows.select("lead", *self._key, "change") for rows in inputs)
+        starts = self.table.spark.range(0, 1 << _LEAD_BITS, 1 << _LEAD_BITS - run.bits, 1)
+        blanks = starts.selectExpr("id AS lead", "X'' AS fingerprint", "0 AS change")
         entries = (
             reduce(DataFrame.union, changes)
+            .unionByName(blanks, allowMissingColumns=True)
             .withColumn("piece", F.shiftright("lead", _LEAD_BITS - run.bits).cast("int"))
             .repartition(1 << run.bits, "piece")
             .groupBy("piece", "lead", *self._key)
             .agg(F.sum("change").cast("int").alias("change"))
-            .where(F.col("change") != 0)
+            .where((F.col("change") != 0) | (F.length("fingerprint") == 0))
         )
         self.table.stage(entries.sortWithinPartitions("piece", "lead"), run.folder)
         self.table.finish(run.part)
 
+    def _whole(self, runs: list[Run]) -> DataFrame:
+        """The entries of these runs, none of which may have lost a piece."""
+        entries = self.table.read([run.folder for run in runs])
+        if runs and entries.where("change = 0").count() != sum(1 << run.bits for run in runs):
+            raise FileNotFoundError(_LOST.format(self.table.path))
+        return entries
+
 
 def _keyed(rows: DataFrame) -> DataFrame:
     """Add the fingerprint as bytes, and its leading bits as a number to sort and search by."""
@@ -210,10 +233,12 @@ def row_groups_for(
     """Each row group of a run that can hold some of the sorted `leads`, and which of them."""
     for piece in np.unique(leads >> (_LEAD_BITS - bits)):
         listed = fs.FileSelector(f"{folder}/piece={piece}", allow_not_found=True)
-        for entry in filesystem.get_file_info(listed):
-            if not entry.base_name.startswith("part-"):
-                continue
-            with pq.ParquetFile(entry.path, filesystem=filesystem) as file:
+        found = filesystem.get_file_info(listed)
+        paths = [entry.path for entry in found if entry.base_name.startswith("part-")]
+        if not paths:
+            raise FileNotFoundError(_LOST.format(listed.base_dir))
+        for path in paths:
+            with pq.ParquetFile(path, filesystem=filesystem) as file:
                 _, *columns = file.schema_arrow.names
                 for number in range(file.num_row_groups):
                     bounds = file.metadata.row_group(number).column(0).statistics

@@ -112,7 +112,14 @@ class PartedTable:
 
     def finish(self, part: str) -> None:
         """Make a part count."""
-        self._files.touch(f"{self.path}/{part}/{_MARKER}")
+        self.mark(part, _MARKER)
+
+    def is_finished(self, part: str) -> bool:
+        return self._files.exists(f"{self.path}/{part}/{_MARKER}")
+
+    def mark(self, part: str, name: str) -> None:
+        """Have the part listed among the `parts_with` this name."""
+        self._files.touch(f"{self.path}/{part}/{name}")
 
     def stage(self, frame: DataFrame, part: str) -> None:
         """Write the files of a part, or of a folder within one, without making it count yet."""

@@ -11,7 +11,7 @@
     extra_columns/             the columns that each load added to silver and the quarantine
     clauses/                   the boilerplate patterns, whenever a load used other ones
     vacancies/                 lines that lost their stored copy and await the rest of a delivery
-    commits/                   one marker per load that finished
+    commits/                   one marker per load that finished, naming the indexes it added to
     refused_files/, taxonomy_problems/                     what each run could not use
     gold/, enriched_gold/, taxonomy_map/, taxonomies/      published versions
     reports/, taxonomy_reports/, dashboard/, breakdown/    published reports
@@ -110,16 +110,18 @@ class Snapshot:
     @cached_property
     def index(self) -> fingerprint_index.FingerprintIndex:
         """The fingerprints of `read_kept`."""
-        return self._index_in(self._warehouse.fingerprints)
+        return self._index_in("fingerprints")
 
     @cached_property
     def standby_index(self) -> fingerprint_index.FingerprintIndex:
         """The fingerprints and sources of `read_duplicates`."""
-        return self._index_in(self._warehouse.standby)
+        return self._index_in("standby")
 
-    def _index_in(self, table: PartedTable) -> fingerprint_index.FingerprintIndex:
-        piece_entries = self._warehouse.index_piece_entries
-        return fingerprint_index.FingerprintIndex(table, self.live_parts(table), piece_entries)
+    def _index_in(self, name: str) -> fingerprint_index.FingerprintIndex:
+        table, piece_entries = self._warehouse.indexes[name], self._warehouse.index_piece_entries
+        promised = set(self._warehouse.commits.parts_with(name)) & set(self.commits)
+        parts = sorted(promised.union(self.live_parts(table)))
+        return fingerprint_index.FingerprintIndex(table, parts, piece_entries)
 
     @cached_property
     def vacancies(self) -> DataFrame | None:
@@ -253,6 +255,7 @@ class Warehouse:
         in_pieces = {"partition_by": ["piece"], **fingerprint_index.ENTRY_OPTIONS}
         self.fingerprints = table("fingerprints", fingerprint_index.ENTRY_SCHEMA, **in_pieces)
         self.standby = table("standby", fingerprint_index.STANDBY_SCHEMA, **in_pieces)
+        self.indexes = {"fingerprints": self.fingerprints, "standby": self.standby}
         self.quarantine = table("quarantine", _QUARANTINE, file_format="csv")
         self.run_log = table("run_log", SCHEMAS["run_log"], file_format="csv")
         self.manifest = table("manifest", _MANIFEST)
@@ -304,6 +307,9 @@ class Warehouse:
         """Make all that the load wrote visible at once."""
         if part_number(self.commits.next_part()) != load.number:
             raise RuntimeError("Another load was committed meanwhile; run this one again.")
+        for name, table in self.indexes.items():
+            if table.is_finished(load.part):
+                self.commits.mark(load.part, name)
         self.commits.finish(load.part)
 
     def has_silver(self) -> bool:
