@@ -3,7 +3,8 @@
 Spark's own watermarks drop late rows and offer no way to get at them. So these jobs keep what they
 have seen in tables, filed by the span of event time that each batch covered. A batch opens only the
 parts that overlap its own span: while rows are on time that is the last few, and what lies behind
-the watermark costs nothing until a late row reaches back to it.
+the watermark costs nothing until a late row reaches back to it. `compact` merges the parts of past
+batches, so that a job that runs for years does not have to list and open ever more of them.
 
 All times here are microseconds since 1970, and every row has its event time as `replied_at`.
 """
@@ -11,6 +12,7 @@ All times here are microseconds since 1970, and every row has its event time as
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendsift.plans.concurrency import together
-from spendsift.sources.parts import PartedTable, part_name
+from spendsift.sources.parts import PartedTable, part_name, part_number
 from spendsift.sources.scratch import Stored, released_afterwards, store
 from spendsift.streaming.core import Trigger, start
 
@@ -50,6 +52,26 @@ class Change(NamedTuple):
     watermark: int = _BEFORE_ALL_TIME
 
 
+class _Commit(NamedTuple):
+    """What a part's name says. It stands for the changes from the number `since` to its own."""
+
+    number: int
+    batch_id: int
+    first: int
+    last: int
+    watermark: int
+    since: int
+
+    @classmethod
+    def of(cls, part: str) -> "_Commit":
+        number, facts = part_number(part), map(int, part.split("_")[1:])
+        # A name without `since` stands for one change.
+        return cls(*[number, *facts, number][: len(cls._fields)])
+
+    def new_part(self) -> str:
+        return "_".join([part_name(self.number), *map(str, self[1:])])
+
+
 class History:
     """The changes that a job had committed at one moment.
 
@@ -60,10 +82,13 @@ class History:
     def __init__(self, commits: PartedTable, tables: Mapping[str, PartedTable]):
         self._commits, self._tables = commits, tables
         self._spans: dict[str, Span] = {}
-        self.last_batch, self.watermark = -1, _BEFORE_ALL_TIME
-        for part in commits.parts():
-            self.last_batch, first, last, self.watermark = map(int, part.split("_")[1:])
-            self._spans[part] = Span(first, last)
+        self._changes, self.last_batch, self.watermark = 0, -1, _BEFORE_ALL_TIME
+        listed = {part: _Commit.of(part) for part in commits.parts()}
+        # A merged part sorts ahead of those that it replaces.
+        for part in sorted(listed, key=lambda part: (listed[part].since, -listed[part].number)):
+            if listed[part].number >= self._changes:
+                number, self.last_batch, first, last, self.watermark, _ = listed[part]
+                self._changes, self._spans[part] = number + 1, Span(first, last)
 
     @property
     def end(self) -> int:
@@ -89,12 +114,34 @@ class History:
 
     def commit(self, change: Change, batch_id: int) -> None:
         """Make all of a change count at once. The watermark never moves back."""
-        facts = (batch_id, *change.span, max(change.watermark, self.watermark))
-        part = "_".join([part_name(len(self._spans)), *map(str, facts)])
-        writes = [
-            partial(self._tables[name].write, rows, part) for name, rows in change.rows.items()
-        ]
-        together(self._commits.spark, *writes)
+        number, watermark = self._changes, max(change.watermark, self.watermark)
+        self._write(change.rows, _Commit(number, batch_id, *change.span, watermark, number))
+
+    def runs_to_merge(self, changes: int) -> list[list[str]]:
+        """The parts of each finished run of so many changes, unless they are one already."""
+        runs = groupby(self._spans, lambda part: part_number(part) // changes)
+        finished = (list(parts) for run, parts in runs if run < self._changes // changes)
+        return [parts for parts in finished if len(parts) > 1]
+
+    def merge(self, run: Sequence[str], needed: Mapping[str, set[str]]) -> None:
+        """Replace consecutive changes with one, which holds their `needed` parts of each table."""
+        rows = {
+            name: table.read(parts).hint("rebalance")
+            for name, table in self._tables.items()
+            if (parts := [part for part in run if part in needed[name]])
+        }
+        firsts, lasts = zip(*(self._spans[part] for part in run))
+        reach = {"first": min(firsts), "last": max(lasts), "since": _Commit.of(run[0]).since}
+        self._write(rows, _Commit.of(run[-1])._replace(**reach))
+
+    def obsolete_markers(self) -> list[str]:
+        """The folders of the markers that merged ones have replaced."""
+        return self._commits.folders_except(self._spans)
+
+    def _write(self, rows: Mapping[str, DataFrame], commit: _Commit) -> None:
+        part = commit.new_part()
+        if writes := [partial(self._tables[name].write, rows[name], part) for name in rows]:
+            together(self._commits.spark, *writes)
         self._commits.finish(part)
 
 
@@ -111,11 +158,31 @@ class EventTimeJob(ABC):
             for name, schema in self.schemas.items()
         }
 
+    def compact(self, batches: int = 256) -> int:
+        """Merge what each finished run of so many `batches` wrote; return the number of runs.
+
+        No result changes, superseded state is left out, and a run is rewritten only once, until a
+        larger number is asked for. The stream may go on meanwhile, but not another compaction. If
+        it is stopped it is simply run again. What it replaces joins the `obsolete_folders`.
+        """
+        if batches < 2:
+            raise ValueError("A merge takes at least two batches.")
+        history = self._history()
+        runs, needed = history.runs_to_merge(batches), self._needed(history)
+        for run in runs:
+            history.merge(run, needed)
+        return len(runs)
+
     def obsolete_folders(self) -> list[str]:
-        """Superseded state and failed attempts, which may be deleted. Ask while it is stopped."""
+        """Superseded parts and failed attempts, which may be deleted. Ask while it is stopped."""
         history = self._history()
+        needed, tables = self._needed(history), self._tables
+        parts = (path for name in needed for path in tables[name].folders_except(needed[name]))
+        return [*parts, *history.obsolete_markers()]
+
+    def _needed(self, history: History) -> dict[str, set[str]]:
         needed = {name: history.parts(name) for name in self._tables} | self._state(history)
-        return [path for name in needed for path in self._tables[name].folders_except(needed[name])]
+        return {name: set(parts) for name, parts in needed.items()}
 
     def _state(self, history: History) -> dict[str, list[str]]:
         """For the tables that hold running state, the parts that later batches still need."""

@@ -1,9 +1,11 @@
 """The streams that close things by event time. All replies and audits here are made up."""
 
 import json
+import shutil
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from spendsift.sources.parts import PartedTable
@@ -165,3 +167,58 @@ def test_a_late_failure_joins_two_outages(spark, tmp_path, either_size):
     bridge = [reply(5, 600, "prose", "Sel"), reply(6, 600, "prose"), timeouts[1]]
     arrivals.deliver_and_crash(bridge, History, "commit", after=False)
     assert episodes() == [(-600, 1200, 5, 3, 2), *apart]
+
+
+def compact_and_clear(job, batches: int) -> int:
+    """Compact, and delete what may be deleted in two goes. The result must stay as it is."""
+    before, runs = tuples(job.read()), job.compact(batches)
+    for step in (-2, 1):
+        for path in job.obsolete_folders()[::step]:
+            shutil.rmtree(path)
+        assert tuples(job.read()) == before
+    return runs
+
+
+def test_compaction_keeps_the_counts_the_watermark_and_the_open_ids(spark, tmp_path, monkeypatch):
+    job = HourlyCalls(spark, str(tmp_path / "job"), grace=timedelta(hours=1))
+    arrivals = Arrivals(spark, tmp_path / "in", "model_replies", job.start)
+    for n in range(4):
+        arrivals.deliver([reply(n, 3 * n * HOUR), reply(10 + n, n)])
+
+    with monkeypatch.context() as doomed, pytest.raises(ZeroDivisionError):
+        doomed.setattr(job._commits, "finish", lambda _: 1 / 0)
+        job.compact(2)
+    assert (job.compact(5), job.compact(2), job.compact(2)) == (0, 2, 0)
+    assert compact_and_clear(job, 4) == 1
+    for table in ("commits", *job.schemas):
+        assert len(list(tmp_path.glob(f"job/{table}/*"))) == 1
+
+    arrivals.deliver([reply(3, 9 * HOUR), reply(13, 3), reply(20, 3 * HOUR), reply(21, 9 * HOUR)])
+    assert in_units(job.read(), HOUR, "hour_start") == [
+        (0, 3, 0, 2, 0, True),
+        (3, 1, 0, 1, 0, True),
+        (6, 1, 0, 0, 0, True),
+        (9, 2, 0, 0, 0, False),
+    ]
+
+
+def test_late_rows_find_their_partners_in_merged_parts(spark, tmp_path):
+    job = AuditPairing(spark, str(tmp_path / "job"), lateness=timedelta(0))
+    logs = TwoLogs(spark, tmp_path, job)
+    logs.log_audits(audit(1, 1, 1)).deliver([reply(2, 0)])
+    logs.log_audits(audit(2, 3, 501)).deliver([reply(3, 500)])
+    assert compact_and_clear(job, 2) == 1 and tuples(job.overdue(), "reply_id") == [(2,)]
+
+    logs.log_audits(audit(3, 2, 2), audit(2, 3, 501)).deliver([reply(1, 0)])
+    assert tuples(job.pairs(), "reply_id", "audit_id") == [(1, 1), (2, 3), (3, 2)]
+    assert job.overdue().count() == 0
+
+
+def test_a_batch_may_be_under_way_during_a_compaction(spark, tmp_path, monkeypatch):
+    job, commit = Outages(spark, str(tmp_path / "job")), History.commit
+    arrivals = Arrivals(spark, tmp_path / "in", "model_replies", job.start)
+    monkeypatch.setattr(History, "commit", lambda *change: (job.compact(2), commit(*change)))
+    for n, seconds in enumerate((0, 1200, 600)):
+        arrivals.deliver([reply(n, seconds, None)])
+    assert compact_and_clear(job, 2) == 0 and len(list(tmp_path.glob("job/failures/*"))) == 2
+    assert in_units(job.read(), 1, "started_at", "ended_at") == [(0, 1200, 3, 3, 1)]
