@@ -4,6 +4,9 @@ Every row is stored once with its one-bit code. Anchors and rows are dealt into
 searches one block of rows for one block of anchors. The codes give every score an interval; a row
 whose interval misses the wanted band, or lies below scores already found, is ruled out, and the
 others are scored in integers. So the result is exact, and a task passes on only its best few.
+
+The blocks of rows are searched in waves of growing size, and each wave starts from the best scores
+of those before it. So what is passed on for an anchor grows with the logarithm of the rows.
 """
 
 import math
@@ -26,6 +29,7 @@ BLOCK_COMPONENTS = 1 << 22
 # How many of the most promising rows are scored first, to raise the bar for all others.
 _FIRST_SCORED = 64
 _SCORED_AT_ONCE = 1024
+_WAVE_GROWTH = 8
 _LARGEST_NORM = (1 << 31) - 1
 _ANY_SCORE = 1 << 62
 _FOUND = ("anchor_id", "band", "id", "score")
@@ -103,6 +107,7 @@ class _CodeIndex(NamedTuple):
     seed: int
     row_blocks: int
     anchor_blocks: int
+    first_wave: int
 
     @classmethod
     def of(cls, rows: DataFrame, scale: int, seed: int, block_components: int) -> "_CodeIndex":
@@ -120,16 +125,29 @@ class _CodeIndex(NamedTuple):
         block_rows = max(1, block_components // dimensions)
         anchor_blocks = max(1, math.ceil(coded.metrics["anchors"] / block_rows))
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        row_blocks = math.ceil(max(coded.rows / block_rows, cores / anchor_blocks))
-        return cls(coded.frame, dimensions, seed, row_blocks, anchor_blocks)
+        first_wave = math.ceil(cores / anchor_blocks)
+        row_blocks = max(math.ceil(coded.rows / block_rows), first_wave)
+        return cls(coded.frame, dimensions, seed, row_blocks, anchor_blocks, first_wave)
 
     def search(self, anchors: DataFrame, count: int, *, same_label: bool) -> DataFrame:
         """The best `count` rows in each of the anchors' `bands`, as `id`, `score` and `rank`."""
+        wave = range(self.first_wave)
+        best = _ranked(self._search_wave(wave, anchors, count, same_label), count)
+        while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, self.row_blocks)):
+            known = store(best).frame
+            found = self._search_wave(wave, _narrowed(anchors, known, count), count, same_label)
+            best = _ranked(found.unionByName(known.drop("rank")), count)
+        return best
+
+    def _search_wave(
+        self, wave: range, anchors: DataFrame, count: int, same_label: bool
+    ) -> DataFrame:
+        """Rows of `_FOUND`: the best of each of these blocks of rows."""
 
         def in_tiles(frame: DataFrame, row_block: Column, anchor_block: Column):
             placed = frame.withColumn("row_block", row_block).withColumn("tile", anchor_block)
-            tile = (F.col("tile") * self.row_blocks + F.col("row_block")).cast("int")
-            tiles = self.row_blocks * self.anchor_blocks
+            tile = (F.col("tile") * len(wave) + F.col("row_block")).cast("int")
+            tiles = len(wave) * self.anchor_blocks
             return placed.withColumn("tile", tile).repartitionById(tiles, "tile").groupBy("tile")
 
         def one_of(blocks: int, by: str) -> Column:
@@ -145,11 +163,28 @@ class _CodeIndex(NamedTuple):
             return pa.table(dict(zip(_FOUND, np.concatenate(found).T)))
 
         dimensions, seed = self.dimensions, self.seed
-        blocks = in_tiles(self.rows, one_of(self.row_blocks, "id"), each_of(self.anchor_blocks))
-        asked = in_tiles(anchors, each_of(self.row_blocks), one_of(self.anchor_blocks, "anchor_id"))
-        found = blocks.cogroup(asked).applyInArrow(search_tile, " long, ".join(_FOUND) + " long")
-        best_first = Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "id")
-        return found.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {count:d}")
+        block = one_of(self.row_blocks, "id") - wave.start
+        in_wave = self.rows.where(block.between(0, len(wave) - 1))
+        blocks = in_tiles(in_wave, block, each_of(self.anchor_blocks))
+        asked = in_tiles(anchors, each_of(len(wave)), one_of(self.anchor_blocks, "anchor_id"))
+        return blocks.cogroup(asked).applyInArrow(search_tile, " long, ".join(_FOUND) + " long")
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "id")
+    return found.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {count:d}")
+
+
+def _narrowed(anchors: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """Let each band that has its `count` rows start at the last one's score, as a tie may win."""
+    lasts = best.where(F.col("rank") == count).groupBy("anchor_id")
+    bars = store(lasts.agg(F.expr("map_from_entries(collect_list((band, score))) AS bars")))
+
+    def from_bar(band: Column) -> Column:
+        return _band(band[0], F.greatest(band[1], F.try_element_at("bars", band[0])), band[2])
+
+    barred = anchors.join(bars.join_side, "anchor_id", "left")
+    return barred.withColumn("bands", F.transform("bands", from_bar)).drop("bars")
 
 
 def _with_codes(
