@@ -60,6 +60,7 @@ def mark_duplicates(
     A record whose id occurs once has no copy, so it is neither cleaned nor shuffled here. That
     suits a caller who has to shuffle the records anyway, and can call `judge_marked` after that.
     """
+    records = records.drop("outcome")
     alone, others, most_rows = sieve_repeated(_with_history(records, history, batch_rows), ["id"])
     hot = hot_keys(others, ["id"], hot_id_rows) if most_rows > hot_id_rows else None
     outcome = F.when(F.col("outcome").isin(INTRA, HISTORY, CROSS), F.col("outcome"))
