@@ -28,6 +28,8 @@ PLAIN, PSM, SPM = "plain", "psm", "spm"
 _PREFIX, _MIDDLE, _SUFFIX, _END = range(4)
 _SEGMENT_ORDER = {PSM: (_PREFIX, _SUFFIX, _MIDDLE), SPM: (_SUFFIX, _PREFIX, _MIDDLE)}
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Spark's increasing ids hold the number of the partition above these bits.
+_ROW_NUMBER_BITS = 33
 
 # Every piece has its document's key and form. Any further column is filled on the last piece only.
 _KEY = ["document_hash", "document_row"]
@@ -89,9 +91,8 @@ def fill_in_middle(
 
     A null text is empty; an empty one, or one that holds a mark, stays plain. A text of any length
     is used whole, and without `keep_output` it is never put together again. A null id draws like
-    an empty one. Repeated rows each get the same result, and do not meet in one task. Other
-    columns, whatever their names, are left behind. An empty table gives an empty one. Rows are
-    numbered as they are read, so pass a stored table.
+    an empty one. Repeated rows each get the same result, and stay as spread over tasks as they
+    came. Other columns, whatever their names, are left behind. An empty table gives an empty one.
     """
     seeded_id = F.concat_ws("", F.lit(f"{scheme.seed}:"), F.col(id_column).cast("string"))
     texts = _keyed(docs, id_column, text_column, F.sha2(seeded_id, 256).alias("draws"))
@@ -102,7 +103,7 @@ def fill_in_middle(
     def digest_and_split(batches: Batches) -> Batches:
         return _split_at_marks(scheme.marks, _digested("output", keep_output, batches))
 
-    in_output_order = _sorted(pieces.repartition(*_KEY))
+    in_output_order = _sorted(_by_document(pieces))
     schema = _with_digest(schema, "output", keep_output)
     restored = _assembled(in_output_order.mapInArrow(digest_and_split, schema), keep_text=False)
     return restored.withColumnRenamed("id", id_column)
@@ -132,6 +133,17 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str, other: Column) ->
     )
 
 
+def _by_document(pieces: DataFrame) -> DataFrame:
+    """Choose a document's task by its content and its input partition, never by its row number.
+
+    After an executor is lost, a partition may be computed again with its rows in another order. If
+    that moved documents between tasks, of which some have finished, they would be lost or doubled.
+    """
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod("document_hash", tasks) + F.shiftright("document_row", _ROW_NUMBER_BITS)
+    return pieces.repartitionById(tasks, F.pmod(task, tasks).cast("int"))
+
+
 def _sorted(pieces: DataFrame) -> DataFrame:
     return pieces.sortWithinPartitions(*_KEY, "segment", "place")
 

@@ -59,6 +59,15 @@ def test_repeated_rows_fill_no_task(spark, fixed_partitions):
     assert sizes.total() == 8000 and max(sizes.values()) < 1200
 
 
+def test_a_partition_computed_again_in_another_order_feeds_the_same_tasks(spark, fixed_partitions):
+    docs = spark.range(0, 600, 1, 3).selectExpr("id % 150 AS doc_id", "'a b c' AS text")
+    one, other = (
+        bag(fill_in_middle(docs.sortWithinPartitions(order)), "doc_id", F.spark_partition_id())
+        for order in (F.asc("doc_id"), F.desc("doc_id"))
+    )
+    assert one == other and one.total() == 600
+
+
 def test_an_empty_table(spark):
     assert fill_in_middle(documents(spark, [])).count() == 0
 
