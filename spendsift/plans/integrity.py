@@ -7,7 +7,7 @@ Both jobs here read only the key columns of the layers, never their texts.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.functions.basic import total
@@ -28,12 +28,11 @@ def verify_storage(warehouse: Warehouse) -> DataFrame:
     fails the job.
     """
     now = Snapshot(warehouse)
+    standby, duplicates = _indexed_rows(now)["standby_index"]
     checks = [
-        _compare(name, _once_each(rows), index.entries())
-        for name, (index, rows) in _indexed_rows(now).items()
+        _check_fingerprints(*_indexed_rows(now)["fingerprint_index"]),
+        _compare("standby_index", _once_each(duplicates), standby.entries()),
     ]
-    lines = now.read_kept().select("row_hash")
-    checks.append(_compare("unique_fingerprints", _once_each(lines), _once_each(lines.distinct())))
     for name, files in (("silver", now.silver_files), ("bronze", warehouse.bronze.files())):
         found = files.layer.count_contents(files.paths)
         checks.append(_compare(f"{name}_catalog", found, files.contents))
@@ -62,6 +61,34 @@ def _indexed_rows(now: Snapshot) -> dict[str, tuple[FingerprintIndex, DataFrame]
     }
 
 
+def _check_fingerprints(index: FingerprintIndex, kept: DataFrame) -> DataFrame:
+    """Both checks of silver's fingerprints, from one shuffle of them as bytes."""
+    found = kept.select(F.unhex("row_hash").alias("fingerprint"), F.lit(1).alias("copies"))
+    per_line = (
+        found.unionByName(index.changes(), allowMissingColumns=True)
+        # Hardly any fingerprint occurs twice in a task, so adding up there would only fill memory.
+        .repartition("fingerprint")
+        .groupBy("fingerprint")
+        .agg(total("copies").alias("copies"), total("change").alias("listed"))
+    )
+
+    def check(name: str, expected: Column) -> Column:
+        differs = F.col("copies") != expected
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            total("copies").alias("found_rows"),
+            total(expected).alias("expected_rows"),
+            F.count_if(differs).alias("faults"),
+            F.min(F.when(differs, F.lower(F.hex("fingerprint")))).alias("first_fault"),
+        )
+
+    checks = F.array(
+        check("fingerprint_index", F.col("listed")),
+        check("unique_fingerprints", F.least("copies", F.lit(1))),
+    )
+    return per_line.agg(checks.alias("checks")).select(F.inline("checks"))
+
+
 def _once_each(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_count", F.lit(1))
 

@@ -101,7 +101,11 @@ class FingerprintIndex:
 
     def entries(self) -> DataFrame:
         """All that the index lists: `row_hash`, any further columns, and their `row_count`."""
-        return self._added_up(self.table.read([run.folder for run in self.runs]))
+        return self._added_up(self.changes())
+
+    def changes(self) -> DataFrame:
+        """What `entries` adds up: `fingerprint` as bytes, any further columns, and `change`."""
+        return self.table.read([run.folder for run in self.runs]).select(*self._key, "change")
 
     def entries_for(self, lines: DataFrame, count: int) -> DataFrame:
         """The `entries` of about `count` distinct `row_hash`, without reading the others."""
