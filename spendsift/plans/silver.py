@@ -152,8 +152,8 @@ def _take_out(warehouse: Warehouse, load: Load, names: DataFrame) -> _Removal:
     paths = names_to_scan(files)
     freed = _by_file(base.read_kept(paths), sources, "left_semi").select("row_hash")
     duplicates = _by_file(base.read_duplicates(paths), sources, "left_semi").select(*_COPY)
-    shared = files.where(F.col("staying_rows") > 0).withColumn("group", F.col("file"))
-    warehouse.silver.widened(base.extra_columns.columns).rewrite(shared, load.part, without=sources)
+    shared = files.where(F.col("staying_rows") > 0)
+    warehouse.silver.widened(base.extra_columns.columns).copy_without(shared, load.part, sources)
     return _Removal(sources, files, store(freed), store(duplicates))
 
 

@@ -8,6 +8,7 @@ catalog retires the files that it replaces.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,17 @@ class Layer(PartedTable):
         sources = self.read(paths).select(*file, *self._source_key)
         return sources.groupBy(*sources.columns).agg(F.count("*").alias("row_count"))
 
+    def copy_without(self, files: DataFrame, part: str, sources: Stored) -> None:
+        """Stage what the data `files` hold of all other sources, with no need to sort it."""
+        plain = PartedTable(self.spark, self.path, mode="append")
+        # Folder by folder, since Spark sorts the rows of a partitioned write.
+        for folder, names in groupby(sorted(names_to_scan(files), key=_folder_of), _folder_of):
+            key = sources.frame.columns
+            # Packed, since an extra column may have any name.
+            rows = self.read(list(names)).select(F.struct("*").alias("row"), *key, "row_seq")
+            staying = lookup(rows, sources, key, "left_anti", salt_by=["row_seq"]).select("row.*")
+            plain.stage(staying.drop(*self._partition_by), "/".join([part, *folder]))
+
     def rewrite(self, files: DataFrame, part: str, without: Stored | None = None) -> None:
         """Stage each `group` of the data `files` as one file, `without` the given sources."""
         in_order = files.select("file", "group").orderBy("group", "file").toLocalIterator()
@@ -165,5 +177,10 @@ def _remaining_paths(files: LiveFiles) -> list[str]:
     return names_to_scan(files.contents.join(thinned, "part", "left").withColumn("file", path))
 
 
+def _folder_of(file: str) -> list[str]:
+    """The partition folders between a data file and its part."""
+    return file.split("/")[1:-1]
+
+
 def _values(column: DataFrame) -> list[str]:
     return [value for (value,) in column.collect()]
