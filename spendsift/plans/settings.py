@@ -17,7 +17,8 @@ class LoadSettings:
     Bronze is stored in batches of `batch_rows`, so keep that the same for a warehouse. Every file
     of the raw folder is read for its digest, unless it is not `modified_after` the given time.
     A delivery is committed in groups of files with about `rows_per_commit` records, and silver is
-    written in data files of about `rows_per_file`.
+    written in data files of about `rows_per_file`, or fewer if a task could not sort them
+    in memory.
     """
 
     rules: Sequence[Rule] = ()

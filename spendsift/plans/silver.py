@@ -30,6 +30,10 @@ from spendsift.sources.scratch import Stored, released_afterwards, store
 from spendsift.sources.warehouse import ASIDE, STANDING_BY, Load, Warehouse
 
 _BYTES_PER_RECORD = 200
+# A task sorts the rows of its data file, which spill to disk unless they fit in its memory.
+_SORTED_BYTES_PER_TASK = 192 << 20
+# What a judged row holds besides its texts: fingerprint, provenance, categories and field offsets.
+_JUDGED_ROW_BYTES = 550
 _COPY = ["row_hash", "raw_file"]
 
 
@@ -119,11 +123,21 @@ def _classified_by_source(
     rows: DataFrame, records: DataFrame, count: int, settings: LoadSettings
 ) -> DataFrame:
     """Classify and lay out `by_source`. The shuffle goes first, unless a join could undo it."""
+    rows_per_file = min(settings.rows_per_file, _sortable_rows(records))
     if is_short(settings.rules):
-        placed = by_source(rows, records, count, settings.rows_per_file)
+        placed = by_source(rows, records, count, rows_per_file)
         return classify(clean_panels(placed, settings.clauses), settings.rules)
     classified = classify(store(clean_panels(rows, settings.clauses)).frame, settings.rules)
-    return by_source(classified, records, count, settings.rows_per_file)
+    return by_source(classified, records, count, rows_per_file)
+
+
+def _sortable_rows(records: DataFrame) -> int:
+    """How many such records one task can sort once they hold their text both raw and cleaned."""
+    size = 2 * sum(F.zeroifnull(F.octet_length(name)).cast("long") for name in RECORD_FIELDS)
+    if "extras" in records.columns:
+        size += F.octet_length(F.concat_ws("", F.map_keys("extras"), F.map_values("extras")))
+    mean_size = records.agg(F.avg(size)).first()[0] or 0
+    return max(1, int(_SORTED_BYTES_PER_TASK / (mean_size + _JUDGED_ROW_BYTES)))
 
 
 def stored_copies(index: FingerprintIndex, records: DataFrame, count: int) -> DataFrame:
