@@ -174,7 +174,7 @@ class FingerprintIndex:
             reduce(DataFrame.union, changes)
             .unionByName(blanks, allowMissingColumns=True)
             .withColumn("piece", F.shiftright("lead", _LEAD_BITS - run.bits).cast("int"))
-            .repartition(1 << run.bits, "piece")
+            .repartitionById(1 << run.bits, "piece")
             .groupBy("piece", "lead", *self._key)
             .agg(F.sum("change").cast("int").alias("change"))
             .where((F.col("change") != 0) | (F.length("fingerprint") == 0))
