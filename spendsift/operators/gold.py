@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spendsift.columns import CLASSIFICATION, GOLD_COLUMNS, GOLD_ORDER
 from spendsift.defaults import MAX_TOKENS
 from spendsift.operators.dedup import keep_first
-from spendsift.operators.records import clean_panels, validate
-from spendsift.operators.rules import classify, is_short
+from spendsift.operators.records import clean_panels, row_hash, validate
+from spendsift.operators.rules import classify, is_short, with_classification, with_winning_rule
 from spendsift.sources.taxonomy import Rule
 
 
@@ -25,10 +25,21 @@ def gold_of(silver: DataFrame, rules: Sequence[Rule], *, max_tokens: int = MAX_T
     """
     needed = (column for column in GOLD_COLUMNS if column not in CLASSIFICATION)
     rows = silver.where(fit_for_gold(max_tokens)).select(*needed)
+    # A projection keeps the order, and this way the categories are not shuffled.
     if is_short(rules):
-        # A projection keeps the order, and this way the categories are not shuffled.
-        return classify(rows.orderBy(*GOLD_ORDER), rules).select(*GOLD_COLUMNS)
-    return classify(rows, rules).select(*GOLD_COLUMNS).orderBy(*GOLD_ORDER)
+        return classify(_in_gold_order(rows), rules).select(*GOLD_COLUMNS)
+    ordered = _in_gold_order(with_winning_rule(rows, rules))
+    return with_classification(ordered, rules).select(*GOLD_COLUMNS)
+
+
+def _in_gold_order(rows: DataFrame) -> DataFrame:
+    """Sort without shuffling the fingerprints, which do not compress but can be computed again."""
+    fingerprint = F.coalesce("other_hash", row_hash())
+    other_hash = F.when(~F.col("row_hash").eqNullSafe(row_hash()), F.col("row_hash"))
+    order = (fingerprint if column == "row_hash" else column for column in GOLD_ORDER)
+    ranges = rows.withColumn("other_hash", other_hash).drop("row_hash").repartitionByRange(*order)
+    whole = ranges.withColumn("row_hash", fingerprint).select(*rows.columns)
+    return whole.sortWithinPartitions(*GOLD_ORDER)
 
 
 def weighted(rows: DataFrame) -> DataFrame:

@@ -35,19 +35,22 @@ def classify(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     A panel that no rule matches is its own canonical and unclassified at every level. A null panel
     gives nulls. With a long rule list `rows` is read twice, so it should be a stored table.
     """
+    return with_classification(with_winning_rule(rows, rules), rules)
+
+
+def with_winning_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The first half of `classify`, which sets only `rule_priority`."""
     if is_short(rules) or rows.isStreaming:
-        matched = _with_first_match(rows, rules)
-    else:
-        winners = with_rule_priority(rows.select("panel_clean").distinct(), rules).dropna()
-        rows = rows.drop("rule_priority")
-        scalars = [name for name, kind in rows.dtypes if "<" not in kind]
-        matched = lookup(rows, winners, ["panel_clean"], salt_by=scalars)
-    return _with_classification(matched, rules)
+        return _with_first_match(rows, rules)
+    winners = with_rule_priority(rows.select("panel_clean").distinct(), rules).dropna()
+    rows = rows.drop("rule_priority")
+    scalars = [name for name, kind in rows.dtypes if "<" not in kind]
+    return lookup(rows, winners, ["panel_clean"], salt_by=scalars)
 
 
 def classify_distinct(panels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """`classify` for a table without repeated rows, such as counts per panel; reads it once."""
-    return _with_classification(with_rule_priority(panels, rules), rules)
+    return with_classification(with_rule_priority(panels, rules), rules)
 
 
 def with_rule_priority(panels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -139,7 +142,7 @@ def _with_tests(rows: DataFrame, name: str, sql: str, rules: Sequence[Rule]) ->
     return rows.withColumn(name, value).withColumn(name, once(F.col(name))).drop("subject")
 
 
-def _with_classification(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def with_classification(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Spell out what the rule at `rule_priority` says, from a constant array indexed by it."""
     by_priority = {rule.priority: [rule.canonical, *rule.levels] for rule in rules}
     table = [by_priority.get(priority) for priority in range(max(by_priority, default=0) + 1)]
