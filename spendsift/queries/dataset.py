@@ -8,7 +8,7 @@ from spendsift.columns import POSITION
 from spendsift.model.clients import Model, replayed_auditor, replayed_classifier, replayed_inducer
 from spendsift.operators.dedup import keep_first
 from spendsift.operators.gold import fit_for_gold, tally_records
-from spendsift.operators.joins import spread
+from spendsift.operators.joins import sieve_repeated, spread
 from spendsift.operators.records import clean_panels, validate
 from spendsift.operators.rules import classify_distinct
 from spendsift.plans.settings import EnrichmentSettings, LoadSettings
@@ -72,9 +72,13 @@ class Dataset:
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
 
     def silver_rows(self, records: DataFrame | None = None) -> DataFrame:
-        """The rows that loading the records would give silver, unclassified and not stored."""
-        validated = validate(self.records() if records is None else records)
-        return keep_first(clean_panels(validated.where("is_valid"), self.clauses))
+        """The rows that loading the records would give silver, unclassified and not stored.
+
+        Copies share their id, so a record whose id occurs once is neither sorted nor shuffled.
+        """
+        alone, others, _ = sieve_repeated(self.records() if records is None else records, ["id"])
+        single = validate(alone).where("is_valid").drop("is_valid")
+        return clean_panels(single.unionByName(keep_first(validate(others))), self.clauses)
 
     def gold_rows(self) -> DataFrame:
         """The rows that gold would have, unclassified and not stored."""
