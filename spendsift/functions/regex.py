@@ -5,6 +5,7 @@ the JVM, so the few constructs that the two spell differently are respelt here.
 """
 
 import re
+from re import _parser
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,6 +62,31 @@ def plain_phrases(pattern: str) -> list[str]:
     return [re.sub(r"(?s)\\(.)", r"\1", phrase) for phrase in re.findall(_PLAIN_TEXT, pattern)]
 
 
+def required_words(pattern: str) -> list[str]:
+    """Runs of lower-case ASCII letters, one of which every match contains in some case.
+
+    Empty if the pattern has none worth looking for, or if the JVM may read it differently.
+    """
+    if re.search(r"\\\d|#", pattern):
+        return []
+    try:
+        return _required_words(_parser.parse(pattern))
+    except (re.error, OverflowError):
+        return []
+
+
+def _required_words(sequence: _parser.SubPattern) -> list[str]:
+    spelt = "".join(chr(value) if kind is _parser.LITERAL else " " for kind, value in sequence)
+    choices = [[word.lower()] for word in re.findall("[A-Za-z]{3,}", spelt)]
+    for kind, value in sequence:
+        is_repeat = kind in (_parser.MAX_REPEAT, _parser.MIN_REPEAT)
+        if kind is _parser.SUBPATTERN or (is_repeat and value[0] > 0):
+            choices.append(_required_words(value[-1]))
+        elif kind is _parser.BRANCH and all(branches := list(map(_required_words, value[1]))):
+            choices.append([word for branch in branches for word in branch])
+    return max(choices, key=lambda words: min(map(len, words), default=0), default=[])
+
+
 def escape(text: Column) -> Column:
     """A pattern that matches exactly `text`."""
     return F.regexp_replace(text, r"[\\.^$|?*+()\[\]{}]", r"\\$0")

@@ -6,7 +6,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendsift.functions.regex import SPACE_CHARS, WHITESPACE, WORD_CHARS, jvm_pattern
+from spendsift.functions.basic import any_of
+from spendsift.functions.regex import (
+    SPACE_CHARS,
+    WHITESPACE,
+    WORD_CHARS,
+    jvm_pattern,
+    required_words,
+)
 from spendsift.functions.steps import Step
 
 # Placeholders that exports write where they have no value.
@@ -17,9 +24,13 @@ KEPT_SIGNS = "°/.-"
 _SUPERSCRIPTS, _DIGITS = "⁰¹²³⁴⁵⁶⁷⁸⁹", "0123456789"
 # The marks that removing a clause may leave dangling.
 _MARKS = ",;.:-"
+# A pattern that fails without looking at the text.
+_NO_MATCH = r"\A(?!)"
+# Ignoring case, the JVM takes `ı`, `ſ` and `İ` for ASCII letters; `lower` leaves the last one's dot.
+_CASE_VARIANTS = {"ı": "i", "ſ": "s", "\N{COMBINING DOT ABOVE}": ""}
 
 
-def replace_each(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+def replace_each(text: Column, replacements: Iterable[tuple[Column | str, str]]) -> Column:
     """Apply (pattern, replacement) pairs in order, each to the result of the one before."""
     for pattern, replacement in replacements:
         text = F.regexp_replace(text, pattern, replacement)
@@ -126,10 +137,26 @@ MARKER_TO_NULL = Step(lambda _: F.lit(None), only_if=lambda text: text.isin(*NUL
 
 
 def remove_boilerplate(text: Column, clauses: Iterable[str]) -> Column:
-    """Blank each clause pattern in order, ignoring case, then tidy the marks left behind."""
-    passes = [(jvm_pattern(clause, ignore_case=True), " ") for clause in clauses]
-    passes += [(f"[*{SPACE_CHARS}]+", " "), (f" ([{_MARKS}]) ?", "$1 ")]
-    return F.btrim(replace_each(text, passes), F.lit(" " + _MARKS))
+    """Blank each clause pattern in order, ignoring case, then tidy the marks left behind.
+
+    A pattern is only run on texts that have one of its `required_words`, which is far cheaper to
+    tell. Blanking makes no new words, so they are all looked for in the text as it came.
+    """
+    lowered = F.lower(text)
+    for variant, letter in _CASE_VARIANTS.items():
+        lowered = F.replace(lowered, F.lit(variant), F.lit(letter))
+    patterns, needs = [], [F.lit(False)]
+    for clause in clauses:
+        words = required_words(clause)
+        needs.append(any_of(map(lowered.contains, words)) if words else F.lit(True))
+        pattern = jvm_pattern(clause, ignore_case=True)
+        patterns.append(F.when(needs[-1], pattern).otherwise(_NO_MATCH))
+    if patterns:
+        # A null passes all the patterns at no cost.
+        suspect = F.when(F.greatest(*needs), text)
+        text = F.coalesce(replace_each(suspect, ((pattern, " ") for pattern in patterns)), text)
+    tidying = [(f"[*{SPACE_CHARS}]+", " "), (f" ([{_MARKS}]) ?", "$1 ")]
+    return F.btrim(replace_each(text, tidying), F.lit(" " + _MARKS))
 
 
 def count_tokens(cleaned: Column) -> Column:
