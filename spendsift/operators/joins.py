@@ -113,6 +113,14 @@ def sieve_repeated(frame: DataFrame, keys: Sequence[str]) -> Sieved:
     return _sieve(frame, keys, counts.where(F.col("count") > 1))
 
 
+def may_share_key(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key `other` has too, and a few more, shuffling nothing but hashes of keys."""
+    own, others = (side.select(F.xxhash64(*keys).alias("key_hash")) for side in (frame, other))
+    sides = own.withColumn("side", F.lit(1)).union(others.withColumn("side", F.lit(2)))
+    shared = sides.groupBy("key_hash").agg(F.bit_or("side").alias("sides")).where("sides = 3")
+    return _sieve(frame, keys, shared.withColumn("count", F.lit(1))).others
+
+
 def _sieve(frame: DataFrame, keys: Sequence[str], wanted: DataFrame) -> Sieved:
     """Set apart the rows whose key may be among the `wanted`, a table of (key_hash, count)."""
     words = max(1, broadcast_limit(frame.sparkSession) // _BYTES_PER_FILTER_WORD)

@@ -14,14 +14,16 @@ _MIN_ROWS_PER_TASK = 5_000
 _MIN_OWN_SHARE, _MIN_OWN_ROWS = 1 / 16, 1_000
 
 
-def by_source(rows: DataFrame, records: DataFrame, count: int, rows_per_file: int) -> DataFrame:
+def by_source(
+    rows: DataFrame, records: DataFrame, count: int, rows_per_file: int, *, pack: bool = True
+) -> DataFrame:
     """The rows in one partition per data file, of up to about `rows_per_file`.
 
     A source of some size has its files to itself, each with a stretch of its rows, so removing it
     rewrites nothing. Smaller sources share files, and each of them is whole in one.
 
     The sizes are taken from the `count` raw `records` that the rows come from, which are cheaper to
-    read.
+    read. With `pack`, many rows travel compressed, which takes less disk but more time.
     """
     spark = rows.sparkSession
     per_core = math.ceil(count / spark.sparkContext.defaultParallelism)
@@ -44,6 +46,6 @@ def by_source(rows: DataFrame, records: DataFrame, count: int, rows_per_file: in
         schema = "raw_file string, first_task int, pieces int, stretch long"
         placed = rows.join(F.broadcast(literal_table(spark, places, schema)), "raw_file", "left")
         task = F.coalesce(F.expr("first_task + pmod((row_seq - 1) div stretch, pieces)"), task)
-    if is_worth_packing(count):
+    if pack and is_worth_packing(count):
         return repartition_packed(placed, tasks, task.cast("int")).select(*rows.columns)
     return placed.repartitionById(tasks, task.cast("int")).select(*rows.columns)

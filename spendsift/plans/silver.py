@@ -2,7 +2,8 @@
 
 No change reads all of silver. New records are compared with the fingerprint index, and the rows of
 a source lie in few data files, which alone are touched when it is replaced or withdrawn. The
-duplicates that then take over its lines are found through an index of their own.
+duplicates that then take over its lines are found through an index of their own. Only a delivery
+that is large beside silver also reads silver's ids, which costs less than searching for every line.
 """
 
 from collections import Counter
@@ -15,7 +16,7 @@ from spendsift.columns import POSITION, RECORD_FIELDS
 from spendsift.operators.batches import Batched, label_batches
 from spendsift.operators.changes import FORGOTTEN, KEPT_OUT, WITHDRAWN
 from spendsift.operators.dedup import KEPT, REJECTED, judge_marked, mark_duplicates
-from spendsift.operators.joins import lookup, spread
+from spendsift.operators.joins import lookup, may_share_key, spread
 from spendsift.operators.layout import by_source
 from spendsift.operators.ranking import first_per_key
 from spendsift.operators.records import clean_panels, rejected_reasons, validate
@@ -34,6 +35,8 @@ _BYTES_PER_RECORD = 200
 _SORTED_BYTES_PER_TASK = 192 << 20
 # What a judged row holds besides its texts: fingerprint, provenance, categories and field offsets.
 _JUDGED_ROW_BYTES = 550
+# A delivery is compared with silver's ids from this many records, and this share of silver.
+_MIN_SIEVED_RECORDS, _MIN_SIEVED_SHARE = 500_000, 1 / 4
 _COPY = ["row_hash", "raw_file"]
 
 
@@ -75,12 +78,14 @@ def write_silver(
     *,
     replaced_files: DataFrame | None = None,
     next_file: str | None = None,
+    pack: bool = True,
 ) -> Judged:
     """Judge the records of a delivery and write them as the load's part of silver.
 
     Stored rows always win, except those of `replaced_files`, which the load takes out. Duplicates
     that had lost to such a row compete again. If the delivery goes on in another load, from the
     name `next_file`, then duplicates in files from that name on wait for their turn there.
+    For `pack`, see `by_source`.
     """
     extra = warehouse.admit_columns(load, delivery.records)
     removal = None if replaced_files is None else _take_out(warehouse, load, replaced_files)
@@ -101,7 +106,7 @@ def write_silver(
         "load_no": F.lit(load.number),
         "standing": F.when(F.col("outcome") == KEPT, KEPT).otherwise(ASIDE),
     }
-    rows = _classified_by_source(marked, contenders, count, settings)
+    rows = _classified_by_source(marked, contenders, count, settings, pack)
     rows = judge_marked(rows).withColumns(provenance)
     counts, outcomes = Observation(), (KEPT, REJECTED, *STANDING_BY)
     rows = rows.sortWithinPartitions("standing", *POSITION).observe(
@@ -120,15 +125,15 @@ def write_silver(
 
 
 def _classified_by_source(
-    rows: DataFrame, records: DataFrame, count: int, settings: LoadSettings
+    rows: DataFrame, records: DataFrame, count: int, settings: LoadSettings, pack: bool
 ) -> DataFrame:
     """Classify and lay out `by_source`. The shuffle goes first, unless a join could undo it."""
     rows_per_file = min(settings.rows_per_file, _sortable_rows(records))
     if is_short(settings.rules):
-        placed = by_source(rows, records, count, rows_per_file)
+        placed = by_source(rows, records, count, rows_per_file, pack=pack)
         return classify(clean_panels(placed, settings.clauses), settings.rules)
     classified = classify(store(clean_panels(rows, settings.clauses)).frame, settings.rules)
-    return by_source(classified, records, count, rows_per_file)
+    return by_source(classified, records, count, rows_per_file, pack=pack)
 
 
 def _sortable_rows(records: DataFrame) -> int:
@@ -152,12 +157,21 @@ def _history(
     """The `stored_copies` that stay in silver, unless it is empty."""
     if not load.base.index.runs:
         return None
+    entries = sum(run.entries for run in load.base.index.runs)
+    if count >= max(_MIN_SIEVED_RECORDS, entries * _MIN_SIEVED_SHARE):
+        # Copies share their id, so a record with a new one need not be cleaned to be searched for.
+        records = may_share_key(records, _staying_ids(load, removal), ["id"])
     held = stored_copies(load.base.index, records, count)
     if removal:
         held = held.join(removal.freed.join_side, "row_hash", "left_anti")
     return store(held).frame
 
 
+def _staying_ids(load: Load, removal: _Removal | None) -> DataFrame:
+    ids = load.base.read_kept().select("id", *POSITION)
+    return _by_file(ids, removal.sources, "left_anti") if removal else ids
+
+
 def _take_out(warehouse: Warehouse, load: Load, names: DataFrame) -> _Removal:
     """Stage, without these sources, those of their data files that hold other sources too."""
     base, sources = load.base, store(names.select("raw_file").distinct())

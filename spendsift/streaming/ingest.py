@@ -37,7 +37,8 @@ def start_ingest(
             return
         with released_afterwards(warehouse.spark):
             labelled = label_batches(batch, batch_rows=settings.batch_rows)
-            judged = write_silver(warehouse, load, labelled, settings)
+            # A batch is bounded and the next one waits for it, so time counts more than disk.
+            judged = write_silver(warehouse, load, labelled, settings, pack=False)
             together(
                 warehouse.spark,
                 lambda: write_quarantine(warehouse, load, judged),
