@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # For fewer rows, Python workers cost more than packing saves.
-_MIN_PACKED_ROWS = 250_000
+_MIN_PACKED_ROWS = 1_000_000
 _BUFFER_BYTES = 32 << 20
 _BATCH_ROWS = 10_000
 _PACKS = "task int, pack binary"
