@@ -12,6 +12,8 @@ ROWS_PER_SHARD = 1_000_000
 # Only this many of the largest keys are split. Any other holds under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
 _MIN_SPLIT_BYTES = 64 << 20
+# Spark gives a scan's task no fewer bytes than this. An even scan gives none over this many shares.
+_MIN_SCAN_BYTES, _MAX_EVEN_SHARES = 4 << 20, 1.5
 _BYTES_PER_FILTER_WORD = 32
 
 
@@ -149,3 +151,14 @@ def spread(frame: DataFrame, size_bytes: int, *unique_key: str) -> DataFrame:
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores, *unique_key) if size_bytes < cores * _MIN_SPLIT_BYTES else frame
+
+
+def spread_unless_even(frame: DataFrame, size_bytes: int, *unique_key: str) -> DataFrame:
+    """`spread` a table that is cheap to count, unless its scan keeps all cores busy as it is."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if _MIN_SCAN_BYTES <= size_bytes / cores < _MIN_SPLIT_BYTES:
+        tasks = frame.groupBy(F.spark_partition_id()).count()
+        most, count = tasks.agg(F.max("count"), F.sum("count")).first()
+        if count and most <= _MAX_EVEN_SHARES * count / cores:
+            return frame
+    return spread(frame, size_bytes, *unique_key)

@@ -8,7 +8,7 @@ from spendsift.columns import POSITION
 from spendsift.model.clients import Model, replayed_auditor, replayed_classifier, replayed_inducer
 from spendsift.operators.dedup import keep_first
 from spendsift.operators.gold import fit_for_gold, tally_records
-from spendsift.operators.joins import sieve_repeated, spread
+from spendsift.operators.joins import sieve_repeated, spread_unless_even
 from spendsift.operators.records import clean_panels, validate
 from spendsift.operators.rules import classify_distinct
 from spendsift.plans.settings import EnrichmentSettings, LoadSettings
@@ -41,7 +41,7 @@ class Dataset:
 
     def spread_table(self, name: str, *key: str) -> DataFrame:
         """A table in enough partitions to keep every core busy with text work."""
-        return spread(self.table(name), self.size_bytes(name), *key)
+        return spread_unless_even(self.table(name), self.size_bytes(name), *key)
 
     def records(self) -> DataFrame:
         """The raw records of the first delivery."""
