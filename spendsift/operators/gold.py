@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.columns import CLASSIFICATION, GOLD_COLUMNS, GOLD_ORDER
 from spendsift.defaults import MAX_TOKENS
 from spendsift.operators.dedup import keep_first
-from spendsift.operators.packing import is_worth_packing, ranges_packed
+from spendsift.operators.packing import Batches, in_tables, is_worth_packing, ranges_packed
 from spendsift.operators.records import clean_panels, row_hash, validate
 from spendsift.operators.rules import classify, is_short, with_classification, with_winning_rule
 from spendsift.sources.taxonomy import Rule
 
 # What a row holds in a sort besides its texts: fingerprint, provenance and field offsets.
 _SORTED_ROW_BYTES = 230
+_EXAMPLE = ("token_count", "row_hash", "designation_clean")
 
 
 def fit_for_gold(max_tokens: int = MAX_TOKENS) -> Column:
@@ -80,8 +82,24 @@ def tally_records(
 
 
 def panel_digests(gold: DataFrame) -> DataFrame:
-    """A tally by panel that also has each panel's first row in gold order, as an example."""
-    example = F.min(F.struct("token_count", "row_hash", "designation_clean"))
-    panels = weighted(gold).groupBy("panel_clean")
+    """A tally by panel that also has each panel's first row in gold order, as an example.
+
+    To find the least of texts Spark sorts all rows of a task, which spills to disk if they are
+    many. So each stretch of rows is first reduced to one row per panel.
+    """
+    rows = weighted(gold).select("panel_clean", *_EXAMPLE, F.col("row_count").cast("long"))
+    example = F.min(F.struct(*_EXAMPLE))
+    panels = rows.mapInArrow(_digest_stretches, rows.schema).groupBy("panel_clean")
     panels = panels.agg(F.sum("row_count").alias("row_count"), example.alias("example"))
     return panels.select("panel_clean", "row_count", "example.*")
+
+
+def _digest_stretches(batches: Batches) -> Batches:
+    order = [(name, "ascending") for name in _EXAMPLE]
+    for rows in in_tables(batches):
+        places = pc.sort_indices(rows.combine_chunks(), order, null_placement="at_start")
+        ranked = rows.select(["panel_clean", "row_count"]).take(places)
+        panels = ranked.append_column("place", places).group_by("panel_clean", use_threads=False)
+        panels = panels.aggregate([("place", "first"), ("row_count", "sum")])
+        firsts = rows.drop_columns("row_count").take(panels["place_first"])
+        yield from firsts.append_column("row_count", panels["row_count_sum"]).to_batches()
